@@ -24,3 +24,8 @@ def all_present(*names: str) -> Column:
 def all_finite(*names: str) -> Column:
     """True if all of the named columns hold a finite number; otherwise false or null."""
     return F.expr(" AND ".join(f"abs(double(`{name}`)) < double('infinity')" for name in names))
+
+
+def sql_double(number: float | None) -> str:
+    """The number as a SQL constant of type double, without loss of digits."""
+    return "double(NULL)" if number is None else f"double('{number!r}')"

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallwatch.functions.numbers import sql_double
 from stallwatch.operators.ordered import with_row_number
 from stallwatch.operators.skew import fits_broadcast, lookup_join
 from stallwatch.operators.statistics import per_column
@@ -76,7 +77,7 @@ class Scaler:
 
     def sql(self, name: str) -> str:
         """The standardised column as a SQL expression."""
-        mean, scale = (f"try_cast('{number}' AS DOUBLE)" for number in self.statistics[name])
+        mean, scale = map(sql_double, self.statistics[name])
         return f"try_divide({name} - {mean}, {scale})"
 
     def filled_sql(self, name: str) -> str:

@@ -38,6 +38,9 @@ class NetworkSettings:
     dropouts: Sequence[float] = (0.2, 0.2)
     batch_size: int = 32
     learning_rate: float = 0.001
+    # After this many steps the rate has halved. At a constant rate the later layers learn to rely on the
+    # noise of dropout, and on a large table predictions without it drift within the very first epoch.
+    decay_steps: int = 250
     seed: int = 42
     stopping: EarlyStopping = EarlyStopping()
 
@@ -67,7 +70,7 @@ def learn_network(
     encoding, count = Encoding.learn(train), shard_count(rows.sparkSession, split.fit_rows)
     target = F.expr(encoding.scaler.filled_sql(TARGET)).alias("target")
     examples = _with_inputs(train, encoding).select("line_no", "_numbers", "_slots", target, "is_fit")
-    examples = in_shards(examples, count, settings.seed).drop("line_no").persist()
+    examples = in_shards(examples, count, F.xxhash64(F.lit(settings.seed), "line_no")).drop("line_no").persist()
 
     slot_rows = min(encoding.width - FIRST_SLOT, MOST_SLOT_ROWS)
     state = shards.State.starting_from(layers.initial_weights(FIRST_SLOT, slot_rows, settings.units, settings.seed))
@@ -103,7 +106,9 @@ def _with_inputs(rows: DataFrame, encoding: Encoding) -> DataFrame:
 def _epoch(examples: DataFrame, count: int, state: shards.State, settings: NetworkSettings, epoch: int) -> shards.Result:
     """Run one epoch on all shards and add up their results."""
     shared = examples.sparkSession.sparkContext.broadcast(tuple(state))
-    recipe = shards.Recipe(settings.dropouts, settings.batch_size, settings.learning_rate, (settings.seed, epoch))
+    recipe = shards.Recipe(
+        settings.dropouts, settings.batch_size, settings.learning_rate, settings.decay_steps, (settings.seed, epoch)
+    )
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return shards.train(batches, shards.State(*shared.value), recipe)

@@ -22,6 +22,7 @@ class Recipe(NamedTuple):
     dropouts: Sequence[float]
     batch_size: int
     learning_rate: float
+    decay_steps: int
     seed: Sequence[int]
 
 
@@ -79,7 +80,8 @@ def train(batches: Iterable[pa.RecordBatch], start: State, recipe: Recipe) -> It
             ]
             error, used, found = layers.gradients(weights, numbers[chosen], slots[chosen], targets[chosen], masks)
             steps, fit_rows, fit_error = steps + 1, fit_rows + len(chosen), fit_error + error
-            layers.adam_step(weights, means, squares, used, found, steps, recipe.learning_rate)
+            rate = recipe.learning_rate / (1 + steps / recipe.decay_steps)
+            layers.adam_step(weights, means, squares, used, found, steps, rate)
     figures = np.array([fit_rows, fit_error, validation_error, steps * fit_rows])
     yield _packed(shard, [figures, *(array * fit_rows for array in (*weights, *means, *squares))])
 

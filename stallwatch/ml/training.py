@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.errors import NotEnoughRowsError
@@ -24,13 +24,13 @@ def shard_count(spark: SparkSession, rows: int) -> int:
     return max(1, useful, math.ceil(rows / _MOST_ROWS_PER_SHARD))
 
 
-def in_shards(rows: DataFrame, shards: int, seed: int) -> DataFrame:
-    """The rows dealt evenly over shards, in an order that looks random but depends on `line_no` alone.
+def in_shards(rows: DataFrame, shards: int, order: Column) -> DataFrame:
+    """The rows dealt evenly over shards by `line_no`, and ordered within each.
 
     Learners draw their random numbers by shard and position, so this layout makes a repeated task, and a
     repeated run, see the same draws whatever the storage order.
     """
-    return rows.repartition(shards, "line_no").sortWithinPartitions(F.xxhash64(F.lit(seed), "line_no"), "line_no")
+    return rows.repartition(shards, "line_no").sortWithinPartitions(order, "line_no")
 
 
 @dataclass(frozen=True)

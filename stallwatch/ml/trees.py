@@ -22,6 +22,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwatch.functions.numbers import sql_double
 from stallwatch.ml.encoding import FIRST_SLOT, MISSING, Encoding
 from stallwatch.ml.split import TimeSplit
 from stallwatch.ml.training import EarlyStopping, LossCurve, in_shards, require_rows, shard_count
@@ -39,6 +40,8 @@ class ForestSettings:
     seed: int = 42
     # A smaller share gives finer trees and lets rarer categories count, at the cost of training time.
     least_leaf_share: float = 0.01
+    # A split must move predictions by this share of the mean step from one price to the next.
+    least_shift: float = 0.25
     bins: int = 128
     inputs_per_split: str = "onethird"
 
@@ -70,7 +73,7 @@ class TreeModel:
     def importances(self) -> DataFrame:
         """Every slot of the encoding by name, ranked by its share of the reduction in squared error."""
         shares = self.pipeline.stages[-1].featureImportances.toArray().tolist()
-        by_slot = ", ".join(f"{slot}, double('{share}')" for slot, share in zip(self.slots, shares))
+        by_slot = ", ".join(f"{slot}, {sql_double(share)}" for slot, share in zip(self.slots, shares))
         named = self.encoding.slot_names().selectExpr("feature", f"coalesce(map({by_slot})[slot], 0D) AS importance")
         ranked = with_row_number(named, [], [F.desc("importance"), "feature"], "rank")
         return ranked.withColumn("rank", F.col("rank").cast("int"))
@@ -80,7 +83,8 @@ def learn_forests(train: DataFrame, candidates: Sequence[ForestSettings]) -> lis
     """One forest for each of the settings. The scaling and encoding are learned from `train` once for all."""
     encoder = _encoder(train, min(settings.least_leaf_share for settings in candidates))
 
-    with _prepared(train, encoder, encoder.encoding.train_rows, candidates[0].seed) as examples:
+    with _prepared(train, encoder, encoder.encoding.train_rows) as examples:
+        mean_step = examples.agg(F.avg(F.abs(F.col(TARGET) - F.col("price")))).first()[0]
 
         def learn(settings: ForestSettings) -> TreeModel:
             forest = RandomForestRegressor(
@@ -93,6 +97,8 @@ def learn_forests(train: DataFrame, candidates: Sequence[ForestSettings]) -> lis
                 maxBins=settings.bins,
                 featureSubsetStrategy=settings.inputs_per_split,
                 minWeightFractionPerNode=settings.least_leaf_share,
+                minInfoGain=settings.least_shift**2 * mean_step * mean_step,
+                cacheNodeIds=True,
             )
             return encoder.followed_by(forest.fit(examples))
 
@@ -129,8 +135,8 @@ def learn_boosted_trees(
     trees, weights, losses = [], [], []
     validation_rows = split.train_rows - split.fit_rows
     with (
-        _prepared(rows.where(split.is_fit()), encoder, split.fit_rows, settings.seed) as fit,
-        _prepared(rows.where(split.is_validation()), encoder, validation_rows, settings.seed) as validation,
+        _prepared(rows.where(split.is_fit()), encoder, split.fit_rows) as fit,
+        _prepared(rows.where(split.is_validation()), encoder, validation_rows) as validation,
     ):
         explained = fit.withColumn(PREDICTED, F.lit(0.0))
         while len(trees) < stopping.last_step(losses):
@@ -168,12 +174,14 @@ def _encoder(train: DataFrame, least_share: float) -> TreeModel:
 
 
 @contextmanager
-def _prepared(rows: DataFrame, encoder: TreeModel, count: int, seed: int) -> Iterator[DataFrame]:
-    """Inputs and target in a repeatable layout, cached for the learner's passes. Lost parts are recomputed."""
-    shards = in_shards(rows.select("line_no", *FEATURES, TARGET), shard_count(rows.sparkSession, count), seed)
-    examples = encoder.pipeline.transform(shards).select(_INPUTS, TARGET).persist()
+def _prepared(rows: DataFrame, encoder: TreeModel, count: int) -> Iterator[DataFrame]:
+    """Inputs and target in a repeatable layout, cached for the learner's passes. Lost parts are recomputed.
+
+    In order of price, consecutive rows reach the same tree nodes, whose counters then stay in the CPU cache.
+    """
+    shards = in_shards(rows.select("line_no", *FEATURES, TARGET), shard_count(rows.sparkSession, count), F.col("price"))
+    examples = encoder.pipeline.transform(shards).select(_INPUTS, "price", TARGET).persist()
     try:
-        examples.count()
         yield examples
     finally:
         examples.unpersist()

@@ -302,5 +302,5 @@ def opening_figures(rows: DataFrame) -> DataFrame:
         F.min("commodity").alias("default_commodity"),
         F.min("market").alias("default_market"),
     )
-    medians = dict(column_quantiles(rows, list(FORM_MEDIANS), {"median": 0.5}).collect())
-    return overview.withColumns({label: F.lit(medians.get(name)).cast("double") for name, label in FORM_MEDIANS.items()})
+    medians = column_quantiles(rows, list(FORM_MEDIANS), {"median": 0.5})
+    return overview.withColumns({label: F.lit(*medians[name]).cast("double") for name, label in FORM_MEDIANS.items()})

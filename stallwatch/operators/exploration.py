@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwatch.functions.numbers import all_present
+from stallwatch.functions.numbers import all_present, sql_double
 from stallwatch.operators import statistics
 from stallwatch.operators.ordered import first_rows, with_row_number
 from stallwatch.operators.skew import lookup_join
@@ -29,21 +29,19 @@ def column_overview(rows: DataFrame, names: Sequence[str] = tuple(ML_READY)) ->
 
 
 def summary_statistics(rows: DataFrame, names: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and exact quartiles of each numeric column."""
-    moments = statistics.per_column(
-        rows.select(*(F.col(name).cast("double") for name in names)),
-        names,
-        "column_name",
-        value_count="count({0})",
-        mean="avg({0})",
-        std="stddev_samp({0})",
-        min="min({0})",
-        max="max({0})",
-    )
+    """Count, mean, sample standard deviation, extremes and exact quartiles of each numeric column.
+
+    The deviation is taken around the median, which keeps its digits for large values that lie close together.
+    """
     quartiles = statistics.column_quantiles(rows, names, statistics.QUARTILES)
-    return moments.join(quartiles, "column_name", "left").select(
-        "column_name", "value_count", "mean", "std", "min", *statistics.QUARTILES, "max"
-    )
+
+    def figures(name: str) -> str:
+        p25, p50, p75 = map(sql_double, quartiles[name])
+        return f"""struct('{name}' AS column_name, count({name}) AS value_count, avg({name}) AS mean,
+                          stddev_samp({name} - {p50}) AS std, double(min({name})) AS min,
+                          {p25} AS p25, {p50} AS p50, {p75} AS p75, double(max({name})) AS max)"""
+
+    return rows.selectExpr(f"inline(array({', '.join(map(figures, names))}))")
 
 
 def approximate_quartiles(rows: DataFrame, names: Sequence[str] = PRICE_COLUMNS, accuracy: int = 2000) -> DataFrame:

@@ -21,15 +21,13 @@ ROWS_BACK = max(AVERAGES.values()) - 1
 ROWS_AHEAD = 1
 
 CARRIED_FIELDS = tuple(name for name in PRICE_FIELDS if name in ML_READY)
-
-
-def with_calendar(rows: DataFrame) -> DataFrame:
-    """Add the year, month and quarter of the date."""
-    return rows.withColumns({"year": F.year("date"), "month": F.month("date"), "quarter": F.quarter("date")})
+# Stored with a price history, so that choosing the model-ready rows reads one flag instead of six prices.
+READY = "model_ready"
+HISTORY_COLUMNS = (*ML_READY, "position", "next_date", READY)
 
 
 def with_history(clean: DataFrame, line_key: Sequence[str] = LINE_KEY, census: DataFrame | None = None) -> DataFrame:
-    """Give clean rows that have a series their calendar, `position`, `next_date` and six derived prices.
+    """Give clean rows that have a series the rest of the `HISTORY_COLUMNS`.
 
     Infinite numbers become null, and their rows keep their places in the series.
     """
@@ -45,9 +43,7 @@ def with_history(clean: DataFrame, line_key: Sequence[str] = LINE_KEY, census: D
     rows = clean.withColumns({name: finite(F.col(name)) for name, kind in clean.dtypes if kind == "double"})
     rows = with_neighbours(rows, SERIES, ["date", *line_key], neighbours, ROWS_BACK + ROWS_AHEAD, census)
     change = F.col("price") - F.col("previous_price")
-    return with_calendar(rows).withColumns(
-        {"price_change": change, "price_pct_change": finite(F.try_divide(change, "previous_price"))}
-    )
+    return _completed(rows, change, finite(F.try_divide(change, "previous_price")))
 
 
 def series_lines(lines: DataFrame, line_key: Sequence[str] = LINE_KEY) -> DataFrame:
@@ -60,17 +56,17 @@ def price_history(lines: DataFrame, line_key: Sequence[str] = LINE_KEY) -> DataF
     """From raw lines to every clean price with its history, the first and last of each series included."""
     clean = cleaning.first_copies(series_lines(lines, line_key), line_key)
     history = with_history(clean.select(*line_key, *CARRIED_FIELDS), line_key, _series_census(lines))
-    return history.select(*line_key, *ML_READY, "position", "next_date")
+    return history.select(*line_key, *HISTORY_COLUMNS)
 
 
-def is_model_ready() -> Column:
-    """Whether a row has all six derived prices."""
+def has_derived_prices() -> Column:
+    """Whether a row has all six derived prices, which is what makes it model-ready."""
     return all_present(*DERIVED_PRICES)
 
 
 def model_ready(history: DataFrame, line_key: Sequence[str] = LINE_KEY) -> DataFrame:
     """The rows of a price history that a model can learn from."""
-    return history.where(is_model_ready()).select(*line_key, *ML_READY)
+    return history.where(READY).select(*line_key, *ML_READY)
 
 
 def strict_model_ready(lines: DataFrame, line_key: Sequence[str] = LINE_KEY) -> DataFrame:
@@ -102,7 +98,13 @@ def strict_model_ready(lines: DataFrame, line_key: Sequence[str] = LINE_KEY) ->
     change = F.col("price") - F.col("previous_price")
     from_zero = F.when(change != 0, F.signum(change) * math.inf)
     share = F.coalesce(F.try_divide(change, "previous_price"), from_zero)
-    return model_ready(with_calendar(rows).withColumns({"price_change": change, "price_pct_change": share}), line_key)
+    return model_ready(_completed(rows, change, share), line_key)
+
+
+def _completed(rows: DataFrame, change: Column, share: Column) -> DataFrame:
+    calendar = {"year": F.year("date"), "month": F.month("date"), "quarter": F.quarter("date")}
+    rows = rows.withColumns({**calendar, "price_change": change, "price_pct_change": share})
+    return rows.withColumn(READY, has_derived_prices())
 
 
 def _series_census(lines: DataFrame) -> DataFrame:

@@ -61,18 +61,18 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Ma
         return F.min(F.when(F.col("_below") + F.col("_up_to") > index, F.col("_value")))
 
     def interpolated(place: Column) -> Column:
-        lower, upper = value_at(F.floor(place)), value_at(F.ceil(place))
-        return lower + (upper - lower) * (place - F.floor(place))
+        lower, upper, part = value_at(F.floor(place)), value_at(F.ceil(place)), place - F.floor(place)
+        return F.when(part < 0.5, lower + (upper - lower) * part).otherwise(upper - (upper - lower) * (1 - part))
 
     quantiles = (interpolated(place).alias(name) for name, place in places.items())
     return counted.groupBy(*keys, "_size").agg(*quantiles).drop("_size")
 
 
-def column_quantiles(rows: DataFrame, names: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """Exact quantiles of several columns at once: one row per `column_name` that has values."""
+def column_quantiles(rows: DataFrame, names: Sequence[str], shares: Mapping[str, float]) -> dict[str, list[float | None]]:
+    """The exact quantiles of each of several columns, all None for a column without values."""
     values = rows.select(F.posexplode(F.array(*names).cast("array<double>")).alias("_column", "_number"))
-    quantiles = exact_quantiles(values, ["_column"], "_number", shares)
-    return quantiles.select(F.get(F.lit(list(names)), "_column").alias("column_name"), *shares)
+    found = {at: quantiles for at, *quantiles in exact_quantiles(values, ["_column"], "_number", shares).collect()}
+    return {name: found.get(at, [None] * len(shares)) for at, name in enumerate(names)}
 
 
 @dataclass(frozen=True)

@@ -3,10 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stallwatch.errors import StallwatchError
 from stallwatch.ml.store import PriceModel, load_model
 from stallwatch.operators import dashboard, scoring
 from stallwatch.plans import preparation
+from stallwatch.schema import ENTERED_PRICES, INPUT_TABLES
 from stallwatch.sources import published, tables
 from stallwatch.sources.scratch import stage
 
@@ -30,6 +33,20 @@ class Serving:
         """All five dashboard panels of every filter."""
         return dashboard.Dashboard(filters).panels(scoring.score_where_complete(self.reference, self.model))
 
+    def panels_of(self, view: dashboard.View) -> dict[str, DataFrame]:
+        """The five panels of one view as tables. Only the view's own rows are read."""
+        rows, board = view.rows(self.reference), dashboard.Dashboard(self._one_row("dashboard_filters", **vars(view)))
+        panels = {
+            "kpis": board.kpis(rows),
+            "top_commodities": board.top_commodities(rows).orderBy("rank"),
+            "monthly_trend": board.monthly_trend(rows).orderBy("month_end"),
+            "category_prices": board.category_prices(rows).orderBy("rank"),
+            "current_vs_predicted": board.current_against_predicted(
+                scoring.score_complete_rows(rows, self.model)
+            ).orderBy("month_end"),
+        }
+        return {name: panel.drop("filter_id") for name, panel in panels.items()}
+
     def scored_reference(self) -> DataFrame:
         """The complete reference rows with their predictions."""
         return scoring.score_complete_rows(self.reference, self.model)
@@ -38,6 +55,20 @@ class Serving:
         """Each request once, with its status and, if it can be scored, its prediction."""
         return scoring.answer_requests(match_requests(requests, self.reference), self.model)
 
+    def answer_one(self, commodity: str, market: str, *prices: float) -> str:
+        """The text that answers one request: the current and previous price and the 3- and 6-month averages."""
+        entered = dict(zip(ENTERED_PRICES, prices, strict=True))
+        request = self._one_row("prediction_requests", commodity=commodity, market=market, **entered)
+        own_rows = self.reference.where((F.col("commodity") == commodity) & (F.col("market") == market))
+        answer = scoring.answer_texts(scoring.answer_requests(match_requests(request, own_rows), self.model)).first()
+        if answer.result_text is None:
+            raise StallwatchError("all four prices must be finite numbers")
+        return answer.result_text
+
+    def _one_row(self, table: str, **values: object) -> DataFrame:
+        columns = (F.lit(values.get(name)).cast(kind).alias(name) for name, kind in INPUT_TABLES[table].items())
+        return self.reference.sparkSession.range(1, numPartitions=1).select(*columns)
+
 
 def start_up(spark: SparkSession, source: str, ml_ready_path: str, reference_path: str, model_path: str) -> Serving:
     """Refresh the prepared tables if the source is there, then load and check model and reference table."""

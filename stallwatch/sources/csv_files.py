@@ -51,7 +51,7 @@ def _numbered(records: DataFrame) -> DataFrame:
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files under a folder as a table of delivered files, numbered in the order of their paths."""
+    """The CSV files in and under a folder as a table of delivered files, numbered in the order of their paths."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
     found = reader.load(published.resolve(spark, folder, "folder of CSV files"))
     numbers = with_row_number(found.select("path"), [], ["path"], "file_id")

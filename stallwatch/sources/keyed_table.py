@@ -56,10 +56,10 @@ class KeyedTable:
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
         earlier = self.version()
-        with published.publishing(self.spark, self.path, schema=changes.schema.jsonValue(), **notes) as draft:
+        with published.publishing(self.spark, self.path, keys=self.keys, **notes) as draft:
             kept = self._compacted(earlier, draft) if earlier else []
             changes.write.parquet(f"{draft.folder}/changes")
-            draft.notes["layers"] = [*kept, f"{draft.name}/changes"]
+            draft.notes.update(schema=changes.schema.jsonValue(), layers=[*kept, f"{draft.name}/changes"])
 
     def _compacted(self, earlier: published.Version, draft: published.Version) -> list[str]:
         """The earlier folders, folded together if they have become too many to read quickly."""

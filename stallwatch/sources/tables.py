@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.functions.numbers import all_present
@@ -14,11 +14,11 @@ from stallwatch.schema import (
     PRICE_FIELDS,
     REFERENCE,
     REQUIRED_FIELDS,
-    TARGET,
     require_columns,
     standardise_names,
 )
 from stallwatch.sources import csv_files, files, published
+from stallwatch.sources.keyed_table import KeyedTable
 
 
 def is_csv(spark: SparkSession, path: str) -> bool:
@@ -28,18 +28,15 @@ def is_csv(spark: SparkSession, path: str) -> bool:
 
 def read_stored(spark: SparkSession, path: str, what: str = "table", numbered: bool = False) -> DataFrame:
     """Any published or plain table with standardised names. CSV comes as text, with `line_no` if `numbered`."""
-    location = published.resolve(spark, path, what)
+    version = published.latest(spark, path)
+    if version and "keys" in version.notes:
+        return KeyedTable(spark, path, version.notes["keys"]).read()
+    location = version.folder if version else published.resolve(spark, path, what)
     if is_csv(spark, location):
         return csv_files.read_csv(spark, path, what, numbered)
     return standardise_names(spark.read.parquet(location))
 
 
-def _typed(table: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Read leniently those of the columns that were stored as text, if any date or number was."""
-    as_text = {name: columns[name] for name, kind in table.dtypes if kind == "string" and name in columns}
-    return table if set(as_text.values()) <= {"string"} else cleaning.type_fields(table, as_text)
-
-
 def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One of the five input tables, with exactly its declared columns and types."""
     columns = INPUT_TABLES[name]
@@ -47,12 +44,15 @@ def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
     return table.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in columns.items()))
 
 
-def read_price_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_price_lines(spark: SparkSession, path: str, number_lines: bool = True) -> DataFrame:
     """A raw export as `line_no`, `received_at` if it has that, and the 16 fields in text, absent ones null.
 
-    The export is CSV with a header, or a Parquet table that has its own `line_no`.
+    The export is a table that has its own `line_no`, such as a revised copy, or CSV with a header, whose
+    lines can be numbered in file order.
     """
-    lines = read_stored(spark, path, "price source", numbered=True)
+    lines = read_stored(spark, path, "price source", number_lines)
+    if ("withdrawn", "boolean") in lines.dtypes:
+        lines = lines.where("withdrawn IS NOT TRUE")
     require_columns(lines, [*REQUIRED_FIELDS, "line_no"], "the price source")
     fields = (f"string({name if name in lines.columns else 'NULL'}) AS {name}" for name in PRICE_FIELDS)
     received = [name for name in lines.columns if name == "received_at"]
@@ -68,16 +68,15 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
 
 def read_price_history(spark: SparkSession, path: str) -> DataFrame:
     """The stored history of every clean price."""
-    columns = ["line_no", *ML_READY, "position", "next_date"]
+    columns = ["line_no", *history.HISTORY_COLUMNS]
     return require_columns(read_stored(spark, path, "price history"), columns, "the price history")
 
 
 def read_model_ready(spark: SparkSession, path: str) -> DataFrame:
     """The model-ready rows of a stored price history, or of a CSV export, whose file order gives `line_no`."""
     table = read_stored(spark, path, "model-ready table", numbered=True)
-    table = require_columns(table, ["line_no", *ML_READY], "the model-ready table").select("line_no", *ML_READY)
-    typed = _typed(table, {"line_no": "bigint", **ML_READY})
-    return history.model_ready(table) if typed is table else cleaning.keep(typed, history.is_model_ready())
+    columns = {"line_no": "bigint", **ML_READY}
+    return _prepared_rows(require_columns(table, columns, "the model-ready table"), columns, history.has_derived_prices())
 
 
 def read_reference(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
@@ -88,6 +87,13 @@ def read_reference(spark: SparkSession, path: str, numbered: bool = True) -> Dat
     columns = {"line_no": "bigint", **REFERENCE} if numbered else REFERENCE
     table = read_stored(spark, path, "reference table", numbered)
     table = require_columns(table, dict.fromkeys([*FEATURES, *columns]), "the reference table")
-    table = (table.where(history.is_model_ready()) if TARGET in table.columns else table).select(*columns)
-    typed, usable = _typed(table, columns), all_present("date", "year", "price")
-    return table.where(usable) if typed is table else cleaning.keep(typed, usable)
+    return _prepared_rows(table, columns, F.lit(True))
+
+
+def _prepared_rows(table: DataFrame, columns: Mapping[str, str], usable: Column) -> DataFrame:
+    """The model-ready rows of a price history. Of any other table, the usable ones, with text read leniently."""
+    if history.READY in table.columns:
+        return table.where(history.READY).select(*columns)
+    as_text = {name: columns[name] for name, kind in table.dtypes if kind == "string" and name in columns}
+    typed = cleaning.type_fields(table.select(*columns), as_text)
+    return cleaning.keep(typed, usable & all_present("date", "year", "price"))

@@ -64,7 +64,7 @@ class LiveDashboard:
         Prices of very different magnitude are summed apart, or removing a huge one would take the digits
         of the ordinary ones with it.
         """
-        rows = changes.where(history.is_model_ready())
+        rows = changes.where(history.READY)
         if self.model:
             rows = scoring.score_where_complete(rows, self.model)
         else:
