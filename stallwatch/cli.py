@@ -21,7 +21,7 @@ from stallwatch.operators.dashboard import View
 from stallwatch.plans import modelling, preparation, report, serving
 from stallwatch.plans.updates import StoredExport, StoredHistory
 from stallwatch.plans.workspace import Workspace
-from stallwatch.sources import tables
+from stallwatch.sources import published, tables
 from stallwatch.streaming import jobs
 from stallwatch.streaming.arrivals import Feed
 from stallwatch.streaming.live_dashboard import LiveDashboard
@@ -105,6 +105,11 @@ def stream_dashboard(spark: SparkSession, feed: Feed, path: str, model_path: str
     return LiveDashboard(spark, path, model_path).start(feed)
 
 
+def locate(spark: SparkSession, path: str) -> str:
+    """Print the folder that holds the version in force of an output, for tools that read plain files."""
+    return published.resolve(spark, path, "output")
+
+
 COMMANDS: dict[str, Callable[..., object]] = {
     "run": run,
     "prepare": preparation.prepare,
@@ -114,6 +119,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "check-values": preparation.check_values,
     "quarantine": preparation.quarantine,
     "update": update,
+    "export": preparation.export_history,
     "revise": revise,
     "report": report.publish_report,
     "train-forest": train_forest,
@@ -138,6 +144,8 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "stream-latest-prices": jobs.maintain_latest_prices,
     "stream-requests": jobs.score_requests,
     "stream-dashboard": stream_dashboard,
+    "locate": locate,
+    "superseded": published.superseded,
 }
 
 
@@ -173,7 +181,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Parameters of other types than these, such as model settings, keep their defaults."""
-    flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
+    flag = "--" + parameter.name.replace("_", "-")
+    kind = parameter.annotation
     if kind is Feed:
         command.add_argument(flag, required=True, help="the folder in which Parquet files arrive")
         command.add_argument("--every", default=Feed.every, help="how often to look (default: %(default)s)")
@@ -201,5 +210,7 @@ def _show(result: object) -> None:
             _show(table)
     elif isinstance(result, preparation.Prepared):
         print(f"{result.row_count} rows, {result.column_count} columns")
+    elif isinstance(result, list):
+        print(*result, sep="\n")
     elif result is not None:
         print(result)

@@ -2,7 +2,6 @@
 
 Spark's own casts accept too much ('2011' as a date, '12d' as a number), so each cast sits behind a
 pattern. These expressions run on every field of every line, so each tries the common, cheap case first.
-The `read_` functions expect trimmed text.
 """
 
 from collections.abc import Iterable
@@ -11,9 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The code points with the Unicode property White_Space.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
+_SPACES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+WHITE_SPACE = "".join(map(chr, _SPACES))
 
 # Spellings of "no value" that spreadsheets and data tools leave in exports. Case matters.
 MISSING_MARKERS = (
@@ -41,44 +39,48 @@ MISSING_MARKERS = (
 # Dates outside these years are typing slips. The range also bounds every table with one row per date.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
-_DATE = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
-_PLAIN_INTEGER = r"\A[0-9]++\z"
-_PLAIN_DECIMAL = r"\A-?[0-9.]{1,300}+\z"
-_DECIMAL = r"\A[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?\z"
-_INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
+_DATE = r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+_DECIMAL = r"[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?"
+_INFINITY = r"[+-]?(?i:inf|infinity)"
+
+
+def _only(pattern: str) -> str:
+    """A SQL pattern for text that is the given pattern between optional white space."""
+    return rf"r'\A\p{{IsWhite_Space}}*+{pattern}\p{{IsWhite_Space}}*+\z'"
 
 
 def _quoted(values: Iterable[str]) -> str:
     return ", ".join(f"'{value}'" for value in values)
 
 
-def trimmed(name: str) -> Column:
-    """The text without Unicode white space at either end."""
-    return F.expr(f"""
-        CASE WHEN {name} >= '!' AND {name} < '~' AND substring({name}, -1, 1) NOT IN ({_quoted(WHITE_SPACE)})
-             THEN {name}
-             ELSE btrim({name}, '{WHITE_SPACE}') END""")
+def _trimmed(name: str) -> str:
+    return f"btrim({name}, '{WHITE_SPACE}')"
 
 
 def read_text(name: str) -> Column:
-    """The text, unless it is empty or a missing marker."""
-    return F.expr(f"CASE WHEN {name} NOT IN ({_quoted(MISSING_MARKERS)}) THEN {name} END")
+    """The text without white space at either end, unless that is empty or a missing marker."""
+    unpadded = f"{name} >= '!' AND {name} < '~' AND substring({name}, -1, 1) NOT IN ({_quoted(WHITE_SPACE)})"
+    return F.expr(f"""
+        CASE WHEN {unpadded} AND {name} NOT IN ({_quoted(MISSING_MARKERS)}) THEN {name}
+             WHEN {_trimmed(name)} NOT IN ({_quoted(MISSING_MARKERS)}) THEN {_trimmed(name)} END""")
 
 
 def read_date(name: str) -> Column:
     """A real day written year-month-day."""
+    in_range = f"BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR + 1}'"
     return F.expr(f"""
-        CASE WHEN {name} >= '{FIRST_YEAR}' AND {name} < '{LAST_YEAR + 1}' AND {name} RLIKE r'{_DATE}'
-             THEN try_cast({name} AS DATE) END""")
+        CASE WHEN {name} NOT RLIKE {_only(_DATE)} THEN NULL
+             WHEN {name} {in_range} AND substring({name}, -1, 1) <= '9' THEN try_cast({name} AS DATE)
+             WHEN {_trimmed(name)} {in_range} THEN try_cast({_trimmed(name)} AS DATE) END""")
 
 
 def read_double(name: str) -> Column:
     """A decimal number or a spelled-out infinity. Digits too large for a double give null."""
-    number = f"try_cast({name} AS DOUBLE)"
-    return F.expr(f"""
-        CASE WHEN {name} RLIKE r'{_PLAIN_DECIMAL}' OR {name} RLIKE r'{_INFINITY}'
-               OR {name} RLIKE r'{_DECIMAL}' AND abs({number}) < double('infinity')
-             THEN {number} END""")
+    number = f"try_cast({_trimmed(name)} AS DOUBLE)"
+    return F.expr(rf"""
+        CASE WHEN {name} RLIKE r'\A-?[0-9.]{{1,300}}+\z' THEN try_cast({name} AS DOUBLE)
+             WHEN {name} RLIKE {_only(_DECIMAL)} AND abs({number}) < double('infinity')
+               OR {name} RLIKE {_only(_INFINITY)} THEN {number} END""")
 
 
 def read_whole_number(name: str) -> Column:
@@ -86,14 +88,14 @@ def read_whole_number(name: str) -> Column:
 
     Wholeness is decided on the digits, because a double would merge neighbouring ids above 2**53.
     """
-    whole, fraction, exponent = (f"regexp_extract({name}, r'{_DECIMAL}', {group})" for group in (1, 2, 3))
+    whole, fraction, exponent = (f"regexp_extract({name}, {_only(_DECIMAL)}, {group})" for group in (1, 2, 3))
     digits = f"length(trim(TRAILING '0' FROM {whole} || {fraction}))"
-    return F.expr(f"""
-        CASE WHEN {name} RLIKE r'{_PLAIN_INTEGER}' THEN try_cast({name} AS BIGINT)
-             WHEN {name} NOT RLIKE r'{_DECIMAL}' THEN NULL
+    return F.expr(rf"""
+        CASE WHEN {name} RLIKE r'\A[0-9]++\z' THEN try_cast({name} AS BIGINT)
+             WHEN {name} NOT RLIKE {_only(_DECIMAL)} THEN NULL
              WHEN {name} NOT RLIKE '^[^eE]*[1-9]' THEN 0
              WHEN {digits} - length({whole}) <= coalesce(try_cast({exponent} AS DOUBLE), 0)
-             THEN try_cast(try_cast({name} AS DECIMAL(38, 0)) AS BIGINT) END""")
+             THEN try_cast(try_cast({_trimmed(name)} AS DECIMAL(38, 0)) AS BIGINT) END""")
 
 
 def read_as(name: str, kind: str) -> Column:

@@ -72,7 +72,9 @@ def against_baseline(results: DataFrame, name: str) -> DataFrame:
 
 def error_extremes(results: DataFrame, count: int = 10) -> DataFrame:
     """The best and the worst predictions, each ranked from 1."""
-    shown = results.select("line_no", "year", "month", "market", "commodity", "price", ACTUAL, PREDICTED, "absolute_error")
+    shown = results.select(
+        "line_no", "year", "month", "market", "commodity", "price", ACTUAL, PREDICTED, "absolute_error"
+    )
     best, worst = (
         first_rows(shown, [order, "line_no"], count).select(F.lit(side).alias("side"), "*")
         for side, order in (("best", F.asc("absolute_error")), ("worst", F.desc("absolute_error")))

@@ -57,7 +57,8 @@ def gradients(
     one_hot = np.zeros((len(targets), len(used)), numbers.dtype)
     np.add.at(one_hot, (owners, columns), 1)
     first = np.hstack([numbers, one_hot]).T @ blame
-    return float(errors @ errors), np.concatenate([np.arange(numbers.shape[1]), used]), [first, blame.sum(axis=0), *found]
+    used_rows = np.concatenate([np.arange(numbers.shape[1]), used])
+    return float(errors @ errors), used_rows, [first, blame.sum(axis=0), *found]
 
 
 def adam_step(

@@ -67,7 +67,8 @@ def learn_network(
     """The network as it was after the epoch that is best on the validation rows. Only fit rows change weights."""
     require_rows(split.fit_rows, "learn from")
     train = rows.where(split.is_train()).select("line_no", *FEATURES, TARGET, split.is_fit().alias("is_fit"))
-    encoding, count = Encoding.learn(train), shard_count(rows.sparkSession, split.fit_rows)
+    encoding = Encoding.learn(train)
+    count = shard_count(rows.sparkSession, split.fit_rows)
     target = F.expr(encoding.scaler.filled_sql(TARGET)).alias("target")
     examples = _with_inputs(train, encoding).select("line_no", "_numbers", "_slots", target, "is_fit")
     examples = in_shards(examples, count, F.xxhash64(F.lit(settings.seed), "line_no")).drop("line_no").persist()
@@ -103,7 +104,9 @@ def _with_inputs(rows: DataFrame, encoding: Encoding) -> DataFrame:
     return encoding.with_one_slots(rows).selectExpr("*", *inputs)
 
 
-def _epoch(examples: DataFrame, count: int, state: shards.State, settings: NetworkSettings, epoch: int) -> shards.Result:
+def _epoch(
+    examples: DataFrame, count: int, state: shards.State, settings: NetworkSettings, epoch: int
+) -> shards.Result:
     """Run one epoch on all shards and add up their results."""
     shared = examples.sparkSession.sparkContext.broadcast(tuple(state))
     recipe = shards.Recipe(

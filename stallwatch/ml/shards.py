@@ -49,7 +49,8 @@ class Result(NamedTuple):
     arrays: layers.Arrays
 
     def averaged_state(self) -> State:
-        arrays, third = [array / self.fit_rows for array in self.arrays], len(self.arrays) // 3
+        arrays = [array / self.fit_rows for array in self.arrays]
+        third = len(self.arrays) // 3
         return State(self.steps / self.fit_rows, arrays[:third], arrays[third : 2 * third], arrays[2 * third :])
 
 
@@ -62,15 +63,18 @@ def train(batches: Iterable[pa.RecordBatch], start: State, recipe: Recipe) -> It
     """Measure `start` on the shard's validation rows, and train a copy of it on the shard's fit rows."""
     shard = TaskContext.get().partitionId()
     random = np.random.default_rng([*recipe.seed, shard])
-    steps, (weights, means, squares) = start.steps, ([array.copy() for array in arrays] for arrays in start[1:])
+    steps = start.steps
+    weights, means, squares = ([array.copy() for array in arrays] for arrays in start[1:])
     fit_rows, fit_error, validation_error = 0, 0.0, 0.0
     for batch in batches:
-        numbers, slots = matrix(batch["_numbers"]), matrix(batch["_slots"])
+        numbers = matrix(batch["_numbers"])
+        slots = matrix(batch["_slots"])
         targets, is_fit = (batch[name].to_numpy(zero_copy_only=False) for name in ("target", "is_fit"))
         errors = layers.forward(start.weights, numbers[~is_fit], slots[~is_fit])[-1] - targets[~is_fit]
         validation_error += float(errors @ errors)
 
-        numbers, targets = numbers.astype(np.float32), targets.astype(np.float32)
+        numbers = numbers.astype(np.float32)
+        targets = targets.astype(np.float32)
         order = random.permutation(np.flatnonzero(is_fit))
         for first in range(0, len(order), recipe.batch_size):
             chosen = order[first : first + recipe.batch_size]
@@ -79,7 +83,9 @@ def train(batches: Iterable[pa.RecordBatch], start: State, recipe: Recipe) -> It
                 for share, bias in zip(recipe.dropouts, weights[1::2])
             ]
             error, used, found = layers.gradients(weights, numbers[chosen], slots[chosen], targets[chosen], masks)
-            steps, fit_rows, fit_error = steps + 1, fit_rows + len(chosen), fit_error + error
+            steps = steps + 1
+            fit_rows = fit_rows + len(chosen)
+            fit_error = fit_error + error
             rate = recipe.learning_rate / (1 + steps / recipe.decay_steps)
             layers.adam_step(weights, means, squares, used, found, steps, rate)
     figures = np.array([fit_rows, fit_error, validation_error, steps * fit_rows])

@@ -29,18 +29,23 @@ class TimeSplit:
     def of(cls, rows: DataFrame, share: Fraction = Fraction(4, 5)) -> "TimeSplit":
         """Cut after exactly `share` of the rows, rounded down, and after that share of the train rows.
 
-        Counts per date show on which dates the cuts fall, and only the lines of those dates are ordered.
+        Counts per date show on which one or two dates the cuts fall, and only their lines are ordered.
         """
         days = rows.groupBy("date").agg(F.count("*").alias("rows"))
         days = with_running_total(days, [], ["date"], F.col("rows"), "up_to")
-        days = days.withColumn("before", F.col("up_to") - F.col("rows"))
-        train_rows = int(share * (days.agg(F.max("up_to")).first()[0] or 0))
-        fit_rows = int(share * train_rows)
-
-        cuts = " OR ".join(f"before <= {cut} AND {cut} < up_to" for cut in (fit_rows, train_rows))
-        cut_days = days.where(cuts).collect()
+        days = days.withColumn("total", days.agg(F.sum("rows")).scalar()).selectExpr(
+            "date",
+            "up_to",
+            "up_to - rows AS before",
+            f"total * {share.numerator} div {share.denominator} AS train_rows",
+            f"train_rows * {share.numerator} div {share.denominator} AS fit_rows",
+        )
+        holds_cut = "fit_rows BETWEEN before AND up_to - 1 OR train_rows BETWEEN before AND up_to - 1"
+        cut_days = days.where(holds_cut).collect()
         if not cut_days:
-            return cls(fit_rows, train_rows, None, None)
+            return cls(0, 0, None, None)
+        fit_rows = cut_days[0].fit_rows
+        train_rows = cut_days[0].train_rows
         lines = rows.where(F.col("date").isin([day.date for day in cut_days])).select("date", "line_no")
         before = F.coalesce(*(F.when(F.col("date") == day.date, day.before) for day in cut_days))
         numbered = with_row_number(lines, ["date"], ["line_no"], "nth").withColumn("cut", before + F.col("nth") - 1)

@@ -44,7 +44,8 @@ def load_model(spark: SparkSession, path: str) -> PriceModel:
 
 @functools.lru_cache(maxsize=4)
 def _read_model(spark: SparkSession, version: published.Version) -> PriceModel:
-    notes, vocabulary = version.notes, spark.read.parquet(f"{version.folder}/vocabulary")
+    notes = version.notes
+    vocabulary = spark.read.parquet(f"{version.folder}/vocabulary")
     encoding = Encoding(Scaler(notes["scaler"]), vocabulary, notes["width"], notes["train_rows"])
     if notes["kind"] == "trees":
         return TreeModel(encoding, notes["slots"], PipelineModel.load(f"{version.folder}/pipeline"))

@@ -142,9 +142,11 @@ def learn_boosted_trees(
         while len(trees) < stopping.last_step(losses):
             booster.setMaxIter(stopping.last_step(losses) - len(trees))
             instalment = booster.fit(explained.withColumn("_unexplained", F.col(TARGET) - F.col(PREDICTED)))
-            trees, weights = trees + instalment.trees, weights + instalment.treeWeights
+            trees = trees + instalment.trees
+            weights = weights + instalment.treeWeights
             ensemble = _ensemble(spark, trees, weights)
-            explained, losses = ensemble.transform(fit), list(ensemble.evaluateEachIteration(validation, "squared"))
+            explained = ensemble.transform(fit)
+            losses = list(ensemble.evaluateEachIteration(validation, "squared"))
         curve = LossCurve(list(ensemble.evaluateEachIteration(fit, "squared")), losses, stopping.best_step(losses))
     return encoder.followed_by(_ensemble(spark, trees[: curve.best_step], weights[: curve.best_step])), curve
 
@@ -159,9 +161,11 @@ def _encoder(train: DataFrame, least_share: float) -> TreeModel:
 
     numbers = {f"_{name}": encoding.scaler.filled_sql(name) for name in NUMERIC_FEATURES}
     labels = {f"_{name}": f"coalesce({name}, '{MISSING}')" for name in features}
-    indices, one_hots = [f"{label}_index" for label in labels], [f"{label}_slots" for label in labels]
+    indices = [f"{label}_index" for label in labels]
+    one_hots = [f"{label}_slots" for label in labels]
     columns = ", ".join(f"{sql} AS {name}" for name, sql in (numbers | labels).items())
-    stages, slots = [SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")], list(range(FIRST_SLOT))
+    stages = [SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")]
+    slots = list(range(FIRST_SLOT))
     if features:
         values = splittable.selectExpr(*(f"if(feature = '{name}', value, NULL) AS _{name}" for name in features))
         # Every other value gets the last index, which is the one that the one-hot encoder drops.
@@ -191,7 +195,8 @@ def _ensemble(
     spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]
 ) -> GBTRegressionModel:
     """Trees joined into one model, through a public JVM constructor that has no Python counterpart."""
-    gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
+    gateway = spark.sparkContext._gateway
+    regression = spark._jvm.org.apache.spark.ml.regression
     members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
     shares = gateway.new_array(gateway.jvm.double, len(trees))
     for at, (tree, weight) in enumerate(zip(trees, weights)):

@@ -6,29 +6,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwatch.functions.numbers import all_present
-from stallwatch.functions.parsing import read_as, read_text, trimmed
+from stallwatch.functions.parsing import read_as, read_text
 from stallwatch.schema import LINE_KEY, PRICE_FIELDS, SERIES
 
+_READERS_PER_METHOD = 5
 
-def trim_fields(lines: DataFrame, fields: Mapping[str, str] = PRICE_FIELDS) -> DataFrame:
-    """Remove white space from both ends of those of the fields that the table has."""
-    return _evaluated(lines.withColumns({name: trimmed(name) for name in lines.columns if name in fields}))
 
+def type_fields(lines: DataFrame, fields: Mapping[str, str] = PRICE_FIELDS) -> DataFrame:
+    """Read those of the fields that the table has as their types, dropping no line.
 
-def read_fields(trimmed_lines: DataFrame, fields: Mapping[str, str] = PRICE_FIELDS) -> DataFrame:
-    """Read those of the trimmed fields that the table has as their types."""
-    present = [name for name in trimmed_lines.columns if name in fields]
-    return trimmed_lines.withColumns({name: read_as(name, fields[name]) for name in present})
+    Select the columns you need before this step, as Spark does not prune columns through it.
+    """
+    return parsed(lines, {name: read_as(name, fields[name]) for name in lines.columns if name in fields})
 
 
-def type_fields(lines: DataFrame, fields: Mapping[str, str] = PRICE_FIELDS) -> DataFrame:
-    """Trim and type the fields, dropping no line. Select the columns you need before, not after."""
-    return read_fields(trim_fields(lines, fields), fields)
+def parsed(lines: DataFrame, readers: Mapping[str, Column]) -> DataFrame:
+    """Replace each named column by an expression that parses it.
+
+    Only a few are applied at a time: fused into one generated method, they would pass the 8,000 bytes up to
+    which the JVM compiles code, and take twice as long.
+    """
+    names = list(readers)
+    for first in range(0, len(names), _READERS_PER_METHOD):
+        group = {name: readers[name] for name in names[first : first + _READERS_PER_METHOD]}
+        lines = (_evaluated(lines) if first else lines).withColumns(group)
+    return lines
 
 
 def is_unreadable(name: str) -> Column:
-    """Whether a trimmed field holds something, yet nothing that can be read as its type."""
-    return read_text(name).isNotNull() & read_as(name, PRICE_FIELDS[name]).isNull()
+    """Whether a raw field holds something, yet nothing that can be read as its type."""
+    return read_as(name, PRICE_FIELDS[name]).isNull() & read_text(name).isNotNull()
 
 
 def is_retail() -> Column:
@@ -57,7 +64,7 @@ def has_series() -> Column:
 
 
 def keep(typed: DataFrame, condition: Column) -> DataFrame:
-    """Filter freshly typed lines without parsing their fields a second time."""
+    """Filter freshly typed lines. A plain `where` would be pushed below the parsing and repeat all of it."""
     return _evaluated(typed).where(condition)
 
 
@@ -86,9 +93,5 @@ def clean_rows(lines: DataFrame, line_key: Sequence[str] = LINE_KEY) -> DataFram
 
 
 def _evaluated(rows: DataFrame) -> DataFrame:
-    """The same rows, passed through a generator, which Catalyst does not merge other steps into.
-
-    Without it a filter would be pushed below the parsing and repeat every pattern match, and trimming and
-    reading would fuse into one method too large for the JVM to compile. Either doubles the time per line.
-    """
-    return rows.select(F.inline(F.array(F.struct("*"))))
+    """The same rows, passed through a generator. Catalyst neither merges steps across one nor filters below it."""
+    return rows.selectExpr("inline(array(struct(*)))")

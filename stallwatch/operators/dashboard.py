@@ -103,7 +103,8 @@ def monthly_cells(rows: DataFrame) -> DataFrame:
 def _in_scopes(cells: DataFrame) -> DataFrame:
     """Each cell once under every scope it belongs to. A name that is null or 'All' belongs to 'All' only."""
     for name, scope in zip(NAMES, SCOPE):
-        cells = cells.selectExpr("*", f"explode(if({name} != '{ALL}', array('{ALL}', {name}), array('{ALL}'))) AS {scope}")
+        settings = F.expr(f"if({name} != '{ALL}', array('{ALL}', {name}), array('{ALL}'))")
+        cells = cells.withColumn(scope, F.explode(settings))
     return cells
 
 
@@ -120,7 +121,8 @@ class Dashboard:
     """The panels for a stored table of filters. Each method returns rows keyed by `filter_id`."""
 
     def __init__(self, filters: DataFrame):
-        start, end = F.greatest("start_year", F.lit(FIRST_YEAR)), F.least("end_year", F.lit(LAST_YEAR))
+        start = F.greatest("start_year", F.lit(FIRST_YEAR))
+        end = F.least("end_year", F.lit(LAST_YEAR))
         can_match = all_present(*NAMES, "start_year", "end_year") & (start <= end)
         # All filters that cannot match share one view with an empty range, so no join key is null.
         settings = zip(VIEW, [*map(F.col, NAMES), start, end], ["", "", "", 1, 0])

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from stallwatch.functions.parsing import WHITE_SPACE
 from stallwatch.operators import cleaning
 from stallwatch.schema import PRICE_FIELDS, RECORD_KEY, REQUIRED_FIELDS
-from stallwatch.session import parallelism
 
 ACCEPTED = "accepted"
 
@@ -117,7 +116,7 @@ def _records(headed: DataFrame, *carried: str) -> DataFrame:
         headed.withColumns({"width": F.size("names"), "places": F.expr(f"array({places})")})
         .select("file_id", "width", "places", *carried, F.posexplode(lines).alias("record_no", "text"))
         .where(F.col("record_no") > 0)
-        .repartition(parallelism(headed.sparkSession), *RECORD_KEY)
+        .repartition(*RECORD_KEY)
         .withColumn("fields", F.explode(F.array(_fields("text"))))
         .selectExpr(
             "file_id",

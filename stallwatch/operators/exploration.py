@@ -33,13 +33,14 @@ def summary_statistics(rows: DataFrame, names: Sequence[str] = NUMERIC_COLUMNS)
 
     The deviation is taken around the median, which keeps its digits for large values that lie close together.
     """
-    quartiles = statistics.column_quantiles(rows, names, statistics.QUARTILES)
+    shares = {"min": 0.0, **statistics.QUARTILES, "max": 1.0}
+    quantiles = statistics.column_quantiles(rows, names, shares)
 
     def figures(name: str) -> str:
-        p25, p50, p75 = map(sql_double, quartiles[name])
-        return f"""struct('{name}' AS column_name, count({name}) AS value_count, avg({name}) AS mean,
-                          stddev_samp({name} - {p50}) AS std, double(min({name})) AS min,
-                          {p25} AS p25, {p50} AS p50, {p75} AS p75, double(max({name})) AS max)"""
+        known = dict(zip(shares, map(sql_double, quantiles[name])))
+        moments = f"count({name}) AS value_count, avg({name}) AS mean, stddev_samp({name} - {known['p50']}) AS std"
+        constants = ", ".join(f"{value} AS {label}" for label, value in known.items())
+        return f"struct('{name}' AS column_name, {moments}, {constants})"
 
     return rows.selectExpr(f"inline(array({', '.join(map(figures, names))}))")
 
@@ -78,7 +79,9 @@ def top_names(rows: DataFrame, name: str, by: str, count: int = 10) -> DataFrame
 def category_summary(rows: DataFrame) -> DataFrame:
     """Records and mean price of each category, with its rank by either."""
     figures = records_and_mean_price(rows, "category")
-    scores = figures.select("*", F.posexplode(F.array(F.col("records").cast("double"), "mean_price")).alias("by", "score"))
+    scores = figures.select(
+        "*", F.posexplode(F.array(F.col("records").cast("double"), "mean_price")).alias("by", "score")
+    )
     ranked = with_row_number(scores, ["by"], [F.desc("score"), "category"], "rank")
 
     def rank(by: int) -> Column:

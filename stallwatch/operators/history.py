@@ -25,6 +25,9 @@ CARRIED_FIELDS = tuple(name for name in PRICE_FIELDS if name in ML_READY)
 READY = "model_ready"
 HISTORY_COLUMNS = (*ML_READY, "position", "next_date", READY)
 
+# Rows leave the window sorted by these keys. With the market first, stored files can be skipped by market.
+_BY_MARKET = ("market_id", "commodity_id")
+
 
 def with_history(clean: DataFrame, line_key: Sequence[str] = LINE_KEY, census: DataFrame | None = None) -> DataFrame:
     """Give clean rows that have a series the rest of the `HISTORY_COLUMNS`.
@@ -41,7 +44,7 @@ def with_history(clean: DataFrame, line_key: Sequence[str] = LINE_KEY, census: D
         }
 
     rows = clean.withColumns({name: finite(F.col(name)) for name, kind in clean.dtypes if kind == "double"})
-    rows = with_neighbours(rows, SERIES, ["date", *line_key], neighbours, ROWS_BACK + ROWS_AHEAD, census)
+    rows = with_neighbours(rows, _BY_MARKET, ["date", *line_key], neighbours, ROWS_BACK + ROWS_AHEAD, census)
     change = F.col("price") - F.col("previous_price")
     return _completed(rows, change, finite(F.try_divide(change, "previous_price")))
 
@@ -52,10 +55,14 @@ def series_lines(lines: DataFrame, line_key: Sequence[str] = LINE_KEY) -> DataFr
     return cleaning.keep(typed, cleaning.is_usable() & cleaning.has_series())
 
 
-def price_history(lines: DataFrame, line_key: Sequence[str] = LINE_KEY) -> DataFrame:
-    """From raw lines to every clean price with its history, the first and last of each series included."""
+def price_history(lines: DataFrame, line_key: Sequence[str] = LINE_KEY, census: DataFrame | None = None) -> DataFrame:
+    """From raw lines to every clean price with its history, the first and last of each series included.
+
+    Long series are looked for in the two id columns of the lines, or in `census` if that is cheaper to read.
+    """
+    census = _series_census(lines) if census is None else census
     clean = cleaning.first_copies(series_lines(lines, line_key), line_key)
-    history = with_history(clean.select(*line_key, *CARRIED_FIELDS), line_key, _series_census(lines))
+    history = with_history(clean.select(*line_key, *CARRIED_FIELDS), line_key, census)
     return history.select(*line_key, *HISTORY_COLUMNS)
 
 
@@ -93,7 +100,7 @@ def strict_model_ready(lines: DataFrame, line_key: Sequence[str] = LINE_KEY) ->
     rows = cleaning.keep(typed, readable_date & cleaning.is_retail() & cleaning.is_food() & cleaning.has_series())
     rows = rows.select(*line_key, *CARRIED_FIELDS, finite(F.col("price")).alias("_finite_price"))
     order = [F.col("date").asc_nulls_last(), *line_key]
-    rows = with_neighbours(rows, SERIES, order, neighbours, ROWS_BACK + ROWS_AHEAD, _series_census(lines))
+    rows = with_neighbours(rows, _BY_MARKET, order, neighbours, ROWS_BACK + ROWS_AHEAD, _series_census(lines))
 
     change = F.col("price") - F.col("previous_price")
     from_zero = F.when(change != 0, F.signum(change) * math.inf)

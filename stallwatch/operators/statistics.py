@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallwatch.functions.numbers import all_present
+from stallwatch.functions.numbers import all_finite, all_present
 from stallwatch.operators.ordered import with_running_total
 from stallwatch.operators.skew import lookup_join
 from stallwatch.sources.scratch import stage
@@ -61,14 +61,18 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Ma
         return F.min(F.when(F.col("_below") + F.col("_up_to") > index, F.col("_value")))
 
     def interpolated(place: Column) -> Column:
-        lower, upper, part = value_at(F.floor(place)), value_at(F.ceil(place)), place - F.floor(place)
+        lower = value_at(F.floor(place))
+        upper = value_at(F.ceil(place))
+        part = place - F.floor(place)
         return F.when(part < 0.5, lower + (upper - lower) * part).otherwise(upper - (upper - lower) * (1 - part))
 
     quantiles = (interpolated(place).alias(name) for name, place in places.items())
     return counted.groupBy(*keys, "_size").agg(*quantiles).drop("_size")
 
 
-def column_quantiles(rows: DataFrame, names: Sequence[str], shares: Mapping[str, float]) -> dict[str, list[float | None]]:
+def column_quantiles(
+    rows: DataFrame, names: Sequence[str], shares: Mapping[str, float]
+) -> dict[str, list[float | None]]:
     """The exact quantiles of each of several columns, all None for a column without values."""
     values = rows.select(F.posexplode(F.array(*names).cast("array<double>")).alias("_column", "_number"))
     found = {at: quantiles for at, *quantiles in exact_quantiles(values, ["_column"], "_number", shares).collect()}
@@ -108,7 +112,8 @@ def histogram(rows: DataFrame, name: str, count: int = 50) -> DataFrame:
     filled = rows.where(all_present(name)).select(bins.of(name).alias("bin"), F.lit(1).alias("records"))
     every = rows.sparkSession.range(1, bins.count + 1, numPartitions=1).selectExpr("int(id) AS bin", "0 AS records")
     counts = filled.unionByName(every).groupBy("bin").agg(F.sum("records").alias("records"))
-    lower, upper = bins.upper_edge(F.col("bin") - 1), bins.upper_edge(F.col("bin"))
+    lower = bins.upper_edge(F.col("bin") - 1)
+    upper = bins.upper_edge(F.col("bin"))
     return counts.select("bin", lower.alias("lower_edge"), upper.alias("upper_edge"), "records")
 
 
@@ -121,23 +126,30 @@ def density_grid(rows: DataFrame, x: str, y: str, count: int = 50) -> DataFrame:
 
 
 def correlation_matrix(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair of columns over the rows that have them all.
+    """Pearson correlation of every ordered pair of columns over the rows in which all are finite.
 
-    A first pass finds the constant columns, whose correlations are null, and the size of the others, so
-    that their squares neither overflow nor vanish.
+    A first pass finds the constant columns, whose correlations are null, and the size and centre of the
+    others. Plain sums of their products then neither overflow nor cancel, and fit one generated function.
     """
-    complete = rows.where(all_present(*names))
-    ranges = per_column(complete, names, "name", low="double(min({0}))", high="double(max({0}))").collect()
-    sizes = {name: max(abs(low), abs(high)) for name, low, high in ranges if low != high}
-
-    def correlation(first: str, second: str) -> str:
-        if first not in sizes or second not in sizes:
+    complete = rows.where(all_finite(*names)).select(*(F.col(name).cast("double") for name in names))
+    ranges = per_column(complete, names, "name", low="min({0})", high="max({0})", mean="avg({0})").collect()
+    centred = {}
+    for name, low, high, mean in ranges:
+        if low != high:
+            size = max(abs(low), abs(high))
+            centred[name] = F.col(name) / size - (mean if low <= mean <= high else low) / size
+
+    def comoment(a: str, b: str) -> str:
+        return f"(sum(`{a}` * `{b}`) - sum(`{a}`) * sum(`{b}`) / count(*))"
+
+    def correlation(a: str, b: str) -> str:
+        if a not in centred or b not in centred:
             return "double(NULL)"
-        return "1D" if first == second else f"greatest(-1D, least(1D, corr(`{first}`, `{second}`)))"
-
-    cells = ", ".join(
-        f"struct('{a}' AS column_a, '{b}' AS column_b, {correlation(*sorted((a, b)))} AS correlation)"
-        for a, b in itertools.product(names, repeat=2)
-    )
-    scaled = complete.select(*((F.col(name) / size).alias(name) for name, size in sizes.items()))
-    return scaled.agg(F.expr(f"array({cells})").alias("cells")).select(F.inline("cells"))
+        ratio = f"try_divide({comoment(a, b)}, sqrt({comoment(a, a)} * {comoment(b, b)}))"
+        return "1D" if a == b else f"greatest(-1D, least(1D, {ratio}))"
+
+    pairs = list(itertools.combinations_with_replacement(names, 2))
+    cells = ", ".join(f"struct('{a}' AS a, '{b}' AS b, {correlation(a, b)} AS correlation)" for a, b in pairs)
+    half = complete.withColumns(centred).agg(F.expr(f"array({cells})").alias("cells")).select(F.inline("cells"))
+    mirrored = half.selectExpr("explode(array_distinct(array(a, b))) AS column_a", "*")
+    return mirrored.selectExpr("column_a", "if(column_a = a, b, a) AS column_b", "correlation")

@@ -3,6 +3,7 @@
 import dataclasses
 import functools
 import itertools
+import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from stallwatch.schema import ACTUAL, PREDICTED, TARGET
 from stallwatch.session import side_by_side
 from stallwatch.sources import csv_files, published, tables
 
+log = logging.getLogger(__name__)
+
 IMPORTANCE_TABLE_ROWS = 20
 IMPORTANCE_CHART_ROWS = 15
 
@@ -43,17 +46,17 @@ def train_forest(
     rows, split = split_rows(spark, ml_ready_path)
     model = learn_forest(rows.where(split.is_train()), settings)
     save_model(model, model_path, {"predictions": _results(model, rows.where(split.is_test()), split)})
-    results = results_on_test_rows(spark, model_path)
-    csv_files.write_csv(results, predictions_path)
-    return evaluation.against_baseline(results, evaluation.FOREST)
+    csv_files.write_csv(results_on_test_rows(spark, model_path), predictions_path)
+    return _reported(spark, model_path, evaluation.FOREST)
 
 
 def train_network(
     spark: SparkSession, ml_ready_path: str, model_path: str, settings: NetworkSettings = NetworkSettings()
 ) -> DataFrame:
     """Train and save the network with its held-out predictions and losses. Returns its test errors."""
-    _train_with_validation(spark, ml_ready_path, model_path, functools.partial(learn_network, settings=settings), "epoch")
-    return evaluation.against_baseline(results_on_test_rows(spark, model_path), evaluation.NETWORK)
+    learn = functools.partial(learn_network, settings=settings)
+    _train_with_validation(spark, ml_ready_path, model_path, learn, "epoch")
+    return _reported(spark, model_path, evaluation.NETWORK)
 
 
 def train_boosted_trees(
@@ -62,7 +65,7 @@ def train_boosted_trees(
     """Train and save boosted trees with their held-out predictions and losses. Returns their test errors."""
     learn = functools.partial(learn_boosted_trees, settings=settings)
     _train_with_validation(spark, ml_ready_path, model_path, learn, "round_no")
-    return evaluation.against_baseline(results_on_test_rows(spark, model_path), evaluation.BOOSTED)
+    return _reported(spark, model_path, evaluation.BOOSTED)
 
 
 def held_out_results(spark: SparkSession, model_path: str) -> DataFrame:
@@ -80,7 +83,9 @@ def loss_curve(spark: SparkSession, model_path: str) -> DataFrame:
     return published.read_table(spark, model_path, "losses")
 
 
-def select_model(spark: SparkSession, model_paths: Mapping[str, str], report_path: str, best_model_path: str) -> DataFrame:
+def select_model(
+    spark: SparkSession, model_paths: Mapping[str, str], report_path: str, best_model_path: str
+) -> DataFrame:
     """Compare the baseline with named models that were trained on the same table, and publish the winner.
 
     The report holds the `comparison`, and the winner's `predictions` with their `error_histogram` and their
@@ -109,12 +114,18 @@ def publish_importances(spark: SparkSession, model_path: str, report_path: str)
     """Rank all inputs of a saved tree model, and publish the leading ones as a `table` and as `chart` data."""
     ranked = load_model(spark, model_path).importances()
     leading = {"table": IMPORTANCE_TABLE_ROWS, "chart": IMPORTANCE_CHART_ROWS}
-    published.write_tables(spark, {name: ranked.where(F.col("rank") <= last) for name, last in leading.items()}, report_path)
+    published.write_tables(
+        spark, {name: ranked.where(F.col("rank") <= last) for name, last in leading.items()}, report_path
+    )
     return ranked
 
 
 def backtest_forest(
-    spark: SparkSession, ml_ready_path: str, report_path: str, years: int = 3, settings: ForestSettings = ForestSettings()
+    spark: SparkSession,
+    ml_ready_path: str,
+    report_path: str,
+    years: int = 3,
+    settings: ForestSettings = ForestSettings(),
 ) -> dict[str, DataFrame]:
     """Judge each of the last years by a forest that knows only earlier years; publish `predictions` and `measures`."""
     rows = tables.read_model_ready(spark, ml_ready_path)
@@ -161,7 +172,9 @@ def tune_forest(
         )
 
     judged = map(measures, candidates, learn_forests(rows.where(split.is_fit()), candidates))
-    marked = evaluation.mark_best(functools.reduce(DataFrame.unionByName, judged), ["rmse", "trees", "max_depth"], len(grid))
+    marked = evaluation.mark_best(
+        functools.reduce(DataFrame.unionByName, judged), ["rmse", "trees", "max_depth"], len(grid)
+    )
     with published.publishing(spark, report_path) as draft:
         stored = published.write_into(spark, {"candidates": marked}, draft)["candidates"]
         best = stored.where("is_best").first()
@@ -190,3 +203,9 @@ def _train_with_validation(
 def _results(model: PriceModel, held_out: DataFrame, split: TimeSplit) -> DataFrame:
     side = F.when(split.is_test(), "test").otherwise("validation").alias("split")
     return evaluation.with_errors(model.predict(held_out), side)
+
+
+def _reported(spark: SparkSession, model_path: str, name: str) -> DataFrame:
+    results = results_on_test_rows(spark, model_path)
+    log.info("%s on %d test rows: mae %s, rmse %s, r2 %s", name, *results.agg(*evaluation.error_measures()).first())
+    return evaluation.against_baseline(results, name)

@@ -41,16 +41,22 @@ def prepare(
     return prepare_lines(lines, ml_ready_path, reference_path, history_path)
 
 
-def prepare_lines(lines: DataFrame, ml_ready_path: str, reference_path: str, history_path: str | None = None) -> Prepared:
+def prepare_lines(
+    lines: DataFrame, ml_ready_path: str, reference_path: str, history_path: str | None = None
+) -> Prepared:
     """Like `prepare`, for raw lines from anywhere."""
-    prices = history.price_history(lines)
-    stored = published.write_table(by_year(prices), history_path) if history_path else stage(prices, "history")
+    stored = _store_history(lines, history_path) if history_path else stage(history.price_history(lines), "history")
     return export(stored, ml_ready_path, reference_path)
 
 
-def by_year(prices: DataFrame) -> DataFrame:
-    """Keep years together within each file, so that scans of a year range skip the other pages."""
-    return prices.sortWithinPartitions("year")
+def publish_history(spark: SparkSession, source: str, history_path: str) -> DataFrame:
+    """The first half of `prepare`: publish the price history of an export."""
+    return _store_history(tables.read_price_lines(spark, source), history_path)
+
+
+def export_history(spark: SparkSession, history_path: str, ml_ready_path: str, reference_path: str) -> Prepared:
+    """The second half of `prepare`: publish both CSV tables from a stored or incrementally updated history."""
+    return export(tables.read_stored(spark, history_path, "price history"), ml_ready_path, reference_path)
 
 
 def export(prices: DataFrame, ml_ready_path: str, reference_path: str, line_key: Sequence[str] = LINE_KEY) -> Prepared:
@@ -99,7 +105,8 @@ def prepare_strictly(
 
     rows = stage(history.strict_model_ready(lines), "strict")
     csv_files.write_csv(rows.select(*ML_READY), ml_ready_path)
-    expected, found = rows.count(), csv_files.read_csv(spark, ml_ready_path)
+    expected = rows.count()
+    found = csv_files.read_csv(spark, ml_ready_path)
     if found.columns != list(ML_READY) or found.count() != expected:
         raise StallwatchError(f"the table written to {ml_ready_path} does not read back as {expected} rows")
     return _reported(rows, expected)
@@ -118,6 +125,11 @@ def quarantine(spark: SparkSession, source: str, path: str) -> DataFrame:
     return published.write_table(quality.rejected_lines(tables.read_price_lines(spark, source)), path)
 
 
+def _store_history(lines: DataFrame, path: str) -> DataFrame:
+    """Years are kept together within each file, so that scans of a year range skip the other pages."""
+    return published.write_table(history.price_history(lines).sortWithinPartitions("year"), path)
+
+
 def _reported(rows: DataFrame, count: int) -> Prepared:
     prepared = Prepared(rows, count)
     log.info("model-ready table: %d rows, %d columns", prepared.row_count, prepared.column_count)

@@ -42,8 +42,11 @@ def publish_report(spark: SparkSession, ml_ready_path: str, report_path: str) ->
     """Write one table per chart and overview in place of the earlier report, and return scans of them."""
     rows = tables.read_model_ready(spark, ml_ready_path)
     with published.publishing(spark, report_path) as draft:
-        written = side_by_side(spark, lambda name: published.write_into(spark, {name: _TABLES[name](rows)}, draft), _TABLES)
-    return {name: table for part in written for name, table in part.items()}
+
+        def write(name: str) -> DataFrame:
+            return published.write_into(spark, {name: _TABLES[name](rows)}, draft)[name]
+
+        return dict(zip(_TABLES, side_by_side(spark, write, _TABLES)))
 
 
 def chart_points(report: Mapping[str, DataFrame]) -> DataFrame:

@@ -35,7 +35,8 @@ class Serving:
 
     def panels_of(self, view: dashboard.View) -> dict[str, DataFrame]:
         """The five panels of one view as tables. Only the view's own rows are read."""
-        rows, board = view.rows(self.reference), dashboard.Dashboard(self._one_row("dashboard_filters", **vars(view)))
+        rows = view.rows(self.reference)
+        board = dashboard.Dashboard(self._one_row("dashboard_filters", **vars(view)))
         panels = {
             "kpis": board.kpis(rows),
             "top_commodities": board.top_commodities(rows).orderBy("rank"),
@@ -81,7 +82,9 @@ def match_requests(requests: DataFrame, reference: DataFrame) -> DataFrame:
     return scoring.match_requests(requests, stage(scoring.latest_records(reference), "latest"))
 
 
-def publish_answers(spark: SparkSession, requests_path: str, reference_path: str, model_path: str, path: str) -> DataFrame:
+def publish_answers(
+    spark: SparkSession, requests_path: str, reference_path: str, model_path: str, path: str
+) -> DataFrame:
     """Answer a stored batch of prediction requests."""
     requests = tables.read_input(spark, requests_path, "prediction_requests")
     answers = Serving.load(spark, reference_path, model_path).answers(requests)
@@ -99,7 +102,9 @@ def publish_forecasts(spark: SparkSession, history_path: str, model_path: str, p
     return published.write_table(scoring.forecast_series(tables.read_price_history(spark, history_path), model), path)
 
 
-def publish_panels(spark: SparkSession, filters_path: str, reference_path: str, model_path: str, path: str) -> DataFrame:
+def publish_panels(
+    spark: SparkSession, filters_path: str, reference_path: str, model_path: str, path: str
+) -> DataFrame:
     """Refresh all panels of every stored filter."""
     filters = tables.read_input(spark, filters_path, "dashboard_filters")
     return published.write_table(Serving.load(spark, reference_path, model_path).panels(filters), path)

@@ -1,18 +1,24 @@
 """A folder of outputs, each made on first use from a folder of input tables and kept until those change."""
 
+import collections
 import functools
 import logging
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwatch.operators import history
 from stallwatch.plans import modelling, preparation, serving
 from stallwatch.sources import files, published, scratch, tables
 
 log = logging.getLogger(__name__)
 
+RUN_OUTPUTS = ("ml_ready", "app_reference", "test_predictions", "scored_reference", "dashboard_kpis", "request_answers")
+
+# Threads that want the same output wait for the first instead of making it too.
+_making: dict[str, threading.Lock] = collections.defaultdict(threading.Lock)
+
 
 class Workspace:
     """Each method finishes what its output depends on, then the output itself, and returns its path.
@@ -22,66 +28,68 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, source_folder: str, output_folder: str):
-        self.spark, self.source_folder, self.output_folder = spark, source_folder, output_folder
+        self.spark = spark
+        self.source_folder = source_folder
+        self.output_folder = output_folder
 
     def source(self, table: str) -> str:
         return f"{self.source_folder}/{table}.parquet"
 
-    def price_history(self) -> str:
-        def store(spark: SparkSession, source: str, path: str) -> None:
-            published.write_table(preparation.by_year(history.price_history(tables.read_price_lines(spark, source))), path)
-
-        return self._step(store, [self.source("raw_prices")], "price_history")[0]
-
-    def exports(self) -> list[str]:
-        """The model-ready and the reference table as CSV."""
+    def output(self, name: str) -> str:
+        return f"{self.output_folder}/{name}"
 
-        def export(spark: SparkSession, history_path: str, *paths: str) -> None:
-            preparation.export(tables.read_price_history(spark, history_path), *paths)
+    def price_history(self) -> str:
+        return self._step(preparation.publish_history, [self.source("raw_prices")], "price_history")
 
-        return self._step(export, [self.price_history()], "ml_ready", "app_reference")
+    def ml_ready(self) -> str:
+        """The model-ready table as CSV; `app_reference` is made with it."""
+        return self._step(preparation.export_history, [self.price_history()], "ml_ready", "app_reference")
 
     def forest(self) -> str:
-        return self._step(modelling.train_forest, [self.price_history()], "forest", "test_predictions")[0]
+        """The saved forest; `test_predictions` is made with it."""
+        return self._step(modelling.train_forest, [self.price_history()], "forest", "test_predictions")
 
     def network(self) -> str:
-        return self._step(modelling.train_network, [self.price_history()], "network")[0]
+        return self._step(modelling.train_network, [self.price_history()], "network")
 
     def boosted_trees(self) -> str:
-        return self._step(modelling.train_boosted_trees, [self.price_history()], "boosted_trees")[0]
+        return self._step(modelling.train_boosted_trees, [self.price_history()], "boosted_trees")
 
     def scored_reference(self) -> str:
-        return self._step(serving.publish_scored_reference, [self.price_history(), self.forest()], "scored_reference")[0]
+        return self._step(serving.publish_scored_reference, [self.price_history(), self.forest()], "scored_reference")
 
     def dashboard_kpis(self) -> str:
         inputs = [self.source("dashboard_filters"), self.price_history()]
-        return self._step(serving.publish_kpis, inputs, "dashboard_kpis")[0]
+        return self._step(serving.publish_kpis, inputs, "dashboard_kpis")
 
     def request_answers(self) -> str:
         inputs = [self.source("prediction_requests"), self.price_history(), self.forest()]
-        return self._step(serving.publish_answers, inputs, "request_answers")[0]
+        return self._step(serving.publish_answers, inputs, "request_answers")
 
     def run_all(self) -> DataFrame:
         """Prepare, train, score and publish; return the number of rows found on reading each output back."""
-        paths = [*self.exports(), self.scored_reference(), self.dashboard_kpis(), self.request_answers()]
-        counts = (
-            tables.read_stored(self.spark, path).agg(
-                F.lit(path.rpartition("/")[2]).alias("output"), F.count("*").alias("row_count")
-            )
-            for path in [*paths, f"{self.output_folder}/test_predictions"]
-        )
-        return functools.reduce(DataFrame.unionByName, counts)
-
-    def _step(self, job: Callable[..., object], inputs: Sequence[str], *outputs: str) -> list[str]:
+        for step in (self.ml_ready, self.forest, self.scored_reference, self.dashboard_kpis, self.request_answers):
+            step()
+
+        def counted(name: str) -> DataFrame:
+            stored = tables.read_stored(self.spark, self.output(name))
+            return stored.agg(F.lit(name).alias("output"), F.count("*").alias("row_count"))
+
+        return functools.reduce(DataFrame.unionByName, map(counted, RUN_OUTPUTS))
+
+    def _step(self, job: Callable[..., object], inputs: Sequence[str], *outputs: str) -> str:
         """Run `job(spark, *inputs, *output paths)` unless it has finished on these inputs as they are now."""
-        paths, marker = [f"{self.output_folder}/{name}" for name in outputs], f"{self.output_folder}/_steps/{outputs[0]}"
-        states, finished = list(map(self._state, inputs)), published.latest(self.spark, marker)
-        if finished and finished.notes["inputs"] == states and all(published.latest(self.spark, path) for path in paths):
-            return paths
-        log.info("making %s", " and ".join(outputs))
-        with published.publishing(self.spark, marker, inputs=states), scratch.scope(self.spark):
-            job(self.spark, *inputs, *paths)
-        return paths
+        paths = list(map(self.output, outputs))
+        marker = self.output(f"_steps/{outputs[0]}")
+        with _making[marker]:
+            states = list(map(self._state, inputs))
+            finished = published.latest(self.spark, marker)
+            is_current = finished is not None and finished.notes["inputs"] == states
+            if not (is_current and all(published.latest(self.spark, path) for path in paths)):
+                log.info("making %s", " and ".join(outputs))
+                with published.publishing(self.spark, marker, inputs=states), scratch.scope(self.spark):
+                    job(self.spark, *inputs, *paths)
+        return paths[0]
 
     def _state(self, path: str) -> str:
         current = published.resolve(self.spark, path, "input")

@@ -21,7 +21,8 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, date range and encoded width of the train, test, fit and validation rows."""
     rows, split = _split_rows(spark, data_dir)
-    return split.summary(rows).withColumn("encoded_columns", F.lit(encoding.encoded_width(rows.where(split.is_train()))))
+    width = encoding.encoded_width(rows.where(split.is_train()))
+    return split.summary(rows).withColumn("encoded_columns", F.lit(width))
 
 
 def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +126,12 @@ def network_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.loss_curve(spark, workspace(spark, data_dir).network())
 
 
+def network_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against the network's predicted price for all test rows, as counts on a 50 by 50 grid."""
+    results = modelling.results_on_test_rows(spark, workspace(spark, data_dir).network())
+    return evaluation.actual_against_predicted(results)
+
+
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train boosted trees with early stopping, and return their predictions for the validation and test rows."""
     return _held_out(spark, workspace(spark, data_dir).boosted_trees())
@@ -135,6 +142,12 @@ def boosted_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.loss_curve(spark, workspace(spark, data_dir).boosted_trees())
 
 
+def boosted_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test errors of the boosted trees beside the baseline's."""
+    results = modelling.results_on_test_rows(spark, workspace(spark, data_dir).boosted_trees())
+    return evaluation.against_baseline(results, evaluation.BOOSTED)
+
+
 def compare_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline, forest and network on the same test rows. The winner's predictions are published."""
     stored = workspace(spark, data_dir)

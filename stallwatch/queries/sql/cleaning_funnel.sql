@@ -19,6 +19,7 @@ WITH dated AS (SELECT * FROM distinct_lines WHERE date IS NOT NULL AND price IS
      )
 SELECT position, stage, count(passed) AS rows_left,
        coalesce(lag(count(passed)) OVER (ORDER BY position) - count(passed), 0) AS rows_dropped,
-       count(DISTINCT (commodity_id, market_id)) FILTER (commodity_id IS NOT NULL AND market_id IS NOT NULL) AS series_left
+       count(DISTINCT (commodity_id, market_id))
+           FILTER (commodity_id IS NOT NULL AND market_id IS NOT NULL) AS series_left
 FROM stages LEFT JOIN survivors ON passed = position
 GROUP BY position, stage

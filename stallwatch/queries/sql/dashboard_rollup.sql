@@ -1,4 +1,5 @@
-SELECT year, coalesce(category, 'All') AS category, coalesce(commodity, 'All') AS commodity, coalesce(market, 'All') AS market,
+SELECT year, coalesce(category, 'All') AS category, coalesce(commodity, 'All') AS commodity,
+       coalesce(market, 'All') AS market,
        count(*) AS records, count(DISTINCT r.market) AS markets, count(DISTINCT r.commodity) AS commodities,
        avg(price) AS mean_price, min(date) AS first_date, max(date) AS last_date
 FROM etl_ml_ready r

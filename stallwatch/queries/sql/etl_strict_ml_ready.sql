@@ -1,7 +1,8 @@
 WITH kept AS (
     SELECT typed.*, if(isfinite(typed.price), typed.price, NULL) AS finite_price
     FROM parse_raw_prices typed JOIN present_text sent USING (line_no)
-    WHERE (typed.date IS NOT NULL OR sent.date IS NULL) AND typed.commodity_id IS NOT NULL AND typed.market_id IS NOT NULL
+    WHERE (typed.date IS NOT NULL OR sent.date IS NULL) AND typed.commodity_id IS NOT NULL
+      AND typed.market_id IS NOT NULL
       AND lower(typed.pricetype) = 'retail' AND lower(typed.category) IS DISTINCT FROM 'non-food'
 ), derived AS (
     SELECT line_no, date, year(date)::INT AS year, month(date)::INT AS month, quarter(date)::INT AS quarter,

@@ -1,7 +1,8 @@
 -- The standardised column names of every delivered file, and the required ones that it lacks.
 WITH named AS (
     SELECT files.file_id,
-           coalesce([replace(lower(regexp_replace(name, '^[\pZ\s]+|[\pZ\s]+$', '', 'g')), ' ', '_') FOR name IN fields], [])
+           coalesce([replace(lower(regexp_replace(name, '^[\pZ\s]+|[\pZ\s]+$', '', 'g')), ' ', '_') FOR name IN fields],
+               [])
                AS names
     FROM price_files files LEFT JOIN file_records header ON header.file_id = files.file_id AND record_no = 0
 )

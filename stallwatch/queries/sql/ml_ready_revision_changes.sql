@@ -10,7 +10,8 @@ WITH sides AS (
            CASE WHEN o.side IS NULL THEN 'inserted'
                 WHEN n.side IS NULL THEN 'deleted'
                 WHEN o.exact IS DISTINCT FROM n.exact
-                  OR list_max([abs(o.numbers[i] - n.numbers[i]) FOR i IN generate_series(1, 9)]) > 1e-6 THEN 'updated' END AS change,
+                  OR list_max([abs(o.numbers[i] - n.numbers[i]) FOR i IN generate_series(1, 9)]) > 1e-6
+                      THEN 'updated' END AS change,
            o.price AS old_price, n.price AS new_price,
            o.price_6_month_avg AS old_price_6_month_avg, n.price_6_month_avg AS new_price_6_month_avg,
            o.next_month_price AS old_next_month_price, n.next_month_price AS new_next_month_price

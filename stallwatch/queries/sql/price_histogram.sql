@@ -1,5 +1,6 @@
 WITH ends AS (
-    SELECT min(price) - if(min(price) = max(price), 0.5, 0) AS lo, max(price) + if(min(price) = max(price), 0.5, 0) AS hi
+    SELECT min(price) - if(min(price) = max(price), 0.5, 0) AS lo,
+           max(price) + if(min(price) = max(price), 0.5, 0) AS hi
     FROM etl_ml_ready HAVING count(*) > 0
 ), filled AS (
     SELECT least(50, floor((price - lo) * 50 / (hi - lo)) + 1) AS bin, count(*) AS records

@@ -3,7 +3,8 @@ WITH spanned AS (
            max(greatest(price, next_month_price)) OVER () AS greatest_price
     FROM etl_ml_ready
 ), widened AS (
-    SELECT *, if(least_price = greatest_price, 0.5, 0) AS margin, least_price - margin AS lo, greatest_price + margin AS hi
+    SELECT *, if(least_price = greatest_price, 0.5, 0) AS margin, least_price - margin AS lo,
+           greatest_price + margin AS hi
     FROM spanned
 )
 SELECT least(50, floor((price - lo) * 50 / (hi - lo)) + 1)::INT AS price_bin,

@@ -1,8 +1,11 @@
 """CSV files with a header, written and read so that every value comes back unchanged."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwatch.operators.cleaning import type_fields
 from stallwatch.operators.ordered import with_row_number, with_running_total
 from stallwatch.operators.skew import lookup_join
 from stallwatch.schema import INPUT_TABLES, standardise_names
@@ -22,27 +25,32 @@ def write_csv(table: DataFrame, path: str) -> None:
         table.write.options(**_DIALECT, lineSep="\n").csv(draft.folder)
 
 
-def read_csv(spark: SparkSession, path: str, what: str = "table", numbered: bool = False) -> DataFrame:
-    """One CSV file, or several with the same header, as text columns with standardised names.
+def read_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, numbered: bool = False
+) -> DataFrame:
+    """One CSV file, or several with the same header, with standardised column names.
 
-    With `numbered`, a column `line_no` counts the records in file order unless the files bring their own.
+    The columns in `types` are read leniently as such; all others stay text. With `numbered`, a column
+    `line_no` counts the records in file order unless the files bring their own.
     """
     version = published.latest(spark, path)
     reader = spark.read.options(**_DIALECT, enforceSchema=False, multiLine=spark.conf.get(MULTILINE_SETTING, "true"))
     if version:
         # Left to guess the line end, the parser would also rewrite carriage returns inside quotes.
         reader = reader.option("lineSep", version.notes["line_end"])
-    stored = reader.csv(version.folder if version else published.resolve(spark, path, what))
+    stored = reader.csv(version.folder if version else published.resolve(spark, path))
     table = standardise_names(stored)
     if not numbered or "line_no" in table.columns:
-        return table
+        return type_fields(table, types or {})
     place = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    return _numbered(stored.select("*", *place).toDF(*table.columns, "_file", "_start", "_id"))
+    placed = stored.select("*", *place).toDF(*table.columns, "_file", "_start", "_id")
+    return _numbered(type_fields(placed, types or {}))
 
 
 def _numbered(records: DataFrame) -> DataFrame:
     """Turn each record's place in its block of a file into a line number, without sorting the records."""
-    records, block = stage(records, "records"), ["_file", "_start"]
+    records = stage(records, "records")
+    block = ["_file", "_start"]
     blocks = records.groupBy(*block).agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
     blocks = with_running_total(blocks, [], block, F.col("_rows"), "_last_line")
     shifts = blocks.select(*block, (F.col("_last_line") - F.col("_last_id")).alias("_shift"))

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last parts of the paths that match the pattern, in order."""
+    system, location = locate(spark, pattern)
+    return [match.getPath().getName() for match in system.globStatus(location) or []]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path by name that matches the pattern."""
     system, location = locate(spark, pattern)
@@ -33,7 +39,8 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when the file or folder is rewritten, grows or shrinks."""
     system, location = locate(spark, path)
-    status, content = system.getFileStatus(location), system.getContentSummary(location)
+    status = system.getFileStatus(location)
+    content = system.getContentSummary(location)
     facts = (status.getPath().toString(), status.getModificationTime(), content.getFileCount(), content.getLength())
     return ":".join(map(str, facts))
 

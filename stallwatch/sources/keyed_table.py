@@ -69,9 +69,11 @@ class KeyedTable:
         base_size, *change_sizes = (files.size_in_bytes(self.spark, f"{self.path}/{name}") for name in names)
         layers = self._layers()
         if sum(change_sizes) >= REWRITE_SHARE * base_size:
-            kept, folded = [], self._current(layers).withColumn(REMOVED, F.lit(False))
+            kept = []
+            folded = self._current(layers).withColumn(REMOVED, F.lit(False))
         else:
-            kept, folded = names[:1], self._last_words(_stacked(layers[1:]))
+            kept = names[:1]
+            folded = self._last_words(_stacked(layers[1:]))
         folded.write.parquet(f"{draft.folder}/folded")
         return [*kept, f"{draft.name}/folded"]
 

@@ -100,5 +100,22 @@ def read_table(spark: SparkSession, path: str, name: str = "") -> DataFrame:
 def read_appended(spark: SparkSession, path: str, name: str = "") -> DataFrame:
     """The rows of all versions together, for outputs to which a stream adds one version per batch."""
     required(spark, path)
-    versions = spark.read.schema("name string").json(f"{path}/{_NOTES}/*.json").collect()
-    return spark.read.parquet(*(f"{path}/{version.name}/{name}" for version in versions))
+    return spark.read.parquet(*(f"{path}/{version}/{name}" for version in _all_names(spark, path)))
+
+
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """List the folders of an output that the version in force no longer needs, for your retention policy.
+
+    They are those of earlier versions and of runs that stopped. Jobs that started earlier may still read them.
+    """
+    version = required(spark, path)
+    needed = {version.name, *(layer.partition("/")[0] for layer in version.notes.get("layers", []))}
+    if version.notes.get("appends"):
+        needed.update(_all_names(spark, path))
+    being_written = f"{_FOLDER_PREFIX}{version.number + 1:010d}"
+    names = files.matching_names(spark, f"{path}/{_FOLDER_PREFIX}*")
+    return [f"{path}/{name}" for name in names if name < being_written and name not in needed]
+
+
+def _all_names(spark: SparkSession, path: str) -> list[str]:
+    return [note.name for note in spark.read.schema("name string").json(f"{path}/{_NOTES}/*.json").collect()]

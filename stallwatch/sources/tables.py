@@ -2,15 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.functions.numbers import all_present
 from stallwatch.operators import cleaning, history
 from stallwatch.schema import (
-    FEATURES,
     INPUT_TABLES,
     ML_READY,
+    PRICE_COLUMNS,
     PRICE_FIELDS,
     REFERENCE,
     REQUIRED_FIELDS,
@@ -26,14 +25,16 @@ def is_csv(spark: SparkSession, path: str) -> bool:
     return ".csv" in path.rstrip("/").rpartition("/")[2].lower() or files.exists(spark, f"{path}/*.[cC][sS][vV]*")
 
 
-def read_stored(spark: SparkSession, path: str, what: str = "table", numbered: bool = False) -> DataFrame:
-    """Any published or plain table with standardised names. CSV comes as text, with `line_no` if `numbered`."""
+def read_stored(
+    spark: SparkSession, path: str, what: str = "table", types: Mapping[str, str] | None = None, numbered: bool = False
+) -> DataFrame:
+    """Any published or plain table, with standardised names. `types` and `numbered` are for CSV; see `read_csv`."""
     version = published.latest(spark, path)
     if version and "keys" in version.notes:
         return KeyedTable(spark, path, version.notes["keys"]).read()
     location = version.folder if version else published.resolve(spark, path, what)
     if is_csv(spark, location):
-        return csv_files.read_csv(spark, path, what, numbered)
+        return csv_files.read_csv(spark, path, types, numbered)
     return standardise_names(spark.read.parquet(location))
 
 
@@ -50,7 +51,7 @@ def read_price_lines(spark: SparkSession, path: str, number_lines: bool = True)
     The export is a table that has its own `line_no`, such as a revised copy, or CSV with a header, whose
     lines can be numbered in file order.
     """
-    lines = read_stored(spark, path, "price source", number_lines)
+    lines = read_stored(spark, path, "price source", numbered=number_lines)
     if ("withdrawn", "boolean") in lines.dtypes:
         lines = lines.where("withdrawn IS NOT TRUE")
     require_columns(lines, [*REQUIRED_FIELDS, "line_no"], "the price source")
@@ -74,26 +75,25 @@ def read_price_history(spark: SparkSession, path: str) -> DataFrame:
 
 def read_model_ready(spark: SparkSession, path: str) -> DataFrame:
     """The model-ready rows of a stored price history, or of a CSV export, whose file order gives `line_no`."""
-    table = read_stored(spark, path, "model-ready table", numbered=True)
     columns = {"line_no": "bigint", **ML_READY}
-    return _prepared_rows(require_columns(table, columns, "the model-ready table"), columns, history.has_derived_prices())
+    table = read_stored(spark, path, "model-ready table", columns, numbered=True)
+    require_columns(table, columns, "the model-ready table")
+    return _prepared_rows(table, "date", *PRICE_COLUMNS).select(*columns)
 
 
 def read_reference(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """The reference rows of a stored price history or a CSV export, without those lacking date, year or price.
 
-    With `numbered` they have a `line_no`, which for CSV costs an extra pass.
+    With `numbered` they have a `line_no`; CSV is then parsed at once, and only once.
     """
     columns = {"line_no": "bigint", **REFERENCE} if numbered else REFERENCE
-    table = read_stored(spark, path, "reference table", numbered)
-    table = require_columns(table, dict.fromkeys([*FEATURES, *columns]), "the reference table")
-    return _prepared_rows(table, columns, F.lit(True))
+    table = read_stored(spark, path, "reference table", columns, numbered)
+    require_columns(table, columns, "the reference table")
+    return _prepared_rows(table, "date", "year", "price", parsing=not numbered).select(*columns)
 
 
-def _prepared_rows(table: DataFrame, columns: Mapping[str, str], usable: Column) -> DataFrame:
-    """The model-ready rows of a price history. Of any other table, the usable ones, with text read leniently."""
+def _prepared_rows(table: DataFrame, *needed: str, parsing: bool = False) -> DataFrame:
+    """The model-ready rows of a price history; of any other table, the rows that have the needed values."""
     if history.READY in table.columns:
-        return table.where(history.READY).select(*columns)
-    as_text = {name: columns[name] for name, kind in table.dtypes if kind == "string" and name in columns}
-    typed = cleaning.type_fields(table.select(*columns), as_text)
-    return cleaning.keep(typed, usable & all_present("date", "year", "price"))
+        return table.where(history.READY)
+    return cleaning.keep(table, all_present(*needed)) if parsing else table.where(all_present(*needed))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stallwatch.schema import INPUT_TABLES, ddl
-from stallwatch.session import parallelism
 from stallwatch.sources import scratch
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 # A repeat can come years after its original, so state is never expired and has to live on disk.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,7 +38,7 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)
 
-    def start(self, stream: DataFrame, path: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def start(self, stream: DataFrame, path: str, handle: BatchHandler) -> StreamingQuery:
         """Call `handle(rows, batch number)` for each batch. Progress is kept with the output, under `path`.
 
         After a stop the last batch may be handled again, with the same rows and number. Each batch is
@@ -66,7 +67,7 @@ class Feed:
 
 def backfill(table: DataFrame, arrival_order: Sequence[str], folder: str, batches: int = 3) -> Feed:
     """A feed of all rows of a stored table, unchanged, in files of consecutive arrivals."""
-    files_per_batch = parallelism(table.sparkSession)
+    files_per_batch = table.sparkSession.sparkContext.defaultParallelism
     table.repartitionByRange(batches * files_per_batch, *arrival_order).write.parquet(folder)
     return Feed(folder, every=None, files_per_batch=files_per_batch)
 

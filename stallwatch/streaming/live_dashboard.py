@@ -25,7 +25,9 @@ class LiveDashboard:
     """The panels of the view without filters. With a model, current against predicted prices are among them."""
 
     def __init__(self, spark: SparkSession, path: str, model_path: str | None = None):
-        self.spark, self.path, self.history = spark, path, StoredHistory(spark, f"{path}/history")
+        self.spark = spark
+        self.path = path
+        self.history = StoredHistory(spark, f"{path}/history")
         self.model = load_model(spark, model_path) if model_path else None
         self._model_version = published.resolve(spark, model_path) if model_path else None
 
@@ -69,7 +71,8 @@ class LiveDashboard:
             rows = scoring.score_where_complete(rows, self.model)
         else:
             rows = rows.withColumn(PREDICTED, F.lit(None).cast("double"))
-        sign, month = F.when(F.col(REMOVED), -1).otherwise(1).cast("bigint"), F.last_day("date").cast("string")
+        sign = F.when(F.col(REMOVED), -1).otherwise(1).cast("bigint")
+        month = F.last_day("date").cast("string")
         figures = [
             F.floor(F.log10("price") / 6).alias("magnitude"),
             sign.alias("records"),
@@ -91,7 +94,8 @@ def _panels(totals: DataFrame) -> DataFrame:
         return totals.where(F.col("kind") == kind)
 
     name, records = F.col("name"), F.col("records")
-    mean_price, mean_prediction = F.col("price_sum") / records, F.col("predicted_sum") / records
+    mean_price = F.col("price_sum") / records
+    mean_prediction = F.col("predicted_sum") / records
     counts = totals.selectExpr(
         "coalesce(sum(if(kind = 'month_end', records, 0)), 0) AS records",
         "count_if(kind = 'market') AS markets",

@@ -56,12 +56,16 @@ def month(number: int) -> str:
 
 def series(prices: Iterable[object], **fields: object) -> list[dict]:
     """Monthly lines with these prices."""
-    return [line(date=month(at), price=price if price is None else str(price), **fields) for at, price in enumerate(prices)]
+    return [
+        line(date=month(at), price=price if price is None else str(price), **fields) for at, price in enumerate(prices)
+    ]
 
 
 def numbered(lines: Iterable[Mapping]) -> list[dict]:
     """The lines with a line number and an arrival time, unless they have their own."""
-    return [{"line_no": at, "received_at": START + datetime.timedelta(hours=at), **row} for at, row in enumerate(lines, 1)]
+    return [
+        {"line_no": at, "received_at": START + datetime.timedelta(hours=at), **row} for at, row in enumerate(lines, 1)
+    ]
 
 
 def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
@@ -100,7 +104,12 @@ def csv_text(lines: Iterable[Mapping], columns: Sequence[str] = tuple(PRICE_FIEL
 
 def delivered(contents: Iterable[str | None]) -> list[dict]:
     return [
-        {"file_id": at, "file_name": "prices.csv", "delivered_at": START + datetime.timedelta(days=at), "content": content}
+        {
+            "file_id": at,
+            "file_name": "prices.csv",
+            "delivered_at": START + datetime.timedelta(days=at),
+            "content": content,
+        }
         for at, content in enumerate(contents, 1)
     ]
 

@@ -43,7 +43,10 @@ def _assert_same_values(name: str, actual: pa.ChunkedArray, expected: pa.Chunked
 
 def _in_order(table: DataFrame | pa.Table) -> pa.Table:
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    exact = [column for column in table.columns if not pa.types.is_floating(column.type) and not pa.types.is_list(column.type)]
+    exact = [
+        column
+        for column in table.columns if not pa.types.is_floating(column.type) and not pa.types.is_list(column.type)
+    ]
     coarse = [column.cast(pa.float32()) for column in table.columns if pa.types.is_floating(column.type)]
     keys = pa.table({str(at): column for at, column in enumerate([*exact, *coarse])})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))

@@ -24,7 +24,9 @@ def stored_csv(spark, path):
 
 def test_prepare_replaces_its_outputs_but_not_after_a_bad_start(spark, tmp_path, capsys):
     source = tmp_path / "export.csv"
-    paths = {"source": source, "ml_ready_path": tmp_path / "a" / "ml_ready", "reference_path": tmp_path / "b" / "reference"}
+    paths = {
+        "source": source, "ml_ready_path": tmp_path / "a" / "ml_ready", "reference_path": tmp_path / "b" / "reference"
+    }
     for prices in ([1, 2, 3, 4, 5], [10, 20, 30]):
         source.write_text("﻿" + building.csv_text(building.series(prices)))
         assert run(spark, "prepare", **paths) == 0
@@ -35,7 +37,8 @@ def test_prepare_replaces_its_outputs_but_not_after_a_bad_start(spark, tmp_path,
     assert "lacks required columns: date, admin1" in capsys.readouterr().err
     assert run(spark, "prepare", **paths | {"source": tmp_path / "absent.csv"}) == 0
 
-    (row,), (reference_row,) = stored_csv(spark, paths["ml_ready_path"]), stored_csv(spark, paths["reference_path"])
+    row, = stored_csv(spark, paths["ml_ready_path"])
+    reference_row, = stored_csv(spark, paths["reference_path"])
     assert (list(row), list(reference_row)) == (list(ML_READY), list(REFERENCE))
     assert (row["date"], row["price"], row["price_pct_change"]) == ("2018-02-15", "20.0", "1.0")
 
@@ -48,7 +51,9 @@ def test_strict_preparation_sets_unreadable_dates_aside_or_fails_on_them(spark,
     assert not paths["ml_ready_path"].exists()
     assert run(spark, "prepare-strictly", **paths) == 0
     assert len(stored_csv(spark, paths["ml_ready_path"])) == 2
-    assert published.read_table(spark, str(paths["set_aside_path"])).select("line_no", "date").collect() == [(1, " 15/02/2011")]
+    assert published.read_table(
+        spark, str(paths["set_aside_path"])
+    ).select("line_no", "date").collect() == [(1, " 15/02/2011")]
 
 
 def test_one_view_and_one_prediction(spark, awkward_dir, medium_dir, capsys):
@@ -66,17 +71,22 @@ def test_one_view_and_one_prediction(spark, awkward_dir, medium_dir, capsys):
 
 def test_a_workspace_repeats_only_unfinished_and_outdated_steps(spark, tmp_path, monkeypatch):
     inputs = building.write_inputs(tmp_path / "in", raw_prices=building.numbered(building.series([1, 2, 3])))
-    workspace, publish_kpis = Workspace(spark, inputs, str(tmp_path / "out")), serving.publish_kpis
+    workspace = Workspace(spark, inputs, str(tmp_path / "out"))
+    publish_kpis = serving.publish_kpis
 
     def versions():
         workspace.dashboard_kpis()
-        return [published.latest(spark, f"{tmp_path}/out/{name}").number for name in ("price_history", "dashboard_kpis")]
+        return [
+            published.latest(spark, f"{tmp_path}/out/{name}").number for name in ("price_history", "dashboard_kpis")
+        ]
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(serving, "publish_kpis", lambda *arguments: (publish_kpis(*arguments), 1 / 0))
         workspace.dashboard_kpis()
     assert versions() == versions() == [1, 2]
-    building.write_file(tmp_path / "in" / "raw_prices.parquet", "raw_prices", building.numbered(building.series([4] * 9)))
+    building.write_file(
+        tmp_path / "in" / "raw_prices.parquet", "raw_prices", building.numbered(building.series([4] * 9))
+    )
     assert versions() == [2, 3]
 
 

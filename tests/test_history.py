@@ -61,7 +61,9 @@ def test_cleaning_keeps_the_first_copy_of_each_valid_retail_food_price(spark):
     ]
     clean = cleaning.clean_rows(raw_prices(spark, [row for row, _ in fates]))
     assert {row.line_no for row in clean.collect()} == {at for at, (_, stays) in enumerate(fates, 1) if stays}
-    assert_same_rows(cleaning.clean_rows(clean.withColumns({name: F.col(name).cast("string") for name in PRICE_FIELDS})), clean)
+    assert_same_rows(
+        cleaning.clean_rows(clean.withColumns({name: F.col(name).cast("string") for name in PRICE_FIELDS})), clean
+    )
 
 
 def test_rows_per_series_in_both_profiles(spark):

@@ -36,7 +36,9 @@ def by_line(table):
 
 def measures(actual, predicted):
     squared = ((actual - predicted) ** 2).mean()
-    return pytest.approx((len(actual), (actual - predicted).abs().mean(), squared**0.5, 1 - squared / actual.var(ddof=0)))
+    return pytest.approx(
+        (len(actual), (actual - predicted).abs().mean(), squared**0.5, 1 - squared / actual.var(ddof=0))
+    )
 
 
 def assert_useful(predicted, judged, learned, most_times_baseline):
@@ -46,7 +48,8 @@ def assert_useful(predicted, judged, learned, most_times_baseline):
 
 
 def test_the_forest_predicts_later_prices(forest_results, rows):
-    train, test = rows[rows.split == "train"], rows[rows.split == "test"]
+    train = rows[rows.split == "train"]
+    test = rows[rows.split == "test"]
     pd.testing.assert_frame_equal(forest_results[list(FEATURES)], test[list(FEATURES)])
     assert forest_results[ACTUAL].equals(test[TARGET])
     assert forest_results[PREDICTED].between(train[TARGET].min(), train[TARGET].max()).all()
@@ -60,7 +63,9 @@ def test_the_saved_forest_predicts_the_same_and_its_results_are_exported(spark,
     again = by_line(load_model(spark, workspace.forest()).predict(features))
     assert again[PREDICTED][forest_results.index].equals(forest_results[PREDICTED])
     exported = tables.read_stored(spark, f"{workspace.output_folder}/test_predictions")
-    assert by_line(exported.selectExpr("bigint(line_no)", f"double({PREDICTED})"))[PREDICTED].equals(forest_results[PREDICTED])
+    assert by_line(
+        exported.selectExpr("bigint(line_no)", f"double({PREDICTED})")
+    )[PREDICTED].equals(forest_results[PREDICTED])
 
 
 def test_forest_against_baseline(spark, medium_dir, forest_results):
@@ -87,18 +92,24 @@ def test_error_reports(spark, medium_dir, forest_results):
     assert sum(segment.test_rows for segment in segments) == 3 * len(errors)
     for dimension, value, *figures in segments:
         own = forest_results[forest_results[dimension].fillna("nan") == value]
-        expected = len(own), (own[ACTUAL] - own.price).abs().mean(), own.absolute_error.mean(), own.prediction_error.mean()
+        expected = len(own), (
+            own[ACTUAL] - own.price
+        ).abs().mean(), own.absolute_error.mean(), own.prediction_error.mean()
         assert figures == pytest.approx(expected)
 
 
 def test_every_slot_has_an_importance_and_prices_lead(spark, medium_dir):
     ranked = modelling.forest_feature_importance(spark, medium_dir).orderBy("rank").collect()
     vocabulary = stated_result("category_vocabulary", medium_dir).to_pylist()
-    names = [f"num__{name}" for name in NUMERIC_FEATURES] + [f"cat__{row['feature']}_{row['value']}" for row in vocabulary]
+    names = [f"num__{name}" for name in NUMERIC_FEATURES] + [
+        f"cat__{row['feature']}_{row['value']}" for row in vocabulary
+    ]
     shares = {row.feature: row.importance for row in ranked}
     assert [row.feature for row in ranked] == sorted(names, key=lambda name: (-shares[name], name))
     assert sum(shares.values()) == pytest.approx(1) and min(shares.values()) >= 0
-    assert sum(shares[f"num__{name}"] for name in ("price", "previous_price", "price_3_month_avg", "price_6_month_avg")) > 0.5
+    assert sum(
+        shares[f"num__{name}"] for name in ("price", "previous_price", "price_3_month_avg", "price_6_month_avg")
+    ) > 0.5
 
 
 def test_importance_goes_to_the_slot_that_decides_the_target(spark):
@@ -124,8 +135,10 @@ def test_importance_goes_to_the_slot_that_decides_the_target(spark):
     ids=["network", "boosted trees"],
 )
 def test_early_stopped_models_keep_their_best_step(spark, medium_dir, rows, train, losses, most_times_baseline, scaled):
-    results, learned = by_line(train(spark, medium_dir)), rows[rows.split == "train"]
-    test, validation = results[results.split == "test"], results[results.split == "validation"]
+    results = by_line(train(spark, medium_dir))
+    learned = rows[rows.split == "train"]
+    test = results[results.split == "test"]
+    validation = results[results.split == "validation"]
     assert validation.index.equals(rows.index[rows.is_validation])
     assert_useful(test[PREDICTED], rows[rows.split == "test"], learned, most_times_baseline)
 
@@ -135,11 +148,15 @@ def test_early_stopped_models_keep_their_best_step(spark, medium_dir, rows, trai
     assert [step[0] for step in curve] == list(range(1, min(100, best[0] + 10) + 1))
     assert curve[-1].training_loss < curve[0].training_loss
     unit = learned[TARGET].var(ddof=0) if scaled else 1
-    assert best.validation_loss * unit == pytest.approx(((validation[ACTUAL] - validation[PREDICTED]) ** 2).mean(), rel=1e-9)
+    assert best.validation_loss * unit == pytest.approx(
+        ((validation[ACTUAL] - validation[PREDICTED]) ** 2).mean(), rel=1e-9
+    )
 
 
 def test_the_best_model_is_chosen_published_and_saved(spark, medium_dir, forest_results, tmp_path):
-    workspace, report, best_path = shared.workspace(spark, medium_dir), str(tmp_path / "report"), str(tmp_path / "best")
+    workspace = shared.workspace(spark, medium_dir)
+    report = str(tmp_path / "report")
+    best_path = str(tmp_path / "best")
     paths = {evaluation.FOREST: workspace.forest(), evaluation.NETWORK: workspace.network()}
     comparison = jobs.select_model(spark, paths, report, best_path).orderBy("rmse").collect()
     predicted = {name: by_line(jobs.results_on_test_rows(spark, path))[PREDICTED] for name, path in paths.items()}
@@ -174,11 +191,13 @@ def test_neither_test_rows_nor_storage_order_shape_a_model(spark, small_dir, mon
 def test_each_backtest_year_is_learned_from_earlier_years_only(spark, medium_dir, rows, tmp_path):
     stored = shared.workspace(spark, medium_dir).price_history()
     report = jobs.backtest_forest(spark, stored, str(tmp_path), settings=SMALL_FOREST)
-    results, figures = by_line(report["predictions"]), {row[:2]: row[2:] for row in report["measures"].collect()}
+    results = by_line(report["predictions"])
+    figures = {row[:2]: row[2:] for row in report["measures"].collect()}
     years = sorted(set(rows.year))[-3:]
     assert results.index.equals(rows.index[rows.year.isin(years)])
     for year in years:
-        own, earlier = results[results.year == year], rows[rows.year < year]
+        own = results[results.year == year]
+        earlier = rows[rows.year < year]
         assert set(own.train_rows) == {len(earlier)}
         assert_useful(own[PREDICTED], rows[rows.year == year], earlier, 1.5)
         assert figures[year, evaluation.FOREST] == measures(own[ACTUAL], own[PREDICTED])

@@ -25,14 +25,16 @@ def test_gradients_equal_finite_differences(batch):
     assert error == pytest.approx(loss() * len(targets)) and used.tolist() == [0, 1, 2, 4, 5]
     for at, gradient in enumerate(found):
         for place in np.ndindex(gradient.shape):
-            cell, before = (used[place[0]], *place[1:]) if at == 0 else place, loss()
+            cell = (used[place[0]], *place[1:]) if at == 0 else place
+            before = loss()
             weights[at][cell] += 1e-7
             assert (loss() - before) / 1e-7 == pytest.approx(gradient[place], rel=1e-3, abs=1e-4)
             weights[at][cell] -= 1e-7
 
 
 def test_adams_first_step_moves_each_used_weight_by_the_rate(batch):
-    weights, before = batch[0], [array.copy() for array in batch[0]]
+    weights = batch[0]
+    before = [array.copy() for array in batch[0]]
     _, used, found = layers.gradients(*batch)
     layers.adam_step(weights, *([np.zeros_like(array) for array in weights] for _ in range(2)), used, found, 1, 0.01)
     np.testing.assert_allclose((before[0] - weights[0])[used], 0.01 * np.sign(found[0]), atol=1e-5)
@@ -42,7 +44,14 @@ def test_adams_first_step_moves_each_used_weight_by_the_rate(batch):
 
 @pytest.mark.parametrize(
     ("losses", "best", "last"),
-    [([], 0, 2), ([5, 4], 2, 4), ([5, 5, 5], 1, 3), ([5, 6, 4], 3, 5), ([5, 6, 6, 1], 1, 3), ([6, 5, 4, 3, 2, 1, 0], 6, 6)],
+    [
+        ([], 0, 2),
+        ([5, 4], 2, 4),
+        ([5, 5, 5], 1, 3),
+        ([5, 6, 4], 3, 5),
+        ([5, 6, 6, 1], 1, 3),
+        ([6, 5, 4, 3, 2, 1, 0], 6, 6),
+    ],
 )
 def test_early_stopping(losses, best, last):
     stopping = EarlyStopping(most_steps=6, patience=2)

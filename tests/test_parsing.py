@@ -49,7 +49,9 @@ READINGS = {
         "9223372036854775807": 2**63 - 1,
         "-9223372036854775808": -(2**63),
         "704." + "0" * 60: 704,
-        **dict.fromkeys(["9223372036854775808", "1e19", "704.5", "7.04e1", "704.00000000000000000000001", "1e-999999999"]),
+        **dict.fromkeys(
+            ["9223372036854775808", "1e19", "704.5", "7.04e1", "704.00000000000000000000001", "1e-999999999"]
+        ),
         **dict.fromkeys(["1e999999999999", "inf", "tbd", "704L", ".", ""]),
     },
     "string": {

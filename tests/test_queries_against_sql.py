@@ -2,13 +2,25 @@
 
 import pytest
 
-from stallwatch.queries import dashboard, exploration, modelling, prediction, preparation, quality, sql, streams, whole_run
+from stallwatch.queries import (
+    dashboard,
+    exploration,
+    modelling,
+    prediction,
+    preparation,
+    quality,
+    sql,
+    streams,
+    whole_run,
+)
 from tests import building
 from tests.comparing import assert_same_rows, stated_result
 
 MODULES = (preparation, quality, exploration, modelling, dashboard, prediction, streams, whole_run)
 QUERIES = {name: getattr(module, name) for module in MODULES for name in sql.names() if name in vars(module)}
-QUERIES = {name: query for name, query in QUERIES.items() if query.__module__ in {module.__name__ for module in MODULES}}
+QUERIES = {
+    name: query for name, query in QUERIES.items() if query.__module__ in {module.__name__ for module in MODULES}
+}
 
 # These share the forest that the model tests train on the larger tables.
 NEED_FOREST = ("app_startup", "end_to_end_run")

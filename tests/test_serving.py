@@ -19,7 +19,8 @@ from tests.comparing import stated_result
 
 @pytest.fixture(scope="module")
 def serving(spark, awkward_dir, medium_dir):
-    reference, model = shared.workspace(spark, awkward_dir).price_history(), shared.workspace(spark, medium_dir).forest()
+    reference = shared.workspace(spark, awkward_dir).price_history()
+    model = shared.workspace(spark, medium_dir).forest()
     return jobs.Serving.load(spark, reference, model)
 
 
@@ -87,7 +88,9 @@ def test_the_network_answers_absurd_requests_with_finite_prices(spark, medium_di
 
 def test_all_panels_of_all_filters(spark, awkward_dir, serving):
     rows = stated_result("filter_rows", awkward_dir).to_pandas()
-    rows[PREDICTED] = rows.line_no.map(predictions(spark, serving.model, stated_result("etl_ml_ready", awkward_dir), "line_no"))
+    rows[PREDICTED] = rows.line_no.map(
+        predictions(spark, serving.model, stated_result("etl_ml_ready", awkward_dir), "line_no")
+    )
     rows["month_end"] = (pd.to_datetime(rows.date) + pd.offsets.MonthEnd(0)).dt.strftime("%Y-%m-%d")
     expected = {}
     for filter_id in range(300):
@@ -129,7 +132,8 @@ def test_a_view_with_a_null_or_a_reversed_setting_has_no_rows(serving):
 
 def test_reference_rows_and_newest_quotes_are_scored(spark, medium_dir, serving):
     prices = stated_result("price_history", medium_dir)
-    expected, rows = predictions(spark, serving.model, prices, "line_no"), prices.to_pandas()
+    expected = predictions(spark, serving.model, prices, "line_no")
+    rows = prices.to_pandas()
     complete = rows.dropna().line_no
     newest = rows[rows.next_date.isna()].dropna(subset=["price", "previous_price"]).line_no
     for query, lines in ((prediction.score_reference_table, complete), (prediction.forecast_all_series, newest)):
@@ -138,7 +142,8 @@ def test_reference_rows_and_newest_quotes_are_scored(spark, medium_dir, serving)
 
 
 def test_a_missing_model_or_table_is_named(spark, medium_dir, tmp_path):
-    workspace, nowhere = shared.workspace(spark, medium_dir), str(tmp_path / "nowhere")
+    workspace = shared.workspace(spark, medium_dir)
+    nowhere = str(tmp_path / "nowhere")
     with pytest.raises(MissingInputError, match=f"saved model not found at {nowhere}"):
         jobs.Serving.load(spark, workspace.price_history(), nowhere)
     with pytest.raises(MissingInputError, match=f"reference table not found at {nowhere}"):

@@ -24,7 +24,9 @@ def test_neighbours_are_right_across_cuts(rows, as_if_huge):
 
     plain = Window.partitionBy("key").orderBy("place")
     expected = rows.withColumns({**columns(plain), "position": F.row_number().over(plain).cast("bigint")})
-    assert_same_rows(ordered.with_neighbours(rows, ["key"], ["place"], columns, reach=5).select(*expected.columns), expected)
+    assert_same_rows(
+        ordered.with_neighbours(rows, ["key"], ["place"], columns, reach=5).select(*expected.columns), expected
+    )
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -76,7 +78,9 @@ def test_quantiles_are_exact(spark, request, hot_paths):
     values = np.concatenate(list(groups.values())).tolist()
     table = spark.createDataFrame(pa.table({"name": [*names, "pair", "only null"], "value": [*values, None, None]}))
     shares = {"least": 0.0, "p25": 0.25, "p50": 0.5, "p90": 0.9, "greatest": 1.0}
-    found = {name: quantiles for name, *quantiles in statistics.exact_quantiles(table, ["name"], "value", shares).collect()}
+    found = {
+        name: quantiles for name, *quantiles in statistics.exact_quantiles(table, ["name"], "value", shares).collect()
+    }
     assert found.keys() == groups.keys()
     for name, quantiles in found.items():
         np.testing.assert_allclose(quantiles, np.quantile(groups[name], list(shares.values())), rtol=1e-14)

@@ -31,6 +31,8 @@ def test_an_unfinished_output_is_never_read(spark, tmp_path):
     assert published.read_table(spark, path).count() == 1
     published.write_table(spark.range(2), path)
     assert (first.count(), published.read_table(spark, path).count()) == (1, 2)
+    spare = published.superseded(spark, path)
+    assert len(spare) == 3 and published.resolve(spark, path) not in spare
 
 
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
@@ -57,17 +59,23 @@ def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
 def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path, monkeypatch, rewrite_share):
     monkeypatch.setattr(keyed_table, "MAX_CHANGE_FOLDERS", 2)
     monkeypatch.setattr(keyed_table, "REWRITE_SHARE", rewrite_share)
-    rng, table, expected = random.Random(4), KeyedTable(spark, str(tmp_path), ["key"]), {}
+    rng = random.Random(4)
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    expected = {}
     for merge in range(6):
         changes = [{"key": key, "value": merge, REMOVED: rng.random() < 0.3} for key in rng.sample(range(30), 12)]
         table.merge(spark.createDataFrame(pa.Table.from_pylist(changes)))
         expected |= {change["key"]: None if change[REMOVED] else merge for change in changes}
         assert sorted(table.read().collect()) == sorted(pair for pair in expected.items() if pair[1] is not None)
         assert len(table.version().notes["layers"]) <= 3
+    spare = published.superseded(spark, str(tmp_path))
+    assert spare and not [file for file in table.read().inputFiles() if any(folder in file for folder in spare)]
 
 
 def test_csv_brings_every_value_back(spark, tmp_path):
-    texts = ["a,b", '"quoted"', 'x""y', "two\nlines", "a\r\nb", "a\rb", "back\\slash\\", '\\"', "#1", "Ŋé\U0001f33e", None]
+    texts = [
+        "a,b", '"quoted"', 'x""y', "two\nlines", "a\r\nb", "a\rb", "back\\slash\\", '\\"', "#1", "Ŋé\U0001f33e", None
+    ]
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -1e-7, 2e23, 1 / 3, 1e7, -0.0, float("inf"), None, 1.0]
     csv_files.write_csv(spark.createDataFrame(pa.table({"text": texts, "number": numbers})), str(tmp_path))
     found = csv_files.read_csv(spark, str(tmp_path)).selectExpr("text", "double(number)").collect()
@@ -81,7 +89,9 @@ def test_csv_lines_are_numbered_in_file_order_across_blocks_and_files(spark, tmp
         (tmp_path / name).write_text(header + "\r\n" + csv_text(part, REQUIRED_FIELDS).partition("\n")[2])
     with configured(spark, {csv_files.MULTILINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "4000"}):
         found = tables.read_price_lines(spark, str(tmp_path)).collect()
-    assert sorted((row.line_no, row.price, row.usdprice) for row in found) == [(at, str(at), None) for at in range(1, 301)]
+    assert sorted(
+        (row.line_no, row.price, row.usdprice) for row in found
+    ) == [(at, str(at), None) for at in range(1, 301)]
 
 
 def test_a_reference_file_is_typed_leniently_and_checked(spark, tmp_path):

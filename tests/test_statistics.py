@@ -47,10 +47,12 @@ def test_estimated_distinct_counts_are_near_the_exact_ones(spark, awkward_dir):
 
 
 def test_the_sample_is_uniform_and_repeatable(spark, medium_dir):
-    rows, sample = stated_result("etl_ml_ready", medium_dir), price_scatter_sample(spark, medium_dir).toArrow()
+    rows = stated_result("etl_ml_ready", medium_dir)
+    sample = price_scatter_sample(spark, medium_dir).toArrow()
     assert len(set(sample["line_no"].to_pylist())) == 1000
     for name in ("price", "date"):
-        everything, drawn = np.sort(rows[name].to_numpy()), np.sort(sample[name].to_numpy())
+        everything = np.sort(rows[name].to_numpy())
+        drawn = np.sort(sample[name].to_numpy())
         shares = [np.searchsorted(values, everything, "right") / len(values) for values in (everything, drawn)]
         assert np.abs(shares[0] - shares[1]).max() <= 0.08
     reordered = shared.ml_rows(spark, medium_dir).repartition(3).sortWithinPartitions(F.desc("price"))
