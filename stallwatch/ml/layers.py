@@ -66,9 +66,16 @@ def adam_step(
 ) -> None:
     """Update the weights and both running moments in place; of the first matrix only the used rows."""
     size = rate * (1 - BETA_2**step) ** 0.5 / (1 - BETA_1**step)
-    for at, gradient in enumerate(found):
-        part = used if at == 0 else slice(None)
-        # The tiny addends keep the moments of idle units out of the very slow subnormal range.
-        mean = means[at][part] = BETA_1 * means[at][part] + (1 - BETA_1) * gradient + 1e-25
-        square = squares[at][part] = BETA_2 * squares[at][part] + (1 - BETA_2) * gradient * gradient + 1e-25
-        weights[at][part] -= size * mean / (np.sqrt(square) + EPSILON)
+
+    def change(mean: np.ndarray, square: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+        # The tiny addend keeps the moments of idle units out of the very slow subnormal range.
+        gradient = gradient + 1e-15
+        mean += (1 - BETA_1) * (gradient - mean)
+        square += (1 - BETA_2) * (gradient * gradient - square)
+        return size * mean / (np.sqrt(square) + EPSILON)
+
+    used_means, used_squares = means[0][used], squares[0][used]
+    weights[0][used] -= change(used_means, used_squares, found[0])
+    means[0][used], squares[0][used] = used_means, used_squares
+    for array, *rest in zip(weights[1:], means[1:], squares[1:], found[1:]):
+        array -= change(*rest)

@@ -24,8 +24,8 @@ from stallwatch.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES,
 cloudpickle.register_pickle_by_value(layers)
 cloudpickle.register_pickle_by_value(shards)
 
-# Slots beyond this many share rows of the first matrix, which bounds the broadcast state to about 100 MB.
-MOST_SLOT_ROWS = 65_536
+# Slots beyond this many share rows of the first matrix, which bounds the broadcast state to about 50 MB.
+MOST_SLOT_ROWS = 32_768
 # Keeps predictions finite for absurd entered prices. No train row lies this many deviations from the mean.
 _INPUT_LIMIT = 1e8
 # How many states one task, and at last the application, adds up.
@@ -120,8 +120,8 @@ def _epoch(
         results = examples.mapInArrow(train, shards.RESULT_SCHEMA)
         while count > _FAN_IN:
             count = math.ceil(count / _FAN_IN)
-            gathered = results.repartition(count, "shard").sortWithinPartitions("shard")
-            results = gathered.mapInArrow(shards.add_up, shards.RESULT_SCHEMA)
+            gathered = results.repartitionById(count, F.expr(f"int(shard div {_FAN_IN})"))
+            results = gathered.sortWithinPartitions("shard").mapInArrow(shards.add_up, shards.RESULT_SCHEMA)
         return shards.total(results.toArrow().to_batches())
     finally:
         shared.destroy()

@@ -10,7 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stallwatch.operators.skew import hot_keys, piece_count
+from stallwatch.operators.skew import hot_keys
+from stallwatch.session import parallelism
 from stallwatch.sources.scratch import stage
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
@@ -84,7 +85,10 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name:
 
 def _in_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add `_chunk`, rising with the sort order. The cuts are sampled, so stage the result before reusing it."""
-    return rows.repartitionByRange(piece_count(rows), *keys, *order).withColumn("_chunk", F.spark_partition_id())
+    count = parallelism(rows.sparkSession)
+    ranges = rows.repartitionByRange(count, *keys, *order).withColumn("_chunk", F.spark_partition_id())
+    # A window would shuffle by a hash of the chunk and put several in one task. This keeps one to a task.
+    return ranges.repartitionById(count, "_chunk")
 
 
 def _carry_over(rows: DataFrame, chunks: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

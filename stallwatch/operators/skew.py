@@ -30,12 +30,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     spark = rows.sparkSession
     least = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > least)
-    largest = sizes.orderBy(F.desc("_rows")).limit(piece_count(rows)).select(*keys).collect()
-    hot = [key for key in largest if None not in key]
-    if not hot:
-        return None
-    columns = [F.lit([key[name] for key in hot]).cast(f"array<{kind}>") for name, kind in rows.select(*keys).dtypes]
-    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*columns))).toDF(*keys)
+    largest = sizes.orderBy(F.desc("_rows")).limit(piece_count(rows)).select(*keys)
+    hot = largest.toArrow().drop_null()
+    return spark.createDataFrame(hot, largest.schema) if hot.num_rows else None
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -13,7 +13,7 @@ from stallwatch.ml import evaluation
 from stallwatch.ml.network import NetworkSettings, learn_network
 from stallwatch.ml.split import TimeSplit
 from stallwatch.ml.store import PriceModel, load_model, save_model
-from stallwatch.ml.training import LossCurve, require_rows
+from stallwatch.ml.training import LossCurve
 from stallwatch.ml.trees import BoostingSettings, ForestSettings, learn_boosted_trees, learn_forest, learn_forests
 from stallwatch.operators import statistics
 from stallwatch.schema import ACTUAL, PREDICTED, TARGET
@@ -130,15 +130,19 @@ def backtest_forest(
     """Judge each of the last years by a forest that knows only earlier years; publish `predictions` and `measures`."""
     rows = tables.read_model_ready(spark, ml_ready_path)
     latest_years = [row.year for row in rows.select("year").distinct().orderBy(F.desc("year")).take(years + 1)]
-    require_rows(len(latest_years[:-1]), "judge after the first year")
+
+    def shown(predicted: DataFrame, train_rows: int) -> DataFrame:
+        learned_from = F.lit(train_rows).cast("bigint").alias("train_rows")
+        return predicted.select("line_no", "year", learned_from, "price", F.col(TARGET).alias(ACTUAL), PREDICTED)
 
     def judged(year: int) -> DataFrame:
         model = learn_forest(rows.where(F.col("year") < year), settings)
-        train_rows = F.lit(model.encoding.train_rows).cast("bigint").alias("train_rows")
-        predicted = model.predict(rows.where(F.col("year") == year))
-        return predicted.select("line_no", "year", train_rows, "price", F.col(TARGET).alias(ACTUAL), PREDICTED)
+        return shown(model.predict(rows.where(F.col("year") == year)), model.encoding.train_rows)
 
-    predictions = functools.reduce(DataFrame.unionByName, side_by_side(spark, judged, latest_years[:-1]))
+    # The earliest of these years is either one too many or has no rows before it.
+    yearly = side_by_side(spark, judged, latest_years[:-1])
+    no_rows = shown(evaluation.Baseline().predict(rows.where(F.lit(False))), 0)
+    predictions = functools.reduce(DataFrame.unionByName, yearly, no_rows)
     with published.publishing(spark, report_path) as draft:
         report = published.write_into(spark, {"predictions": predictions}, draft)
         both = evaluation.beside_baseline(report["predictions"], evaluation.FOREST)
@@ -207,5 +211,5 @@ def _results(model: PriceModel, held_out: DataFrame, split: TimeSplit) -> DataFr
 
 def _reported(spark: SparkSession, model_path: str, name: str) -> DataFrame:
     results = results_on_test_rows(spark, model_path)
-    log.info("%s on %d test rows: mae %s, rmse %s, r2 %s", name, *results.agg(*evaluation.error_measures()).first())
+    log.info("%s on %d test rows: mae %.2f, rmse %.2f, r2 %s", name, *results.agg(*evaluation.error_measures()).first())
     return evaluation.against_baseline(results, name)

@@ -92,5 +92,5 @@ class Workspace:
         return paths[0]
 
     def _state(self, path: str) -> str:
-        current = published.resolve(self.spark, path, "input")
-        return current if current != path else files.fingerprint(self.spark, path)
+        version = published.latest(self.spark, path)
+        return version.name if version else files.fingerprint(self.spark, published.resolve(self.spark, path, "input"))

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.operators.cleaning import type_fields
-from stallwatch.operators.ordered import with_row_number, with_running_total
+from stallwatch.operators.ordered import with_row_number
 from stallwatch.operators.skew import lookup_join
 from stallwatch.schema import INPUT_TABLES, standardise_names
 from stallwatch.sources import published
@@ -14,15 +15,13 @@ from stallwatch.sources.scratch import stage
 
 # Quotes inside a field are doubled, as spreadsheets and pandas expect, and padding is left alone.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
-# A file whose fields may hold line breaks is read by one task. Switch this off to split huge files.
-MULTILINE_SETTING = "spark.stallwatch.csv.multiLine"
+_LINE_END = "\n"
 
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Publish the table as CSV files, each with the header, in place of the earlier ones."""
-    with published.publishing(table.sparkSession, path, line_end="\n") as draft:
-        table.write.options(**_DIALECT, lineSep="\n").csv(draft.folder)
+    with published.publishing(table.sparkSession, path) as draft:
+        table.write.options(**_DIALECT, lineSep=_LINE_END).csv(draft.folder)
 
 
 def read_csv(
@@ -34,11 +33,13 @@ def read_csv(
     `line_no` counts the records in file order unless the files bring their own.
     """
     version = published.latest(spark, path)
-    reader = spark.read.options(**_DIALECT, enforceSchema=False, multiLine=spark.conf.get(MULTILINE_SETTING, "true"))
+    reader = spark.read.options(**_DIALECT, enforceSchema=False)
     if version:
-        # Left to guess the line end, the parser would also rewrite carriage returns inside quotes.
-        reader = reader.option("lineSep", version.notes["line_end"])
-    stored = reader.csv(version.folder if version else published.resolve(spark, path))
+        # Each of these files came from one task and can go to one. Left to guess the line end, the parser
+        # would also rewrite carriage returns inside quotes.
+        stored = reader.csv(version.folder, multiLine=True, lineSep=_LINE_END)
+    else:
+        stored = reader.csv(path, multiLine=_has_quoted_line_breaks(spark, published.resolve(spark, path)))
     table = standardise_names(stored)
     if not numbered or "line_no" in table.columns:
         return type_fields(table, types or {})
@@ -47,13 +48,23 @@ def read_csv(
     return _numbered(type_fields(placed, types or {}))
 
 
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some line leaves a quote open. Only then must each file be read by one task instead of many."""
+    quotes = "octet_length(value) - octet_length(replace(value, '\"', ''))"
+    return not spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()
+
+
 def _numbered(records: DataFrame) -> DataFrame:
-    """Turn each record's place in its block of a file into a line number, without sorting the records."""
+    """Turn each record's place in its block of a file into a line number, without sorting the records.
+
+    Like `zipWithIndex`, this fetches one count per block; Spark already holds the list of those blocks.
+    """
     records = stage(records, "records")
     block = ["_file", "_start"]
-    blocks = records.groupBy(*block).agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
-    blocks = with_running_total(blocks, [], block, F.col("_rows"), "_last_line")
-    shifts = blocks.select(*block, (F.col("_last_line") - F.col("_last_id")).alias("_shift"))
+    blocks = records.groupBy(*block).agg(F.count("*").alias("rows"), F.max("_id").alias("last_id")).toArrow()
+    blocks = blocks.sort_by([(name, "ascending") for name in block])
+    shift = pc.subtract(pc.cumulative_sum(blocks["rows"]), blocks["last_id"])
+    shifts = records.sparkSession.createDataFrame(blocks.select(block).append_column("_shift", shift))
     line_no = (F.col("_id") + F.col("_shift")).alias("line_no")
     return lookup_join(records, shifts, block).select(line_no, "*").drop(*block, "_id", "_shift")
 

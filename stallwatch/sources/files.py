@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.isFile(location)
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last parts of the paths that match the pattern, in order."""
     system, location = locate(spark, pattern)

@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwatch.errors import ConcurrentWriteError, MissingInputError
+from stallwatch.errors import ConcurrentWriteError, MissingInputError, StallwatchError
 from stallwatch.session import side_by_side
 from stallwatch.sources import files
 
@@ -64,6 +64,8 @@ def resolve(spark: SparkSession, path: str, what: str = "table") -> str:
 @contextmanager
 def publishing(spark: SparkSession, path: str, **notes: Any) -> Iterator[Version]:
     """Give a new version to write into, and put it in force if the block ends without an error."""
+    if files.is_file(spark, path):
+        raise StallwatchError(f"an output is a folder, but {path} is a file")
     earlier = latest(spark, path)
     number = earlier.number + 1 if earlier else 1
     draft = Version(path, number, f"{_FOLDER_PREFIX}{number:010d}-{uuid.uuid4().hex[:8]}", notes)

@@ -33,7 +33,8 @@ class Feed:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        reader = spark.readStream.schema(ddl(INPUT_TABLES[table]))
+        # By default Spark passes over files that are dated more than a week before the newest one.
+        reader = spark.readStream.schema(ddl(INPUT_TABLES[table])).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)

@@ -87,13 +87,22 @@ def test_csv_lines_are_numbered_in_file_order_across_blocks_and_files(spark, tmp
     header = ",".join(f" {name.replace('_', ' ').title()} " for name in REQUIRED_FIELDS)
     for name, part in {"1.csv": lines[:40], "2.csv": lines[40:]}.items():
         (tmp_path / name).write_text(header + "\r\n" + csv_text(part, REQUIRED_FIELDS).partition("\n")[2])
-    with configured(spark, {csv_files.MULTILINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "4000"}):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         found = tables.read_price_lines(spark, str(tmp_path)).collect()
     assert sorted(
         (row.line_no, row.price, row.usdprice) for row in found
     ) == [(at, str(at), None) for at in range(1, 301)]
 
 
+def test_a_large_csv_export_is_split_unless_a_field_spans_lines(spark, tmp_path):
+    for name, market in {"plain.csv": 'Mill, "Old"', "broken.csv": "Old\nMill"}.items():
+        (tmp_path / name).write_text(csv_text(series(range(200), market=market)))
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+            found = csv_files.read_csv(spark, str(tmp_path / name)).selectExpr("market", "spark_partition_id()")
+            markets, tasks = zip(*found.collect())
+        assert markets == (market,) * 200 and (len(set(tasks)) > 1) == (name == "plain.csv")
+
+
 def test_a_reference_file_is_typed_leniently_and_checked(spark, tmp_path):
     row = {**dict.fromkeys(REFERENCE, "2.0"), **line(), "year": "2020.0"}
     rows = [row | {"latitude": "north", "market": "nan"}, row | {"date": "x"}, row | {"year": ""}, row | {"price": "?"}]
