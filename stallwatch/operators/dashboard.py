@@ -58,21 +58,16 @@ class View:
         return chosen
 
 
-def _figures(rows: DataFrame) -> list[Column]:
-    """What a cell knows of its rows. The scored figures cover the rows that have a prediction."""
-    figures = [
-        F.count("*").alias("records"),
-        F.sum("price").alias("price_sum"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-    ]
+def _row_cells(rows: DataFrame) -> DataFrame:
+    """Each reference row as a cell of its own. The scored figures count only rows that have a prediction."""
+    figures = ["1L AS records", "price AS price_sum", "date AS first_date", "date AS last_date"]
     if PREDICTED in rows.columns:
         figures += [
-            F.count(PREDICTED).alias("scored_records"),
-            F.sum(F.when(all_present(PREDICTED), F.col("price"))).alias("scored_price_sum"),
-            F.sum(PREDICTED).alias("predicted_sum"),
+            f"if({PREDICTED} IS NULL, 0L, 1L) AS scored_records",
+            f"if({PREDICTED} IS NULL, NULL, price) AS scored_price_sum",
+            f"{PREDICTED} AS predicted_sum",
         ]
-    return figures
+    return rows.selectExpr(*NAMES, "year", "last_day(date) AS month_end", *figures)
 
 
 def _merged_figures(cells: DataFrame) -> list[Column]:
@@ -90,14 +85,12 @@ def _mean_price() -> Column:
     return (F.col("price_sum") / F.col("records")).alias("mean_price")
 
 
-def yearly_cells(rows: DataFrame) -> DataFrame:
-    """Reference rows summed per category, commodity, market and year."""
-    return rows.groupBy(*NAMES, "year").agg(*_figures(rows))
+def _yearly_cells(rows: DataFrame) -> DataFrame:
+    """Reference rows summed per category, commodity, market and year.
 
-
-def monthly_cells(rows: DataFrame) -> DataFrame:
-    """Reference rows summed per category, commodity, market and calendar month."""
-    return rows.groupBy(*NAMES, "year", F.last_day("date").alias("month_end")).agg(*_figures(rows))
+    There is no such step for months: most series have one row a month, so it would shuffle and save nothing.
+    """
+    return _merged(_row_cells(rows), *NAMES, "year")
 
 
 def _in_scopes(cells: DataFrame) -> DataFrame:
@@ -110,7 +103,7 @@ def _in_scopes(cells: DataFrame) -> DataFrame:
 
 def rollup(rows: DataFrame) -> DataFrame:
     """The yearly figures of every scope that has rows."""
-    cells = yearly_cells(rows)
+    cells = _yearly_cells(rows)
     distinct = F.count_distinct("market").alias("markets"), F.count_distinct("commodity").alias("commodities")
     totals = _in_scopes(cells).groupBy("year", *SCOPE).agg(*_merged_figures(cells), *distinct)
     named = totals.withColumnsRenamed(dict(zip(SCOPE, NAMES)))
@@ -137,7 +130,7 @@ class Dashboard:
     def kpis(self, rows: DataFrame) -> DataFrame:
         """The summary card of every filter, also of those that match nothing."""
         span = F.concat(F.col("first_date").cast("string"), F.lit(" to "), F.col("last_date").cast("string"))
-        cards = self._kpis(yearly_cells(rows)).select(
+        cards = self._kpis(_yearly_cells(rows)).select(
             *VIEW,
             "records",
             wording.whole_number("records").alias("records_label"),
@@ -154,7 +147,7 @@ class Dashboard:
         The standard error is about `1.04 / sqrt(2 ** precision_bits)`, 0.8% by default.
         """
         counted = {"market": "markets", "commodity": "commodities"}
-        yearly = self._scoped(yearly_cells(rows)).groupBy(*SCOPE, "year")
+        yearly = self._scoped(_yearly_cells(rows)).groupBy(*SCOPE, "year")
         yearly = yearly.agg(
             F.sum("records").alias("records"), *(F.hll_sketch_agg(name, precision_bits).alias(name) for name in counted)
         )
@@ -164,20 +157,20 @@ class Dashboard:
 
     def top_commodities(self, rows: DataFrame) -> DataFrame:
         """The ten most recorded commodities of each filter."""
-        return self._per_filter(self._top_commodities(yearly_cells(rows)))
+        return self._per_filter(self._top_commodities(_yearly_cells(rows)))
 
     def category_prices(self, rows: DataFrame) -> DataFrame:
         """The mean price of each category of each filter, dearest first."""
-        return self._per_filter(self._category_prices(yearly_cells(rows)))
+        return self._per_filter(self._category_prices(_yearly_cells(rows)))
 
     def monthly_trend(self, rows: DataFrame) -> DataFrame:
         """The mean price of each month in which a filter has rows."""
-        months = self._totals(monthly_cells(rows), "month_end")
+        months = self._totals(_row_cells(rows), "month_end")
         return self._per_filter(months.select(*VIEW, "month_end", "records", _mean_price()))
 
     def current_against_predicted(self, scored: DataFrame) -> DataFrame:
         """Monthly means of the current and the predicted price, over rows that all have a prediction."""
-        months = self._totals(monthly_cells(scored), "month_end")
+        months = self._totals(_row_cells(scored), "month_end")
         predicted = (F.col("predicted_sum") / F.col("records")).alias(PREDICTED)
         current = _mean_price().alias("current_price")
         return self._per_filter(months.select(*VIEW, "month_end", "records", current, predicted))
@@ -188,8 +181,8 @@ class Dashboard:
         `scored` are all reference rows, with a null prediction where a feature is missing. They are read
         once, so all panels show the same data.
         """
-        monthly = stage(monthly_cells(scored), "cells")
-        yearly = _merged(monthly, *NAMES, "year")
+        cells = stage(_row_cells(scored), "cells")
+        yearly = _merged(cells, *NAMES, "year")
         empty = F.col("records") == 0
         nothing_scored = ~empty & (F.col("scored_records") == 0)
         per_scored_row = [F.try_divide(total, "scored_records") for total in ("scored_price_sum", "predicted_sum")]
@@ -203,7 +196,7 @@ class Dashboard:
             panel_items(self._top_commodities(yearly), item("top_commodities", F.col("commodity"), F.col("records"))),
             panel_items(self._category_prices(yearly), item("category_prices", F.col("category"), F.col("mean_price"))),
             panel_items(
-                self._totals(monthly, "month_end"),
+                self._totals(cells, "month_end"),
                 item("monthly_trend", F.col("month_end"), _mean_price()),
                 F.when(F.col("scored_records") > 0, item("current_vs_predicted", F.col("month_end"), *per_scored_row)),
             ),
@@ -293,7 +286,7 @@ def filter_options(rows: DataFrame) -> DataFrame:
 
 def opening_figures(rows: DataFrame) -> DataFrame:
     """One row with the figures of the opening view and the starting values of the prediction form."""
-    overview = yearly_cells(rows).agg(
+    overview = _yearly_cells(rows).agg(
         F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
         F.count_distinct("market").alias("markets"),
         F.count_distinct("commodity").alias("commodities"),

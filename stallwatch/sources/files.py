@@ -1,13 +1,14 @@
 """The few file operations that Spark's readers and writers lack, through Hadoop so that any URI works."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds the path, and the path as that system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,19 +23,23 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The last parts of the paths that match the pattern, in order."""
-    system, location = locate(spark, pattern)
-    return [match.getPath().getName() for match in system.globStatus(location) or []]
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in the folder that match the pattern, in order."""
+    return [match.getPath().getName() for match in _matches(spark, folder, pattern)]
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last path by name that matches the pattern."""
-    system, location = locate(spark, pattern)
-    matches = system.globStatus(location)
+def last_in(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last path under the folder that matches the pattern, if there is one."""
+    matches = _matches(spark, folder, pattern)
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    # HDFS answers with an error, not with nothing, when asked what lies under a file.
+    system, location = locate(spark, folder)
+    return [] if system.isFile(location) else system.globStatus(location.suffix(f"/{pattern}")) or []
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files at or under the path."""
     system, location = locate(spark, path)

@@ -38,7 +38,7 @@ class Version:
 
 def latest(spark: SparkSession, path: str) -> Version | None:
     """The version in force, if one was ever finished."""
-    note = files.last_match(spark, f"{path}/{_NOTES}/*.json")
+    note = files.last_in(spark, path, f"{_NOTES}/*.json")
     return Version(path, **json.loads(files.read_text(spark, note))) if note else None
 
 
@@ -55,7 +55,7 @@ def resolve(spark: SparkSession, path: str, what: str = "table") -> str:
     version = latest(spark, path)
     if version:
         return version.folder
-    never_finished = files.exists(spark, f"{path}/{_FOLDER_PREFIX}{1:010d}-*")
+    never_finished = files.last_in(spark, path, f"{_FOLDER_PREFIX}{1:010d}-*")
     if never_finished or not files.exists(spark, path):
         raise MissingInputError(what, path)
     return path
@@ -95,14 +95,13 @@ def write_into(spark: SparkSession, tables: Mapping[str, DataFrame], draft: Vers
 
 
 def read_table(spark: SparkSession, path: str, name: str = "") -> DataFrame:
-    """The Parquet table in force at the path, or the named one of several published together."""
-    return spark.read.parquet(f"{resolve(spark, path)}/{name}")
+    """The Parquet table in force at the path, or the named one of several published together.
 
-
-def read_appended(spark: SparkSession, path: str, name: str = "") -> DataFrame:
-    """The rows of all versions together, for outputs to which a stream adds one version per batch."""
-    required(spark, path)
-    return spark.read.parquet(*(f"{path}/{version}/{name}" for version in _all_names(spark, path)))
+    Where versions are noted as `appends`, as those of a stream's batches are, it is all of them together.
+    """
+    version = required(spark, path)
+    parts = _all_names(spark, path) if version.notes.get("appends") else [version.name]
+    return spark.read.parquet(*(f"{path}/{part}/{name}" for part in parts))
 
 
 def superseded(spark: SparkSession, path: str) -> list[str]:
@@ -115,7 +114,7 @@ def superseded(spark: SparkSession, path: str) -> list[str]:
     if version.notes.get("appends"):
         needed.update(_all_names(spark, path))
     being_written = f"{_FOLDER_PREFIX}{version.number + 1:010d}"
-    names = files.matching_names(spark, f"{path}/{_FOLDER_PREFIX}*")
+    names = files.names_in(spark, path, f"{_FOLDER_PREFIX}*")
     return [f"{path}/{name}" for name in names if name < being_written and name not in needed]
 
 

@@ -22,7 +22,8 @@ from stallwatch.sources.keyed_table import KeyedTable
 
 def is_csv(spark: SparkSession, path: str) -> bool:
     """Whether the path is a CSV file, possibly compressed, or a folder of them. All else is Parquet."""
-    return ".csv" in path.rstrip("/").rpartition("/")[2].lower() or files.exists(spark, f"{path}/*.[cC][sS][vV]*")
+    name = path.rstrip("/").rpartition("/")[2]
+    return ".csv" in name.lower() or files.last_in(spark, path, "*.[cC][sS][vV]*") is not None
 
 
 def read_stored(

@@ -1,5 +1,6 @@
 """Streams of arriving Parquet files, and running a handler on each of their batches."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stallwatch.schema import INPUT_TABLES, ddl
-from stallwatch.sources import scratch
+from stallwatch.session import configured
+from stallwatch.sources import published, scratch
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -25,12 +27,14 @@ _STATE_ON_DISK = {
 class Feed:
     """A folder in which files of one input table arrive.
 
-    It is looked at `every` so often; with None, the stream works off what is there and stops.
+    It is looked at `every` so often; with None, the stream works off what is there and stops. A stream's
+    state is divided once and for all among `state_tasks`, by default the session's shuffle partitions.
     """
 
     folder: str
     every: str | None = "60 seconds"
     files_per_batch: int | None = None
+    state_tasks: int | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         # By default Spark passes over files that are dated more than a week before the newest one.
@@ -55,22 +59,27 @@ class Feed:
 
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{path}/_progress")
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        unset = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
-        for name, value in unset.items():
-            spark.conf.set(name, value)
-        try:
+        settings = {name: spark.conf.get(name, None) or value for name, value in _STATE_ON_DISK.items()}
+        if self.state_tasks:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_tasks)
+        # A query copies the settings when it starts, so the caller's session can have its own back.
+        with configured(spark, settings):
             return writer.foreachBatch(on_batch).start()
-        finally:
-            # A query copies the settings when it starts, so the caller's session can have its own back.
-            for name in unset:
-                spark.conf.unset(name)
 
 
-def backfill(table: DataFrame, arrival_order: Sequence[str], folder: str, batches: int = 3) -> Feed:
-    """A feed of all rows of a stored table, unchanged, in files of consecutive arrivals."""
-    files_per_batch = table.sparkSession.sparkContext.defaultParallelism
-    table.repartitionByRange(batches * files_per_batch, *arrival_order).write.parquet(folder)
-    return Feed(folder, every=None, files_per_batch=files_per_batch)
+def backfill(spark: SparkSession, path: str, batches: int = 3) -> Feed:
+    """A feed that brings all rows of a stored Parquet table, unchanged, in several batches.
+
+    A table of many files is streamed where it lies. A single file is first cut into smaller ones.
+    """
+    folder = published.resolve(spark, path)
+    table = spark.read.parquet(folder)
+    cores = spark.sparkContext.defaultParallelism
+    if len(table.inputFiles()) < batches:
+        folder = scratch.new_folder(spark, "arrivals")
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / (batches * cores))).parquet(folder)
+        table = spark.read.schema(table.schema).parquet(folder)
+    return Feed(folder, every=None, files_per_batch=math.ceil(len(table.inputFiles()) / batches), state_tasks=cores)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,6 +1,5 @@
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -34,19 +33,8 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return building.write_inputs(tmp_path_factory.mktemp("awkward"), **building.awkward_inputs())
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Send small tables down the paths for hot keys and for lookups too large to broadcast."""
-    with configured(spark, {HOT_KEY_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session.configured(spark, {HOT_KEY_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

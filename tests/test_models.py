@@ -153,6 +153,14 @@ def test_early_stopped_models_keep_their_best_step(spark, medium_dir, rows, trai
     )
 
 
+def test_the_other_candidates_are_reported_on_the_test_rows_under_their_own_names(spark, medium_dir, forest_results):
+    results = by_line(modelling.train_boosted_trees(spark, medium_dir)).loc[forest_results.index]
+    figures = {row.model: row[1:5] for row in modelling.boosted_vs_baseline(spark, medium_dir).collect()}
+    assert figures["Boosted Trees"] == measures(results[ACTUAL], results[PREDICTED])
+    cells = modelling.network_actual_vs_predicted(spark, medium_dir).collect()
+    assert sum(cell.records * cell.mean_actual for cell in cells) == pytest.approx(results[ACTUAL].sum())
+
+
 def test_the_best_model_is_chosen_published_and_saved(spark, medium_dir, forest_results, tmp_path):
     workspace = shared.workspace(spark, medium_dir)
     report = str(tmp_path / "report")
@@ -204,6 +212,11 @@ def test_each_backtest_year_is_learned_from_earlier_years_only(spark, medium_dir
         assert figures[year, evaluation.BASELINE] == measures(own[ACTUAL], own.price)
 
 
+def test_a_single_year_leaves_nothing_to_backtest(spark, small_dir, tmp_path):
+    shared.ml_rows(spark, small_dir).where("year = 2024").write.parquet(str(tmp_path / "rows"))
+    assert jobs.backtest_forest(spark, str(tmp_path / "rows"), str(tmp_path / "report"))["predictions"].isEmpty()
+
+
 def test_tuning_saves_the_settings_with_the_lowest_validation_error(spark, medium_dir, rows, tmp_path):
     stored = shared.workspace(spark, medium_dir).price_history()
     candidates = jobs.tune_forest(spark, stored, str(tmp_path), (2, 8), (1, 6)).orderBy("rmse").collect()

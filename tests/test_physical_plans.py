@@ -4,7 +4,7 @@ import re
 
 from stallwatch.operators import cleaning, history
 from stallwatch.queries import dashboard, exploration, prediction, shared
-from tests.conftest import configured
+from stallwatch.session import configured
 
 
 def plan(table, capsys, mode="formatted"):

@@ -7,8 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stallwatch.operators import ordered, skew, statistics
+from stallwatch.session import configured
 from tests.comparing import assert_same_rows
-from tests.conftest import configured
 
 
 @pytest.fixture

@@ -5,10 +5,10 @@ import pytest
 
 from stallwatch.errors import ColumnError, ConcurrentWriteError, MissingInputError
 from stallwatch.schema import REFERENCE, REQUIRED_FIELDS
+from stallwatch.session import configured
 from stallwatch.sources import csv_files, files, keyed_table, published, scratch, tables
 from stallwatch.sources.keyed_table import REMOVED, KeyedTable
 from tests.building import csv_text, line, series
-from tests.conftest import configured
 
 
 class Stop(Exception):
