@@ -1,6 +1,7 @@
 """Streams of arriving Parquet files, and running a handler on each of their batches."""
 
 import math
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ class Feed:
         if self.state_tasks:
             settings["spark.sql.shuffle.partitions"] = str(self.state_tasks)
         # A query copies the settings when it starts, so the caller's session can have its own back.
-        with configured(spark, settings):
+        with _starting, configured(spark, settings):
             return writer.foreachBatch(on_batch).start()
 
 

@@ -6,13 +6,18 @@ from pyspark.sql import SparkSession
 
 from stallwatch import session
 from stallwatch.operators.skew import HOT_KEY_SETTING
+from stallwatch.plans.workspace import Workspace
+from stallwatch.queries import shared
 from tests import building
 
+# Sends small tables down the paths for hot keys and for lookups too large to broadcast.
+AS_IF_HUGE = {HOT_KEY_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g", "spark.log.level": "ERROR"}
-    started = session.builder("stallwatch-tests").master("local[4]").config(map=settings).getOrCreate()
+    started = session.builder("stallwatch-tests").master("local[8]").config(map=settings).getOrCreate()
     yield started
     started.stop()
 
@@ -33,8 +38,15 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return building.write_inputs(tmp_path_factory.mktemp("awkward"), **building.awkward_inputs())
 
 
+@pytest.fixture(scope="session")
+def trained(spark: SparkSession, medium_dir: str) -> Workspace:
+    """The workspace of the medium tables, with all three models trained at their default settings."""
+    workspace = shared.workspace(spark, medium_dir)
+    session.side_by_side(spark, lambda step: step(), [workspace.boosted_trees, workspace.forest, workspace.network])
+    return workspace
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Send small tables down the paths for hot keys and for lookups too large to broadcast."""
-    with session.configured(spark, {HOT_KEY_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session.configured(spark, AS_IF_HUGE):
         yield

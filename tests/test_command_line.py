@@ -56,10 +56,10 @@ def test_strict_preparation_sets_unreadable_dates_aside_or_fails_on_them(spark,
     ).select("line_no", "date").collect() == [(1, " 15/02/2011")]
 
 
-def test_one_view_and_one_prediction(spark, awkward_dir, medium_dir, capsys):
+def test_one_view_and_one_prediction(spark, awkward_dir, trained, capsys):
     paths = {
         "reference_path": shared.workspace(spark, awkward_dir).price_history(),
-        "model_path": shared.workspace(spark, medium_dir).forest(),
+        "model_path": trained.forest(),
     }
     prices = {"current_price": 2500, "previous_price": 2400, "price_3_month_avg": 2450, "price_6_month_avg": 2300}
     assert run(spark, "predict", commodity="Crop 1", market="Old Mill", **prices, **paths) == 0

@@ -1,5 +1,8 @@
 """Each query whose result can be stated in SQL returns exactly that result."""
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stallwatch.queries import (
@@ -13,23 +16,26 @@ from stallwatch.queries import (
     streams,
     whole_run,
 )
+from stallwatch.session import configured
 from tests import building
 from tests.comparing import assert_same_rows, stated_result
+from tests.conftest import AS_IF_HUGE
 
-MODULES = (preparation, quality, exploration, modelling, dashboard, prediction, streams, whole_run)
-QUERIES = {name: getattr(module, name) for module in MODULES for name in sql.names() if name in vars(module)}
 QUERIES = {
-    name: query for name, query in QUERIES.items() if query.__module__ in {module.__name__ for module in MODULES}
+    name: query
+    for module in (streams, preparation, quality, exploration, modelling, dashboard, prediction, whole_run)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if name in sql.names() and inspect.getmodule(query) is module
 }
 
-# These share the forest that the model tests train on the larger tables.
+# These share the forest that the model tests train on the sample tables.
 NEED_FOREST = ("app_startup", "end_to_end_run")
 HAVE_OTHER_PLAN_AT_SCALE = (
+    "ml_ready_incremental_upsert",
+    "ml_ready_revision_changes",
     "etl_ml_ready",
     "etl_strict_ml_ready",
     "etl_csv_files",
-    "ml_ready_incremental_upsert",
-    "ml_ready_revision_changes",
     "rejected_lines",
     "raw_value_counts",
     "high_price_outliers",
@@ -40,26 +46,44 @@ HAVE_OTHER_PLAN_AT_SCALE = (
     "request_features",
     "unmatched_requests",
 )
+HAVE_RULE_FOR_NO_ROWS = (
+    "etl_ml_ready",
+    "app_reference_reload",
+    "csv_records_load",
+    "ml_ready_incremental_upsert",
+    "ml_ready_revision_changes",
+    "cleaning_funnel",
+    "ml_ready_column_info",
+    "price_histogram",
+    "price_vs_next_density",
+    "high_price_outliers",
+    "time_split_summary",
+    "feature_vectors",
+    "baseline_metrics",
+    "filter_options",
+    "dashboard_kpis",
+    "stream_csv_ingest",
+    "stream_dashboard_refresh",
+)
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_FOREST])
-def test_on_awkward_rows(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
-    assert_same_rows(result, stated_result(name, awkward_dir))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas") if step in plan]
+def run_selected(request, spark, data_dir):
+    """Run the queries of the selected tests that use this fixture, several at a time to save waiting."""
 
+    def rows_and_plan(name):
+        result = QUERIES[name](spark, data_dir)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-@pytest.mark.parametrize("name", HAVE_OTHER_PLAN_AT_SCALE)
-def test_with_hot_keys_and_no_broadcasts(spark, awkward_dir, as_if_huge, name):
-    assert_same_rows(QUERIES[name](spark, awkward_dir), stated_result(name, awkward_dir))
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(rows_and_plan, name) for name in names}
 
 
-@pytest.mark.parametrize(
-    "name", ["parse_raw_prices", "series_history_features", "csv_records_load", "dashboard_kpis", *NEED_FOREST]
-)
-def test_on_the_sample_tables(spark, medium_dir, name):
-    assert_same_rows(QUERIES[name](spark, medium_dir), stated_result(name, medium_dir))
+def check(outcomes, name, data_dir):
+    rows, plan = outcomes[name].result()
+    assert_same_rows(rows, stated_result(name, data_dir))
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
 @pytest.fixture(scope="module")
@@ -71,26 +95,47 @@ def barren_dir(tmp_path_factory):
     return building.write_inputs(tmp_path_factory.mktemp("barren"), raw_prices=lines, dashboard_filters=[everything])
 
 
+@pytest.fixture(scope="module")
+def awkward_outcomes(request, spark, awkward_dir):
+    return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def huge_outcomes(request, spark, awkward_dir):
+    with configured(spark, AS_IF_HUGE):
+        return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def sample_outcomes(request, spark, medium_dir):
+    return run_selected(request, spark, medium_dir)
+
+
+@pytest.fixture(scope="module")
+def barren_outcomes(request, spark, barren_dir):
+    return run_selected(request, spark, barren_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_FOREST])
+def test_on_awkward_rows(awkward_outcomes, awkward_dir, name):
+    check(awkward_outcomes, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", HAVE_OTHER_PLAN_AT_SCALE)
+def test_with_hot_keys_and_no_broadcasts(huge_outcomes, awkward_dir, name):
+    check(huge_outcomes, name, awkward_dir)
+
+
 @pytest.mark.parametrize(
-    "name",
-    [
-        "etl_ml_ready",
-        "app_reference_reload",
-        "csv_records_load",
-        "ml_ready_revision_changes",
-        "cleaning_funnel",
-        "ml_ready_column_info",
-        "price_histogram",
-        "price_vs_next_density",
-        "time_split_summary",
-        "baseline_metrics",
-        "filter_options",
-        "dashboard_kpis",
-        "stream_csv_ingest",
-    ],
+    "name", [*NEED_FOREST, "parse_raw_prices", "series_history_features", "csv_records_load", "dashboard_kpis"]
 )
-def test_without_model_ready_rows(spark, barren_dir, name):
-    assert_same_rows(QUERIES[name](spark, barren_dir), stated_result(name, barren_dir))
+def test_on_the_sample_tables(sample_outcomes, medium_dir, name):
+    check(sample_outcomes, name, medium_dir)
+
+
+@pytest.mark.parametrize("name", HAVE_RULE_FOR_NO_ROWS)
+def test_without_model_ready_rows(barren_outcomes, barren_dir, name):
+    check(barren_outcomes, name, barren_dir)
 
 
 @pytest.mark.parametrize(
