@@ -28,6 +28,22 @@ from stallwatch.streaming.live_dashboard import LiveDashboard
 
 _SHOWN_ROWS = 20
 
+_OPTION_HELP = {
+    "source": "the input to read",
+    "output": "the folder for all outputs",
+    "path": "the output",
+    "ml_ready_path": "the model-ready table; as an input, a price history will do and is faster",
+    "reference_path": "the reference table; as an input, a price history will do and is faster",
+    "history_path": "the price history: every clean price with its features, as Parquet",
+    "model_path": "the saved model",
+    "report_path": "the output for this command's report tables",
+    "predictions_path": "the output for the test predictions, as CSV",
+    "scored_path": "the output of score-reference, used if it is up to date",
+    "loaded_path": "the output for the loaded records, the rejected files and the overlong records",
+    "set_aside_path": "the output for the lines whose date is unreadable",
+    "tuning_path": "the report of tune-forest",
+}
+
 
 def run(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Prepare, train, score and publish from a folder of input tables. A restart skips finished steps."""
@@ -193,10 +209,14 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             command.add_argument("--" + name.replace("_", "-"), type=type(default), default=default)
     elif kind is bool:
         command.add_argument(flag, action="store_true")
-    elif kind in (str, int, float):
-        command.add_argument(flag, type=kind, required=parameter.default is parameter.empty, default=parameter.default)
-    elif kind == str | None:
-        command.add_argument(flag)
+    elif kind in (str, str | None, int, float):
+        command.add_argument(
+            flag,
+            type=kind if kind in (int, float) else str,
+            required=parameter.default is parameter.empty,
+            default=parameter.default,
+            help=_OPTION_HELP.get(parameter.name),
+        )
 
 
 def _show(result: object) -> None:

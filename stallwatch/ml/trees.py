@@ -31,6 +31,8 @@ from stallwatch.schema import FEATURES, NUMERIC_FEATURES, PREDICTED, TARGET
 from stallwatch.session import side_by_side
 
 _INPUTS = "_inputs"
+# Spark ML draws each row a Poisson number of times. Of fewer rows a tree might get none, and would predict 0.
+_LEAST_ROWS_TO_RESAMPLE = 30
 
 
 @dataclass(frozen=True)
@@ -98,6 +100,7 @@ def learn_forests(train: DataFrame, candidates: Sequence[ForestSettings]) -> lis
                 featureSubsetStrategy=settings.inputs_per_split,
                 minWeightFractionPerNode=settings.least_leaf_share,
                 minInfoGain=settings.least_shift**2 * mean_step * mean_step,
+                bootstrap=encoder.encoding.train_rows >= _LEAST_ROWS_TO_RESAMPLE,
                 cacheNodeIds=True,
             )
             return encoder.followed_by(forest.fit(examples))
@@ -121,8 +124,7 @@ def learn_boosted_trees(
     """
     spark, stopping = rows.sparkSession, settings.stopping
     require_rows(split.fit_rows, "learn from")
-    fit_share = settings.least_leaf_share * split.fit_rows / split.train_rows
-    encoder = _encoder(rows.where(split.is_train()), fit_share)
+    encoder = _encoder(rows.where(split.is_train()), settings.least_leaf_share, split.fit_rows)
     booster = GBTRegressor(
         featuresCol=_INPUTS,
         labelCol="_unexplained",
@@ -151,11 +153,16 @@ def learn_boosted_trees(
     return encoder.followed_by(_ensemble(spark, trees[: curve.best_step], weights[: curve.best_step])), curve
 
 
-def _encoder(train: DataFrame, least_share: float) -> TreeModel:
-    """The pipeline up to the input vector. Each feature brings at most `1 / least_share` slots."""
+def _encoder(train: DataFrame, least_leaf_share: float, fit_rows: int | None = None) -> TreeModel:
+    """The pipeline up to the input vector, for trees grown on `fit_rows` of the train rows or on all.
+
+    A feature's slots share the rows among them, so only about `1 / least_leaf_share` can each fill a leaf.
+    """
     encoding = Encoding.learn(train)
     require_rows(encoding.train_rows, "learn from")
-    splittable = encoding.vocabulary.where(F.col("train_rows") >= math.floor(least_share * encoding.train_rows))
+    fit_rows = fit_rows or encoding.train_rows
+    fills_leaf = F.col("train_rows") >= math.floor(least_leaf_share * fit_rows)
+    splittable = encoding.vocabulary.where(fills_leaf & F.lit(fit_rows > 1))
     slot_of = {(entry.feature, entry.value): entry.slot for entry in splittable.collect()}
     features = sorted({feature for feature, _ in slot_of})
 

@@ -21,13 +21,13 @@ from stallwatch.operators.ordered import with_row_number
 from stallwatch.operators.skew import fits_broadcast, salted_join
 from stallwatch.operators.statistics import column_quantiles
 from stallwatch.schema import PREDICTED
-from stallwatch.sources.scratch import stage
 
 NAMES = ("category", "commodity", "market")
 SCOPE = tuple(f"scope_{name}" for name in NAMES)
 VIEW = (*SCOPE, "start_year", "end_year")
 TOP_COMMODITIES = 10
 KPI_COUNTS = ("records", "markets", "commodities")
+PANEL_INPUTS = (*NAMES, "year", "date", "price", PREDICTED)
 CHART_PANELS = ("top_commodities", "monthly_trend", "category_prices", "current_vs_predicted")
 
 # The form's starting values, each the median of a price column.
@@ -178,10 +178,10 @@ class Dashboard:
     def panels(self, scored: DataFrame) -> DataFrame:
         """All five panels as (panel, item, value, predicted), with a message where one has no data.
 
-        `scored` are all reference rows, with a null prediction where a feature is missing. They are read
-        once, so all panels show the same data.
+        `scored` is a stored table of the `PANEL_INPUTS` of all reference rows, with a null prediction where
+        a feature is missing.
         """
-        cells = stage(_row_cells(scored), "cells")
+        cells = _row_cells(scored)
         yearly = _merged(cells, *NAMES, "year")
         empty = F.col("records") == 0
         nothing_scored = ~empty & (F.col("scored_records") == 0)

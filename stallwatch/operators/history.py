@@ -23,14 +23,14 @@ ROWS_AHEAD = 1
 CARRIED_FIELDS = tuple(name for name in PRICE_FIELDS if name in ML_READY)
 # Stored with a price history, so that choosing the model-ready rows reads one flag instead of six prices.
 READY = "model_ready"
-HISTORY_COLUMNS = (*ML_READY, "position", "next_date", READY)
+HISTORY_COLUMNS = (*ML_READY, "next_date", READY)
 
 # Rows leave the window sorted by these keys. With the market first, stored files can be skipped by market.
 _BY_MARKET = ("market_id", "commodity_id")
 
 
 def with_history(clean: DataFrame, line_key: Sequence[str] = LINE_KEY, census: DataFrame | None = None) -> DataFrame:
-    """Give clean rows that have a series the rest of the `HISTORY_COLUMNS`.
+    """Give clean rows that have a series their `position` in it and the rest of the `HISTORY_COLUMNS`.
 
     Infinite numbers become null, and their rows keep their places in the series.
     """
@@ -63,7 +63,7 @@ def price_history(lines: DataFrame, line_key: Sequence[str] = LINE_KEY, census:
     census = _series_census(lines) if census is None else census
     clean = cleaning.first_copies(series_lines(lines, line_key), line_key)
     history = with_history(clean.select(*line_key, *CARRIED_FIELDS), line_key, census)
-    return history.select(*line_key, *HISTORY_COLUMNS)
+    return history.select(*line_key, *HISTORY_COLUMNS, "position")
 
 
 def has_derived_prices() -> Column:

@@ -8,15 +8,7 @@ from pyspark.sql import functions as F
 from stallwatch.functions import wording
 from stallwatch.functions.numbers import all_finite, all_present
 from stallwatch.operators.skew import lookup_join
-from stallwatch.schema import (
-    CATEGORICAL_FEATURES,
-    ENTERED_PRICES,
-    FEATURES,
-    NUMERIC_FEATURES,
-    PREDICTED,
-    SERIES,
-    require_columns,
-)
+from stallwatch.schema import ENTERED_PRICES, FEATURES, NUMERIC_FEATURES, PREDICTED, SERIES, require_columns
 
 PAIR = ("commodity", "market")
 # What a request takes over from the latest record of its commodity and market.
@@ -100,7 +92,7 @@ def comparison_bars(answers: DataFrame) -> DataFrame:
 
 def has_all_features() -> Column:
     """Whether none of the 17 features is null or infinite."""
-    return all_present(*CATEGORICAL_FEATURES) & all_finite(*NUMERIC_FEATURES)
+    return all_present(*FEATURES) & all_finite(*NUMERIC_FEATURES)
 
 
 def score_complete_rows(reference: DataFrame, model: Predictor) -> DataFrame:

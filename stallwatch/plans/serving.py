@@ -20,10 +20,27 @@ class Serving:
 
     model: PriceModel
     reference: DataFrame
+    versions: list[str] | None = None
+    stored_scores: DataFrame | None = None
 
     @classmethod
-    def load(cls, spark: SparkSession, reference_path: str, model_path: str) -> "Serving":
-        return cls(load_model(spark, model_path), tables.read_reference(spark, reference_path))
+    def load(
+        cls, spark: SparkSession, reference_path: str, model_path: str, scored_path: str | None = None
+    ) -> "Serving":
+        """Load both. Scored rows at `scored_path` spare the scoring if they stem from these very versions."""
+
+        def in_force() -> list[str]:
+            paths = {"saved model": model_path, "reference table": reference_path}
+            return [published.state(spark, path, what) for what, path in paths.items()]
+
+        versions = in_force()
+        model = load_model(spark, model_path)
+        reference = tables.read_reference(spark, reference_path)
+        if in_force() != versions:
+            return cls(model, reference)
+        scored = published.latest(spark, scored_path) if scored_path else None
+        is_current = scored is not None and scored.notes.get("made_from") == versions
+        return cls(model, reference, versions, spark.read.parquet(scored.folder) if is_current else None)
 
     def opening_figures(self) -> DataFrame:
         """The figures of the opening view and the starting values of the form."""
@@ -31,7 +48,9 @@ class Serving:
 
     def panels(self, filters: DataFrame) -> DataFrame:
         """All five dashboard panels of every filter."""
-        return dashboard.Dashboard(filters).panels(scoring.score_where_complete(self.reference, self.model))
+        incomplete = self.reference.where(~scoring.has_all_features())
+        rows = self.scored_reference().unionByName(incomplete, allowMissingColumns=True).select(*dashboard.PANEL_INPUTS)
+        return dashboard.Dashboard(filters).panels(stage(rows, "scored") if self.stored_scores is None else rows)
 
     def panels_of(self, view: dashboard.View) -> dict[str, DataFrame]:
         """The five panels of one view as tables. Only the view's own rows are read."""
@@ -50,6 +69,8 @@ class Serving:
 
     def scored_reference(self) -> DataFrame:
         """The complete reference rows with their predictions."""
+        if self.stored_scores is not None:
+            return self.stored_scores
         return scoring.score_complete_rows(self.reference, self.model)
 
     def answers(self, requests: DataFrame) -> DataFrame:
@@ -93,7 +114,8 @@ def publish_answers(
 
 def publish_scored_reference(spark: SparkSession, reference_path: str, model_path: str, path: str) -> DataFrame:
     """Predict every complete reference row once, so that dashboard views need no scoring of their own."""
-    return published.write_table(Serving.load(spark, reference_path, model_path).scored_reference(), path)
+    serving = Serving.load(spark, reference_path, model_path)
+    return published.write_table(serving.scored_reference(), path, made_from=serving.versions)
 
 
 def publish_forecasts(spark: SparkSession, history_path: str, model_path: str, path: str) -> DataFrame:
@@ -103,11 +125,16 @@ def publish_forecasts(spark: SparkSession, history_path: str, model_path: str, p
 
 
 def publish_panels(
-    spark: SparkSession, filters_path: str, reference_path: str, model_path: str, path: str
+    spark: SparkSession,
+    filters_path: str,
+    reference_path: str,
+    model_path: str,
+    path: str,
+    scored_path: str | None = None,
 ) -> DataFrame:
     """Refresh all panels of every stored filter."""
     filters = tables.read_input(spark, filters_path, "dashboard_filters")
-    return published.write_table(Serving.load(spark, reference_path, model_path).panels(filters), path)
+    return published.write_table(Serving.load(spark, reference_path, model_path, scored_path).panels(filters), path)
 
 
 def publish_kpis(spark: SparkSession, filters_path: str, reference_path: str, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.plans import modelling, preparation, serving
-from stallwatch.sources import files, published, scratch, tables
+from stallwatch.sources import published, scratch, tables
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +82,7 @@ class Workspace:
         paths = list(map(self.output, outputs))
         marker = self.output(f"_steps/{outputs[0]}")
         with _making[marker]:
-            states = list(map(self._state, inputs))
+            states = [published.state(self.spark, path) for path in inputs]
             finished = published.latest(self.spark, marker)
             is_current = finished is not None and finished.notes["inputs"] == states
             if not (is_current and all(published.latest(self.spark, path) for path in paths)):
@@ -90,7 +90,3 @@ class Workspace:
                 with published.publishing(self.spark, marker, inputs=states), scratch.scope(self.spark):
                     job(self.spark, *inputs, *paths)
         return paths[0]
-
-    def _state(self, path: str) -> str:
-        version = published.latest(self.spark, path)
-        return version.name if version else files.fingerprint(self.spark, published.resolve(self.spark, path, "input"))

@@ -35,9 +35,10 @@ def reference_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_reference(spark, workspace(spark, data_dir).price_history())
 
 
-def serving_side(spark: SparkSession, data_dir: str) -> Serving:
+def serving_side(spark: SparkSession, data_dir: str, with_stored_scores: bool = False) -> Serving:
     stored = workspace(spark, data_dir)
-    return Serving.load(spark, stored.price_history(), stored.forest())
+    scored_path = stored.scored_reference() if with_stored_scores else None
+    return Serving.load(spark, stored.price_history(), stored.forest(), scored_path)
 
 
 def outputs(spark: SparkSession, *labels: str) -> list[str]:

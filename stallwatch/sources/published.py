@@ -61,6 +61,12 @@ def resolve(spark: SparkSession, path: str, what: str = "table") -> str:
     return path
 
 
+def state(spark: SparkSession, path: str, what: str = "input") -> str:
+    """A text that changes whenever what is in force at the path does, be it published or plain files."""
+    version = latest(spark, path)
+    return version.name if version else files.fingerprint(spark, resolve(spark, path, what))
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str, **notes: Any) -> Iterator[Version]:
     """Give a new version to write into, and put it in force if the block ends without an error."""
@@ -75,9 +81,9 @@ def publishing(spark: SparkSession, path: str, **notes: Any) -> Iterator[Version
         raise ConcurrentWriteError(f"another job published version {number} of {path} first")
 
 
-def write_table(table: DataFrame, path: str) -> DataFrame:
+def write_table(table: DataFrame, path: str, **notes: Any) -> DataFrame:
     """Publish the table as Parquet in place of the earlier one, and return a scan of what was stored."""
-    with publishing(table.sparkSession, path) as draft:
+    with publishing(table.sparkSession, path, **notes) as draft:
         table.write.parquet(draft.folder)
     return table.sparkSession.read.schema(table.schema).parquet(draft.folder)
 

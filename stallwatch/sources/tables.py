@@ -43,7 +43,7 @@ def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One of the five input tables, with exactly its declared columns and types."""
     columns = INPUT_TABLES[name]
     table = require_columns(read_stored(spark, path, name), columns, name)
-    return table.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in columns.items()))
+    return table.selectExpr(*(f"TRY_CAST({column} AS {kind}) AS {column}" for column, kind in columns.items()))
 
 
 def read_price_lines(spark: SparkSession, path: str, number_lines: bool = True) -> DataFrame:

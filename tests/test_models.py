@@ -235,6 +235,13 @@ def test_the_split_cuts_inside_a_crowded_date(spark, as_if_huge):
     assert_same_rows(table.where(split.is_fit()), table.orderBy("line_no").limit(65))
 
 
+def test_a_forest_of_one_row_predicts_its_target(spark, small_dir):
+    table = shared.ml_rows(spark, small_dir)
+    row = table.first()
+    model = trees.learn_forest(table.where(F.col("line_no") == row.line_no), SMALL_FOREST)
+    assert model.predict(table).select(PREDICTED).distinct().collect() == [(pytest.approx(row[TARGET]),)]
+
+
 def test_learning_from_nothing_fails_clearly(spark, small_dir):
     with pytest.raises(NotEnoughRowsError):
         trees.learn_forest(shared.ml_rows(spark, small_dir).where("price < 0"))

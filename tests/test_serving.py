@@ -14,7 +14,7 @@ from stallwatch.operators.dashboard import Dashboard, View
 from stallwatch.plans import serving as jobs
 from stallwatch.queries import prediction, shared
 from stallwatch.schema import ENTERED_PRICES, FEATURES, PREDICTED
-from tests.comparing import stated_result
+from tests.comparing import assert_same_rows, stated_result
 
 
 @pytest.fixture(scope="module")
@@ -117,6 +117,18 @@ def test_all_panels_of_all_filters(spark, awkward_dir, serving):
     }
 
 
+def test_stored_scores_are_used_only_while_they_are_current(spark, awkward_dir, trained, serving, tmp_path):
+    reference = shared.workspace(spark, awkward_dir).price_history()
+    path = str(tmp_path)
+    jobs.publish_scored_reference(spark, reference, trained.forest(), path)
+    assert jobs.Serving.load(spark, reference, trained.network(), path).stored_scores is None
+    assert jobs.Serving.load(spark, trained.price_history(), trained.forest(), path).stored_scores is None
+    filters = shared.input_table(spark, awkward_dir, "dashboard_filters")
+    panels = jobs.Serving.load(spark, reference, trained.forest(), path).panels(filters)
+    assert any(path in file for file in panels.inputFiles())
+    assert_same_rows(panels, serving.panels(filters))
+
+
 def test_a_view_whose_rows_are_all_incomplete_says_so(spark, awkward_dir, serving):
     filters = shared.input_table(spark, awkward_dir, "dashboard_filters")
     panels = jobs.Serving(Baseline(), serving.reference.where("latitude IS NULL")).panels(filters)
