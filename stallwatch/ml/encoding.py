@@ -4,7 +4,7 @@ Markets grow with the data, so the vocabulary is a table that is joined, never a
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,6 +109,17 @@ class Encoding:
         train_rows = (values or 0) // len(CATEGORICAL_FEATURES)
         return cls(Scaler.of(scaler_statistics(train)), vocabulary, FIRST_SLOT + slots, train_rows)
 
+    def repeatable(self) -> "Encoding":
+        """Without the last digits of the statistics, which depend on the order in which rows were summed.
+
+        A price that lies exactly on a split would otherwise fall left in one run and right in the next.
+        """
+        rounded = {}
+        for name, numbers in self.scaler.statistics.items():
+            digits = 12 if name == TARGET else 8
+            rounded[name] = tuple(None if number is None else float(f"{number:.{digits}g}") for number in numbers)
+        return replace(self, scaler=Scaler(rounded))
+
     def with_one_slots(self, rows: DataFrame) -> DataFrame:
         """Add `one_slots`, the ascending slots of the row's categorical values. An unseen value has none."""
         encoded, small = rows, fits_broadcast(self.vocabulary)

@@ -67,7 +67,7 @@ def learn_network(
     """The network as it was after the epoch that is best on the validation rows. Only fit rows change weights."""
     require_rows(split.fit_rows, "learn from")
     train = rows.where(split.is_train()).select("line_no", *FEATURES, TARGET, split.is_fit().alias("is_fit"))
-    encoding = Encoding.learn(train)
+    encoding = Encoding.learn(train).repeatable()
     count = shard_count(rows.sparkSession, split.fit_rows)
     target = F.expr(encoding.scaler.filled_sql(TARGET)).alias("target")
     examples = _with_inputs(train, encoding).select("line_no", "_numbers", "_slots", target, "is_fit")

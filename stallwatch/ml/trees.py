@@ -50,8 +50,8 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    max_depth: int = 4
-    step_size: float = 0.2
+    max_depth: int = 3
+    step_size: float = 0.5
     seed: int = 42
     least_leaf_share: float = 0.01
     bins: int = 128
@@ -144,11 +144,11 @@ def learn_boosted_trees(
         while len(trees) < stopping.last_step(losses):
             booster.setMaxIter(stopping.last_step(losses) - len(trees))
             instalment = booster.fit(explained.withColumn("_unexplained", F.col(TARGET) - F.col(PREDICTED)))
-            trees = trees + instalment.trees
-            weights = weights + instalment.treeWeights
+            trees += instalment.trees
+            weights += instalment.treeWeights
             ensemble = _ensemble(spark, trees, weights)
             explained = ensemble.transform(fit)
-            losses = list(ensemble.evaluateEachIteration(validation, "squared"))
+            losses += list(ensemble.evaluateEachIteration(validation, "squared"))[len(losses) :]
         curve = LossCurve(list(ensemble.evaluateEachIteration(fit, "squared")), losses, stopping.best_step(losses))
     return encoder.followed_by(_ensemble(spark, trees[: curve.best_step], weights[: curve.best_step])), curve
 
@@ -158,7 +158,7 @@ def _encoder(train: DataFrame, least_leaf_share: float, fit_rows: int | None = N
 
     A feature's slots share the rows among them, so only about `1 / least_leaf_share` can each fill a leaf.
     """
-    encoding = Encoding.learn(train)
+    encoding = Encoding.learn(train).repeatable()
     require_rows(encoding.train_rows, "learn from")
     fit_rows = fit_rows or encoding.train_rows
     fills_leaf = F.col("train_rows") >= math.floor(least_leaf_share * fit_rows)

@@ -21,6 +21,7 @@ from stallwatch.operators.ordered import with_row_number
 from stallwatch.operators.skew import fits_broadcast, salted_join
 from stallwatch.operators.statistics import column_quantiles
 from stallwatch.schema import PREDICTED
+from stallwatch.sources.scratch import stage
 
 NAMES = ("category", "commodity", "market")
 SCOPE = tuple(f"scope_{name}" for name in NAMES)
@@ -182,7 +183,7 @@ class Dashboard:
         a feature is missing.
         """
         cells = _row_cells(scored)
-        yearly = _merged(cells, *NAMES, "year")
+        yearly = stage(_merged(cells, *NAMES, "year"), "cells")
         empty = F.col("records") == 0
         nothing_scored = ~empty & (F.col("scored_records") == 0)
         per_scored_row = [F.try_divide(total, "scored_records") for total in ("scored_price_sum", "predicted_sum")]

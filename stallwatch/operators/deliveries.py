@@ -17,7 +17,7 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 # A record runs to the next line end outside quotes. A quote counts only at the start of a field.
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
-_WITHOUT_BYTE_ORDER_MARK = "if(startswith(content, '﻿'), substring(content, 2), content)"
+_WITHOUT_BYTE_ORDER_MARK = "if(startswith(content, '\ufeff'), substring(content, 2), content)"
 
 
 def _fields(record: str) -> Column:

@@ -28,7 +28,7 @@ def test_prepare_replaces_its_outputs_but_not_after_a_bad_start(spark, tmp_path,
         "source": source, "ml_ready_path": tmp_path / "a" / "ml_ready", "reference_path": tmp_path / "b" / "reference"
     }
     for prices in ([1, 2, 3, 4, 5], [10, 20, 30]):
-        source.write_text("﻿" + building.csv_text(building.series(prices)))
+        source.write_text("\ufeff" + building.csv_text(building.series(prices)))
         assert run(spark, "prepare", **paths) == 0
     assert capsys.readouterr().out.splitlines() == ["3 rows, 21 columns", "1 rows, 21 columns"]
 

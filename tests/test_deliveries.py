@@ -14,9 +14,9 @@ HEADER = ",".join(REQUIRED_FIELDS)
 def test_headers_are_judged_one_by_one(spark):
     statuses = {
         None: "empty",
-        "﻿\r\n\n": "empty",
+        "\ufeff\r\n\n": "empty",
         HEADER: "accepted",
-        f'﻿\n\r\n{HEADER.upper().replace("_", " ")},"Notes,\nmore"\r\n': "accepted",
+        f'\ufeff\n\r\n{HEADER.upper().replace("_", " ")},"Notes,\nmore"\r\n': "accepted",
         HEADER.replace("pricetype", "Price Type"): "missing_columns",
         HEADER.replace(",", ";"): "missing_columns",
         "price, PRICE ": "repeated_column",
@@ -61,7 +61,7 @@ def test_a_folder_of_files_is_prepared_as_one_export(spark, tmp_path):
     lines, inbox = series([10, 20, 30, 40]), tmp_path / "inbox"
     inbox.mkdir()
     (inbox / "a.csv").write_text(csv_text(lines[:2]) + "," * 16)
-    (inbox / "b.csv").write_text("﻿" + csv_text(lines[1:], list(reversed(PRICE_FIELDS))))
+    (inbox / "b.csv").write_text("\ufeff" + csv_text(lines[1:], list(reversed(PRICE_FIELDS))))
     (inbox / "c.CSV").write_text(csv_text(lines, REQUIRED_FIELDS[:-2]))
     (inbox / "notes.txt").write_text("not a delivery")
     paths = [str(tmp_path / name) for name in ("ml_ready", "reference", "loaded")]

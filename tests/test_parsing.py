@@ -55,11 +55,11 @@ READINGS = {
         **dict.fromkeys(["1e999999999999", "inf", "tbd", "704L", ".", ""]),
     },
     "string": {
-        "　 Old  Mill\r\n": "Old  Mill",
+        "\u3000 Old  Mill\r\n": "Old  Mill",
         "\x85é ": "é",
         "é": "é",
         "a\nb": "a\nb",
-        "​x": "​x",
+        "\u200bx": "\u200bx",
         "\x00x\x01": "\x00x\x01",
         "~": "~",
         "na": "na",
