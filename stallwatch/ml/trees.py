@@ -50,8 +50,8 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    max_depth: int = 3
-    step_size: float = 0.5
+    max_depth: int = 4
+    step_size: float = 0.2
     seed: int = 42
     least_leaf_share: float = 0.01
     bins: int = 128

@@ -28,8 +28,10 @@ def with_neighbours(
     """Add `position` (from 1 in each group) and window columns that look at nearby rows only.
 
     `columns` builds the new columns over a given window; `reach` is the number of rows they look back plus
-    the number they look ahead. Keys must not be null and `order` must be unique in a group. Long groups
-    are looked for in `census`, any cheaper table with about the same key counts; it affects only the speed.
+    the number they look ahead. Keys must not be null and `order` must be unique in a group.
+
+    If `rows` are costly to compute, pass a `census`: any cheaper table with about the same key counts, in which
+    to look for long groups. The rows are then computed only once. The census affects nothing but the speed.
     """
 
     def over(window: WindowSpec) -> dict[str, Column]:
@@ -40,7 +42,8 @@ def with_neighbours(
     if long_groups is None:
         return rows.withColumns(over(whole_group))
 
-    rows = stage(rows, "grouped")
+    if census is not None:
+        rows = stage(rows, "grouped")
     short = rows.join(F.broadcast(long_groups), list(keys), "left_anti").withColumns(over(whole_group))
     one_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
 

@@ -45,8 +45,8 @@ def fits_broadcast(table: DataFrame) -> bool:
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left or left-semi join that spreads the hot and the null keys of `rows` over all tasks.
 
-    Only the lookup rows of hot keys are replicated. The salt is the number of the input partition, which
-    unlike a random number comes out the same when a lost task is repeated.
+    Only the lookup rows of hot keys are replicated. The salt is a hash of the row and of its input partition,
+    which parts equal rows too, and unlike a random number comes out the same when a lost task is repeated.
     """
     keys, salts = list(keys), piece_count(rows)
     hot = hot_keys(rows, keys)
@@ -56,7 +56,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
             return table.withColumn("_hot", F.lit(False))
         return table.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), keys, "left")
 
-    own_salt = F.when(F.col("_hot") | ~all_present(*keys), F.spark_partition_id() % salts).otherwise(0)
+    scattered = F.pmod(F.hash(F.struct("*"), F.spark_partition_id()), salts)
+    own_salt = F.when(F.col("_hot") | ~all_present(*keys), scattered).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(F.col("_hot"), salts - 1).otherwise(0)))
     left = marked(rows).withColumn("_salt", own_salt).drop("_hot")
     right = marked(lookup).withColumn("_salt", every_salt).drop("_hot")

@@ -9,12 +9,20 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwatch.errors import StallwatchError
 from stallwatch.ml import evaluation
 from stallwatch.ml.network import NetworkSettings, learn_network
 from stallwatch.ml.split import TimeSplit
 from stallwatch.ml.store import PriceModel, load_model, save_model
 from stallwatch.ml.training import LossCurve
-from stallwatch.ml.trees import BoostingSettings, ForestSettings, learn_boosted_trees, learn_forest, learn_forests
+from stallwatch.ml.trees import (
+    BoostingSettings,
+    ForestSettings,
+    TreeModel,
+    learn_boosted_trees,
+    learn_forest,
+    learn_forests,
+)
 from stallwatch.operators import statistics
 from stallwatch.schema import ACTUAL, PREDICTED, TARGET
 from stallwatch.session import side_by_side
@@ -22,8 +30,8 @@ from stallwatch.sources import csv_files, published, tables
 
 log = logging.getLogger(__name__)
 
-IMPORTANCE_TABLE_ROWS = 20
-IMPORTANCE_CHART_ROWS = 15
+# How many of the most important inputs each part of the report shows.
+REPORTED_IMPORTANCES = {"table": 20, "chart": 15}
 
 
 def split_rows(spark: SparkSession, ml_ready_path: str) -> tuple[DataFrame, TimeSplit]:
@@ -98,7 +106,9 @@ def select_model(
     with published.publishing(spark, report_path) as draft:
         marked = evaluation.mark_best(evaluation.compare(results), order, len(results))
         comparison = published.write_into(spark, {"comparison": marked}, draft)["comparison"]
-        ranking = [row.model for row in comparison.orderBy(*order).take(len(results))]
+        ranking, sizes = zip(*comparison.orderBy(*order).select("model", "test_rows").take(len(results)))
+        if len(set(sizes)) > 1:
+            raise StallwatchError("the models were judged on different test rows; train them on the same table")
         winner = results[ranking[0]]
         charts = {
             "error_histogram": statistics.histogram(winner, "prediction_error"),
@@ -112,11 +122,12 @@ def select_model(
 
 def publish_importances(spark: SparkSession, model_path: str, report_path: str) -> DataFrame:
     """Rank all inputs of a saved tree model, and publish the leading ones as a `table` and as `chart` data."""
-    ranked = load_model(spark, model_path).importances()
-    leading = {"table": IMPORTANCE_TABLE_ROWS, "chart": IMPORTANCE_CHART_ROWS}
-    published.write_tables(
-        spark, {name: ranked.where(F.col("rank") <= last) for name, last in leading.items()}, report_path
-    )
+    model = load_model(spark, model_path)
+    if not isinstance(model, TreeModel):
+        raise StallwatchError(f"only tree models have importances, and {model_path} holds a network")
+    ranked = model.importances()
+    leading = {name: ranked.where(F.col("rank") <= last) for name, last in REPORTED_IMPORTANCES.items()}
+    published.write_tables(spark, leading, report_path)
     return ranked
 
 
@@ -175,10 +186,9 @@ def tune_forest(
             rmse,
         )
 
-    judged = map(measures, candidates, learn_forests(rows.where(split.is_fit()), candidates))
-    marked = evaluation.mark_best(
-        functools.reduce(DataFrame.unionByName, judged), ["rmse", "trees", "max_depth"], len(grid)
-    )
+    models = learn_forests(rows.where(split.is_fit()), candidates)
+    judged = functools.reduce(DataFrame.unionByName, map(measures, candidates, models))
+    marked = evaluation.mark_best(judged, ["rmse", "trees", "max_depth"], len(grid))
     with published.publishing(spark, report_path) as draft:
         stored = published.write_into(spark, {"candidates": marked}, draft)["candidates"]
         best = stored.where("is_best").first()

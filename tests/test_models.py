@@ -26,7 +26,7 @@ def rows(medium_dir):
 
 
 @pytest.fixture(scope="module")
-def forest_results(spark, medium_dir):
+def forest_results(spark, medium_dir, trained):
     return by_line(modelling.train_price_forest(spark, medium_dir))
 
 
