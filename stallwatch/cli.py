@@ -203,7 +203,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, required=True, help="the folder in which Parquet files arrive")
         command.add_argument("--every", default=Feed.every, help="how often to look (default: %(default)s)")
         command.add_argument("--once", action="store_true", help="work off what is there and stop")
-        command.add_argument("--files-per-batch", type=int)
+        command.add_argument("--files-per-batch", type=int, help="the most files to take at once (default: all)")
     elif kind is View:
         for name, default in vars(View()).items():
             command.add_argument("--" + name.replace("_", "-"), type=type(default), default=default)

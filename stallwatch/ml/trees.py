@@ -41,10 +41,10 @@ class ForestSettings:
     max_depth: int = 20
     seed: int = 42
     # A smaller share gives finer trees and lets rarer categories count, at the cost of training time.
-    least_leaf_share: float = 0.01
+    least_leaf_share: float = 0.005
     # A split must move predictions by this share of the mean step from one price to the next.
     least_shift: float = 0.25
-    bins: int = 128
+    bins: int = 200
     inputs_per_split: str = "onethird"
 
 

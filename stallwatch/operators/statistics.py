@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallwatch.functions.numbers import all_finite, all_present
+from stallwatch.functions.numbers import all_present, finite
 from stallwatch.operators.ordered import with_running_total
 from stallwatch.operators.skew import lookup_join
 from stallwatch.sources.scratch import stage
@@ -126,30 +126,38 @@ def density_grid(rows: DataFrame, x: str, y: str, count: int = 50) -> DataFrame:
 
 
 def correlation_matrix(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair of columns over the rows in which all are finite.
+    """Pearson correlation of every ordered pair of columns, over the rows in which both are finite.
 
     A first pass finds the constant columns, whose correlations are null, and the size and centre of the
-    others. Plain sums of their products then neither overflow nor cancel, and fit one generated function.
+    others. Plain sums of their products then neither overflow nor cancel, and columns without gaps share them.
     """
-    complete = rows.where(all_finite(*names)).select(*(F.col(name).cast("double") for name in names))
-    ranges = per_column(complete, names, "name", low="min({0})", high="max({0})", mean="avg({0})").collect()
-    centred = {}
-    for name, low, high, mean in ranges:
+    numbers = rows.select(*(finite(F.col(name).cast("double")).alias(name) for name in names))
+    facts = {"low": "min({0})", "high": "max({0})", "mean": "avg({0})", "has_gaps": "count({0}) < count(*)"}
+    centred, with_gaps = {}, set()
+    for name, low, high, mean, has_gaps in per_column(numbers, names, "name", **facts).collect():
         if low != high:
             size = max(abs(low), abs(high))
             centred[name] = F.col(name) / size - (mean if low <= mean <= high else low) / size
+        if has_gaps:
+            with_gaps.add(name)
 
-    def comoment(a: str, b: str) -> str:
-        return f"(sum(`{a}` * `{b}`) - sum(`{a}`) * sum(`{b}`) / count(*))"
+    def beside(name: str, other: str) -> str:
+        return f"if(`{other}` IS NULL, NULL, `{name}`)" if other in with_gaps else f"`{name}`"
+
+    def comoment(x: str, y: str) -> str:
+        return f"(sum({x} * {y}) - sum({x}) * sum({y}) / count({x}))"
 
     def correlation(a: str, b: str) -> str:
         if a not in centred or b not in centred:
             return "double(NULL)"
-        ratio = f"try_divide({comoment(a, b)}, sqrt({comoment(a, a)} * {comoment(b, b)}))"
-        return "1D" if a == b else f"greatest(-1D, least(1D, {ratio}))"
+        if a == b:
+            return "1D"
+        x, y = beside(a, b), beside(b, a)
+        ratio = f"try_divide({comoment(x, y)}, sqrt({comoment(x, x)} * {comoment(y, y)}))"
+        return f"if(min({x}) < max({x}) AND min({y}) < max({y}), greatest(-1D, least(1D, {ratio})), NULL)"
 
     pairs = list(itertools.combinations_with_replacement(names, 2))
     cells = ", ".join(f"struct('{a}' AS a, '{b}' AS b, {correlation(a, b)} AS correlation)" for a, b in pairs)
-    half = complete.withColumns(centred).agg(F.expr(f"array({cells})").alias("cells")).select(F.inline("cells"))
+    half = numbers.withColumns(centred).agg(F.expr(f"array({cells})").alias("cells")).select(F.inline("cells"))
     mirrored = half.selectExpr("explode(array_distinct(array(a, b))) AS column_a", "*")
     return mirrored.selectExpr("column_a", "if(column_a = a, b, a) AS column_b", "correlation")

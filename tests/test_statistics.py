@@ -26,6 +26,21 @@ def test_correlations_ignore_the_unit_and_are_null_for_a_constant(spark):
     assert {value for pair, value in found.items() if "constant" in pair} == {None}
 
 
+def test_correlations_use_the_rows_that_both_columns_have(spark):
+    gap, far = None, float("inf")
+    table = pa.table(
+        {
+            "full": [1.0, 2, 4, 3, 7, 5],
+            "early": [2.0, 1, 5, gap, gap, far],
+            "late": [gap, gap, gap, 1.0, 9, 2],
+            "flat_early": [0.1, 0.1, 0.1, 8, gap, 3],
+        }
+    )
+    expected = table.to_pandas().corr()
+    for a, b, value in statistics.correlation_matrix(spark.createDataFrame(table), table.column_names).collect():
+        assert value == (None if np.isnan(expected[a][b]) else pytest.approx(expected[a][b]))
+
+
 def test_approximate_quartiles_are_near_their_rank(spark, medium_dir):
     rows = stated_result("etl_ml_ready", medium_dir)
     for name, percent, count, value in approx_summary_quantiles(spark, medium_dir).collect():
