@@ -43,7 +43,7 @@ class Feed:
         reader = spark.readStream.schema(ddl(INPUT_TABLES[table])).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.folder)
+        return reader.parquet(published.resolve(spark, self.folder, "feed folder"))
 
     def start(self, stream: DataFrame, path: str, handle: BatchHandler) -> StreamingQuery:
         """Call `handle(rows, batch number)` for each batch. Progress is kept with the output, under `path`.

@@ -56,6 +56,11 @@ def test_strict_preparation_sets_unreadable_dates_aside_or_fails_on_them(spark,
     ).select("line_no", "date").collect() == [(1, " 15/02/2011")]
 
 
+def test_a_stream_names_its_missing_feed(spark, tmp_path, capsys):
+    assert run(spark, "stream-latest-prices", "--once", feed=tmp_path / "absent", path=tmp_path / "board") == 1
+    assert f"feed folder not found at {tmp_path}/absent" in capsys.readouterr().err
+
+
 def test_one_view_and_one_prediction(spark, awkward_dir, trained, capsys):
     paths = {
         "reference_path": shared.workspace(spark, awkward_dir).price_history(),
