@@ -1,4 +1,4 @@
-"""Saved models. A version holds the model, its scaling and encoding, and the tables that judge it."""
+"""Saved models. A version holds the model, its scaling and encoding, and its held-out results."""
 
 import functools
 from collections.abc import Mapping

@@ -138,7 +138,7 @@ def backtest_forest(
     years: int = 3,
     settings: ForestSettings = ForestSettings(),
 ) -> dict[str, DataFrame]:
-    """Judge each of the last years by a forest that knows only earlier years; publish `predictions` and `measures`."""
+    """Score each of the last years by a forest that knows only earlier years; publish `predictions` and `measures`."""
     rows = tables.read_model_ready(spark, ml_ready_path)
     latest_years = [row.year for row in rows.select("year").distinct().orderBy(F.desc("year")).take(years + 1)]
 
@@ -169,7 +169,7 @@ def tune_forest(
     depths: Sequence[int] = (5, 10, 20),
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Learn each size and depth from the fit rows, judge it on the validation rows and save the best settings."""
+    """Learn each size and depth from the fit rows, score it on the validation rows and save the best settings."""
     rows, split = split_rows(spark, ml_ready_path)
     grid = sorted(itertools.product(tree_counts, depths), reverse=True)
     candidates = [dataclasses.replace(settings, trees=trees, max_depth=depth) for trees, depth in grid]
