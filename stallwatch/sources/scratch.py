@@ -7,7 +7,7 @@ The only folders ever removed are those created here, under a random name, by th
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -48,20 +48,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def stage(table: DataFrame, label: str) -> DataFrame:
     """Compute the table once, now, and return a scan of the result."""
-    spark = table.sparkSession
-    folder = new_folder(spark, label)
-    table.write.parquet(folder)
-    return spark.read.schema(table.schema).parquet(folder)
+    return _stored(table, new_folder(table.sparkSession, label))
 
 
 @contextmanager
-def scope(spark: SparkSession) -> Iterator[None]:
-    """Free what is staged inside the block when it ends, so that a stream can run for months."""
-    folder = new_folder(spark, "scope")
+def scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Free what is staged inside the block when it ends. Gives a `stage` for the results that must outlive it."""
+    folder, results = new_folder(spark, "scope"), new_folder(spark, "results")
     token = _scope.set(folder)
     try:
-        yield
+        yield lambda table, label: _stored(table, f"{results}/{label}")
     finally:
         _scope.reset(token)
         system, location = files.locate(spark, folder)
         system.delete(location, True)
+
+
+def _stored(table: DataFrame, folder: str) -> DataFrame:
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
