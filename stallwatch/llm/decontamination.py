@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from stallwatch.llm.documents import lower_ascii, texts_by_id, whole_text, working
 from stallwatch.sources.scratch import stage
 
-# Digits, small letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[a-z\P{ASCII}A-Z0-9]+"
 
 
 @dataclass(frozen=True)
@@ -28,20 +27,22 @@ class ContaminationRule:
     containment: float = 1.0
     # A document is contaminated if at least this many of a hundred of its words are hit.
     hit_percent: int = 5
-    shingle_words: int = 3
+    shingle_words: int = 5
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule(), block_bytes: int = 1 << 27
+    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule(), block_shingles: int = 1 << 22
 ) -> DataFrame:
     """For each document, which of its words lie in an occurrence of a window of a benchmark item.
 
-    A window is `window_words` consecutive words of an item (`item_id`, `text`), or all of a shorter one. Columns:
-    `doc_id`, `n_words`, `n_hit`, `contaminated`, the sorted `item_ids` as text, and the sorted `occurrences`, each
-    with the `start` and exclusive `end` among the document's words.
+    Words are runs of letters, digits and characters beyond ASCII, with A to Z in lower case. A window is
+    `window_words` consecutive words of an item (`item_id`, `text`), or all of a shorter one. Columns: `doc_id`,
+    `n_words`, `n_hit`, `contaminated`, the sorted `item_ids` as text, and the sorted `occurrences`, each with the
+    `start` and exclusive `end` among the document's words.
 
-    The documents are never shuffled. The benchmark's side of the join is measured and broadcast in blocks of about
-    `block_bytes`, at the price of one more scan for each further block.
+    The documents are scanned once and never shuffled: only their shingles that the benchmark has go on. For that,
+    the hashes of the benchmark's shingles are counted and broadcast, about `block_shingles` at most; each further
+    block takes one more scan.
 
     Null and empty texts have no words, and texts of any length are searched whole. Documents without an id are left
     out, and of rows that share an id the greatest text counts. Repeated items count once; items without an id hit
@@ -50,93 +51,102 @@ def find_contamination(
     """
     if not (0 < rule.containment <= 1 and rule.window_words >= 1 and rule.shingle_words >= 1):
         raise ValueError("windows and shingles need words, and the containment must be above 0 and at most 1")
-    corpus = texts_by_id(docs).select("doc_id", _words().alias("words"))
+    texts = texts_by_id(docs)
     with working(docs.sparkSession) as keep:
-        windows = stage(_windows(benchmark, rule), "windows")
-        widths = sorted(row.width for row in windows.select("width").distinct().collect()) or [1]
-        shingles = _document_shingles(corpus, widths)
-        prefixes = stage(_prefixes(windows, shingles, rule, block_bytes), "prefixes")
-        blocks = _blocks(prefixes, F.octet_length(F.to_json(F.struct("*"))) + 16 * F.size("window"), block_bytes)
-        found = [keep(_occurrences(shingles, block, rule), f"occurrences-{at}") for at, block in enumerate(blocks)]
-    return _per_document(functools.reduce(DataFrame.union, found), rule)
+        members = stage(_window_members(benchmark, rule), "window-members")
+        known = members.select("shingle").distinct()
+        distinct, widths = members.agg(F.count_distinct("shingle"), F.collect_set("width")).first()
+        blocks = max(1, math.ceil(distinct / block_shingles))
+        shared = (
+            stage(_shared_shingles(texts, known.where(F.pmod("shingle", blocks) == block), widths or [1], rule), "shared")
+            for block in range(blocks)
+        )
+        shared = functools.reduce(DataFrame.union, shared)
+        matches = shared.where("nearby IS NOT NULL")
+        found = _occurrences(matches, stage(_prefixes(members, matches), "prefixes"))
+        everyone = shared.where("position = 0").select("doc_id", "n_words")
+        return keep(_per_document(found.unionByName(everyone, allowMissingColumns=True), rule), "contamination")
+
 
+def _with_hashes(rows: DataFrame) -> DataFrame:
+    """Add a hash of each of the `words`. It ignores all case, which is cheaper and can only add candidates."""
+    return rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(F.lower(word))))
 
-def _words() -> Column:
-    return F.regexp_extract_all(lower_ascii(whole_text()), F.lit(WORD), 0)
 
+def _shingle(place: str, most_width: int) -> Column:
+    """A hash of the `width` words from a place on."""
+    members = (F.when(F.col("width") > at, F.get("hashes", F.col(place) + at)) for at in range(most_width))
+    return F.xxhash64(*members).alias("shingle")
 
-def _shingle(words: str, place: str, most_width: int) -> Column:
-    """A hash of the `width` words from a place on. Equal hashes only make candidates, so collisions do no harm."""
-    return F.xxhash64(*(F.when(F.col("width") > at, F.get(words, F.col(place) + at)) for at in range(most_width)))
 
+def _window_members(benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
+    """Each `shingle` of each distinct window, with its `place` there.
 
-def _windows(benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
-    """Each distinct `window` with its `items`, the `width` of its shingles, and how many it has and `needs`."""
-    items = benchmark.select(F.col("item_id").cast("string"), _words().alias("words")).where(F.size("words") > 0)
+    The window has its `words` and `items`, the `width` and number of its `shingles`, and how many of them it `needs`.
+    """
+    words = F.regexp_extract_all(lower_ascii(whole_text()), F.lit(_WORD), 0).alias("words")
+    items = benchmark.select(F.col("item_id").cast("string"), words).where(F.size("words") > 0)
     firsts = F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - rule.window_words + 1)))
-    return (
+    windows = (
         items.withColumn("first", firsts)
-        .groupBy(F.slice("words", F.col("first"), rule.window_words).alias("window"))
+        .groupBy(F.slice("words", F.col("first"), rule.window_words).alias("words"))
         .agg(F.collect_set("item_id").alias("items"))
-        .withColumn("width", F.least(F.size("window"), F.lit(rule.shingle_words)))
-        .withColumn("shingles", F.size("window") - F.col("width") + 1)
-        .withColumn("needs", F.ceil(F.col("shingles") * F.lit(rule.containment).cast("decimal(10, 9)")))
+        .withColumn("width", F.least(F.size("words"), F.lit(rule.shingle_words)))
+        .withColumn("shingles", F.size("words") - F.col("width") + 1)
+        .withColumn("needs", F.ceil(F.col("shingles") * F.lit(rule.containment).cast("decimal(10, 9)")).cast("int"))
     )
+    members = _with_hashes(windows).withColumn("place", F.explode(F.sequence(F.lit(0), F.col("shingles") - 1)))
+    return members.select(*windows.columns, "place", _shingle("place", rule.shingle_words))
 
 
-def _document_shingles(corpus: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """A row for each word of each document, and one for a document without words.
+def _shared_shingles(texts: DataFrame, known: DataFrame, widths: Sequence[int], rule: ContaminationRule) -> DataFrame:
+    """The known shingles of the documents, each with its `position` and the `nearby` words that a window could cover.
 
-    `words` stays in every row for the comparison. Generated code passes it on by reference and never copies it.
+    Position 0 of every document is there in any case, to carry its `n_words`. The arrays of a document stay in the
+    rows of all its positions, but generated code passes them on by reference and never copies them.
     """
-    places = corpus.select("*", F.posexplode_outer("words").alias("position", "word"))
+    corpus = _with_hashes(texts.select("doc_id", F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words")))
+    positions = corpus.select("*", F.posexplode_outer("hashes").alias("position", "hash")).fillna({"position": 0})
     width = F.explode(F.lit(list(widths))) if len(widths) > 1 else F.lit(widths[0])
-    return places.withColumn("width", width).select(
-        "doc_id", "words", "position", _shingle("words", "position", widths[-1]).alias("shingle")
+    shingles = positions.withColumn("width", width).select("doc_id", "words", "position", _shingle("position", max(widths)))
+
+    first = F.greatest(F.col("position") - max(rule.window_words - rule.shingle_words, 0), F.lit(0))
+    nearby = lower_ascii(F.array_join(F.slice("words", first + 1, F.col("position") + rule.window_words - first), " "))
+    return (
+        shingles.join(F.broadcast(known.toDF("known")), F.col("shingle") == F.col("known"), "left")
+        .where("known IS NOT NULL OR position = 0")
+        .select(
+            "doc_id",
+            F.size("words").alias("n_words"),
+            "position",
+            "shingle",
+            first.alias("nearby_start"),
+            F.when(F.col("known").isNotNull(), nearby).alias("nearby"),
+        )
     )
 
 
-def _prefixes(windows: DataFrame, shingles: DataFrame, rule: ContaminationRule, block_bytes: int) -> DataFrame:
+def _prefixes(members: DataFrame, matches: DataFrame) -> DataFrame:
     """Of each window, the fewest shingles of which every occurrence must have one, taking the rarest in the corpus."""
-    members = windows.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("shingles") - 1)))
-    members = members.withColumn("shingle", _shingle("window", "place", rule.shingle_words))
-    counts = (
-        stage(shingles.join(F.broadcast(block), "shingle", "left_semi").groupBy("shingle").count(), "frequencies")
-        for block in _blocks(members.select("shingle").distinct(), F.lit(48), block_bytes)
-    )
-    by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "place")
+    by_rarity = Window.partitionBy("words").orderBy(F.asc_nulls_first("count"), "place")
     return (
-        members.join(functools.reduce(DataFrame.union, counts), "shingle", "left")
+        members.join(matches.groupBy("shingle").count(), "shingle", "left")
         .withColumn("rarity", F.row_number().over(by_rarity))
-        .where("rarity <= shingles - needs + 1 AND count IS NOT NULL")
-        .drop("rarity", "count")
+        .where("rarity <= shingles - needs + 1")
     )
 
 
-def _blocks(table: DataFrame, row_bytes: Column, block_bytes: int) -> list[DataFrame]:
-    """Measure the table, and divide it by a hash of its rows into blocks of about the given size."""
-    count = max(1, math.ceil((table.agg(F.sum(row_bytes)).first()[0] or 0) / block_bytes))
-    return [table.where(F.pmod(F.xxhash64(*table.columns), count) == block) for block in range(count)]
-
-
-def _occurrences(shingles: DataFrame, prefixes: DataFrame, rule: ContaminationRule) -> DataFrame:
-    """The verified occurrences of windows. The first word of each document passes too, to carry its word count."""
-    start, length = F.col("position") - F.col("place"), F.size("window")
-    within_bounds = (start >= 0) & (start + length <= F.size("words"))
-    stretch = F.slice("words", start + 1, length)
-    if rule.containment == 1:
-        contained = stretch == F.col("window")
-    else:
-        overlap = sum(
-            ((F.col("shingles") > at) & (F.slice(stretch, at + 1, "width") == F.slice("window", at + 1, "width"))).cast("int")
-            for at in range(max(1, rule.window_words - rule.shingle_words + 1))
-        )
-        contained = overlap >= F.col("needs")
-    matches = (F.col("shingle") == F.col("prefix")) & F.when(within_bounds, contained).otherwise(False)
+def _occurrences(matches: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Join the prefixes, drop the windows that would stick out of their document, and verify the rest on their words."""
+    stretch = F.slice(F.split("nearby", " "), F.col("start") - F.col("nearby_start") + 1, F.size("words"))
+    overlap = "size(filter(sequence(1, shingles), at -> slice(stretch, at, width) = slice(words, at, width)))"
     return (
-        shingles.join(F.broadcast(prefixes.withColumnRenamed("shingle", "prefix")), matches, "left")
-        .where(F.col("place").isNotNull() | (F.coalesce("position", F.lit(0)) == 0))
-        .select("doc_id", F.size("words").alias("n_words"), start.alias("start"), (start + length).alias("end"), "items")
+        matches.join(prefixes, "shingle")
+        .withColumn("start", F.col("position") - F.col("place"))
+        .withColumn("end", F.col("start") + F.size("words"))
+        .withColumn("stretch", F.explode(F.when(F.expr("start >= 0 AND end <= n_words"), F.array(stretch))))
+        .where(f"{overlap} >= needs")
+        .select("doc_id", "n_words", "start", "end", "items")
     )
 
 
