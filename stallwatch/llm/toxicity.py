@@ -25,8 +25,8 @@ _SLOTS = 1 << 22
 _STEM_BYTES = 7
 _LETTERS = arrays.byte_class(byte for byte in range(256) if byte > 127 or chr(byte).isalnum())
 _STOPS = arrays.byte_class(b".!?\n")
-# The logit of a sentence without any telling word, before training.
-_PLAIN_LOGIT = -9.0
+# The logit that a sentence's words have to overcome.
+_BIAS = -9.0
 
 _OFFENCE = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64(), "text": pa.string()})
 _SCORE_SCHEMA = "doc_id bigint, score double, offences array<struct<start bigint, end bigint, score double, text string>>"
@@ -55,11 +55,10 @@ class _Sentences(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weights of the features in `slots`, the sentences' bias, and the hazard that no sentence explains."""
+    """The weights of the features in `slots`, and the hazard that no sentence explains."""
 
     slots: np.ndarray
     weights: np.ndarray
-    bias: float
     leak: float
 
 
@@ -79,7 +78,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
         for batch in arrays.in_parts(batches):
             data, offsets = arrays.flat_bytes(batch["text"])
             sentences = _sentences(data, offsets)
-            logits = model.bias + _sums(weights[sentences.features].ravel(), 2 * sentences.word_offsets)
+            evidence = _sums(weights[sentences.features].ravel(), 2 * sentences.word_offsets)
+            # A sentence without a telling word is never blamed, so length alone makes no document toxic.
+            logits = np.where(evidence > 0, _BIAS + evidence, -np.inf)
             scores = -np.expm1(-model.leak - _sums(softplus(logits), sentences.offsets))
             offences = _offences(data, offsets, sentences, sigmoid(logits), sentence_threshold)
             yield pa.record_batch([batch["doc_id"], scores, offences], ["doc_id", "score", "offences"])
@@ -168,7 +169,7 @@ def _fit(examples: pa.Table, settings: ToxicitySettings) -> ToxicityModel:
     sentence_counts = pc.list_value_length(examples["sentence_words"]).to_numpy()
     feature_offsets = 2 * arrays.offsets_of(pc.list_flatten(examples["sentence_words"]).to_numpy())
 
-    # Sentences without a telling feature all have the same score, so only their number matters.
+    # Only the sentences with a telling feature take part.
     numbers = np.full(_SLOTS, -1, np.int32)
     numbers[slots] = np.arange(len(slots))
     features = numbers[pc.list_flatten(examples["features"]).to_numpy()]
@@ -176,21 +177,17 @@ def _fit(examples: pa.Table, settings: ToxicitySettings) -> ToxicityModel:
     feature = features[places]
     marked, sentence = np.unique(np.searchsorted(feature_offsets, places, "right") - 1, return_inverse=True)
     document = np.searchsorted(arrays.offsets_of(sentence_counts), marked, "right") - 1
-    plain_counts = sentence_counts - np.bincount(document, minlength=len(toxic))
 
     def gradients(values: Arrays) -> Arrays:
-        weights, bias, log_leak = values
+        weights, log_leak = values
         np.maximum(weights, 0, out=weights)
-        logits = bias + np.bincount(sentence, weights[feature], len(marked))
-        hazards = np.exp(log_leak) + plain_counts * softplus(bias) + np.bincount(document, softplus(logits), len(toxic))
+        logits = _BIAS + np.bincount(sentence, weights[feature], len(marked))
+        hazards = np.exp(log_leak) + np.bincount(document, softplus(logits), len(toxic))
         by_hazard = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1)
         by_logit = by_hazard[document] * sigmoid(logits)
-        return [
-            np.bincount(feature, by_logit[sentence], len(slots)) + settings.sparsity,
-            by_logit.sum() + by_hazard @ plain_counts * sigmoid(bias),
-            by_hazard.sum() * np.exp(log_leak),
-        ]
-
-    start = [np.log(precisions / (1 - precisions)) - _PLAIN_LOGIT, _PLAIN_LOGIT, np.log(0.01)]
-    weights, bias, log_leak = minimise(start, gradients, settings.steps, rate=0.3)
-    return ToxicityModel(slots[weights > 0], weights[weights > 0], float(bias), float(np.exp(log_leak)))
+        by_weight = np.bincount(feature, by_logit[sentence], len(slots)) + settings.sparsity
+        return [by_weight, by_hazard.sum() * np.exp(log_leak)]
+
+    start = [np.log(precisions / (1 - precisions)) - _BIAS, np.log(0.01)]
+    weights, log_leak = minimise(start, gradients, settings.steps, rate=0.3)
+    return ToxicityModel(slots[weights > 0], weights[weights > 0], float(np.exp(log_leak)))
