@@ -1,8 +1,9 @@
 """The feed-forward network. Spark ML has none for regression, so it is trained by parameter averaging.
 
 Each epoch is one Spark job. Every shard starts from the same broadcast state and runs mini-batch Adam over
-its own fit rows; the resulting states are averaged, weighted by rows, in a tree of tasks (McDonald, Hall and
-Mann, 2010). The same job measures the state it started from on the validation rows.
+its own fit rows; the changes are averaged, weighted by rows, in a tree of tasks (McDonald, Hall and
+Mann, 2010). Each slot has weights of its own, and a shard sends back only those that it touched.
+The same job measures the state it started from on the validation rows.
 """
 
 import math
@@ -17,17 +18,13 @@ from pyspark.sql import functions as F
 from stallwatch.ml import layers, shards
 from stallwatch.ml.encoding import FIRST_SLOT, Encoding
 from stallwatch.ml.split import TimeSplit
-from stallwatch.ml.training import EarlyStopping, LossCurve, in_shards, require_rows, shard_count
+from stallwatch.ml.training import EarlyStopping, LossCurve, for_learning, in_shards, require_rows, shard_count
 from stallwatch.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, PREDICTED, TARGET
 
 # Executors need NumPy and PyArrow, but no copy of this package.
 cloudpickle.register_pickle_by_value(layers)
 cloudpickle.register_pickle_by_value(shards)
 
-# Slots beyond this many share rows of the first matrix, which bounds the broadcast state to about 50 MB.
-MOST_SLOT_ROWS = 32_768
-# Keeps predictions finite for absurd entered prices. No train row lies this many deviations from the mean.
-_INPUT_LIMIT = 1e8
 # How many states one task, and at last the application, adds up.
 _FAN_IN = 8
 
@@ -41,6 +38,8 @@ class NetworkSettings:
     # After this many steps the rate has halved. At a constant rate the later layers learn to rely on the
     # noise of dropout, and on a large table predictions without it drift within the very first epoch.
     decay_steps: int = 250
+    # Scaled inputs are held within this many deviations, so that absurd entered prices get finite predictions.
+    input_limit: float = 1e8
     seed: int = 42
     stopping: EarlyStopping = EarlyStopping()
 
@@ -49,6 +48,7 @@ class NetworkSettings:
 class NetworkModel:
     encoding: Encoding
     weights: layers.Arrays
+    input_limit: float
 
     def predict(self, rows: DataFrame) -> DataFrame:
         weights = rows.sparkSession.sparkContext.broadcast(self.weights)
@@ -58,28 +58,29 @@ class NetworkModel:
             return pa.array(layers.forward(weights.value, shards.matrix(numbers), shards.matrix(slots))[-1])
 
         price = self.encoding.scaler.unscaled(TARGET, scaled_prediction("_numbers", "_slots"))
-        return _with_inputs(rows, self.encoding).select(*rows.columns, price.alias(PREDICTED))
+        return _with_inputs(rows, self.encoding, self.input_limit).select(*rows.columns, price.alias(PREDICTED))
 
 
 def learn_network(
-    rows: DataFrame, split: TimeSplit, settings: NetworkSettings = NetworkSettings()
+    rows: DataFrame, split: TimeSplit, settings: NetworkSettings = NetworkSettings(), encoding: Encoding | None = None
 ) -> tuple[NetworkModel, LossCurve]:
     """The network as it was after the epoch that is best on the validation rows. Only fit rows change weights."""
     require_rows(split.fit_rows, "learn from")
     train = rows.where(split.is_train()).select("line_no", *FEATURES, TARGET, split.is_fit().alias("is_fit"))
-    encoding = Encoding.learn(train).repeatable()
-    count = shard_count(rows.sparkSession, split.fit_rows)
+    encoding = for_learning(encoding or Encoding.learn(train))
+    count = shard_count(split.fit_rows)
     target = F.expr(encoding.scaler.filled_sql(TARGET)).alias("target")
-    examples = _with_inputs(train, encoding).select("line_no", "_numbers", "_slots", target, "is_fit")
+    examples = _with_inputs(train, encoding, settings.input_limit)
+    examples = examples.select("line_no", "_numbers", "_slots", target, "is_fit")
     examples = in_shards(examples, count, F.xxhash64(F.lit(settings.seed), "line_no")).drop("line_no").persist()
 
-    slot_rows = min(encoding.width - FIRST_SLOT, MOST_SLOT_ROWS)
+    slot_rows = encoding.width - FIRST_SLOT
     state = shards.State.starting_from(layers.initial_weights(FIRST_SLOT, slot_rows, settings.units, settings.seed))
     stopping, training, validation = settings.stopping, [], []
     try:
         result = _epoch(examples, count, state, settings, 1)
         while len(validation) < stopping.last_step(validation):
-            state = result.averaged_state()
+            state = result.applied_to(state)
             training.append(result.fit_error / split.fit_rows)
             result = _epoch(examples, count, state, settings, len(training) + 1)
             validation.append(result.validation_error / (split.train_rows - split.fit_rows))
@@ -87,19 +88,14 @@ def learn_network(
                 best = state.weights
     finally:
         examples.unpersist()
-    return NetworkModel(encoding, best), LossCurve(training, validation, stopping.best_step(validation))
+    curve = LossCurve(training, validation, stopping.best_step(validation))
+    return NetworkModel(encoding, best, settings.input_limit), curve
 
 
-def _with_inputs(rows: DataFrame, encoding: Encoding) -> DataFrame:
+def _with_inputs(rows: DataFrame, encoding: Encoding, limit: float) -> DataFrame:
     """Add `_numbers` and `_slots` as `layers` takes them."""
-    numbers = (
-        f"greatest(-{_INPUT_LIMIT}D, least({_INPUT_LIMIT}D, {encoding.scaler.filled_sql(name)}))"
-        for name in NUMERIC_FEATURES
-    )
-    slots = (
-        f"coalesce({FIRST_SLOT} + (get(one_slots, {at}) - {FIRST_SLOT}) % {MOST_SLOT_ROWS}, -1)"
-        for at in range(len(CATEGORICAL_FEATURES))
-    )
+    numbers = (f"greatest(-{limit}D, least({limit}D, {encoding.scaler.filled_sql(name)}))" for name in NUMERIC_FEATURES)
+    slots = (f"coalesce(get(one_slots, {at}), -1)" for at in range(len(CATEGORICAL_FEATURES)))
     inputs = f"array({', '.join(numbers)}) AS _numbers", f"array({', '.join(slots)}) AS _slots"
     return encoding.with_one_slots(rows).selectExpr("*", *inputs)
 

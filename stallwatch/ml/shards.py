@@ -40,18 +40,25 @@ class State(NamedTuple):
 
 
 class Result(NamedTuple):
-    """Sums over shards. Steps and arrays are weighted by fit rows, so that adding results averages states."""
+    """Sums over shards. Steps and changes are weighted by fit rows, so that adding results averages states.
+
+    `changes` are those of the weights, means and squares, stacked; of the first matrix, only the `touched` rows.
+    """
 
     fit_rows: float
     fit_error: float
     validation_error: float
     steps: float
-    arrays: layers.Arrays
+    touched: np.ndarray
+    changes: layers.Arrays
 
-    def averaged_state(self) -> State:
-        arrays = [array / self.fit_rows for array in self.arrays]
-        third = len(self.arrays) // 3
-        return State(self.steps / self.fit_rows, arrays[:third], arrays[third : 2 * third], arrays[2 * third :])
+    def applied_to(self, start: State) -> State:
+        stacks = [np.stack(arrays) for arrays in zip(*start[1:])]
+        stacks[0][:, self.touched] += self.changes[0] / self.fit_rows
+        for stack, change in zip(stacks[1:], self.changes[1:]):
+            stack += change / self.fit_rows
+        weights, means, squares = map(list, zip(*stacks))
+        return State(self.steps / self.fit_rows, weights, means, [np.maximum(array, 0) for array in squares])
 
 
 def matrix(lists: pa.Array) -> np.ndarray:
@@ -66,6 +73,7 @@ def train(batches: Iterable[pa.RecordBatch], start: State, recipe: Recipe) -> It
     steps = start.steps
     weights, means, squares = ([array.copy() for array in arrays] for arrays in start[1:])
     fit_rows, fit_error, validation_error = 0, 0.0, 0.0
+    is_touched = np.zeros(len(weights[0]), bool)
     for batch in batches:
         numbers = matrix(batch["_numbers"])
         slots = matrix(batch["_slots"])
@@ -83,13 +91,21 @@ def train(batches: Iterable[pa.RecordBatch], start: State, recipe: Recipe) -> It
                 for share, bias in zip(recipe.dropouts, weights[1::2])
             ]
             error, used, found = layers.gradients(weights, numbers[chosen], slots[chosen], targets[chosen], masks)
+            is_touched[used] = True
             steps = steps + 1
             fit_rows = fit_rows + len(chosen)
             fit_error = fit_error + error
             rate = recipe.learning_rate / (1 + steps / recipe.decay_steps)
             layers.adam_step(weights, means, squares, used, found, steps, rate)
     figures = np.array([fit_rows, fit_error, validation_error, steps * fit_rows])
-    yield _packed(shard, [figures, *(array * fit_rows for array in (*weights, *means, *squares))])
+    touched = np.flatnonzero(is_touched)
+    before, after = (_stacked(state, touched) for state in (start, State(steps, weights, means, squares)))
+    yield _packed(shard, [touched, *((new - old) * fit_rows for old, new in zip(before, after)), figures])
+
+
+def _stacked(state: State, touched: np.ndarray) -> layers.Arrays:
+    first, *others = zip(*state[1:])
+    return [np.stack([array[touched] for array in first]), *map(np.stack, others)]
 
 
 def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,8 +116,8 @@ def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def total(batches: Iterable[pa.RecordBatch]) -> Result:
-    figures, *arrays = _sums(batches)
-    return Result(*figures.tolist(), arrays)
+    touched, *changes, figures = _sums(batches)
+    return Result(*figures.tolist(), touched, changes)
 
 
 def _packed(shard: int, arrays: layers.Arrays) -> pa.RecordBatch:
@@ -112,4 +128,13 @@ def _packed(shard: int, arrays: layers.Arrays) -> pa.RecordBatch:
 
 def _sums(batches: Iterable[pa.RecordBatch]) -> layers.Arrays:
     parts = (list(np.load(io.BytesIO(packed.as_py())).values()) for batch in batches for packed in batch["sums"])
-    return functools.reduce(lambda sums, part: list(map(operator.add, sums, part)), parts, next(parts, []))
+    return functools.reduce(_added, parts, next(parts, []))
+
+
+def _added(one: layers.Arrays, other: layers.Arrays) -> layers.Arrays:
+    """The sum of two packed results, whose first matrices have different rows."""
+    touched = np.union1d(one[0], other[0])
+    first = np.zeros_like(one[1], shape=(len(one[1]), len(touched), one[1].shape[2]))
+    for rows, changes, *_ in (one, other):
+        first[:, np.searchsorted(touched, rows)] += changes
+    return [touched, first, *map(operator.add, one[2:], other[2:])]

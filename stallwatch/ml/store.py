@@ -28,7 +28,8 @@ def save_model(model: PriceModel, path: str, tables: Mapping[str, DataFrame] | N
             draft.notes.update(kind="trees", slots=list(model.slots))
             model.pipeline.save(f"{draft.folder}/pipeline")
         else:
-            draft.notes.update(kind="network", shapes=[array.shape for array in model.weights])
+            shapes = [array.shape for array in model.weights]
+            draft.notes.update(kind="network", shapes=shapes, input_limit=model.input_limit)
             flat = {"part": range(len(model.weights)), "weights": [array.ravel() for array in model.weights]}
             parts["weights"] = spark.createDataFrame(pa.table(flat))
         return published.write_into(spark, parts, draft)
@@ -50,4 +51,5 @@ def _read_model(spark: SparkSession, version: published.Version) -> PriceModel:
     if notes["kind"] == "trees":
         return TreeModel(encoding, notes["slots"], PipelineModel.load(f"{version.folder}/pipeline"))
     flat = spark.read.parquet(f"{version.folder}/weights").toArrow().sort_by("part")["weights"]
-    return NetworkModel(encoding, [np.reshape(part.values, shape) for part, shape in zip(flat, notes["shapes"])])
+    weights = [np.reshape(part.values, shape) for part, shape in zip(flat, notes["shapes"])]
+    return NetworkModel(encoding, weights, notes["input_limit"])

@@ -7,8 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwatch.errors import NotEnoughRowsError
+from stallwatch.errors import NotEnoughRowsError, StallwatchError
+from stallwatch.ml.encoding import Encoding
 
+# Every task holds a whole model, and a model has something for each slot: the network 1.5 kB while it learns.
+MOST_SLOTS_SETTING = "spark.stallwatch.mostSlots"
+DEFAULT_MOST_SLOTS = 500_000
+
+_USUAL_SHARDS = 8
 _LEAST_ROWS_PER_SHARD = 2_000
 _MOST_ROWS_PER_SHARD = 500_000
 
@@ -18,9 +24,18 @@ def require_rows(count: int, purpose: str) -> None:
         raise NotEnoughRowsError(f"there are no model-ready rows to {purpose}")
 
 
-def shard_count(spark: SparkSession, rows: int) -> int:
-    """One shard per core, but fewer if they would be tiny and more if they would be large."""
-    useful = min(spark.sparkContext.defaultParallelism, rows // _LEAST_ROWS_PER_SHARD)
+def for_learning(encoding: Encoding) -> Encoding:
+    """The repeatable form of an encoding. Fails if it is empty or too wide; no slot is ever dropped or shared."""
+    require_rows(encoding.train_rows, "learn from")
+    most = int(encoding.vocabulary.sparkSession.conf.get(MOST_SLOTS_SETTING, str(DEFAULT_MOST_SLOTS)))
+    if encoding.width > most:
+        raise StallwatchError(f"the model would have {encoding.width} inputs, but {MOST_SLOTS_SETTING} is {most}")
+    return encoding.repeatable()
+
+
+def shard_count(rows: int) -> int:
+    """Eight shards, but fewer if they would be tiny and more if they would be large. The cluster plays no role."""
+    useful = min(_USUAL_SHARDS, rows // _LEAST_ROWS_PER_SHARD)
     return max(1, useful, math.ceil(rows / _MOST_ROWS_PER_SHARD))
 
 

@@ -1,12 +1,9 @@
 """The random forest and the boosted trees, learned by Spark ML over all train rows.
 
-Spark ML keeps one bin number per row and input, so a one-hot vocabulary that grows with the data would make
-training quadratic. But every leaf must hold a set share of the rows, and a slot that is set in a smaller
-share can therefore never be split on. Leaving those slots out bounds both the width of the input and the
-size of the model, however many rows and markets there are.
+Every slot of the encoding is an input, and a leaf needs the same number of rows in a table of any size, so the
+trees grow finer with the data. Spark ML keeps one bin number per row and input: training costs rows times slots.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,14 +22,12 @@ from pyspark.sql import functions as F
 from stallwatch.functions.numbers import sql_double
 from stallwatch.ml.encoding import FIRST_SLOT, MISSING, Encoding
 from stallwatch.ml.split import TimeSplit
-from stallwatch.ml.training import EarlyStopping, LossCurve, in_shards, require_rows, shard_count
+from stallwatch.ml.training import EarlyStopping, LossCurve, for_learning, in_shards, require_rows, shard_count
 from stallwatch.operators.ordered import with_row_number
-from stallwatch.schema import FEATURES, NUMERIC_FEATURES, PREDICTED, TARGET
+from stallwatch.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, PREDICTED, TARGET
 from stallwatch.session import side_by_side
 
 _INPUTS = "_inputs"
-# Spark ML draws each row a Poisson number of times. Of fewer rows a tree might get none, and would predict 0.
-_LEAST_ROWS_TO_RESAMPLE = 30
 
 
 @dataclass(frozen=True)
@@ -40,12 +35,13 @@ class ForestSettings:
     trees: int = 100
     max_depth: int = 20
     seed: int = 42
-    # A smaller share gives finer trees and lets rarer categories count, at the cost of training time.
-    least_leaf_share: float = 0.005
+    least_leaf_rows: int = 50
     # A split must move predictions by this share of the mean step from one price to the next.
     least_shift: float = 0.25
     bins: int = 200
     inputs_per_split: str = "onethird"
+    # Spark ML draws each row a Poisson number of times. Of fewer rows a tree might get none, and would predict 0.
+    least_rows_to_resample: int = 30
 
 
 @dataclass(frozen=True)
@@ -53,7 +49,7 @@ class BoostingSettings:
     max_depth: int = 4
     step_size: float = 0.2
     seed: int = 42
-    least_leaf_share: float = 0.01
+    least_leaf_rows: int = 50
     bins: int = 128
     stopping: EarlyStopping = EarlyStopping()
 
@@ -81,9 +77,11 @@ class TreeModel:
         return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
-def learn_forests(train: DataFrame, candidates: Sequence[ForestSettings]) -> list[TreeModel]:
-    """One forest for each of the settings. The scaling and encoding are learned from `train` once for all."""
-    encoder = _encoder(train, min(settings.least_leaf_share for settings in candidates))
+def learn_forests(
+    train: DataFrame, candidates: Sequence[ForestSettings], encoding: Encoding | None = None
+) -> list[TreeModel]:
+    """One forest for each of the settings. The `encoding` of the train rows is learned unless it is given."""
+    encoder = _encoder(train, encoding)
 
     with _prepared(train, encoder, encoder.encoding.train_rows) as examples:
         mean_step = examples.agg(F.avg(F.abs(F.col(TARGET) - F.col("price")))).first()[0]
@@ -98,9 +96,9 @@ def learn_forests(train: DataFrame, candidates: Sequence[ForestSettings]) -> lis
                 seed=settings.seed,
                 maxBins=settings.bins,
                 featureSubsetStrategy=settings.inputs_per_split,
-                minWeightFractionPerNode=settings.least_leaf_share,
+                minInstancesPerNode=settings.least_leaf_rows,
                 minInfoGain=settings.least_shift**2 * mean_step * mean_step,
-                bootstrap=encoder.encoding.train_rows >= _LEAST_ROWS_TO_RESAMPLE,
+                bootstrap=encoder.encoding.train_rows >= settings.least_rows_to_resample,
                 cacheNodeIds=True,
             )
             return encoder.followed_by(forest.fit(examples))
@@ -108,80 +106,65 @@ def learn_forests(train: DataFrame, candidates: Sequence[ForestSettings]) -> lis
         return side_by_side(train.sparkSession, learn, candidates, at_once=3)
 
 
-def learn_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) -> TreeModel:
+def learn_forest(
+    train: DataFrame, settings: ForestSettings = ForestSettings(), encoding: Encoding | None = None
+) -> TreeModel:
     """A random forest of the next price, with its scaling and encoding, all learned from `train` alone."""
-    return learn_forests(train, [settings])[0]
+    return learn_forests(train, [settings], encoding)[0]
 
 
 def learn_boosted_trees(
-    rows: DataFrame, split: TimeSplit, settings: BoostingSettings = BoostingSettings()
+    rows: DataFrame, split: TimeSplit, settings: BoostingSettings = BoostingSettings(), encoding: Encoding | None = None
 ) -> tuple[TreeModel, LossCurve]:
     """Boosted trees grown on the fit rows and cut back to the round that is best on the validation rows.
 
-    Spark ML's own early stopping gives up at the first round without gain. To be more patient, boosting
-    goes on in instalments, each learning what the trees so far leave unexplained, and each only as long as
-    the stopping rule is certain to need. The first tree of an instalment takes a full step.
+    Spark ML's own early stopping gives up at the first round without gain. So all rounds are grown without a look
+    at the validation rows, which then only decide how many of them count.
     """
-    spark, stopping = rows.sparkSession, settings.stopping
+    stopping = settings.stopping
     require_rows(split.fit_rows, "learn from")
-    encoder = _encoder(rows.where(split.is_train()), settings.least_leaf_share, split.fit_rows)
+    encoder = _encoder(rows.where(split.is_train()), encoding)
     booster = GBTRegressor(
         featuresCol=_INPUTS,
-        labelCol="_unexplained",
+        labelCol=TARGET,
+        maxIter=stopping.most_steps,
         maxDepth=settings.max_depth,
         stepSize=settings.step_size,
         seed=settings.seed,
         maxBins=settings.bins,
-        minWeightFractionPerNode=settings.least_leaf_share,
+        minInstancesPerNode=settings.least_leaf_rows,
     )
-    trees, weights, losses = [], [], []
-    validation_rows = split.train_rows - split.fit_rows
-    with (
-        _prepared(rows.where(split.is_fit()), encoder, split.fit_rows) as fit,
-        _prepared(rows.where(split.is_validation()), encoder, validation_rows) as validation,
-    ):
-        explained = fit.withColumn(PREDICTED, F.lit(0.0))
-        while len(trees) < stopping.last_step(losses):
-            booster.setMaxIter(stopping.last_step(losses) - len(trees))
-            instalment = booster.fit(explained.withColumn("_unexplained", F.col(TARGET) - F.col(PREDICTED)))
-            trees += instalment.trees
-            weights += instalment.treeWeights
-            ensemble = _ensemble(spark, trees, weights)
-            explained = ensemble.transform(fit)
-            losses += list(ensemble.evaluateEachIteration(validation, "squared"))[len(losses) :]
-        curve = LossCurve(list(ensemble.evaluateEachIteration(fit, "squared")), losses, stopping.best_step(losses))
-    return encoder.followed_by(_ensemble(spark, trees[: curve.best_step], weights[: curve.best_step])), curve
-
-
-def _encoder(train: DataFrame, least_leaf_share: float, fit_rows: int | None = None) -> TreeModel:
-    """The pipeline up to the input vector, for trees grown on `fit_rows` of the train rows or on all.
-
-    A feature's slots share the rows among them, so only about `1 / least_leaf_share` can each fill a leaf.
-    """
-    encoding = Encoding.learn(train).repeatable()
-    require_rows(encoding.train_rows, "learn from")
-    fit_rows = fit_rows or encoding.train_rows
-    fills_leaf = F.col("train_rows") >= math.floor(least_leaf_share * fit_rows)
-    splittable = encoding.vocabulary.where(fills_leaf & F.lit(fit_rows > 1))
-    slot_of = {(entry.feature, entry.value): entry.slot for entry in splittable.collect()}
-    features = sorted({feature for feature, _ in slot_of})
-
+    with _prepared(rows.where(split.is_fit()), encoder, split.fit_rows) as fit:
+        grown = booster.fit(fit)
+        training = list(grown.evaluateEachIteration(fit, "squared"))
+    held_out = encoder.pipeline.transform(rows.where(split.is_validation()))
+    validation = list(grown.evaluateEachIteration(held_out, "squared"))
+    best, last = stopping.best_step(validation), stopping.last_step(validation)
+    kept = _ensemble(rows.sparkSession, grown.trees[:best], grown.treeWeights[:best])
+    return encoder.followed_by(kept), LossCurve(training[:last], validation[:last], best)
+
+
+def _encoder(train: DataFrame, encoding: Encoding | None) -> TreeModel:
+    """The pipeline from the 17 features to the vector of all slots."""
+    encoding = for_learning(encoding or Encoding.learn(train))
     numbers = {f"_{name}": encoding.scaler.filled_sql(name) for name in NUMERIC_FEATURES}
-    labels = {f"_{name}": f"coalesce({name}, '{MISSING}')" for name in features}
+    labels = {f"_{name}": f"coalesce({name}, '{MISSING}')" for name in CATEGORICAL_FEATURES}
     indices = [f"{label}_index" for label in labels]
     one_hots = [f"{label}_slots" for label in labels]
     columns = ", ".join(f"{sql} AS {name}" for name, sql in (numbers | labels).items())
-    stages = [SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")]
-    slots = list(range(FIRST_SLOT))
-    if features:
-        values = splittable.selectExpr(*(f"if(feature = '{name}', value, NULL) AS _{name}" for name in features))
-        # Every other value gets the last index, which is the one that the one-hot encoder drops.
-        indexer = StringIndexer(inputCols=list(labels), outputCols=indices, handleInvalid="keep")
-        indexer = indexer.setStringOrderType("alphabetAsc").fit(values)
-        stages += [indexer, OneHotEncoder(inputCols=indices, outputCols=one_hots, dropLast=True)]
-        slots += [slot_of[name, value] for name, known in zip(features, indexer.labelsArray) for value in known]
-    stages.append(VectorAssembler(inputCols=[*numbers, *one_hots], outputCol=_INPUTS))
-    return TreeModel(encoding, slots, Pipeline(stages=stages).fit(train))
+    values = (f"if(feature = '{name}', value, NULL) AS _{name}" for name in CATEGORICAL_FEATURES)
+    # Unseen values get the last index, which is the one that the one-hot encoder drops.
+    indexer = StringIndexer(inputCols=list(labels), outputCols=indices, handleInvalid="keep")
+    indexer = indexer.setStringOrderType("alphabetAsc").fit(encoding.vocabulary.selectExpr(*values))
+    stages = [
+        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
+        indexer,
+        OneHotEncoder(inputCols=indices, outputCols=one_hots, dropLast=True),
+        VectorAssembler(inputCols=[*numbers, *one_hots], outputCol=_INPUTS),
+    ]
+    slot_of = {(entry.feature, entry.value): entry.slot for entry in encoding.vocabulary.collect()}
+    slots = [slot_of[name, value] for name, known in zip(CATEGORICAL_FEATURES, indexer.labelsArray) for value in known]
+    return TreeModel(encoding, [*range(FIRST_SLOT), *slots], Pipeline(stages=stages).fit(train))
 
 
 @contextmanager
@@ -190,7 +173,7 @@ def _prepared(rows: DataFrame, encoder: TreeModel, count: int) -> Iterator[DataF
 
     In order of price, consecutive rows reach the same tree nodes, whose counters then stay in the CPU cache.
     """
-    shards = in_shards(rows.select("line_no", *FEATURES, TARGET), shard_count(rows.sparkSession, count), F.col("price"))
+    shards = in_shards(rows.select("line_no", *FEATURES, TARGET), shard_count(count), F.col("price"))
     examples = encoder.pipeline.transform(shards).select(_INPUTS, "price", TARGET).persist()
     try:
         yield examples
