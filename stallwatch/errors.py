@@ -17,6 +17,10 @@ class ColumnError(StallwatchError, ValueError):
     """A table lacks columns that the job needs, or has one twice."""
 
 
+class BrokenCsvError(StallwatchError, ValueError):
+    """A CSV file has a quoted field that does not end properly, so its records cannot be told apart."""
+
+
 class UnreadableDatesError(StallwatchError, ValueError):
     """A run that was asked to be strict met dates that it cannot read."""
 

@@ -20,6 +20,12 @@ def type_fields(lines: DataFrame, fields: Mapping[str, str] = PRICE_FIELDS) -> D
     return parsed(lines, {name: read_as(name, fields[name]) for name in lines.columns if name in fields})
 
 
+def typed_view(lines: DataFrame) -> DataFrame:
+    """Like `type_fields`, as a plain projection: slower if all fields are used, but unused ones are not even read."""
+    present = [name for name in lines.columns if name in PRICE_FIELDS]
+    return lines.withColumns({name: read_as(name, PRICE_FIELDS[name]) for name in present})
+
+
 def parsed(lines: DataFrame, readers: Mapping[str, Column]) -> DataFrame:
     """Replace each named column by an expression that parses it.
 

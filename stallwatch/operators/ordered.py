@@ -31,7 +31,7 @@ def with_neighbours(
     the number they look ahead. Keys must not be null and `order` must be unique in a group.
 
     If `rows` are costly to compute, pass a `census`: any cheaper table with about the same key counts, in which
-    to look for long groups. The rows are then computed only once. The census affects nothing but the speed.
+    to look for long groups. Only the rows of those groups are stored. The census affects nothing but the speed.
     """
 
     def over(window: WindowSpec) -> dict[str, Column]:
@@ -42,15 +42,14 @@ def with_neighbours(
     if long_groups is None:
         return rows.withColumns(over(whole_group))
 
-    if census is not None:
-        rows = stage(rows, "grouped")
+    long = rows.join(F.broadcast(long_groups), list(keys), "left_semi")
     short = rows.join(F.broadcast(long_groups), list(keys), "left_anti").withColumns(over(whole_group))
     one_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
 
     def near_cut(distance: int) -> Column:
         return F.lag("_chunk", distance).over(one_chunk).isNull() | F.lead("_chunk", distance).over(one_chunk).isNull()
 
-    chunks = _in_chunks(rows.join(F.broadcast(long_groups), list(keys), "left_semi"), keys, order)
+    chunks = _in_chunks(long if census is None else stage(long, "long-groups"), keys, order)
     chunks = stage(
         chunks.withColumns({**over(one_chunk), "_unsure": near_cut(reach), "_context": near_cut(2 * reach)}), "chunks"
     )

@@ -5,53 +5,63 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallwatch.errors import MissingInputError, StallwatchError
 from stallwatch.operators import deliveries, history, quality
 from stallwatch.schema import LINE_KEY, ML_READY, RECORD_KEY, REFERENCE
 from stallwatch.session import side_by_side
-from stallwatch.sources import csv_files, published, tables
-from stallwatch.sources.scratch import stage
+from stallwatch.sources import csv_files, published, scratch, tables
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Prepared:
-    """The model-ready rows of a run, still with their line key, and the size of the written table."""
+    """The model-ready rows of a run, still with their line key, the size of the table, and the folders of CSV files."""
 
     rows: DataFrame
     row_count: int
+    folders: Sequence[str]
     column_count: int = len(ML_READY)
 
 
 def prepare(
-    spark: SparkSession, source: str, ml_ready_path: str, reference_path: str, history_path: str | None = None
+    spark: SparkSession,
+    source: str,
+    ml_ready_path: str,
+    reference_path: str,
+    history_path: str | None = None,
+    multi_line: bool = False,
+    lenient: bool = False,
 ) -> Prepared | None:
-    """Prepare one export, a table or CSV with header, and publish both tables as CSV.
+    """Prepare one export, a table or CSV with header, and publish both tables as CSV in `<path>/csv`.
 
-    With `history_path` the whole price history is kept as Parquet too, which later jobs read much faster.
+    With `history_path` the whole price history is kept too, which forecasts and updates need.
     If the source is missing, nothing is written and the result is None.
     """
-    try:
-        lines = tables.read_price_lines(spark, source)
-    except MissingInputError as missing:
-        log.warning("%s; the earlier outputs stay in force", missing)
-        return None
-    return prepare_lines(lines, ml_ready_path, reference_path, history_path)
+    with scratch.scope(spark):
+        try:
+            lines = tables.read_price_lines(spark, source, multi_line=multi_line, lenient=lenient)
+        except MissingInputError as missing:
+            log.warning("%s; the earlier outputs stay in force", missing)
+            return None
+        return prepare_lines(lines, ml_ready_path, reference_path, history_path)
 
 
 def prepare_lines(
     lines: DataFrame, ml_ready_path: str, reference_path: str, history_path: str | None = None
 ) -> Prepared:
     """Like `prepare`, for raw lines from anywhere."""
-    stored = _store_history(lines, history_path) if history_path else stage(history.price_history(lines), "history")
-    return export(stored, ml_ready_path, reference_path)
+    with scratch.scope(lines.sparkSession):
+        prices = _store_history(lines, history_path) if history_path else history.price_history(lines)
+        return export(prices, ml_ready_path, reference_path)
 
 
 def publish_history(spark: SparkSession, source: str, history_path: str) -> DataFrame:
     """The first half of `prepare`: publish the price history of an export."""
-    return _store_history(tables.read_price_lines(spark, source), history_path)
+    with scratch.scope(spark):
+        return _store_history(tables.read_price_lines(spark, source), history_path)
 
 
 def export_history(spark: SparkSession, history_path: str, ml_ready_path: str, reference_path: str) -> Prepared:
@@ -60,27 +70,29 @@ def export_history(spark: SparkSession, history_path: str, ml_ready_path: str, r
 
 
 def export(prices: DataFrame, ml_ready_path: str, reference_path: str, line_key: Sequence[str] = LINE_KEY) -> Prepared:
-    """Publish the model-ready and the reference table of a stored price history as CSV."""
-    rows = history.model_ready(prices, line_key)
-    outputs = [(rows.select(*ML_READY), ml_ready_path), (rows.select(*REFERENCE), reference_path)]
-    side_by_side(rows.sparkSession, lambda output: csv_files.write_csv(*output), outputs)
-    return _reported(rows, rows.count())
+    """Publish the model-ready and the reference table of a price history as CSV."""
+    return _published(history.model_ready(prices, line_key), ml_ready_path, reference_path)
 
 
 def load_deliveries(spark: SparkSession, source: str, path: str) -> dict[str, DataFrame]:
-    """Publish the `records` of all acceptable files, and apart from them `rejected_files` and `overlong_records`."""
-    delivered = tables.read_deliveries(spark, source)
-    records = stage(deliveries.accepted_records(delivered), "records")
-    outputs = {
-        "records": deliveries.loaded(records),
-        "overlong_records": deliveries.overlong(records),
-        "rejected_files": deliveries.rejected_files(delivered),
-    }
-    stored = published.write_tables(spark, outputs, path)
+    """Publish the `records` of all acceptable files, and apart from them `rejected_files` and `overlong_records`.
+
+    The records are written once, in the partitions `loaded=true` and `loaded=false`.
+    """
+    with scratch.scope(spark), published.publishing(spark, path) as draft:
+        delivered = tables.read_deliveries(spark, source)
+        records = deliveries.accepted_records(delivered).withColumn("loaded", F.col("overlong_text").isNull())
+        records.write.partitionBy("loaded").parquet(f"{draft.folder}/records")
+        records = spark.read.schema(records.schema).parquet(f"{draft.folder}/records")
+        set_aside = {
+            "overlong_records": deliveries.overlong(records.where("NOT loaded")),
+            "rejected_files": deliveries.rejected_files(delivered),
+        }
+        stored = published.write_into(spark, set_aside, draft)
     rejected = stored["rejected_files"].count()
     if rejected:
         log.warning("%d file(s) rejected; rejected_files under %s names the columns they lack", rejected, path)
-    return stored
+    return {"records": deliveries.loaded(records.where("loaded").drop("loaded")), **stored}
 
 
 def prepare_deliveries(
@@ -88,41 +100,48 @@ def prepare_deliveries(
 ) -> Prepared:
     """Prepare many CSV files with differing headers as one export. Series and repeats reach across files."""
     records = load_deliveries(spark, source, loaded_path)["records"]
-    prices = stage(history.price_history(records, RECORD_KEY), "history")
-    return export(prices, ml_ready_path, reference_path, RECORD_KEY)
+    with scratch.scope(spark):
+        return export(history.price_history(records, RECORD_KEY), ml_ready_path, reference_path, RECORD_KEY)
 
 
 def prepare_strictly(
-    spark: SparkSession, source: str, ml_ready_path: str, set_aside_path: str, fail_on_unreadable_dates: bool = False
+    spark: SparkSession,
+    source: str,
+    ml_ready_path: str,
+    set_aside_path: str,
+    fail_on_unreadable_dates: bool = False,
+    multi_line: bool = False,
 ) -> Prepared:
     """Publish the strict model-ready table as CSV, and the lines with unreadable dates beside it."""
-    lines = tables.read_price_lines(spark, source)
-    if fail_on_unreadable_dates:
-        quality.require_readable_dates(lines)
-    set_aside = published.write_table(quality.lines_with_unreadable_date(lines), set_aside_path).count()
-    if set_aside:
-        log.warning("%d line(s) with an unreadable date set aside under %s", set_aside, set_aside_path)
-
-    rows = stage(history.strict_model_ready(lines), "strict")
-    csv_files.write_csv(rows.select(*ML_READY), ml_ready_path)
-    expected = rows.count()
+    with scratch.scope(spark):
+        lines = tables.read_price_lines(spark, source, multi_line=multi_line)
+        if fail_on_unreadable_dates:
+            quality.require_readable_dates(lines)
+        set_aside = published.write_table(quality.lines_with_unreadable_date(lines), set_aside_path).count()
+        if set_aside:
+            log.warning("%d line(s) with an unreadable date set aside under %s", set_aside, set_aside_path)
+        prepared = _published(history.strict_model_ready(lines), ml_ready_path)
     found = csv_files.read_csv(spark, ml_ready_path)
-    if found.columns != list(ML_READY) or found.count() != expected:
-        raise StallwatchError(f"the table written to {ml_ready_path} does not read back as {expected} rows")
-    return _reported(rows, expected)
+    if found.columns != list(ML_READY) or found.count() != prepared.row_count:
+        raise StallwatchError(f"the table written to {ml_ready_path} does not read back as {prepared.row_count} rows")
+    return prepared
 
 
-def check_values(spark: SparkSession, source: str, fail_on_unreadable_dates: bool = False) -> DataFrame:
+def check_values(
+    spark: SparkSession, source: str, fail_on_unreadable_dates: bool = False, multi_line: bool = False
+) -> DataFrame:
     """The dates and numbers of an export that cannot be read."""
-    lines = tables.read_price_lines(spark, source)
+    lines = tables.read_price_lines(spark, source, multi_line=multi_line)
     if fail_on_unreadable_dates:
         quality.require_readable_dates(lines)
     return quality.unreadable_values(lines)
 
 
-def quarantine(spark: SparkSession, source: str, path: str) -> DataFrame:
+def quarantine(spark: SparkSession, source: str, path: str, multi_line: bool = False) -> DataFrame:
     """Publish every line that does not reach the model-ready table, whole and with its reason."""
-    return published.write_table(quality.rejected_lines(tables.read_price_lines(spark, source)), path)
+    with scratch.scope(spark):
+        lines = tables.read_price_lines(spark, source, multi_line=multi_line)
+        return published.write_table(quality.rejected_lines(lines), path)
 
 
 def _store_history(lines: DataFrame, path: str) -> DataFrame:
@@ -130,7 +149,16 @@ def _store_history(lines: DataFrame, path: str) -> DataFrame:
     return published.write_table(history.price_history(lines).sortWithinPartitions("year"), path)
 
 
-def _reported(rows: DataFrame, count: int) -> Prepared:
-    prepared = Prepared(rows, count)
-    log.info("model-ready table: %d rows, %d columns", prepared.row_count, prepared.column_count)
+def _published(rows: DataFrame, ml_ready_path: str, reference_path: str | None = None) -> Prepared:
+    """Compute the rows once, into a Parquet copy that keeps their line key, and write the CSV tables from that."""
+    spark, keyed_path = rows.sparkSession, f"{ml_ready_path}/keyed_rows"
+    rows = published.write_table(rows, keyed_path)
+    columns = {ml_ready_path: ML_READY} | ({reference_path: REFERENCE} if reference_path else {})
+
+    def write(path: str) -> str:
+        return csv_files.write_csv(rows.select(*columns[path]), path, published.resolve(spark, keyed_path))
+
+    folders = side_by_side(spark, write, columns)
+    prepared = Prepared(rows, rows.count(), folders)
+    log.info("model-ready table: %d rows, %d columns; CSV in %s", prepared.row_count, len(ML_READY), ", ".join(folders))
     return prepared

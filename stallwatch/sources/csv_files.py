@@ -2,56 +2,103 @@
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stallwatch.errors import BrokenCsvError
 from stallwatch.operators.cleaning import type_fields
 from stallwatch.operators.ordered import with_row_number
 from stallwatch.operators.skew import lookup_join
 from stallwatch.schema import INPUT_TABLES, standardise_names
-from stallwatch.sources import published
+from stallwatch.sources import files, published
 from stallwatch.sources.scratch import stage
 
 # Quotes inside a field are doubled, as spreadsheets and pandas expect, and padding is left alone.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _LINE_END = "\n"
+# The child of an output path that holds the CSV files of the last run, and no others.
+FIXED_FOLDER = "csv"
 
+# A quote is special only at the start of a field, so an inch mark elsewhere is plain text.
+_FIELD = r'(?:"(?:[^"]++|"")*+"[ \t]*+(?![^,\r\n])|(?!")[^,\r\n]*+)'
+_SOUND_BEGINNING = rf"\A\x{{FEFF}}?+(?:{_FIELD}[,\r\n])*+{_FIELD}?+"
 
-def write_csv(table: DataFrame, path: str) -> None:
-    """Publish the table as CSV files, each with the header, in place of the earlier ones."""
-    with published.publishing(table.sparkSession, path) as draft:
+
+def write_csv(table: DataFrame, path: str, keyed_rows: str | None = None) -> str:
+    """Publish the table as CSV files, each with the header, in the folder `<path>/csv`, and return that folder.
+
+    The files are written elsewhere first. Only then do they change places with the earlier ones, which are kept as
+    a superseded version. `keyed_rows` names a Parquet copy that also has the rows' `line_no`.
+    """
+    spark = table.sparkSession
+    with published.publishing(spark, path, fixed=FIXED_FOLDER, keyed_rows=keyed_rows) as draft:
         table.write.options(**_DIALECT, lineSep=_LINE_END).csv(draft.folder)
+        if files.exists(spark, draft.content):
+            files.move(spark, draft.content, f"{draft.folder}-replaced")
+        files.move(spark, draft.folder, draft.content)
+    return draft.content
+
+
+def own_version(spark: SparkSession, path: str) -> published.Version | None:
+    """The version in force if `write_csv` wrote to this path, or to the one whose fixed folder it is."""
+    parent = path.rstrip("/").removesuffix(f"/{FIXED_FOLDER}")
+    version = published.latest(spark, path) or published.latest(spark, parent)
+    return version if version and "fixed" in version.notes else None
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, numbered: bool = False
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    numbered: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """One CSV file, or several with the same header, with standardised column names.
+    """One CSV file, or all in and under a folder, with one header and standardised column names.
 
     The columns in `types` are read leniently as such; all others stay text. With `numbered`, a column
     `line_no` counts the records in file order unless the files bring their own.
+
+    A record is a line, and a large file is read by many tasks. With `multi_line`, quoted fields may hold line
+    breaks, and each file takes one task. Either way, broken quoting fails the read, naming file and line.
     """
-    version = published.latest(spark, path)
-    reader = spark.read.options(**_DIALECT, enforceSchema=False)
+    version = own_version(spark, path)
+    reader = spark.read.options(**_DIALECT, enforceSchema=False, recursiveFileLookup=True)
     if version:
         # Each of these files came from one task and can go to one. Left to guess the line end, the parser
         # would also rewrite carriage returns inside quotes.
-        stored = reader.csv(version.folder, multiLine=True, lineSep=_LINE_END)
+        stored = reader.csv(version.content, multiLine=True, lineSep=_LINE_END)
     else:
-        stored = reader.csv(path, multiLine=_has_quoted_line_breaks(spark, published.resolve(spark, path)))
+        _require_sound_quoting(spark, published.resolve(spark, path), multi_line)
+        stored = reader.csv(path, multiLine=multi_line)
     table = standardise_names(stored)
     if not numbered or "line_no" in table.columns:
         return type_fields(table, types or {})
-    place = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    placed = stored.select("*", *place).toDF(*table.columns, "_file", "_start", "_id")
+    placed = stored.select("*", *_place()).toDF(*table.columns, "_file", "_start", "_id")
     return _numbered(type_fields(placed, types or {}))
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether some line leaves a quote open. Only then must each file be read by one task instead of many."""
-    quotes = "octet_length(value) - octet_length(replace(value, '\"', ''))"
-    return not spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()
+def _place() -> list[Column]:
+    """Columns that order the records of a scan as they stand in their files."""
+    return [F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()]
+
+
+def _require_sound_quoting(spark: SparkSession, path: str, multi_line: bool) -> None:
+    texts = spark.read.text(path, wholetext=multi_line, recursiveFileLookup=True)
+    sound = F.regexp_extract("value", _SOUND_BEGINNING, 0)
+    is_broken = F.col("value").contains('"') & (F.octet_length(sound) < F.octet_length("value"))
+    if texts.where(is_broken).count() == 0:
+        return
+    lines_before = F.when(is_broken, F.regexp_count(sound, F.lit("\n")))
+    placed = texts.select(*_place(), lines_before).toDF("file", "start", "id", "lines_before")
+    blocks = placed.groupBy("file", "start").agg(
+        F.count("*").alias("lines"), F.expr("min(id + lines_before) - min(id) + 1").alias("line")
+    )
+    line = F.sum("lines").over(Window.partitionBy("file").orderBy("start")) - F.col("lines") + F.col("line")
+    first = blocks.withColumn("line", line).where("line IS NOT NULL").orderBy("file", "line").first()
+    advice = "" if multi_line else "; if fields are meant to span lines, ask for multi-line records"
+    raise BrokenCsvError(f"{first.file}, line {first.line}: a quoted field does not end properly{advice}")
 
 
 def _numbered(records: DataFrame) -> DataFrame:
@@ -72,9 +119,13 @@ def _numbered(records: DataFrame) -> DataFrame:
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files in and under a folder as a table of delivered files, numbered in the order of their paths."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
-    found = reader.load(published.resolve(spark, folder, "folder of CSV files"))
-    numbers = with_row_number(found.select("path"), [], ["path"], "file_id")
-    delivered = lookup_join(found, numbers, ["path"]).select(
+    scan = reader.load(published.resolve(spark, folder, "folder of CSV files"))
+    found = scan.select(F.col("_metadata.file_path").alias("path"), "modificationTime", "content")
+    # A scan passes over files of no bytes, but the list that Spark holds for it has them.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
+    listed = listed.select(F.regexp_replace("path", r"\A(\w+):///", "$1:/").alias("path"))
+    found = found.unionByName(listed.join(found, "path", "left_anti"), allowMissingColumns=True)
+    delivered = lookup_join(found, with_row_number(listed, [], ["path"], "file_id"), ["path"]).select(
         "file_id", "path", F.col("modificationTime").cast("timestamp_ntz"), F.col("content").cast("string")
     )
     return delivered.toDF(*INPUT_TABLES["price_files"])

@@ -1,7 +1,7 @@
 """The few file operations that Spark's readers and writers lack, through Hadoop so that any URI works."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +34,24 @@ def last_in(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def names_under(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of the files in a folder and all its subfolders, listed only as far as they are asked for."""
+    system, location = locate(spark, folder)
+    if system.isDirectory(location):
+        entries = system.listStatusIterator(location)
+        while entries.hasNext():
+            entry = entries.next()
+            if not (name := entry.getPath().getName()).startswith(("_", ".")):
+                yield from [name] if entry.isFile() else names_under(spark, entry.getPath().toString())
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not yet taken."""
+    (system, old), (_, new) = locate(spark, source), locate(spark, target)
+    if system.exists(new) or not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence:
     # HDFS answers with an error, not with nothing, when asked what lies under a file.
     system, location = locate(spark, folder)

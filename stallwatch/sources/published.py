@@ -1,14 +1,17 @@
 """Outputs that are replaced in one step.
 
 A job writes into a new folder under the output path and then records that folder in a small numbered
-note, `_published/<number>.json`. Readers follow the highest note. So they never see half an output, a
-stopped job leaves the earlier one in force, and nothing under a user's path is ever deleted.
+note, `_published/<number>.json`. Readers follow the highest note. So they never see half an output, and a
+stopped job leaves the earlier one in force. The only folders ever removed are those that a `Retention` saw
+being made, in the same run.
 """
 
 import json
+import time
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -21,6 +24,10 @@ from stallwatch.sources import files
 _NOTES = "_published"
 _FOLDER_PREFIX = "version-"
 
+_retention: ContextVar["Retention | None"] = ContextVar("retention", default=None)
+# The number last seen at each path: where the search for the newest note begins.
+_last_seen: dict[str, int] = {}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -35,11 +42,68 @@ class Version:
     def folder(self) -> str:
         return f"{self.path}/{self.name}"
 
+    @property
+    def content(self) -> str:
+        """Where readers find the files: the version's folder, unless they were moved to a `fixed` place."""
+        return f"{self.path}/{self.notes.get('fixed', self.name)}"
+
+    def needs(self) -> set[str]:
+        """The names of the version folders that this version reads from."""
+        return {self.name, *self.notes.get("builds_on", [])}
+
+
+class Retention:
+    """Lets a long-running job free the versions that it published itself, some time after they were superseded."""
+
+    def __init__(self, spark: SparkSession, seconds: float):
+        self.spark, self.seconds = spark, seconds
+        self._superseded_at: dict[Version, float | None] = {}
+
+    @contextmanager
+    def watching(self) -> Iterator[None]:
+        """Look after what is published inside the block."""
+        token = _retention.set(self)
+        try:
+            yield
+        finally:
+            _retention.reset(token)
+
+    def _record(self, new: Version) -> None:
+        now, needed = time.monotonic(), new.needs()
+        self._superseded_at[new] = None
+        for version, since in list(self._superseded_at.items()):
+            if since is None and version.path == new.path and version.name not in needed:
+                self._superseded_at[version] = now
+            elif since is not None and now - since >= self.seconds:
+                system, location = files.locate(self.spark, version.folder)
+                system.delete(location, True)
+                del self._superseded_at[version]
+
 
 def latest(spark: SparkSession, path: str) -> Version | None:
-    """The version in force, if one was ever finished."""
-    note = files.last_in(spark, path, f"{_NOTES}/*.json")
-    return Version(path, **json.loads(files.read_text(spark, note))) if note else None
+    """The version in force, if one was ever finished.
+
+    Notes are numbered without gaps, so the newest is found by probing, and they are never listed.
+    """
+
+    def is_noted(number: int) -> bool:
+        return files.exists(spark, _note(path, number))
+
+    if files.is_file(spark, path):
+        return None
+    number, step = _last_seen[path] if path in _last_seen and is_noted(_last_seen[path]) else 0, 1
+    while is_noted(number + step):
+        number, step = number + step, 2 * step
+    while step := step // 2:
+        number += step * is_noted(number + step)
+    if number == 0:
+        return None
+    _last_seen[path] = number
+    return Version(path, **json.loads(files.read_text(spark, _note(path, number))))
+
+
+def _note(path: str, number: int) -> str:
+    return f"{path}/{_NOTES}/{number:010d}.json"
 
 
 def required(spark: SparkSession, path: str, what: str = "table") -> Version:
@@ -54,7 +118,7 @@ def resolve(spark: SparkSession, path: str, what: str = "table") -> str:
     """The folder of the version in force, or the path itself if it holds plain files."""
     version = latest(spark, path)
     if version:
-        return version.folder
+        return version.content
     never_finished = files.last_in(spark, path, f"{_FOLDER_PREFIX}{1:010d}-*")
     if never_finished or not files.exists(spark, path):
         raise MissingInputError(what, path)
@@ -77,8 +141,10 @@ def publishing(spark: SparkSession, path: str, **notes: Any) -> Iterator[Version
     draft = Version(path, number, f"{_FOLDER_PREFIX}{number:010d}-{uuid.uuid4().hex[:8]}", notes)
     yield draft
     note = json.dumps({"number": number, "name": draft.name, "notes": draft.notes})
-    if not files.create_text(spark, f"{path}/{_NOTES}/{number:010d}.json", note):
+    if not files.create_text(spark, _note(path, number), note):
         raise ConcurrentWriteError(f"another job published version {number} of {path} first")
+    if retention := _retention.get():
+        retention._record(draft)
 
 
 def write_table(table: DataFrame, path: str, **notes: Any) -> DataFrame:
@@ -100,14 +166,25 @@ def write_into(spark: SparkSession, tables: Mapping[str, DataFrame], draft: Vers
     return {name: spark.read.schema(table.schema).parquet(f"{draft.folder}/{name}") for name, table in tables.items()}
 
 
-def read_table(spark: SparkSession, path: str, name: str = "") -> DataFrame:
-    """The Parquet table in force at the path, or the named one of several published together.
+def append_tables(spark: SparkSession, tables: Mapping[str, DataFrame], path: str, batch: int) -> None:
+    """Add a numbered batch to the plain Parquet tables `<path>/<name>`, as a partition of each.
 
-    Where versions are noted as `appends`, as those of a stream's batches are, it is all of them together.
+    A partition is written elsewhere and moved into place. One that a stopped run got that far with stays as it is.
     """
+    places = {name: f"{path}/{name}/batch={batch}" for name in tables}
+    due = {name: table for name, table in tables.items() if not files.exists(spark, places[name])}
+    with publishing(spark, path, batch=batch, appends=True) as draft:
+        side_by_side(spark, lambda name: due[name].write.parquet(f"{draft.folder}-{name}"), due)
+        for name in due:
+            files.move(spark, f"{draft.folder}-{name}", places[name])
+
+
+def read_table(spark: SparkSession, path: str, name: str = "") -> DataFrame:
+    """The Parquet table in force at the path, or the named one of several published or appended together."""
     version = required(spark, path)
-    parts = _all_names(spark, path) if version.notes.get("appends") else [version.name]
-    return spark.read.parquet(*(f"{path}/{part}/{name}" for part in parts))
+    if version.notes.get("appends"):
+        return spark.read.parquet(f"{path}/{name}").where(f"batch <= {version.notes['batch']}").drop("batch")
+    return spark.read.parquet(f"{version.folder}/{name}")
 
 
 def superseded(spark: SparkSession, path: str) -> list[str]:
@@ -116,13 +193,7 @@ def superseded(spark: SparkSession, path: str) -> list[str]:
     They are those of earlier versions and of runs that stopped. Jobs that started earlier may still read them.
     """
     version = required(spark, path)
-    needed = {version.name, *(layer.partition("/")[0] for layer in version.notes.get("layers", []))}
-    if version.notes.get("appends"):
-        needed.update(_all_names(spark, path))
+    needed = version.needs()
     being_written = f"{_FOLDER_PREFIX}{version.number + 1:010d}"
     names = files.names_in(spark, path, f"{_FOLDER_PREFIX}*")
     return [f"{path}/{name}" for name in names if name < being_written and name not in needed]
-
-
-def _all_names(spark: SparkSession, path: str) -> list[str]:
-    return [note.name for note in spark.read.schema("name string").json(f"{path}/{_NOTES}/*.json").collect()]

@@ -1,16 +1,21 @@
 """Readers for the input tables and the prepared tables. Each checks that the table is there and complete."""
 
+import itertools
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallwatch.functions.numbers import all_present
 from stallwatch.operators import cleaning, history
+from stallwatch.operators.ordered import with_row_number
 from stallwatch.schema import (
     INPUT_TABLES,
     ML_READY,
     PRICE_COLUMNS,
     PRICE_FIELDS,
+    RECORD_KEY,
     REFERENCE,
     REQUIRED_FIELDS,
     require_columns,
@@ -21,21 +26,19 @@ from stallwatch.sources.keyed_table import KeyedTable
 
 
 def is_csv(spark: SparkSession, path: str) -> bool:
-    """Whether the path is a CSV file, possibly compressed, or a folder of them. All else is Parquet."""
-    name = path.rstrip("/").rpartition("/")[2]
-    return ".csv" in name.lower() or files.last_in(spark, path, "*.[cC][sS][vV]*") is not None
+    """Whether the path is a CSV file, possibly compressed, or has such files in or under it. All else is Parquet."""
+    names = map(str.lower, itertools.chain([path.rstrip("/").rpartition("/")[2]], files.names_under(spark, path)))
+    return ".csv" in next((name for name in names if ".csv" in name or name.endswith(".parquet")), "")
 
 
-def read_stored(
-    spark: SparkSession, path: str, what: str = "table", types: Mapping[str, str] | None = None, numbered: bool = False
-) -> DataFrame:
-    """Any published or plain table, with standardised names. `types` and `numbered` are for CSV; see `read_csv`."""
+def read_stored(spark: SparkSession, path: str, what: str = "table", **csv_options: Any) -> DataFrame:
+    """Any published or plain table, with standardised names. The options are those of `read_csv`."""
     version = published.latest(spark, path)
     if version and "keys" in version.notes:
         return KeyedTable(spark, path, version.notes["keys"]).read()
-    location = version.folder if version else published.resolve(spark, path, what)
+    location = version.content if version else published.resolve(spark, path, what)
     if is_csv(spark, location):
-        return csv_files.read_csv(spark, path, types, numbered)
+        return csv_files.read_csv(spark, path, **csv_options)
     return standardise_names(spark.read.parquet(location))
 
 
@@ -46,13 +49,22 @@ def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
     return table.selectExpr(*(f"TRY_CAST({column} AS {kind}) AS {column}" for column, kind in columns.items()))
 
 
-def read_price_lines(spark: SparkSession, path: str, number_lines: bool = True) -> DataFrame:
+def read_price_lines(
+    spark: SparkSession, path: str, number_lines: bool = True, multi_line: bool = False, lenient: bool = False
+) -> DataFrame:
     """A raw export as `line_no`, `received_at` if it has that, and the 16 fields in text, absent ones null.
 
     The export is a table that has its own `line_no`, such as a revised copy, or CSV with a header, whose
-    lines can be numbered in file order.
+    lines can be numbered in file order. See `read_csv` for `multi_line` and `as_price_lines` for `lenient`.
     """
-    lines = read_stored(spark, path, "price source", numbered=number_lines)
+    lines = read_stored(spark, path, "price source", numbered=number_lines, multi_line=multi_line)
+    return as_price_lines(lines, lenient)
+
+
+def as_price_lines(lines: DataFrame, lenient: bool = False) -> DataFrame:
+    """Check the columns of an export. If `lenient`, it may lack `pricetype`; all its prices then count as retail."""
+    if lenient and "pricetype" not in lines.columns:
+        lines = lines.withColumn("pricetype", F.lit("retail"))
     if ("withdrawn", "boolean") in lines.dtypes:
         lines = lines.where("withdrawn IS NOT TRUE")
     require_columns(lines, [*REQUIRED_FIELDS, "line_no"], "the price source")
@@ -75,24 +87,41 @@ def read_price_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_model_ready(spark: SparkSession, path: str) -> DataFrame:
-    """The model-ready rows of a stored price history, or of a CSV export, whose file order gives `line_no`."""
-    columns = {"line_no": "bigint", **ML_READY}
-    table = read_stored(spark, path, "model-ready table", columns, numbered=True)
-    require_columns(table, columns, "the model-ready table")
-    return _prepared_rows(table, "date", *PRICE_COLUMNS).select(*columns)
+    """The model-ready rows of a stored price history or of a CSV table, with a `line_no`; see `_read_keyed`."""
+    table = _read_keyed(spark, path, "model-ready table", ML_READY)
+    return _prepared_rows(table, "date", *PRICE_COLUMNS).select("line_no", *ML_READY)
 
 
 def read_reference(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """The reference rows of a stored price history or a CSV export, without those lacking date, year or price.
 
-    With `numbered` they have a `line_no`; CSV is then parsed at once, and only once.
+    With `numbered` they have a `line_no`; see `_read_keyed`.
     """
-    columns = {"line_no": "bigint", **REFERENCE} if numbered else REFERENCE
-    table = read_stored(spark, path, "reference table", columns, numbered)
+    if numbered:
+        table, columns = _read_keyed(spark, path, "reference table", REFERENCE), ["line_no", *REFERENCE]
+    else:
+        table, columns = read_stored(spark, path, "reference table", types=REFERENCE), list(REFERENCE)
     require_columns(table, columns, "the reference table")
     return _prepared_rows(table, "date", "year", "price", parsing=not numbered).select(*columns)
 
 
+def _read_keyed(spark: SparkSession, path: str, what: str, columns: Mapping[str, str]) -> DataFrame:
+    """A prepared table with a `line_no` that does not depend on how its rows are stored.
+
+    For CSV from this library, that is the Parquet copy published with it. Other tables that lack the column are
+    numbered in the order of their values.
+    """
+    version = csv_files.own_version(spark, path)
+    copy = version and version.notes["keyed_rows"]
+    location = copy if copy and files.exists(spark, copy) else path
+    table = read_stored(spark, location, what, types={"line_no": "bigint", **columns})
+    require_columns(table, columns, f"the {what}")
+    if "line_no" in table.columns:
+        return table
+    order = [name for name in (*RECORD_KEY, *columns) if name in table.columns]
+    return with_row_number(table, [], order, "line_no")
+
+
 def _prepared_rows(table: DataFrame, *needed: str, parsing: bool = False) -> DataFrame:
     """The model-ready rows of a price history; of any other table, the rows that have the needed values."""
     if history.READY in table.columns:

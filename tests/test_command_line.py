@@ -43,6 +43,19 @@ def test_prepare_replaces_its_outputs_but_not_after_a_bad_start(spark, tmp_path,
     assert (row["date"], row["price"], row["price_pct_change"]) == ("2018-02-15", "20.0", "1.0")
 
 
+def test_lenient_preparation_needs_no_price_type_but_heeds_one(spark, tmp_path, capsys):
+    source = tmp_path / "export.csv"
+    paths = {"source": source, "ml_ready_path": tmp_path / "ml_ready", "reference_path": tmp_path / "reference"}
+    lines = building.series([1, 2, 3, 4], pricetype="Wholesale") + building.series([1, 2, 3])
+    source.write_text(building.csv_text(lines))
+    assert run(spark, "prepare", "--lenient", **paths) == 0
+    source.write_text(building.csv_text(lines, [name for name in REQUIRED_FIELDS if name != "pricetype"]))
+    assert (run(spark, "prepare", **paths), run(spark, "prepare", "--lenient", **paths)) == (1, 0)
+    assert capsys.readouterr().out.splitlines() == ["1 rows, 21 columns", "2 rows, 21 columns"]
+    for name in ("ml_ready_path", "reference_path"):
+        assert sorted(row["price"] for row in stored_csv(spark, paths[name])) == ["2.0", "3.0"]
+
+
 def test_strict_preparation_sets_unreadable_dates_aside_or_fails_on_them(spark, tmp_path):
     lines = building.numbered([building.line(date=" 15/02/2011"), *building.series(range(1, 9))])
     paths = {"ml_ready_path": tmp_path / "strict", "set_aside_path": tmp_path / "aside"}

@@ -75,3 +75,14 @@ def test_a_folder_of_files_is_prepared_as_one_export(spark, tmp_path):
     assert published.read_table(spark, paths[2], "overlong_records").collect() == [
         (1, 3, "more_fields_than_header", "," * 16)
     ]
+
+
+def test_files_in_subfolders_are_loaded_and_one_of_no_bytes_is_reported(spark, tmp_path):
+    office = tmp_path / "in box" / "Süd"
+    office.mkdir(parents=True)
+    (office / "a.csv").write_text("")
+    (office / "b.csv").write_text(csv_text(series([10, 20])))
+    loaded = preparation.load_deliveries(spark, f"file://{office.parent}", str(tmp_path / "loaded"))
+    assert sorted(loaded["records"].select("file_id", "price").collect()) == [(2, "10"), (2, "20")]
+    (rejected,) = loaded["rejected_files"].collect()
+    assert (rejected.file_id, rejected.status) == (1, "empty") and rejected.file_name.endswith("/a.csv")

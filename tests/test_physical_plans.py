@@ -3,7 +3,7 @@
 import re
 
 from stallwatch.operators import cleaning, history
-from stallwatch.queries import dashboard, exploration, prediction, shared
+from stallwatch.queries import dashboard, exploration, prediction, preparation, shared
 from stallwatch.session import configured
 
 
@@ -40,3 +40,8 @@ def test_reports_read_only_their_columns(spark, small_dir, capsys):
 
 def test_latest_records_are_thinned_before_the_shuffle(spark, small_dir, capsys):
     assert "row_number(), 1, Partial" in plan(prediction.latest_market_record(spark, small_dir), capsys)
+
+
+def test_a_single_parsed_field_is_all_that_is_read(spark, small_dir, capsys):
+    text = plan(preparation.parse_raw_prices(spark, small_dir).select("price"), capsys)
+    assert "ReadSchema: struct<price:string>" in text

@@ -1,14 +1,19 @@
+import json
 import random
 
+import duckdb
 import pyarrow as pa
 import pytest
 
-from stallwatch.errors import ColumnError, ConcurrentWriteError, MissingInputError
-from stallwatch.schema import REFERENCE, REQUIRED_FIELDS
+from stallwatch.errors import BrokenCsvError, ColumnError, ConcurrentWriteError, MissingInputError
+from stallwatch.ml.split import TimeSplit
+from stallwatch.plans import preparation
+from stallwatch.schema import ML_READY, REFERENCE, REQUIRED_FIELDS
 from stallwatch.session import configured
 from stallwatch.sources import csv_files, files, keyed_table, published, scratch, tables
 from stallwatch.sources.keyed_table import REMOVED, KeyedTable
 from tests.building import csv_text, line, series
+from tests.comparing import assert_same_rows, stated_result
 
 
 class Stop(Exception):
@@ -48,6 +53,31 @@ def test_publishing_leaves_other_files_alone(spark, tmp_path):
     assert tables.read_stored(spark, str(tmp_path)).count() == 3
 
 
+def test_the_newest_of_many_versions_is_found_without_listing_them(spark, tmp_path, monkeypatch):
+    (tmp_path / "_published").mkdir()
+    for number in range(1, 3001):
+        note = json.dumps({"number": number, "name": "folder", "notes": {}})
+        (tmp_path / "_published" / f"{number:010d}.json").write_text(note)
+    probes, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *arguments: probes.append(arguments) or exists(*arguments))
+    monkeypatch.delattr(files, "_matches")
+    assert published.latest(spark, str(tmp_path)).number == 3000 and len(probes) < 25
+    probes.clear()
+    assert published.latest(spark, str(tmp_path)).number == 3000 and len(probes) == 2
+
+
+def test_retention_frees_only_superseded_versions_that_it_saw_being_made(spark, tmp_path):
+    path, retention = str(tmp_path), published.Retention(spark, seconds=0)
+    published.write_table(spark.range(1), path)
+    table = KeyedTable(spark, f"{path}/merged", ["id"])
+    with retention.watching():
+        for count in range(2, 6):
+            published.write_table(spark.range(count), path)
+            table.merge(spark.range(count, count + 1))
+    assert sorted(int(folder.name.split("-")[1]) for folder in tmp_path.glob("version-*")) == [1, 5]
+    assert (published.read_table(spark, path).count(), table.read().count()) == (5, 4)
+
+
 def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch.scope(spark):
         (staged,) = scratch.stage(spark.range(1, numPartitions=1), "numbers").inputFiles()
@@ -67,7 +97,7 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path,
         table.merge(spark.createDataFrame(pa.Table.from_pylist(changes)))
         expected |= {change["key"]: None if change[REMOVED] else merge for change in changes}
         assert sorted(table.read().collect()) == sorted(pair for pair in expected.items() if pair[1] is not None)
-        assert len(table.version().notes["layers"]) <= 3
+        assert max(map(len, table.version().notes["folders"].values())) <= 3
     spare = published.superseded(spark, str(tmp_path))
     assert spare and not [file for file in table.read().inputFiles() if any(folder in file for folder in spare)]
 
@@ -94,13 +124,61 @@ def test_csv_lines_are_numbered_in_file_order_across_blocks_and_files(spark, tmp
     ) == [(at, str(at), None) for at in range(1, 301)]
 
 
-def test_a_large_csv_export_is_split_unless_a_field_spans_lines(spark, tmp_path):
-    for name, market in {"plain.csv": 'Mill, "Old"', "broken.csv": "Old\nMill"}.items():
-        (tmp_path / name).write_text(csv_text(series(range(200), market=market)))
-        with configured(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-            found = csv_files.read_csv(spark, str(tmp_path / name)).selectExpr("market", "spark_partition_id()")
-            markets, tasks = zip(*found.collect())
-        assert markets == (market,) * 200 and (len(set(tasks)) > 1) == (name == "plain.csv")
+@pytest.mark.parametrize(("field", "market"), [('"Mill, ""Old"""', 'Mill, "Old"'), ('Old 5" Mill', 'Old 5" Mill')])
+def test_a_large_csv_export_is_split_whatever_quotes_it_has(spark, tmp_path, field, market):
+    (tmp_path / "2020" / "north").mkdir(parents=True)
+    (tmp_path / "2020" / "north" / "export.csv").write_text(csv_text(series(range(200))).replace("Old Mill", field))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        found = tables.read_stored(spark, tmp_path.as_uri()).selectExpr("market", "spark_partition_id()")
+        markets, tasks = zip(*found.collect())
+    assert markets == (market,) * 200 and len(set(tasks)) > 4
+
+
+def test_fields_span_lines_only_if_that_is_asked_for(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(csv_text(series(range(20), market="Old\nMill")))
+    with pytest.raises(BrokenCsvError, match="export.csv, line 2: .* multi-line"):
+        tables.read_price_lines(spark, str(tmp_path))
+    found = tables.read_price_lines(spark, str(tmp_path), multi_line=True).select("line_no", "market").collect()
+    assert sorted(found) == [(line_no, "Old\nMill") for line_no in range(1, 21)]
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_an_unclosed_quote_is_named_and_replaces_no_output(spark, tmp_path, multi_line):
+    source, paths = tmp_path / "export.csv", [str(tmp_path / name) for name in ("ml_ready", "reference")]
+    lines = csv_text(series(range(1, 301), priceflag="seen, twice")).splitlines(keepends=True)
+    source.write_text("".join(lines))
+    preparation.prepare(spark, str(source), *paths)
+    # This corruption is made up for the test.
+    lines[210] = lines[210].replace("Old Mill", '"Old Mill')
+    source.write_text("".join(lines))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        with pytest.raises(BrokenCsvError, match="export.csv, line 211:"):
+            preparation.prepare(spark, str(source), *paths, multi_line=multi_line)
+    assert spark.read.csv(f"{paths[0]}/csv", header=True).count() == 298
+
+
+def test_the_fixed_folder_holds_the_last_run_and_training_splits_it_like_the_source(spark, awkward_dir, tmp_path):
+    paths = [str(tmp_path / name) for name in ("ml_ready", "reference")]
+    (tmp_path / "first.csv").write_text(csv_text(series(range(1, 9))))
+    for source in (str(tmp_path / "first.csv"), f"{awkward_dir}/raw_prices.parquet"):
+        prepared = preparation.prepare(spark, source, *paths)
+    expected = stated_result("etl_ml_ready", awkward_dir)
+    assert prepared.folders == [f"{path}/csv" for path in paths]
+    for folder, columns in zip(prepared.folders, (ML_READY, REFERENCE)):
+        found = duckdb.read_csv(f"{folder}/**/*.csv", header=True, columns=columns).to_arrow_table()
+        assert_same_rows(found, expected.select(list(columns)))
+    for path in (paths[0], prepared.folders[0]):
+        rows = tables.read_model_ready(spark, path)
+        sides = rows.select("line_no", TimeSplit.of(rows).side())
+        assert_same_rows(sides, stated_result("time_split", awkward_dir).select(["line_no", "split"]))
+
+
+def test_a_foreign_model_ready_file_is_numbered_by_its_values(spark, tmp_path):
+    rows = [{**dict.fromkeys(ML_READY, "2"), **line(price=str(price))} for price in (10, 9, 30)]
+    for name, order in {"one.csv": rows, "other.csv": rows[::-1]}.items():
+        (tmp_path / name).write_text(csv_text(order, list(ML_READY)))
+        found = tables.read_model_ready(spark, str(tmp_path / name)).select("line_no", "price").collect()
+        assert dict(found) == {1: 9, 2: 10, 3: 30}
 
 
 def test_a_reference_file_is_typed_leniently_and_checked(spark, tmp_path):
