@@ -1,22 +1,25 @@
 """A Parquet table that takes inserts, updates and deletes at the cost of the change, not of the table.
 
-Every merge publishes one more folder of changed rows, and the newest row of a key counts. Where a table
-format with MERGE is at hand, this class is the one place to exchange.
+Rows lie in buckets by a hash of their first key. Every merge publishes one more folder of changed rows in the
+buckets that it touches, and the newest row of a key counts. Other buckets are neither read nor rewritten. Where a
+table format with MERGE is at hand, this class is the one place to exchange.
 """
 
-import functools
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallwatch.sources import files, published
 
 REMOVED = "_removed"
+_MERGE = "_merge"
 
-# Change folders are folded into one when there are this many, and into the base once they reach this share of it.
+# The number of buckets of a new table; by default one for each core.
+BUCKETS_SETTING = "spark.stallwatch.tableBuckets"
+# A bucket's change folders are folded into one when there are this many, and into its base at this share of it.
 MAX_CHANGE_FOLDERS = 8
 REWRITE_SHARE = 0.25
 
@@ -31,21 +34,42 @@ class KeyedTable:
         """The last finished merge, or None before the first."""
         return published.latest(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later merges do not alter the DataFrame."""
-        return self._current(self._layers())
+    def buckets_of(self, rows: DataFrame) -> list[str]:
+        """The buckets in which rows with these values of the first key lie."""
+        buckets = rows.select(self._bucket(self._notes()["buckets"])).distinct()
+        return [str(row.bucket) for row in buckets.collect()]
 
-    def log(self) -> DataFrame:
-        """All stored rows, outdated ones too. Narrow them down, then pass them to `newest`."""
-        return _stacked(self._layers())
+    def read(self, buckets: Sequence[str] | None = None) -> DataFrame:
+        """The rows as they are now, of some buckets or of all. Later merges do not alter the DataFrame.
+
+        Only the changes go through a window, and only the buckets that have changes are checked against them.
+        """
+        notes = self._notes()
+        chosen = _chosen(notes, buckets)
+
+        def bases(have_changes: bool) -> DataFrame:
+            names = [folders[0] for folders in chosen if (len(folders) > 1) == have_changes]
+            return self._scan(notes, names).where(~F.col(REMOVED)).drop(REMOVED, _MERGE)
+
+        if all(len(folders) == 1 for folders in chosen):
+            return bases(False)
+        changes = self._scan(notes, [name for folders in chosen for name in folders[1:]])
+        unchanged = bases(False).unionByName(bases(True).join(changes, self.keys, "left_anti"))
+        return unchanged.unionByName(self.newest(changes))
+
+    def log(self, buckets: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows of some buckets or of all, outdated ones too. Narrow them down for `newest`."""
+        notes = self._notes()
+        return self._scan(notes, [name for folders in _chosen(notes, buckets) for name in folders])
 
     def newest(self, log: DataFrame) -> DataFrame:
         """The rows in force among a part of the `log` that holds all or none of the rows of each key."""
-        return self._last_words(log).where(~F.col(REMOVED)).drop(REMOVED)
+        return self._last_words(log).where(~F.col(REMOVED)).drop(REMOVED, _MERGE)
 
     def last_changes(self) -> DataFrame:
         """The changes of the last merge as they were given."""
-        return self._layers()[-1]
+        version = published.required(self.spark, self.path)
+        return self._scan(version.notes, [f"{version.name}/changes"]).drop(_MERGE, "bucket")
 
     def merge(self, changes: DataFrame, **notes: Any) -> None:
         """Insert or replace the rows in one step.
@@ -56,45 +80,62 @@ class KeyedTable:
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
         earlier = self.version()
-        with published.publishing(self.spark, self.path, keys=self.keys, **notes) as draft:
-            kept = self._compacted(earlier, draft) if earlier else []
-            changes.write.parquet(f"{draft.folder}/changes")
-            draft.notes.update(schema=changes.schema.jsonValue(), layers=[*kept, f"{draft.name}/changes"])
-
-    def _compacted(self, earlier: published.Version, draft: published.Version) -> list[str]:
-        """The earlier folders, folded together if they have become too many to read quickly."""
-        names = earlier.notes["layers"]
-        if len(names) <= MAX_CHANGE_FOLDERS:
-            return names
-        base_size, *change_sizes = (files.size_in_bytes(self.spark, f"{self.path}/{name}") for name in names)
-        layers = self._layers()
-        if sum(change_sizes) >= REWRITE_SHARE * base_size:
-            kept = []
-            folded = self._current(layers).withColumn(REMOVED, F.lit(False))
-        else:
-            kept = names[:1]
-            folded = self._last_words(_stacked(layers[1:]))
-        folded.write.parquet(f"{draft.folder}/folded")
-        return [*kept, f"{draft.name}/folded"]
-
-    def _layers(self) -> list[DataFrame]:
-        notes = published.required(self.spark, self.path).notes
+        count = earlier.notes["buckets"] if earlier else self._buckets_of_new_table()
+        with published.publishing(self.spark, self.path, keys=self.keys, buckets=count, **notes) as draft:
+            changes = changes.withColumn(_MERGE, F.lit(draft.number))
+            written = self._write(changes, f"{draft.name}/changes", count)
+            folders = earlier.notes["folders"] | self._compacted(earlier.notes, written, draft) if earlier else {}
+            folders |= {bucket: [*folders.get(bucket, []), name] for bucket, name in written.items()}
+            builds_on = sorted({name.partition("/")[0] for names in folders.values() for name in names})
+            draft.notes.update(schema=changes.schema.jsonValue(), folders=folders, builds_on=builds_on)
+
+    def _compacted(
+        self, notes: Mapping[str, Any], touched: Iterable[str], draft: published.Version
+    ) -> dict[str, list[str]]:
+        """New lists of folders for those of the touched buckets that have too many to read quickly."""
+        crowded = [bucket for bucket in touched if len(notes["folders"].get(bucket, [])) > MAX_CHANGE_FOLDERS]
+        if not crowded:
+            return {}
+        kept, rewritten, folded = {}, [], []
+        for bucket in crowded:
+            base, *changes = notes["folders"][bucket]
+            base_size, *sizes = (files.size_in_bytes(self.spark, f"{self.path}/{name}") for name in (base, *changes))
+            if sum(sizes) >= REWRITE_SHARE * base_size:
+                rewritten.append(bucket)
+            else:
+                kept[bucket] = base
+                folded += changes
+        bases = self.read(rewritten).withColumns({REMOVED: F.lit(False), _MERGE: F.lit(0)})
+        rows = bases.unionByName(self._last_words(self._scan(notes, folded)))
+        written = self._write(rows, f"{draft.name}/folded", notes["buckets"])
+        return {bucket: [names[bucket] for names in (kept, written) if bucket in names] for bucket in crowded}
+
+    def _write(self, rows: DataFrame, name: str, count: int) -> dict[str, str]:
+        """Write the rows in key order, so that scans can skip pages, and name each filled bucket's folder."""
+        dealt = rows.select("*", self._bucket(count)).hint("rebalance", "bucket")
+        dealt.sortWithinPartitions("bucket", *self.keys).write.partitionBy("bucket").parquet(f"{self.path}/{name}")
+        children = files.names_in(self.spark, f"{self.path}/{name}", "bucket=*")
+        return {child.removeprefix("bucket="): f"{name}/{child}" for child in children}
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), count).alias("bucket")
+
+    def _buckets_of_new_table(self) -> int:
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(self.spark.sparkContext.defaultParallelism)))
+
+    def _notes(self) -> dict[str, Any]:
+        return published.required(self.spark, self.path).notes
+
+    def _scan(self, notes: Mapping[str, Any], names: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(notes["schema"]))
-        return [reader.parquet(f"{self.path}/{name}") for name in notes["layers"]]
-
-    def _current(self, layers: Sequence[DataFrame]) -> DataFrame:
-        """Only the changes go through a window; the large base is merely checked against their keys."""
-        base = layers[0].where(~F.col(REMOVED)).drop(REMOVED)
-        if len(layers) == 1:
-            return base
-        changes = _stacked(layers[1:])
-        return base.join(changes, self.keys, "left_anti").unionByName(self.newest(changes)).select(*base.columns)
+        return reader.parquet(*(f"{self.path}/{name}" for name in names)).where(F.lit(bool(names)))
 
     def _last_words(self, log: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_layer"), REMOVED)
-        return log.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank", "_layer")
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_MERGE), REMOVED)
+        return log.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
-def _stacked(layers: Sequence[DataFrame]) -> DataFrame:
-    numbered = (layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
-    return functools.reduce(DataFrame.unionByName, numbered)
+def _chosen(notes: Mapping[str, Any], buckets: Sequence[str] | None) -> list[list[str]]:
+    """For each of the buckets that has rows, its base folder and then its change folders."""
+    folders = notes["folders"]
+    return [folders[bucket] for bucket in (folders if buckets is None else buckets) if bucket in folders]

@@ -2,9 +2,11 @@
 
 import math
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,12 +33,14 @@ class Feed:
 
     It is looked at `every` so often; with None, the stream works off what is there and stops. A stream's
     state is divided once and for all among `state_tasks`, by default the session's shuffle partitions.
+    Versions that the running stream has superseded are freed after `retention_seconds`, the time that readers have.
     """
 
     folder: str
     every: str | None = "60 seconds"
     files_per_batch: int | None = None
     state_tasks: int | None = None
+    retention_seconds: float = 6 * 3600
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         # By default Spark passes over files that are dated more than a week before the newest one.
@@ -52,9 +56,10 @@ class Feed:
         staged first, so the stream's state advances exactly once however often the handler reads it.
         """
         spark = stream.sparkSession
+        retention = published.Retention(spark, self.retention_seconds)
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            with scratch.scope(spark):
+            with scratch.scope(spark), retention.watching():
                 folder = scratch.new_folder(spark, "batch")
                 batch.write.parquet(folder)
                 handle(spark.read.schema(batch.schema).parquet(folder), number)
@@ -77,20 +82,25 @@ def backfill(spark: SparkSession, path: str, batches: int = 3) -> Feed:
     folder = published.resolve(spark, path)
     table = spark.read.parquet(folder)
     cores = spark.sparkContext.defaultParallelism
-    if len(table.inputFiles()) < batches:
+    file_count = len(table.inputFiles())
+    if file_count < batches:
         folder = scratch.new_folder(spark, "arrivals")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / (batches * cores))).parquet(folder)
-        table = spark.read.schema(table.schema).parquet(folder)
-    return Feed(folder, every=None, files_per_batch=math.ceil(len(table.inputFiles()) / batches), state_tasks=cores)
+        file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    return Feed(folder, every=None, files_per_batch=math.ceil(file_count / batches), state_tasks=cores)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row for each key, in the batch in which the key first appears.
+    """One row for each key, in the batch in which the key first appears. The state holds 32 bytes of digest per key.
 
-    `dropDuplicates` would shuffle every copy of a row to one task. An aggregate combines them before the
-    shuffle, and a key is new exactly when its first batch is also its last.
+    `dropDuplicates` alone would shuffle every copy of a row to one task, so each task first drops its own.
     """
-    others = (F.first(name).alias(name) for name in stream.columns if name not in keys)
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
-    seen = seen.agg(*others, (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    return seen.where("_is_new").select(*stream.columns)
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["_digest"].unique(), batch["_digest"]))
+
+    # Adding zero turns -0.0 into the 0.0 that it equals.
+    values = (F.expr(f"{name} + 0D AS {name}" if dict(stream.dtypes)[name] == "double" else name) for name in keys)
+    digested = stream.withColumn("_digest", F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)))
+    return digested.mapInArrow(thinned, digested.schema).dropDuplicates(["_digest"]).drop("_digest")
