@@ -1,6 +1,7 @@
 """Judging predictions of the next price. The baseline that every model has to face predicts no change."""
 
 import functools
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +13,13 @@ from stallwatch.operators.ordered import first_rows
 from stallwatch.operators.statistics import density_grid
 from stallwatch.schema import ACTUAL, FEATURES, PREDICTED, TARGET
 
+log = logging.getLogger(__name__)
+
 BASELINE = "Baseline"
 FOREST = "Random Forest"
 NETWORK = "Neural Network"
 BOOSTED = "Boosted Trees"
+SMOOTHING = "Exponential Smoothing"
 
 
 class Baseline:
@@ -70,6 +74,13 @@ def against_baseline(results: DataFrame, name: str) -> DataFrame:
     return measures.withColumn("beats_baseline", (F.col("model") != BASELINE) & lower)
 
 
+def logged(measures: DataFrame) -> DataFrame:
+    """Write the two rows of `against_baseline` to the log, and return them."""
+    for row in measures.select("model", "test_rows", "mae", "rmse", "r2").collect():
+        log.info("%s on %d rows: mae %.2f, rmse %.2f, r2 %s", *row)
+    return measures
+
+
 def error_extremes(results: DataFrame, count: int = 10) -> DataFrame:
     """The best and the worst predictions, each ranked from 1."""
     shown = results.select(

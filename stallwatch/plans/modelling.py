@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.errors import StallwatchError
-from stallwatch.ml import evaluation
+from stallwatch.ml import evaluation, smoothing
+from stallwatch.ml.encoding import Encoding
 from stallwatch.ml.network import NetworkSettings, learn_network
 from stallwatch.ml.split import TimeSplit
 from stallwatch.ml.store import PriceModel, load_model, save_model
@@ -26,7 +27,7 @@ from stallwatch.ml.trees import (
 from stallwatch.operators import statistics
 from stallwatch.schema import ACTUAL, PREDICTED, TARGET
 from stallwatch.session import side_by_side
-from stallwatch.sources import csv_files, published, tables
+from stallwatch.sources import csv_files, published, scratch, tables
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +37,32 @@ REPORTED_IMPORTANCES = {"table": 20, "chart": 15}
 
 def split_rows(spark: SparkSession, ml_ready_path: str) -> tuple[DataFrame, TimeSplit]:
     """The stored model-ready rows and their split by time."""
-    rows = tables.read_model_ready(spark, ml_ready_path)
-    return rows, TimeSplit.of(rows)
+    examples = _Examples.at(spark, ml_ready_path)
+    return examples.rows, examples.split
+
+
+class _Examples:
+    """One state of a model-ready table with its split and encoding, which all jobs of a session share."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        with scratch.for_the_session():
+            self.rows = tables.read_model_ready(spark, path)
+        with scratch.scope(spark):
+            self.split = TimeSplit.of(self.rows)
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "_Examples":
+        return cls._in_state(spark, path, published.state(spark, path, "model-ready table"))
+
+    @classmethod
+    @functools.lru_cache(maxsize=4)
+    def _in_state(cls, spark: SparkSession, path: str, state: str) -> "_Examples":
+        return cls(spark, path)
+
+    @functools.cached_property
+    def encoding(self) -> Encoding:
+        with scratch.for_the_session():
+            return Encoding.learn(self.rows.where(self.split.is_train()))
 
 
 def train_forest(
@@ -51,8 +76,9 @@ def train_forest(
 
     Returns its test errors beside the baseline's.
     """
-    rows, split = split_rows(spark, ml_ready_path)
-    model = learn_forest(rows.where(split.is_train()), settings)
+    examples = _Examples.at(spark, ml_ready_path)
+    rows, split = examples.rows, examples.split
+    model = learn_forest(rows.where(split.is_train()), settings, examples.encoding)
     save_model(model, model_path, {"predictions": _results(model, rows.where(split.is_test()), split)})
     csv_files.write_csv(results_on_test_rows(spark, model_path), predictions_path)
     return _reported(spark, model_path, evaluation.FOREST)
@@ -76,6 +102,18 @@ def train_boosted_trees(
     return _reported(spark, model_path, evaluation.BOOSTED)
 
 
+def train_smoothing(spark: SparkSession, history_path: str, model_path: str) -> DataFrame:
+    """Fit exponential smoothing to every series. Returns its test errors beside the baseline's.
+
+    The table `series`, with each one's alpha and last level, is saved together with the test `predictions`.
+    """
+    _, split = split_rows(spark, history_path)
+    with scratch.scope(spark):
+        series, predictions = smoothing.fit_series(tables.read_price_history(spark, history_path), split)
+        saved = published.write_tables(spark, {"series": series, "predictions": predictions}, model_path)
+    return evaluation.logged(evaluation.against_baseline(saved["predictions"], evaluation.SMOOTHING))
+
+
 def held_out_results(spark: SparkSession, model_path: str) -> DataFrame:
     """The predictions saved with a model; `split` says 'validation' or 'test'."""
     return published.read_table(spark, model_path, "predictions")
@@ -97,7 +135,8 @@ def select_model(
     """Compare the baseline with named models that were trained on the same table, and publish the winner.
 
     The report holds the `comparison`, and the winner's `predictions` with their `error_histogram` and their
-    `actual_vs_predicted` grid. The baseline may win, but only a trained model is saved.
+    `actual_vs_predicted` grid; the predictions also go to `<report_path>/final_predictions/csv`. The baseline may
+    win, but only a trained model is saved.
     """
     results = {name: results_on_test_rows(spark, path) for name, path in model_paths.items()}
     test_rows = next(iter(results.values())).withColumnRenamed(ACTUAL, TARGET)
@@ -115,11 +154,20 @@ def select_model(
             "actual_vs_predicted": evaluation.actual_against_predicted(winner),
         }
         published.write_into(spark, {"predictions": winner, **charts}, draft)
+        csv_files.write_csv(winner.drop("line_no"), f"{report_path}/final_predictions")
+        draft.notes["winner"] = ranking[0]
         best_trained = next(name for name in ranking if name in model_paths)
         save_model(load_model(spark, model_paths[best_trained]), best_model_path)
     return comparison
 
 
+def final_predictions(spark: SparkSession, report_path: str) -> DataFrame:
+    """The test predictions of the model that `select_model` chose, with its name."""
+    report = published.required(spark, report_path, "model comparison")
+    results = spark.read.parquet(f"{report.folder}/predictions")
+    return results.select("line_no", F.lit(report.notes["winner"]).alias("model"), *results.columns[1:])
+
+
 def publish_importances(spark: SparkSession, model_path: str, report_path: str) -> DataFrame:
     """Rank all inputs of a saved tree model, and publish the leading ones as a `table` and as `chart` data."""
     model = load_model(spark, model_path)
@@ -205,11 +253,12 @@ def _train_with_validation(
     spark: SparkSession,
     ml_ready_path: str,
     model_path: str,
-    learn: Callable[[DataFrame, TimeSplit], tuple[PriceModel, LossCurve]],
+    learn: Callable[..., tuple[PriceModel, LossCurve]],
     step_name: str,
 ) -> None:
-    rows, split = split_rows(spark, ml_ready_path)
-    model, curve = learn(rows, split)
+    examples = _Examples.at(spark, ml_ready_path)
+    rows, split = examples.rows, examples.split
+    model, curve = learn(rows, split, encoding=examples.encoding)
     predictions = _results(model, rows.where(~split.is_fit()), split)
     save_model(model, model_path, {"predictions": predictions, "losses": curve.table(spark, step_name)})
 

@@ -150,9 +150,26 @@ def boosted_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline, forest and network on the same test rows. The winner's predictions are published."""
+    return modelling.select_model(spark, _candidates(spark, data_dir), *outputs(spark, "comparison", "best_model"))
+
+
+def publish_final_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Select the best model, publish its test predictions as the final CSV, and return them under its name."""
+    report_path, best_model_path = outputs(spark, "comparison", "best_model")
+    modelling.select_model(spark, _candidates(spark, data_dir), report_path, best_model_path)
+    return modelling.final_predictions(spark, report_path)
+
+
+def train_series_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save exponential smoothing for every series, and return its forecasts for the test rows."""
+    (path,) = outputs(spark, "smoothing")
+    modelling.train_smoothing(spark, workspace(spark, data_dir).price_history(), path)
+    return published.read_table(spark, path, "predictions")
+
+
+def _candidates(spark: SparkSession, data_dir: str) -> dict[str, str]:
     stored = workspace(spark, data_dir)
-    models = {evaluation.FOREST: stored.forest(), evaluation.NETWORK: stored.network()}
-    return modelling.select_model(spark, models, *outputs(spark, "comparison", "best_model"))
+    return {evaluation.FOREST: stored.forest(), evaluation.NETWORK: stored.network()}
 
 
 def _split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TimeSplit]:

@@ -5,13 +5,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from stallwatch.errors import NotEnoughRowsError
+from stallwatch.errors import NotEnoughRowsError, StallwatchError
 from stallwatch.ml import evaluation, network, training, trees
+from stallwatch.ml.encoding import FIRST_SLOT
 from stallwatch.ml.split import TimeSplit
 from stallwatch.ml.store import load_model
 from stallwatch.plans import modelling as jobs
 from stallwatch.queries import modelling, shared
 from stallwatch.schema import ACTUAL, CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, PREDICTED, TARGET
+from stallwatch.session import configured
 from stallwatch.sources import published, tables
 from tests.comparing import assert_same_rows, stated_result
 
@@ -47,6 +49,19 @@ def assert_useful(predicted, judged, learned, most_times_baseline):
     assert mae <= most_times_baseline * (judged[TARGET] - judged.price).abs().mean()
 
 
+def assert_grid(cells, results):
+    pairs = results[[ACTUAL, PREDICTED]].to_numpy()
+    grid = np.histogram2d(*pairs.T, bins=50, range=[(pairs.min(), pairs.max())] * 2)[0]
+    assert {cell[:3] for cell in cells.collect()} == {(x + 1, y + 1, grid[x, y]) for x, y in np.argwhere(grid)}
+
+
+def made_up_rows(spark, count, **columns):
+    """Model-ready rows that are all alike but for the given SQL of their `id`."""
+    plain = dict.fromkeys(NUMERIC_FEATURES, "1D") | dict.fromkeys(CATEGORICAL_FEATURES, "string(NULL)")
+    columns = {"line_no": "id", "date": "date'2020-01-15'", **plain, **columns}
+    return spark.range(count).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
+
+
 def test_the_forest_predicts_later_prices(forest_results, rows):
     train = rows[rows.split == "train"]
     test = rows[rows.split == "test"]
@@ -83,10 +98,7 @@ def test_error_reports(spark, medium_dir, forest_results):
     bins = modelling.forest_error_histogram(spark, medium_dir).orderBy("bin").collect()
     assert [row.records for row in bins] == np.histogram(forest_results.prediction_error, 50)[0].tolist()
 
-    pairs = forest_results[[ACTUAL, PREDICTED]].to_numpy()
-    grid = np.histogram2d(*pairs.T, bins=50, range=[(pairs.min(), pairs.max())] * 2)[0]
-    cells = modelling.forest_actual_vs_predicted(spark, medium_dir).collect()
-    assert {cell[:3] for cell in cells} == {(x + 1, y + 1, grid[x, y]) for x, y in np.argwhere(grid)}
+    assert_grid(modelling.forest_actual_vs_predicted(spark, medium_dir), forest_results)
 
     segments = modelling.forest_errors_by_segment(spark, medium_dir).collect()
     assert sum(segment.test_rows for segment in segments) == 3 * len(errors)
@@ -113,17 +125,45 @@ def test_every_slot_has_an_importance_and_prices_lead(spark, medium_dir):
 
 
 def test_importance_goes_to_the_slot_that_decides_the_target(spark):
-    made_up = spark.range(400).selectExpr(
-        "id AS line_no",
-        *(f"1D AS {name}" for name in NUMERIC_FEATURES),
-        *(f"string(NULL) AS {name}" for name in CATEGORICAL_FEATURES if name not in ("market", "commodity")),
-        "'stall ' || id AS market",
-        "array('zest', NULL, '\U0001f33e', '～')[id % 4] AS commodity",
-        f"if(id % 4 = 2, 50D, 1D) AS {TARGET}",
+    commodity = "array('zest', NULL, '\U0001f33e', '～')[id % 4]"
+    made_up = made_up_rows(
+        spark, 400, market="'stall ' || id", commodity=commodity, next_month_price="if(id % 4 = 2, 50D, 1D)"
     )
     model = trees.learn_forest(made_up, trees.ForestSettings(trees=2, inputs_per_split="all"))
     assert model.importances().where("importance > 0").collect() == [("cat__commodity_\U0001f33e", 1.0, 1)]
-    assert len(model.slots) == 11 + 8 and model.encoding.width == 11 + 408
+    assert sorted(model.slots) == list(range(11 + 408))
+
+
+def test_trees_learn_a_market_with_under_a_thousandth_of_the_rows(spark):
+    rare = "id % 1100 = 7"
+    table = made_up_rows(
+        spark, 120_000, market=f"if({rare}, 'Summit', 'stall ' || id % 9)", next_month_price=f"if({rare}, 90D, 1D)"
+    )
+    split, summit = TimeSplit.of(table), table.where("line_no = 7")
+    forest = trees.learn_forest(table.where(split.is_train()), trees.ForestSettings(trees=2, inputs_per_split="all"))
+    boosted, _ = trees.learn_boosted_trees(table, split, trees.BoostingSettings(stopping=training.EarlyStopping(1)))
+    assert [model.predict(summit).first()[PREDICTED] for model in (forest, boosted)] == [90, 90]
+
+
+def test_every_slot_of_a_wide_network_has_weights_of_its_own(spark):
+    table = made_up_rows(spark, 60_000, market="'stall ' || id", next_month_price="double(id % 7)", price="double(id)")
+    split, settings = TimeSplit.of(table), network.NetworkSettings(stopping=training.EarlyStopping(1))
+    model, _ = network.learn_network(table, split, settings)
+    slot_weights = model.weights[0][FIRST_SLOT:-1]
+    assert len(slot_weights) == split.train_rows + 5 and slot_weights.any(axis=1).sum() == split.fit_rows + 5
+    with configured(spark, {training.MOST_SLOTS_SETTING: "1000"}), pytest.raises(StallwatchError, match="48016 inputs"):
+        network.learn_network(table, split, settings, model.encoding)
+
+
+def test_validation_targets_do_not_shape_the_boosted_trees(spark, small_dir):
+    table, split = jobs.split_rows(spark, shared.workspace(spark, small_dir).price_history())
+    other = table.withColumn(TARGET, F.when(split.is_validation(), 3 * F.col("price")).otherwise(F.col(TARGET)))
+    settings = trees.BoostingSettings(max_depth=2, stopping=training.EarlyStopping(most_steps=9, patience=3))
+    (one, one_curve), (two, two_curve) = (trees.learn_boosted_trees(rows, split, settings) for rows in (table, other))
+    assert one_curve.best_step != two_curve.best_step
+    assert all(a == pytest.approx(b, rel=1e-12) for a, b in zip(one_curve.training, two_curve.training))
+    for model, curve in ((one, one_curve), (two, two_curve)):
+        assert model.pipeline.stages[-1].treeWeights == [1.0] + [0.2] * (curve.best_step - 1)
 
 
 @pytest.mark.parametrize(
@@ -157,8 +197,8 @@ def test_the_other_candidates_are_reported_on_the_test_rows_under_their_own_name
     results = by_line(modelling.train_boosted_trees(spark, medium_dir)).loc[forest_results.index]
     figures = {row.model: row[1:5] for row in modelling.boosted_vs_baseline(spark, medium_dir).collect()}
     assert figures["Boosted Trees"] == measures(results[ACTUAL], results[PREDICTED])
-    cells = modelling.network_actual_vs_predicted(spark, medium_dir).collect()
-    assert sum(cell.records * cell.mean_actual for cell in cells) == pytest.approx(results[ACTUAL].sum())
+    predicted = by_line(modelling.train_price_network(spark, medium_dir)).loc[forest_results.index]
+    assert_grid(modelling.network_actual_vs_predicted(spark, medium_dir), predicted)
 
 
 def test_the_best_model_is_chosen_published_and_saved(spark, medium_dir, forest_results, tmp_path):
@@ -178,11 +218,18 @@ def test_the_best_model_is_chosen_published_and_saved(spark, medium_dir, forest_
     again = by_line(load_model(spark, best_path).predict(winner.select("line_no", *FEATURES)))
     np.testing.assert_allclose(again[PREDICTED], predicted[next(row.model for row in comparison if row.model in paths)])
 
+    final = by_line(modelling.publish_final_predictions(spark, medium_dir))
+    assert set(final.model) == {comparison[0].model} and final[PREDICTED].equals(predicted[comparison[0].model])
+    jobs.select_model(spark, {evaluation.NETWORK: workspace.network()}, report, best_path)
+    parts = (tmp_path / "report" / "final_predictions" / "csv").rglob("*.csv")
+    exported = pd.concat(pd.read_csv(part, float_precision="round_trip") for part in parts)
+    assert list(exported.columns) == list(final.columns[1:])
+    assert sorted(exported[PREDICTED]) == sorted(by_line(jobs.final_predictions(spark, report))[PREDICTED])
+
 
 def test_neither_test_rows_nor_storage_order_shape_a_model(spark, small_dir, monkeypatch):
     monkeypatch.setattr(training, "_MOST_ROWS_PER_SHARD", 300)
     monkeypatch.setattr(network, "_FAN_IN", 2)
-    monkeypatch.setattr(network, "MOST_SLOT_ROWS", 50)
     table = shared.ml_rows(spark, small_dir)
     split = TimeSplit.of(table)
     spoiled = {name: F.when(split.is_train(), F.col(name)).otherwise(-1.0) for name in ("price", TARGET)}
@@ -191,6 +238,7 @@ def test_neither_test_rows_nor_storage_order_shape_a_model(spark, small_dir, mon
     for learn in (
         lambda rows: trees.learn_forest(rows.where(split.is_train()), SMALL_FOREST),
         lambda rows: network.learn_network(rows, split, settings)[0],
+        lambda rows: trees.learn_boosted_trees(rows, split, trees.BoostingSettings(stopping=settings.stopping))[0],
     ):
         first, second = (by_line(learn(rows).predict(table))[PREDICTED] for rows in (table, other))
         np.testing.assert_allclose(first, second, rtol=1e-5)
@@ -228,6 +276,24 @@ def test_tuning_saves_the_settings_with_the_lowest_validation_error(spark, mediu
     assert jobs.tuned_settings(spark, str(tmp_path)) == trees.ForestSettings(trees=best.trees, max_depth=6)
 
 
+def test_tuning_and_backtest_at_their_default_settings(spark, small_dir):
+    table, split = jobs.split_rows(spark, shared.workspace(spark, small_dir).price_history())
+    candidates = {row[:2]: row for row in modelling.forest_tuning(spark, small_dir).collect()}
+    assert sorted(candidates) == [(count, depth) for count in (25, 100) for depth in (5, 10, 20)]
+    assert [key for key, row in candidates.items() if row.is_best] == [
+        min(candidates, key=lambda key: (candidates[key].rmse, key))
+    ]
+    model = trees.learn_forest(table.where(split.is_fit()), trees.ForestSettings(trees=25, max_depth=5))
+    own = by_line(model.predict(table.where(split.is_validation())))
+    assert candidates[25, 5].mae == pytest.approx((own[TARGET] - own[PREDICTED]).abs().mean())
+
+    backtest = by_line(modelling.forest_yearly_backtest(spark, small_dir))
+    last = int(backtest.year.max())
+    own = by_line(trees.learn_forest(table.where(f"year < {last}")).predict(table.where(f"year = {last}")))
+    assert backtest.year.nunique() == 3
+    np.testing.assert_allclose(backtest[backtest.year == last][PREDICTED], own[PREDICTED])
+
+
 def test_the_split_cuts_inside_a_crowded_date(spark, as_if_huge):
     table = spark.range(103).selectExpr("-id * id AS line_no", "date'2020-01-15' AS date")
     split = TimeSplit.of(table)
