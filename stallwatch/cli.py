@@ -19,6 +19,7 @@ from stallwatch.ml.trees import ForestSettings
 from stallwatch.operators import quality
 from stallwatch.operators.dashboard import View
 from stallwatch.plans import modelling, preparation, report, serving
+from stallwatch.plans.monitoring import ForecastLedger
 from stallwatch.plans.updates import StoredExport, StoredHistory
 from stallwatch.plans.workspace import Workspace
 from stallwatch.sources import published, tables
@@ -39,9 +40,12 @@ _OPTION_HELP = {
     "report_path": "the output for this command's report tables",
     "predictions_path": "the output for the test predictions, as CSV",
     "scored_path": "the output of score-reference, used if it is up to date",
+    "totals_path": "the output of total-panels, used if it is up to date",
     "loaded_path": "the output for the loaded records, the rejected files and the overlong records",
     "set_aside_path": "the output for the lines whose date is unreadable",
     "tuning_path": "the report of tune-forest",
+    "multi_line": "quoted CSV fields may hold line breaks; each file is then read by one task",
+    "lenient": "accept an export without pricetype, and count all its prices as retail",
 }
 
 
@@ -50,9 +54,9 @@ def run(spark: SparkSession, source: str, output: str) -> DataFrame:
     return Workspace(spark, source, output).run_all()
 
 
-def audit(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+def audit(spark: SparkSession, source: str, multi_line: bool = False) -> dict[str, DataFrame]:
     """Inspect a raw export: its size and repeats, its missing values, and what each cleaning stage removes."""
-    lines = tables.read_price_lines(spark, source)
+    lines = tables.read_price_lines(spark, source, multi_line=multi_line)
     return {"audit": quality.audit(lines), "missing": quality.missing_profile(lines), "funnel": quality.funnel(lines)}
 
 
@@ -116,6 +120,13 @@ def predict(
     return serving.Serving.load(spark, reference_path, model_path).answer_one(commodity, market, *prices)
 
 
+def monitor(spark: SparkSession, history_path: str, model_path: str, path: str) -> DataFrame:
+    """Enter the current forecasts in a ledger, settle earlier ones against the prices since, and show their errors."""
+    ledger, prices = ForecastLedger(spark, path), tables.read_price_history(spark, history_path)
+    ledger.issue(prices, model_path)
+    return ledger.settle(prices)
+
+
 def stream_dashboard(spark: SparkSession, feed: Feed, path: str, model_path: str | None = None) -> StreamingQuery:
     """Keep the panels of the opening dashboard view current as price lines arrive."""
     return LiveDashboard(spark, path, model_path).start(feed)
@@ -141,21 +152,25 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "train-forest": train_forest,
     "train-network": modelling.train_network,
     "train-boosted-trees": modelling.train_boosted_trees,
+    "train-smoothing": modelling.train_smoothing,
     "tune-forest": modelling.tune_forest,
     "backtest-forest": modelling.backtest_forest,
     "importances": modelling.publish_importances,
     "select-model": select_model,
     "start-up": start_up,
     "show-view": show_view,
+    "total-panels": serving.publish_panel_totals,
     "refresh-dashboard": serving.publish_panels,
     "rollup": serving.publish_rollup,
     "predict": predict,
     "answer-requests": serving.publish_answers,
     "score-reference": serving.publish_scored_reference,
     "forecast": serving.publish_forecasts,
+    "monitor": monitor,
     "stream-files": jobs.ingest_files,
     "stream-clean-prices": jobs.clean_prices,
     "stream-model-ready": jobs.maintain_model_ready,
+    "stream-revisions": jobs.follow_revisions,
     "stream-monthly-prices": jobs.maintain_monthly_prices,
     "stream-latest-prices": jobs.maintain_latest_prices,
     "stream-requests": jobs.score_requests,
@@ -208,7 +223,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         for name, default in vars(View()).items():
             command.add_argument("--" + name.replace("_", "-"), type=type(default), default=default)
     elif kind is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", help=_OPTION_HELP.get(parameter.name))
     elif kind in (str, str | None, int, float):
         command.add_argument(
             flag,

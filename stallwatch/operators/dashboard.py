@@ -30,6 +30,7 @@ TOP_COMMODITIES = 10
 KPI_COUNTS = ("records", "markets", "commodities")
 PANEL_INPUTS = (*NAMES, "year", "date", "price", PREDICTED)
 CHART_PANELS = ("top_commodities", "monthly_trend", "category_prices", "current_vs_predicted")
+_MONTH = ("year", "month_end")
 
 # The form's starting values, each the median of a price column.
 FORM_MEDIANS = {
@@ -111,6 +112,12 @@ def rollup(rows: DataFrame) -> DataFrame:
     return named.select("year", *NAMES, *KPI_COUNTS, _mean_price(), "first_date", "last_date")
 
 
+def panel_totals(scored: DataFrame) -> dict[str, DataFrame]:
+    """All that `Dashboard.panels_from` needs of the scored rows: `yearly` cells, and `monthly` totals of each scope."""
+    cells = _row_cells(scored)
+    return {"yearly": _merged(cells, *NAMES, "year"), "monthly": _merged(_in_scopes(cells), *SCOPE, *_MONTH)}
+
+
 class Dashboard:
     """The panels for a stored table of filters. Each method returns rows keyed by `filter_id`."""
 
@@ -184,6 +191,13 @@ class Dashboard:
         """
         cells = _row_cells(scored)
         yearly = stage(_merged(cells, *NAMES, "year"), "cells")
+        return self._panels(yearly, _merged(self._scoped(cells), *SCOPE, *_MONTH))
+
+    def panels_from(self, yearly: DataFrame, monthly: DataFrame) -> DataFrame:
+        """Like `panels`, from the stored `panel_totals`. No reference row is read."""
+        return self._panels(yearly, self._requested(monthly))
+
+    def _panels(self, yearly: DataFrame, monthly: DataFrame) -> DataFrame:
         empty = F.col("records") == 0
         nothing_scored = ~empty & (F.col("scored_records") == 0)
         per_scored_row = [F.try_divide(total, "scored_records") for total in ("scored_price_sum", "predicted_sum")]
@@ -197,7 +211,7 @@ class Dashboard:
             panel_items(self._top_commodities(yearly), item("top_commodities", F.col("commodity"), F.col("records"))),
             panel_items(self._category_prices(yearly), item("category_prices", F.col("category"), F.col("mean_price"))),
             panel_items(
-                self._totals(cells, "month_end"),
+                _merged(self._in_views(monthly), *VIEW, "month_end"),
                 item("monthly_trend", F.col("month_end"), _mean_price()),
                 F.when(F.col("scored_records") > 0, item("current_vs_predicted", F.col("month_end"), *per_scored_row)),
             ),
@@ -243,10 +257,13 @@ class Dashboard:
         return _merged(self._in_views(per_scope), *VIEW, by)
 
     def _scoped(self, cells: DataFrame) -> DataFrame:
-        """Cells under their scopes. If the requested scopes are few, the others go before the shuffle."""
+        return self._requested(_in_scopes(cells))
+
+    def _requested(self, scoped: DataFrame) -> DataFrame:
+        """If the requested scopes are few, the rows of the others go before the shuffle."""
         if self._few_scopes is None:
-            return _in_scopes(cells)
-        return _in_scopes(cells).join(F.broadcast(self._few_scopes), list(SCOPE), "left_semi")
+            return scoped
+        return scoped.join(F.broadcast(self._few_scopes), list(SCOPE), "left_semi")
 
     def _in_views(self, per_scope: DataFrame) -> DataFrame:
         in_range = F.col("year").between(F.col("start_year"), F.col("end_year"))

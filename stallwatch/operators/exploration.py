@@ -16,6 +16,7 @@ from stallwatch.schema import ML_READY, PRICE_COLUMNS, SERIES, TARGET
 from stallwatch.sources.scratch import stage
 
 NUMERIC_COLUMNS = tuple(name for name, kind in ML_READY.items() if kind not in ("string", "date"))
+_GROUPED_BY = "grouped_by"
 
 
 def column_overview(rows: DataFrame, names: Sequence[str] = tuple(ML_READY)) -> DataFrame:
@@ -65,10 +66,23 @@ def preview(rows: DataFrame, count: int = 10) -> DataFrame:
     return first_rows(shown, [*SERIES, "date", "line_no"], count, "position")
 
 
+def price_totals(rows: DataFrame, groupings: Sequence[Sequence[str]]) -> DataFrame:
+    """`records_and_mean_price` of several groupings from one pass. Rankings and trends take it in place of rows."""
+    keys = list(dict.fromkeys(key for grouping in groupings for key in grouping))
+    grouped_by = F.concat_ws(",", *(F.when(F.grouping(key) == 0, key) for key in sorted(keys))).alias(_GROUPED_BY)
+    return rows.groupingSets(groupings, *keys).agg(grouped_by, *_price_figures())
+
+
 def records_and_mean_price(rows: DataFrame, *keys: str) -> DataFrame:
     """The number of rows and their mean price for each combination of the keys."""
-    figures = F.count("*").alias("records"), F.avg("price").alias("mean_price")
-    return rows.where(all_present(*keys)).groupBy(*keys).agg(*figures)
+    named = rows.where(all_present(*keys))
+    if _GROUPED_BY in rows.columns:
+        return named.where(F.col(_GROUPED_BY) == ",".join(sorted(keys))).select(*keys, "records", "mean_price")
+    return named.groupBy(*keys).agg(*_price_figures())
+
+
+def _price_figures() -> list[Column]:
+    return [F.count("*").alias("records"), F.avg("price").alias("mean_price")]
 
 
 def top_names(rows: DataFrame, name: str, by: str, count: int = 10) -> DataFrame:
@@ -90,9 +104,9 @@ def category_summary(rows: DataFrame) -> DataFrame:
     return ranked.groupBy(*figures.columns).agg(rank(0).alias("rank_by_records"), rank(1).alias("rank_by_price"))
 
 
-def price_against_next(rows: DataFrame, bins: int = 50) -> DataFrame:
+def price_against_next(rows: DataFrame, bins: int = 50, extents: statistics.Extents | None = None) -> DataFrame:
     """The scatter of current against next price as counts on a grid."""
-    grid = statistics.density_grid(rows, "price", TARGET, bins)
+    grid = statistics.density_grid(rows, "price", TARGET, bins, extents)
     return grid.toDF("price_bin", "next_bin", "records", "mean_price", "mean_next_price")
 
 

@@ -3,6 +3,7 @@
 import itertools
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,6 +80,28 @@ def column_quantiles(
     return {name: found.get(at, [None] * len(shares)) for at, name in enumerate(names)}
 
 
+class Extent(NamedTuple):
+    """The finite values of a column in brief; `has_gaps` says whether it has any others."""
+
+    low: float | None
+    high: float | None
+    mean: float | None
+    has_gaps: bool
+
+
+Extents = Mapping[str, Extent]
+
+
+def column_extents(rows: DataFrame, names: Sequence[str]) -> Extents:
+    """The first pass of histograms, grids and correlations. Hand it to them to share it."""
+    facts = {"low": "min({0})", "high": "max({0})", "mean": "avg({0})", "has_gaps": "count({0}) < count(*)"}
+    return {name: Extent(*found) for name, *found in per_column(_finite(rows, names), names, "name", **facts).collect()}
+
+
+def _finite(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    return rows.select(*(finite(F.col(name).cast("double")).alias(name) for name in names))
+
+
 @dataclass(frozen=True)
 class Bins:
     """Bins of equal width, numbered from 1. Each includes its lower edge, and the last also its upper."""
@@ -88,10 +111,10 @@ class Bins:
     count: int
 
     @classmethod
-    def spanning(cls, rows: DataFrame, names: Sequence[str], count: int) -> "Bins":
+    def spanning(cls, rows: DataFrame, names: Sequence[str], count: int, extents: Extents | None = None) -> "Bins":
         """Bins from the least to the greatest value of the columns together; none if there is no value."""
-        ends = rows.agg(*map(F.min, names), *map(F.max, names)).first()
-        ends = [float(end) for end in ends if end is not None]
+        extents = extents or column_extents(rows, names)
+        ends = [end for name in names for end in (extents[name].low, extents[name].high) if end is not None]
         if not ends:
             return cls(0.0, 1.0, 0)
         margin = 0.5 if min(ends) == max(ends) else 0.0
@@ -106,9 +129,9 @@ class Bins:
         return self.low + number * (self.high - self.low) / self.count
 
 
-def histogram(rows: DataFrame, name: str, count: int = 50) -> DataFrame:
+def histogram(rows: DataFrame, name: str, count: int = 50, extents: Extents | None = None) -> DataFrame:
     """The number of rows in each bin of a column's whole range, empty bins included."""
-    bins = Bins.spanning(rows, [name], count)
+    bins = Bins.spanning(rows, [name], count, extents)
     filled = rows.where(all_present(name)).select(bins.of(name).alias("bin"), F.lit(1).alias("records"))
     every = rows.sparkSession.range(1, bins.count + 1, numPartitions=1).selectExpr("int(id) AS bin", "0 AS records")
     counts = filled.unionByName(every).groupBy("bin").agg(F.sum("records").alias("records"))
@@ -117,24 +140,22 @@ def histogram(rows: DataFrame, name: str, count: int = 50) -> DataFrame:
     return counts.select("bin", lower.alias("lower_edge"), upper.alias("upper_edge"), "records")
 
 
-def density_grid(rows: DataFrame, x: str, y: str, count: int = 50) -> DataFrame:
+def density_grid(rows: DataFrame, x: str, y: str, count: int = 50, extents: Extents | None = None) -> DataFrame:
     """A scatter plot of any number of rows: counts and means per occupied cell, both axes on one range."""
     pairs = rows.where(all_present(x, y))
-    bins = Bins.spanning(pairs, [x, y], count)
+    bins = Bins.spanning(pairs, [x, y], count, extents)
     cells = pairs.groupBy(bins.of(x).alias("x_bin"), bins.of(y).alias("y_bin"))
     return cells.agg(F.count("*").alias("records"), F.avg(x).alias("mean_x"), F.avg(y).alias("mean_y"))
 
 
-def correlation_matrix(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+def correlation_matrix(rows: DataFrame, names: Sequence[str], extents: Extents | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, over the rows in which both are finite.
 
     A first pass finds the constant columns, whose correlations are null, and the size and centre of the
     others. Plain sums of their products then neither overflow nor cancel, and columns without gaps share them.
     """
-    numbers = rows.select(*(finite(F.col(name).cast("double")).alias(name) for name in names))
-    facts = {"low": "min({0})", "high": "max({0})", "mean": "avg({0})", "has_gaps": "count({0}) < count(*)"}
     centred, with_gaps = {}, set()
-    for name, low, high, mean, has_gaps in per_column(numbers, names, "name", **facts).collect():
+    for name, (low, high, mean, has_gaps) in (extents or column_extents(rows, names)).items():
         if low != high:
             size = max(abs(low), abs(high))
             centred[name] = F.col(name) / size - (mean if low <= mean <= high else low) / size
@@ -158,6 +179,7 @@ def correlation_matrix(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
     pairs = list(itertools.combinations_with_replacement(names, 2))
     cells = ", ".join(f"struct('{a}' AS a, '{b}' AS b, {correlation(a, b)} AS correlation)" for a, b in pairs)
-    half = numbers.withColumns(centred).agg(F.expr(f"array({cells})").alias("cells")).select(F.inline("cells"))
+    numbers = _finite(rows, names).withColumns(centred)
+    half = numbers.agg(F.expr(f"array({cells})").alias("cells")).select(F.inline("cells"))
     mirrored = half.selectExpr("explode(array_distinct(array(a, b))) AS column_a", "*")
     return mirrored.selectExpr("column_a", "if(column_a = a, b, a) AS column_b", "correlation")

@@ -1,28 +1,16 @@
 """The exploration report: the data of every chart of the model-ready table, published together."""
 
 import functools
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.operators import exploration, statistics
 from stallwatch.schema import PRICE_COLUMNS
 from stallwatch.session import side_by_side
-from stallwatch.sources import published, tables
-
-_TABLES = {
-    "summary_statistics": exploration.summary_statistics,
-    "price_correlation_matrix": lambda rows: statistics.correlation_matrix(rows, PRICE_COLUMNS),
-    "price_histogram": lambda rows: statistics.histogram(rows, "price"),
-    "price_vs_next_density": exploration.price_against_next,
-    "category_price_summary": exploration.category_summary,
-    "top_commodities_by_records": lambda rows: exploration.top_names(rows, "commodity", "records"),
-    "top_markets_by_records": lambda rows: exploration.top_names(rows, "market", "records"),
-    "top_commodities_by_price": lambda rows: exploration.top_names(rows, "commodity", "mean_price"),
-    "price_trend_by_date": lambda rows: exploration.records_and_mean_price(rows, "date"),
-    "price_trend_by_category": lambda rows: exploration.records_and_mean_price(rows, "date", "category"),
-    "column_overview": exploration.column_overview,
-}
+from stallwatch.sources import published, scratch, tables
+
+_GROUPINGS = (["category"], ["commodity"], ["market"], ["date"], ["date", "category"])
 
 # For each line or set of bars: the chart, and the SQL of its item, its series and its value.
 _POINTS = (
@@ -40,13 +28,35 @@ _POINTS = (
 
 def publish_report(spark: SparkSession, ml_ready_path: str, report_path: str) -> dict[str, DataFrame]:
     """Write one table per chart and overview in place of the earlier report, and return scans of them."""
-    rows = tables.read_model_ready(spark, ml_ready_path)
-    with published.publishing(spark, report_path) as draft:
+    with scratch.scope(spark), published.publishing(spark, report_path) as draft:
+        makers = _table_makers(tables.read_model_ready(spark, ml_ready_path))
 
         def write(name: str) -> DataFrame:
-            return published.write_into(spark, {name: _TABLES[name](rows)}, draft)[name]
+            return published.write_into(spark, {name: makers[name]()}, draft)[name]
+
+        return dict(zip(makers, side_by_side(spark, write, makers)))
+
 
-        return dict(zip(_TABLES, side_by_side(spark, write, _TABLES)))
+def _table_makers(rows: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """One pass of grouping sets serves six of the tables, and one pass of extents three more."""
+    passes = [
+        lambda: scratch.stage(exploration.price_totals(rows, _GROUPINGS), "totals"),
+        lambda: statistics.column_extents(rows, PRICE_COLUMNS),
+    ]
+    totals, extents = side_by_side(rows.sparkSession, lambda run: run(), passes)
+    return {
+        "summary_statistics": lambda: exploration.summary_statistics(rows),
+        "price_correlation_matrix": lambda: statistics.correlation_matrix(rows, PRICE_COLUMNS, extents),
+        "price_histogram": lambda: statistics.histogram(rows, "price", extents=extents),
+        "price_vs_next_density": lambda: exploration.price_against_next(rows, extents=extents),
+        "category_price_summary": lambda: exploration.category_summary(totals),
+        "top_commodities_by_records": lambda: exploration.top_names(totals, "commodity", "records"),
+        "top_markets_by_records": lambda: exploration.top_names(totals, "market", "records"),
+        "top_commodities_by_price": lambda: exploration.top_names(totals, "commodity", "mean_price"),
+        "price_trend_by_date": lambda: exploration.records_and_mean_price(totals, "date"),
+        "price_trend_by_category": lambda: exploration.records_and_mean_price(totals, "date", "category"),
+        "column_overview": lambda: exploration.column_overview(rows),
+    }
 
 
 def chart_points(report: Mapping[str, DataFrame]) -> DataFrame:

@@ -10,8 +10,7 @@ from stallwatch.ml.store import PriceModel, load_model
 from stallwatch.operators import dashboard, scoring
 from stallwatch.plans import preparation
 from stallwatch.schema import ENTERED_PRICES, INPUT_TABLES
-from stallwatch.sources import published, tables
-from stallwatch.sources.scratch import stage
+from stallwatch.sources import published, scratch, tables
 
 
 @dataclass(frozen=True)
@@ -22,12 +21,18 @@ class Serving:
     reference: DataFrame
     versions: list[str] | None = None
     stored_scores: DataFrame | None = None
+    stored_totals: list[DataFrame] | None = None
 
     @classmethod
     def load(
-        cls, spark: SparkSession, reference_path: str, model_path: str, scored_path: str | None = None
+        cls,
+        spark: SparkSession,
+        reference_path: str,
+        model_path: str,
+        scored_path: str | None = None,
+        totals_path: str | None = None,
     ) -> "Serving":
-        """Load both. Scored rows at `scored_path` spare the scoring if they stem from these very versions."""
+        """Load both. Stored scores and panel totals spare that work if they stem from these very versions."""
 
         def in_force() -> list[str]:
             paths = {"saved model": model_path, "reference table": reference_path}
@@ -38,9 +43,14 @@ class Serving:
         reference = tables.read_reference(spark, reference_path)
         if in_force() != versions:
             return cls(model, reference)
-        scored = published.latest(spark, scored_path) if scored_path else None
-        is_current = scored is not None and scored.notes.get("made_from") == versions
-        return cls(model, reference, versions, spark.read.parquet(scored.folder) if is_current else None)
+
+        def current(path: str | None) -> str | None:
+            stored = published.latest(spark, path) if path else None
+            return stored.folder if stored and stored.notes.get("made_from") == versions else None
+
+        scores, totals = current(scored_path), current(totals_path)
+        totals = totals and [spark.read.parquet(f"{totals}/{name}") for name in ("yearly", "monthly")]
+        return cls(model, reference, versions, scores and spark.read.parquet(scores), totals)
 
     def opening_figures(self) -> DataFrame:
         """The figures of the opening view and the starting values of the form."""
@@ -48,9 +58,15 @@ class Serving:
 
     def panels(self, filters: DataFrame) -> DataFrame:
         """All five dashboard panels of every filter."""
+        if self.stored_totals:
+            return dashboard.Dashboard(filters).panels_from(*self.stored_totals)
+        return dashboard.Dashboard(filters).panels(self.panel_rows())
+
+    def panel_rows(self) -> DataFrame:
+        """What the panels need of every reference row, stored, with a null prediction where a feature is missing."""
         incomplete = self.reference.where(~scoring.has_all_features())
         rows = self.scored_reference().unionByName(incomplete, allowMissingColumns=True).select(*dashboard.PANEL_INPUTS)
-        return dashboard.Dashboard(filters).panels(stage(rows, "scored") if self.stored_scores is None else rows)
+        return scratch.stage(rows, "scored") if self.stored_scores is None else rows
 
     def panels_of(self, view: dashboard.View) -> dict[str, DataFrame]:
         """The five panels of one view as tables. Only the view's own rows are read."""
@@ -100,7 +116,7 @@ def start_up(spark: SparkSession, source: str, ml_ready_path: str, reference_pat
 
 def match_requests(requests: DataFrame, reference: DataFrame) -> DataFrame:
     """Look up the latest reference record for each request."""
-    return scoring.match_requests(requests, stage(scoring.latest_records(reference), "latest"))
+    return scoring.match_requests(requests, scratch.stage(scoring.latest_records(reference), "latest"))
 
 
 def publish_answers(
@@ -108,8 +124,9 @@ def publish_answers(
 ) -> DataFrame:
     """Answer a stored batch of prediction requests."""
     requests = tables.read_input(spark, requests_path, "prediction_requests")
-    answers = Serving.load(spark, reference_path, model_path).answers(requests)
-    return published.write_table(answers.select(*scoring.ANSWER_COLUMNS), path)
+    with scratch.scope(spark):
+        answers = Serving.load(spark, reference_path, model_path).answers(requests)
+        return published.write_table(answers.select(*scoring.ANSWER_COLUMNS), path)
 
 
 def publish_scored_reference(spark: SparkSession, reference_path: str, model_path: str, path: str) -> DataFrame:
@@ -118,6 +135,13 @@ def publish_scored_reference(spark: SparkSession, reference_path: str, model_pat
     return published.write_table(serving.scored_reference(), path, made_from=serving.versions)
 
 
+def publish_panel_totals(spark: SparkSession, reference_path: str, model_path: str, path: str) -> None:
+    """Sum the scored rows once for this version of data and model, so that a refresh reads only these totals."""
+    with scratch.scope(spark):
+        serving = Serving.load(spark, reference_path, model_path)
+        published.write_tables(spark, dashboard.panel_totals(serving.panel_rows()), path, made_from=serving.versions)
+
+
 def publish_forecasts(spark: SparkSession, history_path: str, model_path: str, path: str) -> DataFrame:
     """Forecast the next price of every series from its newest quote."""
     model = load_model(spark, model_path)
@@ -131,10 +155,13 @@ def publish_panels(
     model_path: str,
     path: str,
     scored_path: str | None = None,
+    totals_path: str | None = None,
 ) -> DataFrame:
     """Refresh all panels of every stored filter."""
     filters = tables.read_input(spark, filters_path, "dashboard_filters")
-    return published.write_table(Serving.load(spark, reference_path, model_path, scored_path).panels(filters), path)
+    with scratch.scope(spark):
+        serving = Serving.load(spark, reference_path, model_path, scored_path, totals_path)
+        return published.write_table(serving.panels(filters), path)
 
 
 def publish_kpis(spark: SparkSession, filters_path: str, reference_path: str, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwatch.errors import MissingInputError
 from stallwatch.plans import modelling, preparation, serving
 from stallwatch.sources import published, scratch, tables
 
@@ -24,7 +25,8 @@ class Workspace:
     """Each method finishes what its output depends on, then the output itself, and returns its path.
 
     A step is marked as finished, with the state of its inputs, only after it has published. So a restart
-    skips exactly the finished steps, and a changed input makes everything after it run again.
+    skips exactly the finished steps, and a changed input makes everything after it run again. If an input
+    is gone, what was made from it stays in force.
     """
 
     def __init__(self, spark: SparkSession, source_folder: str, output_folder: str):
@@ -45,6 +47,10 @@ class Workspace:
         """The model-ready table as CSV; `app_reference` is made with it."""
         return self._step(preparation.export_history, [self.price_history()], "ml_ready", "app_reference")
 
+    def app_reference(self) -> str:
+        self.ml_ready()
+        return self.output("app_reference")
+
     def forest(self) -> str:
         """The saved forest; `test_predictions` is made with it."""
         return self._step(modelling.train_forest, [self.price_history()], "forest", "test_predictions")
@@ -58,6 +64,9 @@ class Workspace:
     def scored_reference(self) -> str:
         return self._step(serving.publish_scored_reference, [self.price_history(), self.forest()], "scored_reference")
 
+    def panel_totals(self) -> str:
+        return self._step(serving.publish_panel_totals, [self.price_history(), self.forest()], "panel_totals")
+
     def dashboard_kpis(self) -> str:
         inputs = [self.source("dashboard_filters"), self.price_history()]
         return self._step(serving.publish_kpis, inputs, "dashboard_kpis")
@@ -82,10 +91,16 @@ class Workspace:
         paths = list(map(self.output, outputs))
         marker = self.output(f"_steps/{outputs[0]}")
         with _making[marker]:
-            states = [published.state(self.spark, path) for path in inputs]
             finished = published.latest(self.spark, marker)
-            is_current = finished is not None and finished.notes["inputs"] == states
-            if not (is_current and all(published.latest(self.spark, path) for path in paths)):
+            is_there = finished is not None and all(published.latest(self.spark, path) for path in paths)
+            try:
+                states = [published.state(self.spark, path) for path in inputs]
+            except MissingInputError as missing:
+                if not is_there:
+                    raise
+                log.warning("%s; going on with the stored %s", missing, outputs[0])
+                return paths[0]
+            if not (is_there and finished.notes["inputs"] == states):
                 log.info("making %s", " and ".join(outputs))
                 with published.publishing(self.spark, marker, inputs=states), scratch.scope(self.spark):
                     job(self.spark, *inputs, *paths)

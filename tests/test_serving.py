@@ -13,7 +13,9 @@ from stallwatch.operators import scoring
 from stallwatch.operators.dashboard import Dashboard, View
 from stallwatch.plans import serving as jobs
 from stallwatch.queries import prediction, shared
+from stallwatch.queries.dashboard import app_startup
 from stallwatch.schema import ENTERED_PRICES, FEATURES, PREDICTED
+from tests import building
 from tests.comparing import assert_same_rows, stated_result
 
 
@@ -125,8 +127,15 @@ def test_stored_scores_are_used_only_while_they_are_current(spark, awkward_dir,
     assert jobs.Serving.load(spark, trained.price_history(), trained.forest(), path).stored_scores is None
     filters = shared.input_table(spark, awkward_dir, "dashboard_filters")
     panels = jobs.Serving.load(spark, reference, trained.forest(), path).panels(filters)
+    expected = serving.panels(filters).toArrow()
     assert any(path in file for file in panels.inputFiles())
-    assert_same_rows(panels, serving.panels(filters))
+    assert_same_rows(panels, expected)
+
+    jobs.publish_panel_totals(spark, reference, trained.forest(), f"{path}/totals")
+    assert jobs.Serving.load(spark, reference, trained.network(), totals_path=f"{path}/totals").stored_totals is None
+    panels = jobs.Serving.load(spark, reference, trained.forest(), totals_path=f"{path}/totals").panels(filters)
+    assert all(f"{path}/totals" in file or "dashboard_filters" in file for file in panels.inputFiles())
+    assert_same_rows(panels, expected)
 
 
 def test_a_view_whose_rows_are_all_incomplete_says_so(spark, awkward_dir, serving):
@@ -151,6 +160,20 @@ def test_reference_rows_and_newest_quotes_are_scored(spark, medium_dir, serving)
     for query, lines in ((prediction.score_reference_table, complete), (prediction.forecast_all_series, newest)):
         found = query(spark, medium_dir).select("line_no", PREDICTED).collect()
         assert sorted(found) == [(line_no, expected[line_no]) for line_no in sorted(lines)]
+    forecasts = prediction.forecast_all_series(spark, medium_dir).collect()
+    directions = {(row[PREDICTED] > row.price, row.direction) for row in forecasts}
+    assert directions == {(True, "increase"), (False, "decrease")}
+
+
+def test_start_up_goes_on_with_the_stored_tables_when_the_source_is_gone(spark, tmp_path):
+    inputs = building.write_inputs(tmp_path, raw_prices=building.numbered(building.series(range(1, 9))))
+    expected = stated_result("app_startup", inputs)
+    assert_same_rows(app_startup(spark, inputs), expected)
+    (tmp_path / "raw_prices.parquet").unlink()
+    assert_same_rows(app_startup(spark, inputs), expected)
+    workspace = shared.workspace(spark, inputs)
+    paths = workspace.source("raw_prices"), workspace.ml_ready(), workspace.app_reference(), workspace.forest()
+    assert_same_rows(jobs.start_up(spark, *paths).opening_figures(), expected)
 
 
 def test_a_missing_model_or_table_is_named(spark, medium_dir, tmp_path):

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallwatch.operators import exploration, statistics
+from stallwatch.operators.dashboard import Dashboard
 from stallwatch.queries import dashboard, shared
 from stallwatch.queries.exploration import approx_summary_quantiles, price_scatter_sample
+from tests import building
 from tests.comparing import assert_same_rows, stated_result
 
 
@@ -61,6 +63,22 @@ def test_estimated_distinct_counts_are_near_the_exact_ones(spark, awkward_dir):
             assert abs(row[name] - truth) <= max(2, 0.05 * truth) and (row[name] == 0) == (truth == 0)
 
 
+def test_the_estimate_of_many_markets_is_within_five_percent(spark):
+    rows = spark.range(300_000).selectExpr(
+        "'roots' AS category",
+        "'Crop ' || id % 3000 AS commodity",
+        "'stall ' || id % 120000 AS market",
+        "int(2018 + id div 100000) AS year",
+        "make_date(year, 1, 15) AS date",
+        "1D AS price",
+    )
+    settings = dict.fromkeys(["category", "commodity", "market"], "All") | {"start_year": 2018}
+    filters = [{"filter_id": year, "end_year": year, **settings} for year in (2018, 2020)]
+    estimates = Dashboard(building.table(spark, "dashboard_filters", filters)).approximate_kpis(rows)
+    found = [count for row in estimates.orderBy("filter_id").collect() for count in (row.markets, row.commodities)]
+    assert found == pytest.approx([100_000, 3000, 120_000, 3000], rel=0.05)
+
+
 def test_the_sample_is_uniform_and_repeatable(spark, medium_dir):
     rows = stated_result("etl_ml_ready", medium_dir)
     sample = price_scatter_sample(spark, medium_dir).toArrow()
