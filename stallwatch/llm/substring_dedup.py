@@ -6,7 +6,7 @@ segment of text:
 
 1. Anchors are exchanged without their text. One that occurs once is a finished bucket, and nothing of it is sent.
 2. The other segments are cut out. Equal ones are combined before the shuffle, so copies cannot overload a task.
-3. An anchor that still has too many different segments is divided by longer anchors.
+3. An anchor that still has too many different segments is divided at the places where they diverge.
 4. Tasks sort the suffixes of their segments by bucket-pointer refinement, and report which strings come first.
 5. All strings of step 2 that do not come first are removed.
 
@@ -31,10 +31,15 @@ from stallwatch.sources.scratch import stage
 Batches = Iterable[pa.RecordBatch]
 
 _SEGMENT_SCHEMA = "anchor bigint, periodic boolean, text binary, doc_id bigint, start bigint"
+_CORPUS_ORDER = [("doc_id", "ascending"), ("start", "ascending")]
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 # There is a run for every few dozen bytes, so it is shuffled as one number: start, count and these two flags.
 _PERIODIC, _SHARED = 1, 2
 _START_SHIFT, _COUNT_SHIFT = 32, 8
+# An anchor of this share of the length is seldom shared by chance, yet still leaves long runs.
+_ANCHOR_PERCENT = 32
+# A crowded anchor is divided with the help of a sample of an eighth of a bucket, some dozens of ways each time.
+_SAMPLE_DIVISOR, _MOST_DIVISIONS = 8, 6
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, bucket_bytes: int = 1 << 18) -> DataFrame:
@@ -52,11 +57,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_bytes: int = 1 <<
     if length < suffix_sorting.Q:
         raise ValueError(f"repeats must be at least {suffix_sorting.Q} bytes long")
     texts = texts_by_id(docs).withColumn("text", F.col("text").cast("binary"))
-    shortest, *longer = sorted({max(suffix_sorting.Q, length * percent // 100) for percent in (32, 64, 88, 100)})
+    anchor_length = max(suffix_sorting.Q, length * _ANCHOR_PERCENT // 100)
     with working(docs.sparkSession) as keep:
-        shared = stage(_shared_runs(texts, length, shortest), "shared-runs")
+        shared = stage(_shared_runs(texts, length, anchor_length), "shared-runs")
         segments = texts.join(shared, "doc_id").mapInArrow(functools.partial(_cut_out, length=length), _SEGMENT_SCHEMA)
-        buckets = _in_small_buckets(segments, length, longer, bucket_bytes)
+        buckets = _in_small_buckets(segments, length, anchor_length, bucket_bytes)
         firsts = (
             buckets.repartition("anchor")
             .sortWithinPartitions("anchor")
@@ -92,7 +97,8 @@ def _shared_runs(texts: DataFrame, length: int, anchor_length: int) -> DataFrame
             yield pa.record_batch(columns, ["anchor", "salt", "doc_id", "run"])
 
     # In a fixed order, a task that is repeated makes the same batches and so the same salts.
-    runs = texts.sortWithinPartitions("doc_id").mapInArrow(anchored, "anchor bigint, salt int, doc_id bigint, run bigint")
+    ordered = texts.sortWithinPartitions("doc_id")
+    runs = ordered.mapInArrow(anchored, "anchor bigint, salt int, doc_id bigint, run bigint")
     met = runs.withColumn("meetings", F.count("*").over(Window.partitionBy("anchor", "salt")))
     shared = met.where(f"meetings > 1 OR run & {_SHARED} > 0")
     return shared.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "run")).alias("runs"))
@@ -114,31 +120,39 @@ def _segments(batch: pa.RecordBatch, runs: Runs, length: int, origins: np.ndarra
     return pa.record_batch([*columns, origins + runs.start], ["anchor", "periodic", "text", "doc_id", "start"])
 
 
-def _in_small_buckets(segments: DataFrame, length: int, anchor_lengths: list[int], bucket_bytes: int) -> DataFrame:
-    """The earliest copy of each segment, with crowded anchors replaced by longer ones.
+def _in_small_buckets(segments: DataFrame, length: int, anchor_length: int, bucket_bytes: int) -> DataFrame:
+    """The earliest copy of each segment, with crowded anchors replaced by more telling ones.
 
-    The longest anchor is the whole string, whose copies then combine into one.
+    The segments of a crowded anchor are dealt into groups that all get the same sample of them, and so choose alike.
+    The last division has no sample. It makes every string its own anchor, whose copies combine into one.
     """
 
     def earliest(copies: DataFrame) -> DataFrame:
         distinct = copies.groupBy("anchor", "periodic", "text").agg(F.min(F.struct("doc_id", "start")).alias("place"))
         return stage(distinct.select("*", "place.*", F.length("text").alias("size")).drop("place"), "segments")
 
-    def divided(batches: Batches, anchor_length: int) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.in_parts(batches, arrays.PART_BYTES // 8):
-            runs = suffix_sorting.anchor_runs(*arrays.flat_bytes(batch["text"]), length, anchor_length)
-            yield _segments(batch, runs, length, batch["start"].to_numpy()[runs.text])
+    def divide(group: pa.Table) -> pa.Table:
+        sample = arrays.flat_bytes(group.filter(pc.field("sampled"))["text"].combine_chunks())[0]
+        members = group.filter(~pc.field("sampled")).sort_by(_CORPUS_ORDER)
+        members = pa.record_batch({name: members[name].combine_chunks() for name in ("text", "doc_id", "start")})
+        runs = suffix_sorting.divergence_runs(*arrays.flat_bytes(members["text"]), length, anchor_length, sample)
+        divided = _segments(members, runs, length, members["start"].to_numpy()[runs.text])
+        return pa.table(divided.take(pc.index_in(divided["text"].unique(), divided["text"])))
 
     settled, segments = [], earliest(segments)
-    for anchor_length in anchor_lengths:
+    for division in range(1, _MOST_DIVISIONS + 1):
         loads = segments.groupBy("anchor").agg(F.sum("size").alias("load"))
         crowded = stage(loads.where(F.col("load") > bucket_bytes), "crowded")
         if crowded.count() == 0:
             break
         marked = lookup_join(segments, crowded, ["anchor"], "left")
         settled.append(marked.where("load IS NULL").drop("load"))
-        divide = functools.partial(divided, anchor_length=anchor_length)
-        segments = earliest(marked.where("load IS NOT NULL").mapInArrow(divide, _SEGMENT_SCHEMA))
+        crowd = marked.where("load IS NOT NULL").withColumn("groups", F.ceil(F.col("load") / bucket_bytes))
+        draw = F.pmod(F.xxhash64("text"), F.col("groups") * _SAMPLE_DIVISOR)
+        sample = crowd.where((draw == 0) & F.lit(division < _MOST_DIVISIONS))
+        sample = sample.selectExpr("*", "explode(sequence(0, groups - 1)) AS group", "true AS sampled")
+        dealt = crowd.withColumns({"group": draw % F.col("groups"), "sampled": F.lit(False)}).unionByName(sample)
+        segments = earliest(dealt.groupBy("anchor", "group").applyInArrow(divide, _SEGMENT_SCHEMA))
     return functools.reduce(DataFrame.unionByName, settled, segments)
 
 
@@ -152,7 +166,7 @@ def _first_runs(batches: Batches, length: int) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([finished["doc_id"], runs], ["doc_id", "run"])
 
         for rivals in arrays.whole_groups(arrays.in_parts([batch.filter(~alone)], arrays.PART_BYTES // 8), "anchor"):
-            rivals = rivals.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+            rivals = rivals.sort_by(_CORPUS_ORDER)
             data, offsets = arrays.flat_bytes(rivals["text"])
             is_first = suffix_sorting.first_occurrences(data, offsets, length)
             starts, ends = np.flatnonzero(np.diff(is_first, prepend=False, append=False)).reshape(-1, 2).T

@@ -14,6 +14,8 @@ _SLAB = 1 << 15
 # Anchors are found for this many starts at a time, which fits the CPU's cache and bounds the length of a run.
 LONGEST_RUN = 1 << 15
 _LOW_HALF = 0xFFFFFFFF
+# A substring is common in a sample that has it this often.
+_COMMON_TIMES = 3
 
 
 class Runs(NamedTuple):
@@ -109,6 +111,31 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int, anchor_lengt
     return Runs(*map(np.concatenate, zip(*found)))
 
 
+def divergence_runs(data: np.ndarray, offsets: np.ndarray, length: int, anchor_length: int, sample: np.ndarray) -> Runs:
+    """Like `anchor_runs`, for texts that have so much in common that their least hashes cannot tell them apart.
+
+    A string's anchor is now the first substring at which it passes between what is common in the `sample` and
+    what is not. A string without such a place is its own anchor. Equal strings agree if the sample is the same.
+    """
+
+    def hashes_of(content: np.ndarray, size: int) -> np.ndarray:
+        return _gram_hashes(np.pad(content, (0, size + 1)), size).view(np.int64)
+
+    sampled, times = np.unique(hashes_of(sample, anchor_length), return_counts=True)
+    hashes = hashes_of(data, anchor_length)
+    is_common = np.isin(hashes, sampled[times >= _COMMON_TIMES])
+    turns = np.append(np.flatnonzero(np.diff(is_common)), len(data))
+
+    counts = np.diff(offsets) - length + 1
+    starts, text = arrays.ranges(offsets[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+    turn = turns[np.searchsorted(turns, starts)]
+    diverges = turn < starts + length - anchor_length
+    anchors = np.where(diverges, hashes[turn + is_common[turn]], hashes_of(data, length)[starts])
+    firsts = np.flatnonzero(arrays.changes(np.where(diverges, turn, ~starts)))
+    counts, periodic = np.diff(firsts, append=len(starts)), np.zeros(len(firsts), bool)
+    return Runs(text[firsts], (starts - offsets[text])[firsts], counts, anchors[firsts], periodic)
+
+
 def _machine_words(data: np.ndarray, byte_order: str) -> np.ndarray:
     """The `Q` bytes from each place on, as one number."""
     return sliding_window_view(data, Q).view(f"{byte_order}u{Q}")[:, 0].astype(np.uint64)
