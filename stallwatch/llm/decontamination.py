@@ -56,12 +56,10 @@ def find_contamination(
         members = stage(_window_members(benchmark, rule), "window-members")
         known = members.select("shingle").distinct()
         distinct, widths = members.agg(F.count_distinct("shingle"), F.collect_set("width")).first()
-        blocks = max(1, math.ceil(distinct / block_shingles))
-        shared = (
-            stage(_shared_shingles(texts, known.where(F.pmod("shingle", blocks) == block), widths or [1], rule), "shared")
-            for block in range(blocks)
-        )
-        shared = functools.reduce(DataFrame.union, shared)
+        count = max(1, math.ceil(distinct / block_shingles))
+        blocks = (known.where(F.pmod("shingle", count) == block) for block in range(count))
+        scans = (stage(_shared_shingles(texts, block, widths or [1], rule), "shared") for block in blocks)
+        shared = functools.reduce(DataFrame.union, scans)
         matches = shared.where("nearby IS NOT NULL")
         found = _occurrences(matches, stage(_prefixes(members, matches), "prefixes"))
         everyone = shared.where("position = 0").select("doc_id", "n_words")
@@ -108,7 +106,8 @@ def _shared_shingles(texts: DataFrame, known: DataFrame, widths: Sequence[int],
     corpus = _with_hashes(texts.select("doc_id", F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words")))
     positions = corpus.select("*", F.posexplode_outer("hashes").alias("position", "hash")).fillna({"position": 0})
     width = F.explode(F.lit(list(widths))) if len(widths) > 1 else F.lit(widths[0])
-    shingles = positions.withColumn("width", width).select("doc_id", "words", "position", _shingle("position", max(widths)))
+    shingle = _shingle("position", max(widths))
+    shingles = positions.withColumn("width", width).select("doc_id", "words", "position", shingle)
 
     first = F.greatest(F.col("position") - max(rule.window_words - rule.shingle_words, 0), F.lit(0))
     nearby = lower_ascii(F.array_join(F.slice("words", first + 1, F.col("position") + rule.window_words - first), " "))
@@ -137,7 +136,7 @@ def _prefixes(members: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def _occurrences(matches: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Join the prefixes, drop the windows that would stick out of their document, and verify the rest on their words."""
+    """Join the prefixes, drop windows that would stick out of their document, and verify the rest on their words."""
     stretch = F.slice(F.split("nearby", " "), F.col("start") - F.col("nearby_start") + 1, F.size("words"))
     overlap = "size(filter(sequence(1, shingles), at -> slice(stretch, at, width) = slice(words, at, width)))"
     return (

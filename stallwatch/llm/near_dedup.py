@@ -82,7 +82,7 @@ def _signed(texts: DataFrame, rule: NearDuplicateRule) -> DataFrame:
             signatures = minmax_hashing.signatures(list(filter(len, sets)), permutations, rule.seed)
             buckets = minmax_hashing.band_keys(signatures, rule.bands, rule.rows_per_band).ravel()
             buckets = arrays.lists(arrays.offsets_of(rule.bands * (sizes > 0)), buckets)
-            yield pa.record_batch([batch["doc_id"], sizes, keys, buckets], ["doc_id", "n_shingles", "set_key", "buckets"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": sizes, "set_key": keys, "buckets": buckets})
 
     return texts.mapInArrow(sign, "doc_id bigint, n_shingles bigint, set_key binary, buckets array<bigint>")
 
@@ -101,7 +101,8 @@ def _linked_representatives(distinct: DataFrame, texts: DataFrame, rule: NearDup
         before = crowd
         members = _with_pivots(_linkable(unsettled.where("blocks > 1"), texts, rule), -F.col("slack"))
         roots = _extended(roots, _links_to_pivots(members, texts, rule))
-        remaining = unsettled.where("blocks = 1").unionByName(members.where("doc_id != pivot"), allowMissingColumns=True)
+        compared = members.where("doc_id != pivot")
+        remaining = unsettled.where("blocks = 1").unionByName(compared, allowMissingColumns=True)
         unsettled = _unsettled(remaining, roots, rule)
     return _extended(roots, _links_in_tiles(unsettled, texts, rule))
 
@@ -149,13 +150,18 @@ def _unsettled(members: DataFrame, roots: DataFrame, rule: NearDuplicateRule) ->
     A bucket has so many `blocks`. The largest component of a large bucket gets the blocks after the first
     `mixed_blocks`, because those need not be compared with each other.
     """
-    members = stage(_with_root(members.select("bucket", "doc_id", "n_shingles"), roots, "doc_id", "component"), "members")
+    members = _with_root(members.select("bucket", "doc_id", "n_shingles"), roots, "doc_id", "component")
+    members = stage(members, "members")
     load = F.sum(1 + F.col("n_shingles") / _SHINGLES_PER_WEIGHT) / rule.block_documents
     buckets = (
         members.groupBy("bucket", "component")
         .agg(load.alias("load"))
         .groupBy("bucket")
-        .agg(F.count("*").alias("components"), F.sum("load").alias("load"), F.max(F.struct("load", "component")).alias("top"))
+        .agg(
+            F.count("*").alias("components"),
+            F.sum("load").alias("load"),
+            F.max(F.struct("load", "component")).alias("top"),
+        )
         .where("components > 1")
         .selectExpr(
             "bucket",

@@ -94,13 +94,12 @@ def scan_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     strong, weak = parts.where("needs = 0"), parts.where("needs > 0")
     linked = _with_complements(weak.join(strong, ["doc_id", "start", "end"], "left_anti"), parts, reach)
 
+    def named(span: Column) -> Column:
+        name = F.lit([kind.name for kind in KINDS])[span.rank]
+        return F.struct(name.alias("kind"), *(span[field].alias(field) for field in ("start", "end", "linked")))
+
     in_order = F.sort_array(F.collect_list(F.struct("start", "rank", "end", (F.col("needs") > 0).alias("linked"))))
-    names = F.lit([kind.name for kind in KINDS])
-    spans = F.transform(
-        in_order,
-        lambda span: F.struct(names[span.rank].alias("kind"), *(span[at].alias(at) for at in ("start", "end", "linked"))),
-    )
-    found = strong.unionByName(linked).groupBy("doc_id").agg(spans.alias("spans"))
+    found = strong.unionByName(linked).groupBy("doc_id").agg(F.transform(in_order, named).alias("spans"))
     return texts.select("doc_id").join(found, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 

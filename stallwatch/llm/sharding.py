@@ -1,6 +1,6 @@
 """Shards of near-equal size by histogram sort (Kalé and Krishnan, 1993).
 
-Documents are ordered by a hash of their text and then by id, so equal texts are neighbours. Each round sends
+Documents are ordered by a hash of their text and then by id, so equal texts are neighbours. Each pass sends
 candidate boundaries to all partitions and adds up the exact bytes and rows below them. That narrows the range in
 which each boundary must lie, until it is good enough. Only then are the documents exchanged, once.
 """
@@ -23,7 +23,7 @@ from stallwatch.sources.scratch import stage
 
 # A key is a 64-bit text hash and a 64-bit id: a number here, and 32 hexadecimal digits in tables.
 _ID_BITS, _KEY_DIGITS = 64, 32
-# Each round divides every undecided range into this many.
+# Each pass divides every undecided range into this many.
 _PROBES = 32
 # The parts of a shard, which only spread the work, may be this much off their size.
 _PART_TOLERANCE = 0.2
@@ -103,7 +103,8 @@ def _splitters(keys: DataFrame, shards: int, parts: int, tolerance: float, group
     shard_size, part_size = total / shards, total / (shards * parts)
     between_shards = tolerance * shard_size, max(group_tolerance * shard_size, largest)
     within_shard = _PART_TOLERANCE * part_size, 0
-    targets = [_Target(at * part_size, *(within_shard if at % parts else between_shards)) for at in range(shards * parts)]
+    slacks = [between_shards, *[within_shard] * (parts - 1)] * shards
+    targets = [_Target(part * part_size, *slack) for part, slack in enumerate(slacks)]
 
     end = _Range(0, 0, 0, total, rows)
     probes, wanted = set(), set(_probes_in(_Range(0, 16**_KEY_DIGITS - 1, total, 0, 0), _PROBES * len(targets)))
@@ -120,7 +121,8 @@ def _splitters(keys: DataFrame, shards: int, parts: int, tolerance: float, group
     chosen = [_nearest(edges, target.size_before) for target in targets]
     # A shard's boundary can move further than a part is long; its parts then move with it.
     bounds = [*chosen[::parts], len(histogram) - 1]
-    return [histogram[min(max(at, bounds[part // parts]), bounds[part // parts + 1])] for part, at in enumerate(chosen)][1:]
+    chosen = np.clip(chosen, np.repeat(bounds[:-1], parts), np.repeat(bounds[1:], parts))
+    return [histogram[at] for at in chosen[1:]]
 
 
 def _is_decided(entry: _Range, target: _Target) -> bool:

@@ -26,7 +26,9 @@ WITH texts AS (
     FROM texts, (SELECT DISTINCT width FROM windows)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id))) AS item_ids
-    FROM (SELECT doc_id, item_id, unnest(range(place, place + width)) AS word FROM stretches JOIN windows USING (passage))
+    FROM (
+        SELECT doc_id, item_id, unnest(range(place, place + width)) AS word FROM stretches JOIN windows USING (passage)
+    )
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,

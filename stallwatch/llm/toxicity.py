@@ -29,7 +29,9 @@ _STOPS = arrays.byte_class(b".!?\n")
 _BIAS = -9.0
 
 _OFFENCE = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64(), "text": pa.string()})
-_SCORE_SCHEMA = "doc_id bigint, score double, offences array<struct<start bigint, end bigint, score double, text string>>"
+_SCORE_SCHEMA = (
+    "doc_id bigint, score double, offences array<struct<start bigint, end bigint, score double, text string>>"
+)
 _EXAMPLE_SCHEMA = "draw bigint, label int, sentence_words array<int>, features array<int>"
 
 
@@ -88,7 +90,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
     return texts_by_id(docs).mapInArrow(scored, _SCORE_SCHEMA)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+) -> ToxicityModel:
     """Fit the sentence scores to the documents' labels (`doc_id`, `label`), on a sample that the settings bound.
 
     Without toxic examples, or without any, the model finds nothing toxic.
@@ -146,7 +150,8 @@ def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sentences = _sentences(*arrays.flat_bytes(batch["text"]))
         lengths = arrays.lists(sentences.offsets, np.diff(sentences.word_offsets).astype(np.int32))
         features = arrays.lists(2 * sentences.word_offsets[sentences.offsets], sentences.features.ravel())
-        yield batch.select(["draw", "label"]).append_column("sentence_words", lengths).append_column("features", features)
+        columns = [batch["draw"], batch["label"], lengths, features]
+        yield pa.record_batch(columns, ["draw", "label", "sentence_words", "features"])
 
 
 def _telling_slots(examples: pa.Table, least_lift: float) -> tuple[np.ndarray, np.ndarray]:

@@ -53,7 +53,7 @@ class WordVectors:
         return np.column_stack([*columns, np.log1p(counts)])
 
     def _sums(self, view: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each text, the sum of its vectors and of the products of neighbouring ones, a block of words at a time."""
+        """For each text, the sum of its vectors and of the products of neighbouring ones, block by block."""
         owner = arrays.owners(offsets)
         sums, products = np.zeros((len(offsets) - 1, DIMENSIONS)), np.zeros(len(view))
         for first in range(0, len(view), _BLOCK_WORDS):
@@ -80,7 +80,8 @@ def learn_word_vectors(texts: DataFrame, seed: int) -> WordVectors:
             left, right = (np.concatenate([view[at] for view in views]) for at in (follows - 1, follows))
             for word, neighbour, turn in ((left, right, 1), (right, left, -1)):
                 cells = word * DIMENSIONS
-                side = sum(sign * np.bincount(cells + at[neighbour], minlength=sums.size) for at, sign in zip(places, signs))
+                counts = (np.bincount(cells + at[neighbour], minlength=sums.size) for at in places)
+                side = sum(sign * count for sign, count in zip(signs, counts))
                 sums += np.roll(side.reshape(sums.shape), turn, axis=1)
         used = np.flatnonzero(sums.any(axis=1))
         yield pa.record_batch([used, *sums[used].T], ["row", *names])

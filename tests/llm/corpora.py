@@ -64,16 +64,14 @@ def numbered(texts: Iterable[str]) -> Rows:
 
 def documents(spark: SparkSession, rows: Rows) -> DataFrame:
     """A table of the rows, with extra columns whose names clash and whose values are partly null."""
-    columns = {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], "str")}
+    ids, texts = pa.array([row[0] for row in rows], "int64"), pa.array([row[1] for row in rows], "str")
     extras = dict.fromkeys(CLASHING_COLUMNS, pa.array([None if (row[0] or 0) % 2 else "x" for row in rows], "str"))
-    return spark.createDataFrame(pa.table(columns | extras))
+    return spark.createDataFrame(pa.table({"doc_id": ids, "text": texts, **extras}))
 
 
 def labels(spark: SparkSession, rows: Sequence[tuple[int | None, int | None]]) -> DataFrame:
-    return spark.createDataFrame(pa.table([[row[0] for row in rows], [row[1] for row in rows]], schema=_LABELS))
-
-
-_LABELS = pa.schema({"doc_id": pa.int64(), "label": pa.int32()})
+    schema = pa.schema({"doc_id": pa.int64(), "label": pa.int32()})
+    return spark.createDataFrame(pa.table([[row[0] for row in rows], [row[1] for row in rows]], schema=schema))
 
 
 def texts_of(rows: Rows) -> dict[int, str]:

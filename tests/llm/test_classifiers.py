@@ -64,9 +64,10 @@ def test_quality_is_learned_and_depends_on_the_text_alone(spark):
 
 def test_words_with_the_same_neighbours_get_similar_vectors(spark):
     rng = random.Random(18)
-    texts = [f"we drink {rng.choice(['tea', 'ale', 'rum'])} daily, they ride {rng.choice(['bus', 'cab'])} home" for _ in range(60)]
+    drinks, vehicles = ["tea", "ale", "rum"], ["bus", "cab"]
+    texts = [f"we drink {rng.choice(drinks)} daily, they ride {rng.choice(vehicles)} home" for _ in range(60)]
     vectors = word_vectors.learn_word_vectors(documents(spark, numbered(texts)), seed=1)
-    tea, ale, rum, bus, cab = vectors.pooled(pa.array(["tea", "ale", "rum", "bus", "cab"]))[:, : word_vectors.DIMENSIONS]
+    tea, ale, rum, bus, cab = vectors.pooled(pa.array(drinks + vehicles))[:, : word_vectors.DIMENSIONS]
     assert np.mean([tea @ ale, tea @ rum, ale @ rum, bus @ cab]) > np.mean([tea @ bus, ale @ cab, rum @ bus]) + 0.25
 
 

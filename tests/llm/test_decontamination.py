@@ -47,9 +47,10 @@ def test_odd_documents_and_odd_items_in_several_blocks(spark):
     rng = random.Random(11)
     passage, unnamed = prose(rng, 30), prose(rng, 14)
     thirteen, twelve = (" ".join(passage.split()[4:end]) for end in (17, 16))
-    items = [(9, passage), (9, passage), (10, thirteen), (2, "One!"), (3, "É ΣΑΣ"), (4, None), (5, "?!"), (None, unnamed)]
-    items += [(6, "ab " * 14), (7, "the seven words of a short item")]
-    texts = [passage.upper(), thirteen.replace(" ", " -\n"), twelve, unnamed, f"{passage} {passage}", "so THE seven words"]
+    items = [(9, passage), (9, passage), (10, thirteen), (2, "One!"), (3, "É ΣΑΣ"), (4, None)]
+    items += [(5, "?!"), (None, unnamed), (6, "ab " * 14), (7, "the seven words of a short item")]
+    texts = [passage.upper(), thirteen.replace(" ", " -\n"), twelve, unnamed, f"{passage} {passage}"]
+    texts += ["so THE seven words"]
     texts += [f"{thirteen} {'filler ' * count}" for count in (247, 248)] + ["The seven words of a short item."]
     rows = [*odd_rows(), *numbered(texts)]
     found = by_id(find_contamination(documents(spark, rows), benchmark(spark, items), block_shingles=20))

@@ -49,7 +49,8 @@ def test_crowded_buckets_lose_no_link(spark):
     rng, rule = random.Random(9), NearDuplicateRule(bands=3, rows_per_band=2, block_documents=8)
     template, original = prose(rng, 100), prose(rng, 150)
     texts = [f"{template} {prose(rng, rng.randrange(8, 40))}" for _ in range(60)]
-    texts += [edited(rng, text, 2) for text in texts[:25]] + [edited(rng, original, rng.randrange(1, 4)) for _ in range(70)]
+    texts += [edited(rng, text, 2) for text in texts[:25]]
+    texts += [edited(rng, original, rng.randrange(1, 4)) for _ in range(70)]
     rows = numbered(rng.sample(texts, len(texts)) + texts[:1] * 70)
     sets = minmax_hashing.shingle_sets(pa.array([text for _, text in rows]), 5)
     keys = minmax_hashing.band_keys(minmax_hashing.signatures(sets, 3, rule.seed), 3, 2)
@@ -61,7 +62,7 @@ def test_crowded_buckets_lose_no_link(spark):
 def test_components_of_a_shuffled_path_and_a_star(spark):
     path = random.Random(10).sample(range(24), 24)
     links = [*itertools.pairwise(path), *((500, leaf) for leaf in range(100, 140)), (900, 900)]
-    found = dict(connected_components(spark.createDataFrame(pa.table(list(map(list, zip(*links))), ["a", "b"]))).collect())
+    found = dict(connected_components(spark.createDataFrame(links, "one bigint, other bigint")).collect())
     assert found == dict.fromkeys(range(1, 24), 0) | dict.fromkeys([*range(101, 140), 500], 100)
 
 

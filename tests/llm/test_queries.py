@@ -32,7 +32,8 @@ def test_queries_equal_their_sql(spark, medium_dir, query, statement):
 
 @pytest.mark.parametrize(("query", "label"), [(queries.toxicity_scores, "toxic"), (queries.quality_scores, "quality")])
 def test_classifiers_beat_the_majority_on_held_out_documents(spark, medium_dir, query, label):
-    held_out = query(spark, medium_dir).where("held_out").join(read_table(spark, medium_dir, "labels"), "doc_id").collect()
+    labels = read_table(spark, medium_dir, "labels")
+    held_out = query(spark, medium_dir).where("held_out").join(labels, "doc_id").collect()
     positives = sum(row[label] for row in held_out)
     assert sum(row.predicted != row[label] for row in held_out) <= 0.6 * min(positives, len(held_out) - positives)
 

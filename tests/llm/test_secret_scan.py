@@ -40,7 +40,7 @@ def test_weak_parts_are_reported_only_beside_their_complements(spark):
         f"{ACCESS}{' ' * 200}{KEY}": [("access", ACCESS), ("key40", KEY)],
         f"{ACCESS}{' ' * 201}{KEY}": [("access", ACCESS)],
         "db://ann:pw1@db.example:5432/x": [("url_user", "ann"), ("url_password", "pw1"), ("url", "db.example:5432")],
-        "Host=db.example User=ann PassWord='letmein'": [("host", "db.example"), ("account", "ann"), ("assign", "letmein")],
+        "Host=db.test User=ann PassWord='letmein'": [("host", "db.test"), ("account", "ann"), ("assign", "letmein")],
         f'token = "{"ab12" * 6}"': [("assign", "ab12" * 6), ("hex", "ab12" * 6)],
         f"token=token: abcdefg, {'f' * 23}, {ACCESS[:19]}, to\u212aen=abcdefg": [],
     }
