@@ -132,8 +132,10 @@ def _in_small_buckets(segments: DataFrame, length: int, anchor_length: int, buck
         return stage(distinct.select("*", "place.*", F.length("text").alias("size")).drop("place"), "segments")
 
     def divide(group: pa.Table) -> pa.Table:
+        # The sample is read end to end, so all groups must have it in the same order.
+        group = group.sort_by(_CORPUS_ORDER)
         sample = arrays.flat_bytes(group.filter(pc.field("sampled"))["text"].combine_chunks())[0]
-        members = group.filter(~pc.field("sampled")).sort_by(_CORPUS_ORDER)
+        members = group.filter(~pc.field("sampled"))
         members = pa.record_batch({name: members[name].combine_chunks() for name in ("text", "doc_id", "start")})
         runs = suffix_sorting.divergence_runs(*arrays.flat_bytes(members["text"]), length, anchor_length, sample)
         divided = _segments(members, runs, length, members["start"].to_numpy()[runs.text])
