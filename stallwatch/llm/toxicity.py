@@ -20,9 +20,10 @@ from stallwatch.llm.documents import texts_by_id, working
 from stallwatch.llm.learning import Arrays, labelled_sample, minimise, sigmoid, softplus
 from stallwatch.sources.scratch import stage
 
-# A word has two features, itself and its stem, each hashed to one of this many weights.
+# The features of a word are itself and its stems, each hashed to one of this many weights.
 _SLOTS = 1 << 22
-_STEM_BYTES = 7
+_STEM_BYTES = (4, 6)
+_FEATURES = 1 + len(_STEM_BYTES)
 _LETTERS = arrays.byte_class(byte for byte in range(256) if byte > 127 or chr(byte).isalnum())
 _STOPS = arrays.byte_class(b".!?\n")
 # The logit that a sentence's words have to overcome.
@@ -80,7 +81,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
         for batch in arrays.in_parts(batches):
             data, offsets = arrays.flat_bytes(batch["text"])
             sentences = _sentences(data, offsets)
-            evidence = _sums(weights[sentences.features].ravel(), 2 * sentences.word_offsets)
+            evidence = _sums(weights[sentences.features].ravel(), _FEATURES * sentences.word_offsets)
             # A sentence without a telling word is never blamed, so length alone makes no document toxic.
             logits = np.where(evidence > 0, _BIAS + evidence, -np.inf)
             scores = -np.expm1(-model.leak - _sums(softplus(logits), sentences.offsets))
@@ -100,10 +101,11 @@ def learn_toxicity(
     with working(docs.sparkSession):
         sample = labelled_sample(texts_by_id(docs), labels, settings.most_documents)
         examples = stage(sample.mapInArrow(_examples, _EXAMPLE_SCHEMA), "examples")
-        sizes = examples.select("draw", (F.size("features") / 2).alias("words")).toArrow().sort_by("draw")
+        words = F.size("features") / _FEATURES
+        sizes = examples.select("draw", words.alias("words")).toArrow().sort_by("draw")
         sizes = sizes.filter(pc.field("words") <= settings.most_words)
         draws = sizes["draw"].filter(pc.less_equal(pc.cumulative_sum(sizes["words"]), settings.most_words))
-        fits = (F.col("draw") <= F.lit(pc.max(draws).as_py())) & (F.size("features") <= 2 * settings.most_words)
+        fits = (F.col("draw") <= F.lit(pc.max(draws).as_py())) & (words <= settings.most_words)
         fetched = examples.where(fits).toArrow().sort_by("draw")
     return _fit(fetched, settings)
 
@@ -119,8 +121,8 @@ def _sentences(data: np.ndarray, offsets: np.ndarray) -> _Sentences:
     """A sentence ends at a line break, or at a full stop, question or exclamation mark before white space."""
     words = arrays.words(data, offsets, _LETTERS)
     lower = pc.utf8_lower(words.distinct.cast(pa.string())).cast(pa.binary())
-    stems = pc.binary_slice(lower, 0, _STEM_BYTES)
-    slots = np.stack([arrays.hashes(lower), arrays.mix(arrays.hashes(stems))], axis=1) % _SLOTS
+    stems = [arrays.mix(arrays.hashes(pc.binary_slice(lower, 0, size)) + size) for size in _STEM_BYTES]
+    slots = np.stack([arrays.hashes(lower), *stems], axis=1) % _SLOTS
 
     stops = np.flatnonzero(_STOPS[data[:-1]])
     stops = stops[(data[stops] == ord("\n")) | ~arrays.NOT_WHITE_SPACE[data[stops + 1]]]
@@ -149,7 +151,7 @@ def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.in_parts(batches):
         sentences = _sentences(*arrays.flat_bytes(batch["text"]))
         lengths = arrays.lists(sentences.offsets, np.diff(sentences.word_offsets).astype(np.int32))
-        features = arrays.lists(2 * sentences.word_offsets[sentences.offsets], sentences.features.ravel())
+        features = arrays.lists(_FEATURES * sentences.word_offsets[sentences.offsets], sentences.features.ravel())
         columns = [batch["draw"], batch["label"], lengths, features]
         yield pa.record_batch(columns, ["draw", "label", "sentence_words", "features"])
 
@@ -172,7 +174,7 @@ def _fit(examples: pa.Table, settings: ToxicitySettings) -> ToxicityModel:
     slots, precisions = _telling_slots(examples, settings.least_lift)
     toxic = examples["label"].to_numpy() == 1
     sentence_counts = pc.list_value_length(examples["sentence_words"]).to_numpy()
-    feature_offsets = 2 * arrays.offsets_of(pc.list_flatten(examples["sentence_words"]).to_numpy())
+    feature_offsets = _FEATURES * arrays.offsets_of(pc.list_flatten(examples["sentence_words"]).to_numpy())
 
     # Only the sentences with a telling feature take part.
     numbers = np.full(_SLOTS, -1, np.int32)
