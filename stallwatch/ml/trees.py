@@ -42,6 +42,8 @@ class ForestSettings:
     inputs_per_split: str = "onethird"
     # Spark ML draws each row a Poisson number of times. Of fewer rows a tree might get none, and would predict 0.
     least_rows_to_resample: int = 30
+    # Nodes are split in groups whose counters take this much memory in each task.
+    counter_megabytes: int = 32
 
 
 @dataclass(frozen=True)
@@ -99,6 +101,7 @@ def learn_forests(
                 minInstancesPerNode=settings.least_leaf_rows,
                 minInfoGain=settings.least_shift**2 * mean_step * mean_step,
                 bootstrap=encoder.encoding.train_rows >= settings.least_rows_to_resample,
+                maxMemoryInMB=settings.counter_megabytes,
                 cacheNodeIds=True,
             )
             return encoder.followed_by(forest.fit(examples))
@@ -174,9 +177,12 @@ def _prepared(rows: DataFrame, encoder: TreeModel, count: int) -> Iterator[DataF
     In order of price, consecutive rows reach the same tree nodes, whose counters then stay in the CPU cache.
     """
     shards = in_shards(rows.select("line_no", *FEATURES, TARGET), shard_count(count), F.col("price"))
-    examples = encoder.pipeline.transform(shards).select(_INPUTS, "price", TARGET).persist()
+    examples = encoder.pipeline.transform(shards).select(_INPUTS, "price", TARGET)
+    if count == 1:
+        # Spark ML refuses inputs that are declared to have more values than there are rows.
+        examples = examples.withMetadata(_INPUTS, {})
     try:
-        yield examples
+        yield examples.persist()
     finally:
         examples.unpersist()
 

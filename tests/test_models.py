@@ -157,7 +157,7 @@ def test_every_slot_of_a_wide_network_has_weights_of_its_own(spark):
 
 def test_validation_targets_do_not_shape_the_boosted_trees(spark, small_dir):
     table, split = jobs.split_rows(spark, shared.workspace(spark, small_dir).price_history())
-    other = table.withColumn(TARGET, F.when(split.is_validation(), 3 * F.col("price")).otherwise(F.col(TARGET)))
+    other = table.withColumn(TARGET, F.when(split.is_validation(), 0.0).otherwise(F.col(TARGET)))
     settings = trees.BoostingSettings(max_depth=2, stopping=training.EarlyStopping(most_steps=9, patience=3))
     (one, one_curve), (two, two_curve) = (trees.learn_boosted_trees(rows, split, settings) for rows in (table, other))
     assert one_curve.best_step != two_curve.best_step
