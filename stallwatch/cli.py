@@ -60,15 +60,15 @@ def audit(spark: SparkSession, source: str, multi_line: bool = False) -> dict[st
     return {"audit": quality.audit(lines), "missing": quality.missing_profile(lines), "funnel": quality.funnel(lines)}
 
 
-def update(spark: SparkSession, source: str, path: str) -> None:
+def update(spark: SparkSession, source: str, path: str, multi_line: bool = False) -> None:
     """Merge a delivery of raw lines, numbered like all earlier ones by `line_no`, into a stored history."""
-    StoredHistory(spark, path).apply(tables.read_price_lines(spark, source, number_lines=False))
+    StoredHistory(spark, path).apply(tables.read_price_lines(spark, source, number_lines=False, multi_line=multi_line))
 
 
-def revise(spark: SparkSession, source: str, revisions_path: str, path: str) -> None:
+def revise(spark: SparkSession, source: str, revisions_path: str, path: str, multi_line: bool = False) -> None:
     """Merge replaced, added and withdrawn lines into a stored copy of the raw table, made on first use."""
     stored = StoredExport(spark, path)
-    stored.start_from(tables.read_price_lines(spark, source))
+    stored.start_from(tables.read_price_lines(spark, source, multi_line=multi_line))
     stored.apply(tables.read_input(spark, revisions_path, "price_revisions"))
 
 
@@ -94,9 +94,11 @@ def select_model(
     return modelling.select_model(spark, given, report_path, best_model_path)
 
 
-def start_up(spark: SparkSession, source: str, ml_ready_path: str, reference_path: str, model_path: str) -> DataFrame:
+def start_up(
+    spark: SparkSession, source: str, ml_ready_path: str, reference_path: str, model_path: str, multi_line: bool = False
+) -> DataFrame:
     """Refresh the prepared tables, check them and the model, and show the opening figures."""
-    return serving.start_up(spark, source, ml_ready_path, reference_path, model_path).opening_figures()
+    return serving.start_up(spark, source, ml_ready_path, reference_path, model_path, multi_line).opening_figures()
 
 
 def show_view(spark: SparkSession, reference_path: str, model_path: str, view: View) -> dict[str, DataFrame]:

@@ -108,9 +108,11 @@ class Serving:
         return self.reference.sparkSession.range(1, numPartitions=1).select(*columns)
 
 
-def start_up(spark: SparkSession, source: str, ml_ready_path: str, reference_path: str, model_path: str) -> Serving:
+def start_up(
+    spark: SparkSession, source: str, ml_ready_path: str, reference_path: str, model_path: str, multi_line: bool = False
+) -> Serving:
     """Refresh the prepared tables if the source is there, then load and check model and reference table."""
-    preparation.prepare(spark, source, ml_ready_path, reference_path)
+    preparation.prepare(spark, source, ml_ready_path, reference_path, multi_line=multi_line)
     return Serving.load(spark, reference_path, model_path)
 
 
