@@ -22,7 +22,7 @@ _MOST_WORD_BYTES = 64
 # The library holds about a hundred bytes for each byte that it is given at once.
 _LIBRARY_BYTES = 1 << 15
 
-# Tokenizer steps that never look across a space that follows a visible character.
+# Tokenizer steps that never look across one of the `_word_cuts`.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
@@ -109,11 +109,15 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Cal
 
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
-    """Mark the spaces that surely follow a visible character. Other white space begins with C2 or E1 to E3 in UTF-8."""
+    """Mark the spaces and line feeds that surely follow a visible character, and the stops that follow a to z."""
     is_cut = np.zeros(len(data) + 1, bool)
     if len(data) > 3:
-        wide_space = (data[1:-2] == 0xC2) | ((data[:-3] >= 0xE1) & (data[:-3] <= 0xE3))
-        is_cut[3:-1] = (data[3:] == 0x20) & (data[2:-1] > 0x20) & ~wide_space
+        byte, before = data[3:], data[2:-1]
+        # In UTF-8, all white space beyond ASCII begins with C2 or with E1 to E3.
+        after_visible = (before > ord(" ")) & (data[1:-2] != 0xC2) & ((data[:-3] < 0xE1) | (data[:-3] > 0xE3))
+        after_letter = (before >= ord("a")) & (before <= ord("z"))
+        is_cut[3:-1] = ((byte == ord(" ")) | (byte == ord("\n"))) & after_visible
+        is_cut[3:-1] |= ((byte == ord(".")) | (byte == ord(","))) & after_letter
     return is_cut
 
 
@@ -132,5 +136,5 @@ def _encodes_by_word(definition: dict) -> bool:
         and any(among(step, _WORD_SPLITTERS) for step in splitters[:1])
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
         and not definition["model"].get("dropout")
-        and not any(" " in token["content"] or token["rstrip"] for token in definition["added_tokens"])
+        and not any(set(token["content"]) & set(" \n.,") or token["rstrip"] for token in definition["added_tokens"])
     )
