@@ -11,6 +11,8 @@ from stallwatch.session import configured
 from stallwatch.sources import scratch
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# About 100 MB as a hash table.
+_MOST_BROADCAST_IDS = 2_000_000
 _WORKING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
@@ -55,10 +57,15 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")))
 
 
-def rows_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is among the chosen, one row each, with their columns unchanged."""
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` is not among the dropped, one row each, with their columns unchanged.
+
+    The dropped ids are counted. If they are few enough to broadcast, no text is shuffled.
+    """
+    ids = scratch.stage(dropped.select("doc_id"), "dropped-ids")
+    ids = F.broadcast(ids) if ids.count() <= _MOST_BROADCAST_IDS else ids
     rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    return rows.join(chosen.select("doc_id"), "doc_id", "left_semi").select("row.*")
+    return rows.join(ids, "doc_id", "left_anti").select("row.*")
 
 
 @contextmanager
