@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.llm import queries
 from stallwatch.llm.decontamination import find_contamination
-from stallwatch.llm.documents import read_table, rows_of, working
+from stallwatch.llm.documents import read_table, without, working
 from stallwatch.llm.exact_dedup import DigestIndex
 from stallwatch.llm.near_dedup import near_duplicate_groups
 from stallwatch.llm.packing import pack_documents
@@ -26,17 +26,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for the case of A to Z, keep the one with the largest id."""
     index = DigestIndex(spark, scratch.new_folder(spark, "digest-index"))
-    return rows_of(docs, index.add(docs).where("kept"))
+    return without(docs, index.add(docs).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group that 80% similarity of 5-word shingles links, keep the document with the smallest id."""
-    return rows_of(docs, near_duplicate_groups(docs).where("kept"))
+    return without(docs, near_duplicate_groups(docs).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more repeats the folder's benchmark."""
-    return rows_of(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("NOT contaminated"))
+    return without(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
