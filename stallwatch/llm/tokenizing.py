@@ -19,8 +19,11 @@ PART_BYTES = 1 << 23
 # A worker remembers this many words, in about 100 MB. The limit affects nothing but the speed.
 _MOST_WORDS = 2_500_000
 _MOST_WORD_BYTES = 64
-# The library holds about a hundred bytes for each byte that it is given at once.
-_LIBRARY_BYTES = 1 << 15
+# The library holds about a hundred bytes for each byte that it is given at once; this much fits the CPU's cache.
+_LIBRARY_BYTES = 1 << 10
+# The library's cost per text is that of several words, so words are given to it joined by this mark.
+_MARK = " |"
+_JOINABLE = r"^[ \n][^|]*[\pL\pN\pP]$"
 
 # Tokenizer steps that never look across one of the `_word_cuts`.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -48,6 +51,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_by_word(json.loads(definition))
+        self._mark_ids = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
         self._end_id = end_id
         self.dtype = np.dtype("<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
         self._words = self._ids = pa.array([], pa.binary())
@@ -80,13 +84,28 @@ class Encoder:
         return found
 
     def _tokenized(self, words: pa.Array) -> pa.Array:
-        packed = [pa.array([], pa.binary())]
-        for part in arrays.parts(words, _LIBRARY_BYTES):
-            texts = words[part].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            offsets = arrays.offsets_of(np.fromiter(map(len, ids), np.int64))
-            packed.append(arrays.binaries(np.fromiter(chain.from_iterable(ids), self.dtype), offsets))
-        return pa.concat_arrays(packed)
+        """The packed ids of each word. Those that have a word cut on both sides of a mark can be encoded together."""
+        words = words.cast(pa.string())
+        joinable = pc.match_substring_regex(words, _JOINABLE).to_numpy(zero_copy_only=False)
+        joinable = joinable & (self._by_word and len(self._mark_ids) == 1)
+        joined = self._encoded_together(words.filter(joinable))
+        if len(joined) != joinable.sum():
+            return self._encoded_apart(words)
+        places = np.where(joinable, np.cumsum(joinable), len(joined) + np.cumsum(~joinable)) - 1
+        return pa.concat_arrays([joined, self._encoded_apart(words.filter(~joinable))]).take(places)
+
+    def _encoded_together(self, words: pa.Array) -> pa.Array:
+        texts = words.to_numpy(zero_copy_only=False).tolist()
+        lines = (_MARK.join([*texts[part], ""]) for part in arrays.parts(words, _LIBRARY_BYTES))
+        ids = np.fromiter(chain.from_iterable(map(self._ids_of, lines)), self.dtype)
+        is_mark = np.isin(ids, self._mark_ids)
+        return arrays.binaries(ids[~is_mark], np.append(0, np.cumsum(~is_mark)[is_mark]))
+
+    def _encoded_apart(self, words: pa.Array) -> pa.Array:
+        return pa.array([np.array(self._ids_of(word), self.dtype).tobytes() for word in words.to_pylist()], pa.binary())
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable[[], Encoder]:

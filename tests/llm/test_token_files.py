@@ -17,7 +17,8 @@ from tests.llm.corpora import by_id, documents, numbered, odd_rows, prose, texts
 
 WORDS = tokenizing.tokenizer_file("word_bpe_49k.json")
 BYTES = tokenizing.tokenizer_file("byte_bpe_50k.json")
-FRAGMENTS = [*" " * 8, *"abs1.,'\n\t\r\x1f\x85\xa0\u1680\u2003\u2028\u3000\u0301ΣİéЖ日\U0001f33e", "'s", "<|endoftext|>"]
+FRAGMENTS = [*" " * 8, *"abs1.,|'\n\t\r\x1f\x85\xa0\u1680\u2003\u2028\u3000\u0301ΣİéЖ日\U0001f33e"]
+FRAGMENTS += ["'s", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize(("path", "prefix_space"), [(WORDS, False), (BYTES, False), (BYTES, True)])
