@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     GBTRegressionModel,
@@ -27,7 +28,9 @@ from stallwatch.operators.ordered import with_row_number
 from stallwatch.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, PREDICTED, TARGET
 from stallwatch.session import side_by_side
 
-_INPUTS = "_inputs"
+_INPUTS, _WEIGHT = "_inputs", "_weight"
+# Spark ML looks for thresholds in 10,000 rows or more, which then hold some forty markers or more.
+_ROWS_PER_MARKER = 256
 
 
 @dataclass(frozen=True)
@@ -84,14 +87,17 @@ def learn_forests(
 ) -> list[TreeModel]:
     """One forest for each of the settings. The `encoding` of the train rows is learned unless it is given."""
     encoder = _encoder(train, encoding)
+    count = encoder.encoding.train_rows
 
-    with _prepared(train, encoder, encoder.encoding.train_rows) as examples:
+    with _prepared(train, encoder, count) as examples:
         mean_step = examples.agg(F.avg(F.abs(F.col(TARGET) - F.col("price")))).first()[0]
+        marked = _with_markers(examples, encoder.encoding.width)
 
         def learn(settings: ForestSettings) -> TreeModel:
             forest = RandomForestRegressor(
                 featuresCol=_INPUTS,
                 labelCol=TARGET,
+                weightCol=_WEIGHT,
                 predictionCol=PREDICTED,
                 numTrees=settings.trees,
                 maxDepth=settings.max_depth,
@@ -99,12 +105,14 @@ def learn_forests(
                 maxBins=settings.bins,
                 featureSubsetStrategy=settings.inputs_per_split,
                 minInstancesPerNode=settings.least_leaf_rows,
+                # The same number of rows once more, by weight, so that markers do not count towards it.
+                minWeightFractionPerNode=min((settings.least_leaf_rows - 0.5) / count, 0.499),
                 minInfoGain=settings.least_shift**2 * mean_step * mean_step,
-                bootstrap=encoder.encoding.train_rows >= settings.least_rows_to_resample,
+                bootstrap=count >= settings.least_rows_to_resample,
                 maxMemoryInMB=settings.counter_megabytes,
                 cacheNodeIds=True,
             )
-            return encoder.followed_by(forest.fit(examples))
+            return encoder.followed_by(forest.fit(marked))
 
         return side_by_side(train.sparkSession, learn, candidates, at_once=3)
 
@@ -187,6 +195,20 @@ def _prepared(rows: DataFrame, encoder: TreeModel, count: int) -> Iterator[DataF
         examples.unpersist()
 
 
+def _with_markers(examples: DataFrame, width: int) -> DataFrame:
+    """The examples with their slots as plain numbers, and among them markers: weightless rows of 0.5 in every input.
+
+    If slots are declared as categories, Spark ML sends the list of them along with the counters of every node, which
+    takes most of a deep forest's time. For plain numbers it finds thresholds in a sample, which would miss rare
+    slots. The markers give every slot a threshold between 0 and 1, in a table of any size.
+    """
+    placed = examples.withColumn("has_marker", F.monotonically_increasing_id() % _ROWS_PER_MARKER == 0)
+    weighted = placed.withColumn(_WEIGHT, F.explode(F.expr("if(has_marker, array(1D, 0D), array(1D))")))
+    marker = array_to_vector(F.array_repeat(F.lit(0.5), width))
+    inputs = F.when(F.col(_WEIGHT) > 0, F.col(_INPUTS)).otherwise(marker)
+    return weighted.select(inputs.alias(_INPUTS), TARGET, _WEIGHT)
+
+
 def _ensemble(
     spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]
 ) -> GBTRegressionModel:

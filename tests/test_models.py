@@ -145,6 +145,27 @@ def test_trees_learn_a_market_with_under_a_thousandth_of_the_rows(spark):
     assert [model.predict(summit).first()[PREDICTED] for model in (forest, boosted)] == [90, 90]
 
 
+def test_the_forest_learns_markets_that_a_sample_of_the_rows_would_miss(spark):
+    # With 32 bins, thresholds come from a tenth of these rows, and each of the twelve rare markets has one.
+    table = made_up_rows(
+        spark, 100_000, market="if(id < 12, 'rare ' || id, 'stall ' || id % 2)", next_month_price="if(id < 12, 90D, 1D)"
+    )
+    settings = trees.ForestSettings(
+        trees=1, bins=32, least_leaf_rows=1, inputs_per_split="all", least_rows_to_resample=200_000
+    )
+    predicted = by_line(trees.learn_forest(table, settings).predict(table.where("line_no < 14")))[PREDICTED]
+    assert predicted.tolist() == [90] * 12 + [1] * 2
+
+
+def test_a_leaf_of_the_forest_needs_its_number_of_real_rows(spark):
+    market = "CASE WHEN id < 49 THEN 'too few' WHEN id < 99 THEN 'enough' ELSE 'stall' END"
+    target = "CASE WHEN id < 49 THEN -90D WHEN id < 99 THEN 90D ELSE 0D END"
+    table = made_up_rows(spark, 5_000, market=market, next_month_price=target)
+    settings = trees.ForestSettings(trees=1, inputs_per_split="all", least_rows_to_resample=10_000)
+    predicted = by_line(trees.learn_forest(table, settings).predict(table))[PREDICTED]
+    assert predicted[49] == 90 and predicted[0] == predicted[99] == pytest.approx(-90 * 49 / 4_950)
+
+
 def test_every_slot_of_a_wide_network_has_weights_of_its_own(spark):
     table = made_up_rows(spark, 60_000, market="'stall ' || id", next_month_price="double(id % 7)", price="double(id)")
     split, settings = TimeSplit.of(table), network.NetworkSettings(stopping=training.EarlyStopping(1))
