@@ -79,8 +79,7 @@ class LossCurve:
     best_step: int
 
     def table(self, spark: SparkSession, step_name: str) -> DataFrame:
-        losses = F.lit(list(self.training)).alias("training_loss"), F.lit(
-            list(self.validation)
-        ).alias("validation_loss")
-        steps = spark.range(1, numPartitions=1).select(F.posexplode(F.arrays_zip(*losses)))
+        training = F.lit(list(self.training)).alias("training_loss")
+        validation = F.lit(list(self.validation)).alias("validation_loss")
+        steps = spark.range(1, numPartitions=1).select(F.posexplode(F.arrays_zip(training, validation)))
         return steps.selectExpr(f"pos + 1 AS {step_name}", "col.*", f"pos + 1 = {self.best_step} AS is_best")

@@ -71,15 +71,14 @@ class Serving:
     def panels_of(self, view: dashboard.View) -> dict[str, DataFrame]:
         """The five panels of one view as tables. Only the view's own rows are read."""
         rows = view.rows(self.reference)
+        scored = scoring.score_complete_rows(rows, self.model)
         board = dashboard.Dashboard(self._one_row("dashboard_filters", **vars(view)))
         panels = {
             "kpis": board.kpis(rows),
             "top_commodities": board.top_commodities(rows).orderBy("rank"),
             "monthly_trend": board.monthly_trend(rows).orderBy("month_end"),
             "category_prices": board.category_prices(rows).orderBy("rank"),
-            "current_vs_predicted": board.current_against_predicted(
-                scoring.score_complete_rows(rows, self.model)
-            ).orderBy("month_end"),
+            "current_vs_predicted": board.current_against_predicted(scored).orderBy("month_end"),
         }
         return {name: panel.drop("filter_id") for name, panel in panels.items()}
 

@@ -64,9 +64,8 @@ def test_strict_preparation_sets_unreadable_dates_aside_or_fails_on_them(spark,
     assert not paths["ml_ready_path"].exists()
     assert run(spark, "prepare-strictly", **paths) == 0
     assert len(stored_csv(spark, paths["ml_ready_path"])) == 2
-    assert published.read_table(
-        spark, str(paths["set_aside_path"])
-    ).select("line_no", "date").collect() == [(1, " 15/02/2011")]
+    set_aside = published.read_table(spark, str(paths["set_aside_path"]))
+    assert set_aside.select("line_no", "date").collect() == [(1, " 15/02/2011")]
 
 
 def test_a_stream_names_its_missing_feed(spark, tmp_path, capsys):

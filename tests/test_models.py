@@ -78,9 +78,8 @@ def test_the_saved_forest_predicts_the_same_and_its_results_are_exported(spark,
     again = by_line(load_model(spark, workspace.forest()).predict(features))
     assert again[PREDICTED][forest_results.index].equals(forest_results[PREDICTED])
     exported = tables.read_stored(spark, f"{workspace.output_folder}/test_predictions")
-    assert by_line(
-        exported.selectExpr("bigint(line_no)", f"double({PREDICTED})")
-    )[PREDICTED].equals(forest_results[PREDICTED])
+    typed = by_line(exported.selectExpr("bigint(line_no)", f"double({PREDICTED})"))
+    assert typed[PREDICTED].equals(forest_results[PREDICTED])
 
 
 def test_forest_against_baseline(spark, medium_dir, forest_results):
@@ -104,9 +103,8 @@ def test_error_reports(spark, medium_dir, forest_results):
     assert sum(segment.test_rows for segment in segments) == 3 * len(errors)
     for dimension, value, *figures in segments:
         own = forest_results[forest_results[dimension].fillna("nan") == value]
-        expected = len(own), (
-            own[ACTUAL] - own.price
-        ).abs().mean(), own.absolute_error.mean(), own.prediction_error.mean()
+        baseline_mae = (own[ACTUAL] - own.price).abs().mean()
+        expected = len(own), baseline_mae, own.absolute_error.mean(), own.prediction_error.mean()
         assert figures == pytest.approx(expected)
 
 
@@ -119,9 +117,8 @@ def test_every_slot_has_an_importance_and_prices_lead(spark, medium_dir):
     shares = {row.feature: row.importance for row in ranked}
     assert [row.feature for row in ranked] == sorted(names, key=lambda name: (-shares[name], name))
     assert sum(shares.values()) == pytest.approx(1) and min(shares.values()) >= 0
-    assert sum(
-        shares[f"num__{name}"] for name in ("price", "previous_price", "price_3_month_avg", "price_6_month_avg")
-    ) > 0.5
+    prices = ("price", "previous_price", "price_3_month_avg", "price_6_month_avg")
+    assert sum(shares[f"num__{name}"] for name in prices) > 0.5
 
 
 def test_importance_goes_to_the_slot_that_decides_the_target(spark):

@@ -51,9 +51,8 @@ def test_salted_join_equals_the_plain_join(spark, rows, as_if_huge, how):
 
 def test_salted_join_spreads_the_hot_key(spark, rows, as_if_huge):
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        joined = skew.salted_join(
-            rows.coalesce(1), spark.range(400).toDF("key"), ["key"]
-        ).select("key", F.spark_partition_id())
+        all_keys = spark.range(400).toDF("key")
+        joined = skew.salted_join(rows.coalesce(1), all_keys, ["key"]).select("key", F.spark_partition_id())
         assert len({task for key, task in joined.collect() if key == 0}) > 2
 
 

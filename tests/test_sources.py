@@ -119,9 +119,8 @@ def test_csv_lines_are_numbered_in_file_order_across_blocks_and_files(spark, tmp
         (tmp_path / name).write_text(header + "\r\n" + csv_text(part, REQUIRED_FIELDS).partition("\n")[2])
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         found = tables.read_price_lines(spark, str(tmp_path)).collect()
-    assert sorted(
-        (row.line_no, row.price, row.usdprice) for row in found
-    ) == [(at, str(at), None) for at in range(1, 301)]
+    prices = sorted((row.line_no, row.price, row.usdprice) for row in found)
+    assert prices == [(at, str(at), None) for at in range(1, 301)]
 
 
 @pytest.mark.parametrize(("field", "market"), [('"Mill, ""Old"""', 'Mill, "Old"'), ('Old 5" Mill', 'Old 5" Mill')])
