@@ -26,8 +26,12 @@ class DigestIndex:
         if published.latest(spark, path) is None:
             with published.publishing(spark, path, buckets=buckets or parallelism(spark)):
                 pass
-        version = published.required(spark, path)
-        self.spark, self.folder, self.buckets = spark, version.folder, version.notes["buckets"]
+        self.spark, self.path, self.buckets = spark, path, published.required(spark, path).notes["buckets"]
+
+    @property
+    def folder(self) -> str:
+        """Where the files in force lie. A compaction changes it, also for an index that was opened earlier."""
+        return published.required(self.spark, self.path).folder
 
     def add(self, docs: DataFrame, instalments: int = 1) -> DataFrame:
         """Deduplicate documents against the index and among themselves, and record their new texts.
@@ -45,7 +49,7 @@ class DigestIndex:
         """
         digest = F.unhex(F.sha2(lower_ascii(F.col("text")), 256)).alias("digest")
         digests = scratch.stage(texts_by_id(docs).select("doc_id", digest), "digests")
-        with working(self.spark) as keep, self._table() as table:
+        with working(self.spark) as keep, self._table(self.folder) as table:
             groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
             groups = scratch.stage(groups, "groups")
             for due in _id_ranges(groups, instalments):
@@ -57,9 +61,21 @@ class DigestIndex:
 
     def entries(self) -> DataFrame:
         """The recorded `digest` and `keep_id` of every text."""
-        with self._table() as table:
+        with self._table(self.folder) as table:
             return self.spark.table(table)
 
+    def compact(self) -> None:
+        """Rewrite the index as one sorted file for each bucket, which the next merge reads without sorting it.
+
+        Every delivery adds a file to each bucket, so do this now and then. The new files come into force together,
+        and a stopped compaction changes nothing. The earlier ones stay; `published.superseded` lists them.
+        """
+        # Each task reads one whole bucket, so nothing is shuffled.
+        entries, by_bucket = self.entries(), {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
+        with published.publishing(self.spark, self.path, buckets=self.buckets) as draft:
+            with self._table(draft.folder) as table, configured(self.spark, by_bucket):
+                entries.write.insertInto(table)
+
     def _unseen(self, groups: DataFrame, table: str) -> DataFrame:
         return self._in_buckets(groups).join(self.spark.table(table), "digest", "left_anti")
 
@@ -68,10 +84,10 @@ class DigestIndex:
         return rows.repartition(self.buckets, "digest").hint("merge")
 
     @contextmanager
-    def _table(self) -> Iterator[str]:
+    def _table(self, folder: str) -> Iterator[str]:
         """Spark knows buckets only through its catalog, so the files are entered there, as an external table."""
         name = f"digest_index_{uuid.uuid4().hex}"
-        location = self.folder.replace("\\", "\\\\").replace("'", "\\'")
+        location = folder.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE EXTERNAL TABLE {name} (digest binary, keep_id bigint) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"

@@ -1,5 +1,7 @@
 import hashlib
+import pathlib
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -50,6 +52,30 @@ def test_a_later_delivery_is_merged_against_the_stored_buckets(spark, tmp_path,
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
+def test_compaction_leaves_one_sorted_file_for_each_bucket_and_may_be_stopped(spark, tmp_path, monkeypatch):
+    index, opened_earlier = DigestIndex(spark, str(tmp_path), buckets=3), DigestIndex(spark, str(tmp_path))
+    rows = numbered(f"text {number}" for number in range(60))
+    for delivery in (rows[:30], rows[30:]):
+        index.add(documents(spark, delivery))
+
+    def stored():
+        return [pq.read_table(file)["digest"].to_pylist() for file in pathlib.Path(index.folder).glob("*.parquet")]
+
+    entries, insert = sorted(index.entries().collect()), DataFrameWriter.insertInto
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(DataFrameWriter, "insertInto", lambda *arguments: (insert(*arguments), 1 / 0))
+        index.compact()
+    assert len(stored()) == 6
+    index.compact()
+    assert len(stored()) == 3 and all(digests == sorted(digests) for digests in stored())
+    assert sorted(index.entries().collect()) == entries
+
+    found = by_id(opened_earlier.add(documents(spark, [(100, "TEXT 7"), (101, "new")])))
+    assert {doc_id: verdict["keep_id"] for doc_id, verdict in found.items()} == {100: 7, 101: 101}
+    assert index.entries().count() == 61
+
+
 def test_no_documents(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path))
+    index.compact()
     assert index.add(documents(spark, [])).isEmpty() and index.entries().isEmpty()
