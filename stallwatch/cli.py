@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stallwatch import session
 from stallwatch.errors import StallwatchError
-from stallwatch.ml import evaluation
+from stallwatch.ml import evaluation, examples
 from stallwatch.ml.trees import ForestSettings
 from stallwatch.operators import quality
 from stallwatch.operators.dashboard import View
@@ -43,6 +43,7 @@ _OPTION_HELP = {
     "totals_path": "the output of total-panels, used if it is up to date",
     "loaded_path": "the output for the loaded records, the rejected files and the overlong records",
     "set_aside_path": "the output for the lines whose date is unreadable",
+    "split_path": "the output of split for the same history; without it the split is worked out again",
     "tuning_path": "the report of tune-forest",
     "multi_line": "quoted CSV fields may hold line breaks; each file is then read by one task",
     "lenient": "accept an export without pricetype, and count all its prices as retail",
@@ -151,6 +152,8 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "export": preparation.export_history,
     "revise": revise,
     "report": report.publish_report,
+    "split": examples.publish_split,
+    "encode": examples.publish_encoding,
     "train-forest": train_forest,
     "train-network": modelling.train_network,
     "train-boosted-trees": modelling.train_boosted_trees,

@@ -6,7 +6,7 @@ Markets grow with the data, so the vocabulary is a table that is joined, never a
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.functions.numbers import sql_double
@@ -14,6 +14,7 @@ from stallwatch.operators.ordered import with_row_number
 from stallwatch.operators.skew import fits_broadcast, lookup_join
 from stallwatch.operators.statistics import per_column
 from stallwatch.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
+from stallwatch.sources.published import Version
 from stallwatch.sources.scratch import stage
 
 # Stands for null, which is a value of its own. It is a missing marker, so no typed text can equal it.
@@ -109,6 +110,16 @@ class Encoding:
         train_rows = (values or 0) // len(CATEGORICAL_FEATURES)
         return cls(Scaler.of(scaler_statistics(train)), vocabulary, FIRST_SLOT + slots, train_rows)
 
+    @classmethod
+    def saved_in(cls, spark: SparkSession, version: Version) -> "Encoding":
+        """From a version with the table `vocabulary` and the encoding's `notes`."""
+        notes, vocabulary = version.notes, spark.read.parquet(f"{version.folder}/vocabulary")
+        return cls(Scaler(notes["scaler"]), vocabulary, notes["width"], notes["train_rows"])
+
+    def notes(self) -> dict[str, object]:
+        """Everything but the vocabulary, in a form that JSON holds."""
+        return {"scaler": self.scaler.statistics, "width": self.width, "train_rows": self.train_rows}
+
     def repeatable(self) -> "Encoding":
         """Without the last digits of the statistics, which depend on the order in which rows were summed.
 

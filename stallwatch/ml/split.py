@@ -1,8 +1,10 @@
 """The split by time: models learn from earlier rows and are judged on later ones."""
 
 import datetime
+from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +55,16 @@ class TimeSplit:
         places = {first.cut: (first.date, first.line_no) for first in firsts}
         return cls(fit_rows, train_rows, places.get(fit_rows), places.get(train_rows))
 
+    @classmethod
+    def from_notes(cls, notes: Mapping[str, Any]) -> "TimeSplit":
+        places = (cut and (datetime.date.fromisoformat(cut[0]), cut[1]) for cut in notes["cuts"])
+        return cls(notes["fit_rows"], notes["train_rows"], *places)
+
+    def notes(self) -> dict[str, Any]:
+        """The split in a form that JSON holds."""
+        cuts = [place and (place[0].isoformat(), place[1]) for place in (self.first_validation, self.first_test)]
+        return {"fit_rows": self.fit_rows, "train_rows": self.train_rows, "cuts": cuts}
+
     def is_fit(self) -> Column:
         return _before(self.first_validation)
 

@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.errors import MissingInputError
-from stallwatch.ml.encoding import Encoding, Scaler
+from stallwatch.ml.encoding import Encoding
 from stallwatch.ml.network import NetworkModel
 from stallwatch.ml.trees import TreeModel
 from stallwatch.sources import published
@@ -21,9 +21,8 @@ def save_model(model: PriceModel, path: str, tables: Mapping[str, DataFrame] | N
     """Publish the model and the named tables in place of an earlier model, and return scans of the tables."""
     encoding = model.encoding
     spark = encoding.vocabulary.sparkSession
-    facts = {"scaler": encoding.scaler.statistics, "width": encoding.width, "train_rows": encoding.train_rows}
     parts = {"vocabulary": encoding.vocabulary, **(tables or {})}
-    with published.publishing(spark, path, **facts) as draft:
+    with published.publishing(spark, path, **encoding.notes()) as draft:
         if isinstance(model, TreeModel):
             draft.notes.update(kind="trees", slots=list(model.slots))
             model.pipeline.save(f"{draft.folder}/pipeline")
@@ -45,9 +44,7 @@ def load_model(spark: SparkSession, path: str) -> PriceModel:
 
 @functools.lru_cache(maxsize=4)
 def _read_model(spark: SparkSession, version: published.Version) -> PriceModel:
-    notes = version.notes
-    vocabulary = spark.read.parquet(f"{version.folder}/vocabulary")
-    encoding = Encoding(Scaler(notes["scaler"]), vocabulary, notes["width"], notes["train_rows"])
+    notes, encoding = version.notes, Encoding.saved_in(spark, version)
     if notes["kind"] == "trees":
         return TreeModel(encoding, notes["slots"], PipelineModel.load(f"{version.folder}/pipeline"))
     flat = spark.read.parquet(f"{version.folder}/weights").toArrow().sort_by("part")["weights"]

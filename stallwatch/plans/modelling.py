@@ -1,4 +1,7 @@
-"""Jobs that train, compare and examine models of the next price on a stored model-ready table."""
+"""Jobs that train, compare and examine models of the next price on a stored model-ready table.
+
+Where a job splits the table by time, it also takes a saved split or encoding of it; see `stallwatch.ml.examples`.
+"""
 
 import dataclasses
 import functools
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stallwatch.errors import StallwatchError
 from stallwatch.ml import evaluation, smoothing
-from stallwatch.ml.encoding import Encoding
+from stallwatch.ml.examples import Examples
 from stallwatch.ml.network import NetworkSettings, learn_network
 from stallwatch.ml.split import TimeSplit
 from stallwatch.ml.store import PriceModel, load_model, save_model
@@ -37,34 +40,10 @@ REPORTED_IMPORTANCES = {"table": 20, "chart": 15}
 
 def split_rows(spark: SparkSession, ml_ready_path: str) -> tuple[DataFrame, TimeSplit]:
     """The stored model-ready rows and their split by time."""
-    examples = _Examples.at(spark, ml_ready_path)
+    examples = Examples.at(spark, ml_ready_path)
     return examples.rows, examples.split
 
 
-class _Examples:
-    """One state of a model-ready table with its split and encoding, which all jobs of a session share."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        with scratch.for_the_session():
-            self.rows = tables.read_model_ready(spark, path)
-        with scratch.scope(spark):
-            self.split = TimeSplit.of(self.rows)
-
-    @classmethod
-    def at(cls, spark: SparkSession, path: str) -> "_Examples":
-        return cls._in_state(spark, path, published.state(spark, path, "model-ready table"))
-
-    @classmethod
-    @functools.lru_cache(maxsize=4)
-    def _in_state(cls, spark: SparkSession, path: str, state: str) -> "_Examples":
-        return cls(spark, path)
-
-    @functools.cached_property
-    def encoding(self) -> Encoding:
-        with scratch.for_the_session():
-            return Encoding.learn(self.rows.where(self.split.is_train()))
-
-
 def train_forest(
     spark: SparkSession,
     ml_ready_path: str,
@@ -76,10 +55,11 @@ def train_forest(
 
     Returns its test errors beside the baseline's.
     """
-    examples = _Examples.at(spark, ml_ready_path)
-    rows, split = examples.rows, examples.split
-    model = learn_forest(rows.where(split.is_train()), settings, examples.encoding)
-    save_model(model, model_path, {"predictions": _results(model, rows.where(split.is_test()), split)})
+    with scratch.scope(spark):
+        examples = Examples.at(spark, ml_ready_path)
+        rows, split = examples.rows, examples.split
+        model = learn_forest(rows.where(split.is_train()), settings, examples.encoding)
+        save_model(model, model_path, {"predictions": _results(model, rows.where(split.is_test()), split)})
     csv_files.write_csv(results_on_test_rows(spark, model_path), predictions_path)
     return _reported(spark, model_path, evaluation.FOREST)
 
@@ -102,12 +82,14 @@ def train_boosted_trees(
     return _reported(spark, model_path, evaluation.BOOSTED)
 
 
-def train_smoothing(spark: SparkSession, history_path: str, model_path: str) -> DataFrame:
+def train_smoothing(
+    spark: SparkSession, history_path: str, model_path: str, split_path: str | None = None
+) -> DataFrame:
     """Fit exponential smoothing to every series. Returns its test errors beside the baseline's.
 
     The table `series`, with each one's alpha and last level, is saved together with the test `predictions`.
     """
-    _, split = split_rows(spark, history_path)
+    _, split = split_rows(spark, split_path or history_path)
     with scratch.scope(spark):
         series, predictions = smoothing.fit_series(tables.read_price_history(spark, history_path), split)
         saved = published.write_tables(spark, {"series": series, "predictions": predictions}, model_path)
@@ -198,11 +180,11 @@ def backtest_forest(
         model = learn_forest(rows.where(F.col("year") < year), settings)
         return shown(model.predict(rows.where(F.col("year") == year)), model.encoding.train_rows)
 
-    # The earliest of these years is either one too many or has no rows before it.
-    yearly = side_by_side(spark, judged, latest_years[:-1])
-    no_rows = shown(evaluation.Baseline().predict(rows.where(F.lit(False))), 0)
-    predictions = functools.reduce(DataFrame.unionByName, yearly, no_rows)
-    with published.publishing(spark, report_path) as draft:
+    with scratch.scope(spark), published.publishing(spark, report_path) as draft:
+        # The earliest of these years is either one too many or has no rows before it.
+        yearly = side_by_side(spark, judged, latest_years[:-1])
+        no_rows = shown(evaluation.Baseline().predict(rows.where(F.lit(False))), 0)
+        predictions = functools.reduce(DataFrame.unionByName, yearly, no_rows)
         report = published.write_into(spark, {"predictions": predictions}, draft)
         both = evaluation.beside_baseline(report["predictions"], evaluation.FOREST)
         measures = both.groupBy("year", "model").agg(*evaluation.error_measures())
@@ -234,10 +216,10 @@ def tune_forest(
             rmse,
         )
 
-    models = learn_forests(rows.where(split.is_fit()), candidates)
-    judged = functools.reduce(DataFrame.unionByName, map(measures, candidates, models))
-    marked = evaluation.mark_best(judged, ["rmse", "trees", "max_depth"], len(grid))
-    with published.publishing(spark, report_path) as draft:
+    with scratch.scope(spark), published.publishing(spark, report_path) as draft:
+        models = learn_forests(rows.where(split.is_fit()), candidates)
+        judged = functools.reduce(DataFrame.unionByName, map(measures, candidates, models))
+        marked = evaluation.mark_best(judged, ["rmse", "trees", "max_depth"], len(grid))
         stored = published.write_into(spark, {"candidates": marked}, draft)["candidates"]
         best = stored.where("is_best").first()
         draft.notes["chosen"] = dataclasses.asdict(candidates[grid.index((best.trees, best.max_depth))])
@@ -256,11 +238,12 @@ def _train_with_validation(
     learn: Callable[..., tuple[PriceModel, LossCurve]],
     step_name: str,
 ) -> None:
-    examples = _Examples.at(spark, ml_ready_path)
-    rows, split = examples.rows, examples.split
-    model, curve = learn(rows, split, encoding=examples.encoding)
-    predictions = _results(model, rows.where(~split.is_fit()), split)
-    save_model(model, model_path, {"predictions": predictions, "losses": curve.table(spark, step_name)})
+    with scratch.scope(spark):
+        examples = Examples.at(spark, ml_ready_path)
+        rows, split = examples.rows, examples.split
+        model, curve = learn(rows, split, encoding=examples.encoding)
+        predictions = _results(model, rows.where(~split.is_fit()), split)
+        save_model(model, model_path, {"predictions": predictions, "losses": curve.table(spark, step_name)})
 
 
 def _results(model: PriceModel, held_out: DataFrame, split: TimeSplit) -> DataFrame:

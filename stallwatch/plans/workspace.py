@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.errors import MissingInputError
+from stallwatch.ml import examples
 from stallwatch.plans import modelling, preparation, serving
 from stallwatch.sources import published, scratch, tables
 
@@ -51,15 +52,21 @@ class Workspace:
         self.ml_ready()
         return self.output("app_reference")
 
+    def time_split(self) -> str:
+        return self._step(examples.publish_split, [self.price_history()], "time_split")
+
+    def encoding(self) -> str:
+        return self._step(examples.publish_encoding, [self.time_split()], "encoding")
+
     def forest(self) -> str:
         """The saved forest; `test_predictions` is made with it."""
-        return self._step(modelling.train_forest, [self.price_history()], "forest", "test_predictions")
+        return self._step(modelling.train_forest, [self.encoding()], "forest", "test_predictions")
 
     def network(self) -> str:
-        return self._step(modelling.train_network, [self.price_history()], "network")
+        return self._step(modelling.train_network, [self.encoding()], "network")
 
     def boosted_trees(self) -> str:
-        return self._step(modelling.train_boosted_trees, [self.price_history()], "boosted_trees")
+        return self._step(modelling.train_boosted_trees, [self.encoding()], "boosted_trees")
 
     def scored_reference(self) -> str:
         return self._step(serving.publish_scored_reference, [self.price_history(), self.forest()], "scored_reference")

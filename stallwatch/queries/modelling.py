@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwatch.ml import encoding, evaluation
+from stallwatch.ml.examples import Examples
 from stallwatch.ml.split import TimeSplit
 from stallwatch.operators import statistics
 from stallwatch.plans import modelling
@@ -33,9 +34,9 @@ def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features and the target of all rows, standardised with the statistics of the train rows."""
-    rows, split = _split_rows(spark, data_dir)
-    scaler = encoding.Scaler.of(encoding.scaler_statistics(rows.where(split.is_train())))
-    return rows.select("line_no", split.side(), *map(scaler.scaled, encoding.SCALED_COLUMNS))
+    examples = Examples.at(spark, workspace(spark, data_dir).encoding())
+    scaled = map(examples.encoding.scaler.scaled, encoding.SCALED_COLUMNS)
+    return examples.rows.select("line_no", examples.split.side(), *scaled)
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +48,9 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows as model inputs: the scaled numbers, and the one-hot slots that are set."""
-    rows, split = _split_rows(spark, data_dir)
-    encoded = encoding.Encoding.learn(rows.where(split.is_train())).with_vectors(rows)
-    return encoded.select("line_no", split.side(), "vector_size", "numeric_values", "one_slots", TARGET)
+    examples = Examples.at(spark, workspace(spark, data_dir).encoding())
+    encoded = examples.encoding.with_vectors(examples.rows)
+    return encoded.select("line_no", examples.split.side(), "vector_size", "numeric_values", "one_slots", TARGET)
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,7 @@ def forest_yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six forest sizes and depths judged on the validation rows, with the best one marked and saved."""
-    return modelling.tune_forest(spark, workspace(spark, data_dir).price_history(), *outputs(spark, "tuning"))
+    return modelling.tune_forest(spark, workspace(spark, data_dir).time_split(), *outputs(spark, "tuning"))
 
 
 def train_price_network(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +164,8 @@ def publish_final_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_series_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save exponential smoothing for every series, and return its forecasts for the test rows."""
     (path,) = outputs(spark, "smoothing")
-    modelling.train_smoothing(spark, workspace(spark, data_dir).price_history(), path)
+    stored = workspace(spark, data_dir)
+    modelling.train_smoothing(spark, stored.price_history(), path, stored.time_split())
     return published.read_table(spark, path, "predictions")
 
 
@@ -173,7 +175,7 @@ def _candidates(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 
 def _split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TimeSplit]:
-    return modelling.split_rows(spark, workspace(spark, data_dir).price_history())
+    return modelling.split_rows(spark, workspace(spark, data_dir).time_split())
 
 
 def _held_out(spark: SparkSession, model_path: str) -> DataFrame:

@@ -64,16 +64,6 @@ def scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]
         system.delete(location, True)
 
 
-@contextmanager
-def for_the_session() -> Iterator[None]:
-    """Keep what is staged inside the block until the application exits, whatever scope the block is in."""
-    token = _scope.set(None)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-
-
 def _stored(table: DataFrame, folder: str) -> DataFrame:
     table.write.parquet(folder)
     return table.sparkSession.read.schema(table.schema).parquet(folder)
