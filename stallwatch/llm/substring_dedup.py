@@ -26,6 +26,7 @@ from stallwatch.llm import arrays, suffix_sorting
 from stallwatch.llm.documents import texts_by_id, working
 from stallwatch.llm.suffix_sorting import Runs
 from stallwatch.operators.skew import lookup_join
+from stallwatch.session import configured
 from stallwatch.sources.scratch import stage
 
 Batches = Iterable[pa.RecordBatch]
@@ -40,6 +41,8 @@ _START_SHIFT, _COUNT_SHIFT = 32, 8
 _ANCHOR_PERCENT = 32
 # A crowded anchor is divided with the help of a sample of an eighth of a bucket, some dozens of ways each time.
 _SAMPLE_DIVISOR, _MOST_DIVISIONS = 8, 6
+# Neighbouring segments overlap, which this codec turns to account far better than the default one.
+_COMPACT_TABLES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, bucket_bytes: int = 1 << 18) -> DataFrame:
@@ -58,10 +61,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_bytes: int = 1 <<
         raise ValueError(f"repeats must be at least {suffix_sorting.Q} bytes long")
     texts = texts_by_id(docs).withColumn("text", F.col("text").cast("binary"))
     anchor_length = max(suffix_sorting.Q, length * _ANCHOR_PERCENT // 100)
-    with working(docs.sparkSession) as keep:
+    with working(docs.sparkSession) as keep, configured(docs.sparkSession, _COMPACT_TABLES):
         shared = stage(_shared_runs(texts, length, anchor_length), "shared-runs")
         segments = texts.join(shared, "doc_id").mapInArrow(functools.partial(_cut_out, length=length), _SEGMENT_SCHEMA)
-        buckets = _in_small_buckets(segments, length, anchor_length, bucket_bytes)
+        # Storing the segments frees the shuffled texts before the segments are shuffled in turn.
+        buckets = _in_small_buckets(stage(segments, "cuttings"), length, anchor_length, bucket_bytes)
         firsts = (
             buckets.repartition("anchor")
             .sortWithinPartitions("anchor")
