@@ -5,7 +5,7 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
-from stallwatch.queries import quality
+from stallwatch.queries import preparation, quality
 from stallwatch.session import TASK_ROWS_SETTING, configured
 from tests.test_long_series import made_up_lines
 
@@ -36,3 +36,8 @@ def test_the_funnel_divides_its_lines_by_the_rows_a_task_may_hold(spark, folder)
     rows, tasks = rows_and_most_tasks(spark, quality.cleaning_funnel, folder)
     assert [row.rows_left for row in rows] == [2_000] * 7 + [1_998]
     assert tasks >= 20 and spark.conf.getAll == before
+
+
+def test_cleaning_divides_its_lines_by_the_rows_a_task_may_hold(spark, folder):
+    rows, tasks = rows_and_most_tasks(spark, preparation.clean_retail_prices, folder)
+    assert sorted(row.line_no for row in rows) == list(range(2_000)) and tasks >= 20
