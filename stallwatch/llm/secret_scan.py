@@ -75,13 +75,14 @@ KINDS = (*STRONG_KINDS, *WEAK_KINDS)
 _BLANK_LINE = Kind("blank_line", 0, r"(\n[ \t\r]*+\n)", ("\n\n", "\n ", "\n\t", "\n\r"))
 
 
-def scan_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
+def scan_secrets(docs: DataFrame, reach: int = 200, whole_matches: bool = False) -> DataFrame:
     """For each `doc_id` its `spans`: a list of `kind`, `start`, `end` and `linked`, by start and then as in `KINDS`.
 
     Places count code points from 0, and ends are exclusive. The matches of one kind are the leftmost that do not
     overlap; those of different kinds may overlap. Strong kinds are always reported. A weak one is reported, as
     `linked`, if each role that it needs has a span in the same paragraph and at most `reach` characters away, and
-    no strong span has exactly its place.
+    no strong span has exactly its place. With `whole_matches`, a strong span is then widened to its whole match, so
+    that an assignment begins at its keyword instead of its value.
 
     A null or empty text has no spans, and a text of any length is searched whole. Rows without an id are left
     out, and of rows that share an id the greatest text counts. Other columns are ignored. An empty table gives
@@ -93,6 +94,8 @@ def scan_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     parts = stage(_parts(texts), "credential-parts")
     strong, weak = parts.where("needs = 0"), parts.where("needs > 0")
     linked = _with_complements(weak.join(strong, ["doc_id", "start", "end"], "left_anti"), parts, reach)
+    if whole_matches:
+        strong = strong.withColumn("start", F.col("end") - F.col("match_length"))
 
     def named(span: Column) -> Column:
         name = F.lit([kind.name for kind in KINDS])[span.rank]
@@ -129,7 +132,7 @@ def _parts(texts: DataFrame) -> DataFrame:
 
     start = (F.col("end") - F.col("length")).alias("start")
     parts = placed.where((F.col("rank") < len(KINDS)) & (F.col("length") >= of_kind("least_length")))
-    return parts.select("doc_id", "scope", "rank", start, "end", of_kind("role"), of_kind("needs"))
+    return parts.select("doc_id", "scope", "rank", start, "end", "match_length", of_kind("role"), of_kind("needs"))
 
 
 def _values(kind: Kind) -> Column:
@@ -141,15 +144,18 @@ def _values(kind: Kind) -> Column:
 
 
 def _steps(kind: Kind, rank: int) -> Column:
-    """For each match of the kind, its `length` and the `step` from the end of the match before to its own end."""
+    """For each match of the kind: `match_length`, its group's `length`, and the `step` from the last end to its own."""
     values = F.col(kind.name)
+    matches = F.regexp_extract_all("text", F.lit(kind.pattern), 0)
     stretches = F.regexp_extract_all("text", F.lit(rf"\G(?s:.*?){kind.pattern}"), 0)
+    both = F.arrays_zip(stretches.alias("stretch"), matches.alias("match"))
     return F.transform(
-        F.when(F.size(values) > 0, stretches).otherwise(F.array()),
-        lambda stretch, number: F.struct(
+        F.when(F.size(values) > 0, both).otherwise(F.array()),
+        lambda found, number: F.struct(
             F.lit(rank).alias("rank"),
             number.alias("number"),
-            F.length(stretch).alias("step"),
+            F.length(found.stretch).alias("step"),
+            F.length(found.match).alias("match_length"),
             F.length(values[number]).alias("length"),
         ),
     )

@@ -99,7 +99,7 @@ def test_secret_spans(spark, folder, rows):
     assert found.keys() == texts.keys()
     for doc_id, text in texts.items():
         matches = sorted(
-            (match.start(1), rank, match.end(1), kind)
+            (match.start(), rank, match.end(), kind)
             for rank, (kind, (pattern, least)) in enumerate(SECRETS.items())
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= least

@@ -60,5 +60,16 @@ def test_odd_and_dense_documents_equal_a_search_in_python(spark):
     assert sum(span["linked"] for row in expected.values() for span in row["spans"]) > 100
 
 
+def test_whole_matches_begin_at_the_keyword_while_the_value_decides(spark):
+    cases = {
+        f'\U0001f33e Token = "{"ab12" * 6}"': [("assign", 2, 35), ("hex", 11, 35)],
+        "password=short apikey:enough": [("assign", 15, 28)],
+        "user=ann password=letmein": [("account", 5, 8), ("assign", 9, 25)],
+    }
+    found = by_id(scan_secrets(documents(spark, numbered(cases)), whole_matches=True))
+    for doc_id, expected in enumerate(cases.values()):
+        assert [(span["kind"], span["start"], span["end"]) for span in found[doc_id]["spans"]] == expected
+
+
 def test_no_documents(spark):
     assert scan_secrets(documents(spark, [])).isEmpty()
