@@ -38,6 +38,16 @@ def test_a_tree_equals_a_search_of_every_split(spark, monkeypatch, small, slots)
     assert errors == [pytest.approx(((targets - expected / 2) ** 2).sum())]
 
 
+def test_shards_and_small_nodes_keep_each_feature_in_one_piece(spark):
+    rule = nodes.Rule(nodes.Layout.of([np.array([4.5]), np.array([1.5])], []), max_depth=1, least_leaf_rows=1)
+    table = made_up_rows(spark, 10, price="double(id)", month="double(id % 3)", next_month_price="1D").coalesce(1)
+    (shard,) = (nodes.Shard(*fields) for fields in growing.as_shards(table, ["price", "month"], rule).collect())
+    ((_, rows),) = nodes.parts(shard, rule, 0, {}, {nodes.ROOT: True})
+    for cells in (shard.cells, rows.cells):
+        assert cells.flags.f_contiguous
+        assert cells.tolist() == [[at // 5, 2 + at % 3 // 2] for at in range(10)]
+
+
 def test_trees_learn_from_more_markets_than_a_bin_for_each_row_and_slot_could_hold(spark):
     rare = "id % 500 = 7"
     table = made_up_rows(
