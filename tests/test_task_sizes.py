@@ -1,11 +1,13 @@
 """Jobs that hold price lines in hash tables take more tasks for more lines."""
 
+import math
 import uuid
 
 import pyarrow.parquet as pq
 import pytest
 
-from stallwatch.queries import preparation, quality
+from stallwatch.operators.dashboard import Dashboard
+from stallwatch.queries import preparation, quality, shared
 from stallwatch.session import TASK_ROWS_SETTING, configured
 from tests.test_long_series import made_up_lines
 
@@ -41,3 +43,12 @@ def test_the_funnel_divides_its_lines_by_the_rows_a_task_may_hold(spark, folder)
 def test_cleaning_divides_its_lines_by_the_rows_a_task_may_hold(spark, folder):
     rows, tasks = rows_and_most_tasks(spark, preparation.clean_retail_prices, folder)
     assert sorted(row.line_no for row in rows) == list(range(2_000)) and tasks >= 20
+
+
+def test_summary_cards_allow_for_the_eight_scopes_of_each_row(spark, folder):
+    names = (f"'All' AS {name}" for name in ("category", "commodity", "market"))
+    board = Dashboard(spark.range(1).selectExpr("id AS filter_id", *names, "2020 AS start_year", "2020 AS end_year"))
+    reference = shared.reference_rows(spark, folder).where("line_no <= 1000")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        (card,), tasks = rows_and_most_tasks(spark, lambda *_: board.kpis(reference), folder)
+    assert (card.records, card.markets, card.commodities) == (1_000, 1, 1) and tasks == math.ceil(1_000 / 13)
