@@ -9,6 +9,7 @@ import pytest
 from stallwatch.operators.dashboard import Dashboard
 from stallwatch.queries import preparation, quality, shared
 from stallwatch.session import TASK_ROWS_SETTING, configured
+from tests import building
 from tests.test_long_series import made_up_lines
 
 
@@ -52,3 +53,10 @@ def test_summary_cards_allow_for_the_eight_scopes_of_each_row(spark, folder):
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         (card,), tasks = rows_and_most_tasks(spark, lambda *_: board.kpis(reference), folder)
     assert (card.records, card.markets, card.commodities) == (1_000, 1, 1) and tasks == math.ceil(1_000 / 13)
+
+
+def test_new_rows_are_marked_while_tasks_are_bounded(spark, tmp_path, capsys):
+    lines = building.numbered([building.line(date=building.month(at)) for at in range(8)])
+    marked = preparation.ml_ready_incremental_upsert(spark, building.write_inputs(tmp_path, raw_prices=lines))
+    marked.explain()
+    assert "Join" not in capsys.readouterr().out and marked.count() == 6
