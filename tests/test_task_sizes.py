@@ -6,8 +6,9 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
+from stallwatch.ml import smoothing
 from stallwatch.operators.dashboard import Dashboard
-from stallwatch.queries import preparation, quality, shared
+from stallwatch.queries import modelling, preparation, quality, shared
 from stallwatch.session import TASK_ROWS_SETTING, configured
 from tests import building
 from tests.test_long_series import made_up_lines
@@ -60,3 +61,16 @@ def test_new_rows_are_marked_while_tasks_are_bounded(spark, tmp_path, capsys):
     marked = preparation.ml_ready_incremental_upsert(spark, building.write_inputs(tmp_path, raw_prices=lines))
     marked.explain()
     assert "Join" not in capsys.readouterr().out and marked.count() == 6
+
+
+def test_smoothing_divides_its_prices_by_the_rows_a_task_may_hold(spark, folder, monkeypatch):
+    fit_series, tasks = smoothing.fit_series, []
+
+    def recording(prices, split):
+        tasks.append(spark.conf.get("spark.sql.shuffle.partitions"))
+        return fit_series(prices, split)
+
+    monkeypatch.setattr(smoothing, "fit_series", recording)
+    with configured(spark, {TASK_ROWS_SETTING: "200"}):
+        assert modelling.train_series_smoothing(spark, folder).count() == 400
+    assert tasks == ["10"]
