@@ -74,3 +74,8 @@ def test_smoothing_divides_its_prices_by_the_rows_a_task_may_hold(spark, folder,
     with configured(spark, {TASK_ROWS_SETTING: "200"}):
         assert modelling.train_series_smoothing(spark, folder).count() == 400
     assert tasks == ["10"]
+
+
+def test_the_audit_divides_its_lines_by_the_rows_a_task_may_hold(spark, folder):
+    (row,), tasks = rows_and_most_tasks(spark, quality.raw_data_audit, folder)
+    assert (row.lines, row.repeated_raw, row.repeated_typed) == (2_000, 0, 0) and tasks >= 20
