@@ -16,18 +16,18 @@ def made_up_shards(rows, count):
 
 
 def test_deep_nodes_are_finished_early_and_give_the_same_tree(spark, monkeypatch):
-    level, passes = growing._level, []
+    described, passes = growing._described, []
 
     def counting(*arguments):
         passes[-1] += 1
-        return level(*arguments)
+        return described(*arguments)
 
     def grown():
         passes.append(0)
         return growing.grow(spark.sparkContext.parallelize(shards, 2), 20_000, nodes.Rule(layout, 10, 5), 1)[0]
 
     layout, shards = made_up_shards(20_000, 2)
-    monkeypatch.setattr(growing, "_level", counting)
+    monkeypatch.setattr(growing, "_described", counting)
     monkeypatch.setattr(growing, "_SMALL_ROWS_PER_SHARD", 0)
     monkeypatch.setattr(growing, "_LEAST_SMALL_ROWS", 0)
     early = grown()
