@@ -20,3 +20,16 @@ def test_leaves_at_every_depth_keep_their_rows(slots):
 
     stump = nodes.Paths.of(np.array([(nodes.ROOT, nodes.LEAF, 7, 0)], nodes.NODE), layout)
     assert stump.predict(cells).tolist() == [7] * 26 and stump.predict(cells[:0]).tolist() == []
+
+
+@pytest.mark.parametrize("order", ["C", "F"])
+def test_the_top_levels_are_taken_by_whole_features(order):
+    layout = nodes.Layout.of([np.array([0.5])] * 9, [])
+    # Each level asks for the next binary digit of a number, and each leaf holds the number that leads to it.
+    splits = [(node, layout.starts[node.bit_length() - 1], 0, 0) for node in range(1, 512)]
+    tree = np.array([*splits, *((512 + number, nodes.LEAF, number, 0) for number in range(512))], nodes.NODE)
+    paths, numbers = nodes.Paths.of(tree, layout), np.arange(512)
+    cells = np.asarray(layout.cells([numbers >> digit & 1 for digit in reversed(range(9))]), order=order)
+    for levels in range(1, 8):
+        assert paths.descended(cells, levels).tolist() == (((512 + numbers) >> (9 - levels)) - 1).tolist()
+    assert paths.predict(cells).tolist() == numbers.tolist()
