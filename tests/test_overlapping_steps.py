@@ -3,7 +3,7 @@
 import threading
 
 from stallwatch.ml import evaluation
-from stallwatch.plans.workspace import Workspace
+from stallwatch.plans.workspace import RUN_OUTPUTS, Workspace
 from stallwatch.queries.modelling import compare_and_select_model
 
 
@@ -26,3 +26,13 @@ def test_the_compared_models_are_trained_together(spark, tmp_path, monkeypatch):
     make_them_meet(monkeypatch, "forest", "network")
     monkeypatch.setattr("stallwatch.plans.modelling.select_model", lambda _, models, *paths: models)
     assert compare_and_select_model(spark, tmp_path) == {evaluation.FOREST: "forest", evaluation.NETWORK: "network"}
+
+
+def test_a_whole_run_keeps_its_order_and_publishes_cards_and_answers_together(spark, tmp_path, monkeypatch):
+    make_them_meet(monkeypatch, "dashboard_kpis", "request_answers")
+    earlier, done = ["ml_ready", "forest", "scored_reference"], []
+    for name in earlier:
+        monkeypatch.setattr(Workspace, name, lambda _, name=name: done.append(name))
+    monkeypatch.setattr("stallwatch.sources.tables.read_stored", lambda *_: spark.range(3))
+    counts = Workspace(spark, f"{tmp_path}/in", f"{tmp_path}/out").run_all()
+    assert done == earlier and dict(counts.collect()) == dict.fromkeys(RUN_OUTPUTS, 3)
